@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -22,6 +23,16 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def select(data_dir: str, statement: str) -> pd.DataFrame:
+    """Run a statement that may use the library's views. Its times are UTC without a zone."""
+    return run_sql(data_dir, sql.with_views(statement)).to_pandas()
+
+
+def to_pandas(rows: DataFrame) -> pd.DataFrame:
+    """A job's rows with times as :func:`select` gives them."""
+    return _normalised(rows.toArrow()).to_pandas()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order; doubles may differ in their last digits."""
     actual, expected = _normalised(actual), _normalised(expected)

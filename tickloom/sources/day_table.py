@@ -105,8 +105,7 @@ class DayTable:
         """Write rows that are laid out and already spread over tasks the way the files should be."""
         session = rows.sparkSession
         written = Observation()
-        # The session of a stateful stream has adaptive execution switched off; rebalancing needs it.
-        with scoped_settings(session, {"spark.sql.adaptive.enabled": "true", **where_unset(session, _WRITE_DEFAULTS)}):
+        with scoped_settings(session, where_unset(session, _WRITE_DEFAULTS)):
             (
                 rows.observe(written, F.collect_set("day").alias("days"))
                 .sortWithinPartitions(*self.partition_columns, *self.order)
@@ -118,8 +117,10 @@ class DayTable:
         return sorted(written.get["days"])
 
     def _write(self, rows: DataFrame, mode: str, scope: str = "static") -> list[date]:
-        # Rebalancing gives a small partition one file, and cuts a hot day or asset into many.
-        return self.write_arranged(self.laid_out(rows).hint("rebalance", *self.partition_columns), mode, scope)
+        # Rebalancing gives a small partition one file, and cuts a hot day or asset into many. Spark
+        # drops the hint unless adaptive execution is on, which it is not in a stateful stream's session.
+        with scoped_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            return self.write_arranged(self.laid_out(rows).hint("rebalance", *self.partition_columns), mode, scope)
 
     def _empty(self) -> DataFrame:
         return empty_rows(self.spark, self.schema)

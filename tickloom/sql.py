@@ -20,7 +20,11 @@ def has_statement(job: Callable) -> bool:
 
 def statement(job: Callable) -> str:
     """The job's statement, preceded by the views that it uses."""
-    text = _statement_file(job).read_text(encoding="utf-8")
+    return with_views(_statement_file(job).read_text(encoding="utf-8"))
+
+
+def with_views(text: str) -> str:
+    """Any statement, preceded by the views that it uses."""
     views: dict[str, str] = {}
     _add_views(text, views)
     if not views:

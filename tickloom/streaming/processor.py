@@ -1,36 +1,61 @@
 """The processor: from the two topics to the converted, candle and market cap tables."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import DAY, utc_day
 from tickloom.market import ASSET, HOME_CURRENCY, MAIN_STABLE_COIN, RATE
 from tickloom.operators.candles import CANDLE_PRICES, converted_candles
 from tickloom.operators.pairs import last_delivered_pairs
 from tickloom.operators.totals import paired_market_cap
 from tickloom.plans.collection.publishing import publish_listings, publish_snapshots
 from tickloom.settings import Settings
+from tickloom.sources import files
 from tickloom.sources.lake import Lake
 from tickloom.sources.tables import read_responses, records_path
 from tickloom.streaming.converting import convert_topics
 from tickloom.streaming.replay import state_sized_for
+from tickloom.streaming.sinks import appended_days
 from tickloom.workspace import new_folder
 
 PREVIEW_ROWS = 5
 
 
 def process(spark: SparkSession, settings: Settings) -> Lake:
-    """Convert the topics' new records, then rebuild the candles and totals from the converted table.
+    """Convert the topics' new records, then overwrite the days of candles and totals that they change.
 
-    The table keeps every delivery, so a correction that comes in a later run still wins.
+    The converted table keeps every delivery, so a correction that comes in a later run still wins.
+    A run that stops midway is finished by the next, because a batch counts as summarised only once
+    both tables are written.
     """
-    lake = Lake(spark, settings.destination)
-    convert_topics(settings.topic(spark, ASSET), settings.topic(spark, RATE), lake.converted, settings.stream_folder)
-    pairs = lake.converted.read()
-    lake.candles.overwrite(converted_candles(last_delivered_pairs(pairs)))
-    lake.market_cap.overwrite(paired_market_cap(pairs))
+    lake, folder = Lake(spark, settings.destination), settings.stream_folder
+    convert_topics(settings.topic(spark, ASSET), settings.topic(spark, RATE), lake.converted, folder)
+    summarised = max(map(int, files.child_names(spark, f"{folder}/summarised")), default=-1)
+    pending = appended_days(spark, folder, after=summarised)
+    if pending:
+        summarise(lake, set().union(*pending.values()))
+        files.write_text(spark, f"{folder}/summarised/{max(pending)}")
     return lake
 
 
+def summarise(lake: Lake, days: Collection[date]) -> None:
+    """Overwrite the candles and totals to which the converted table's rows of these days contribute."""
+    if not days:
+        return
+    # Pairs are filed under the rate's day and totals under the asset tick's, which differ around midnight.
+    total_days = _with_adjacent(days)
+    pairs = lake.converted.read(_with_adjacent(total_days))
+    lake.candles.replace_days(converted_candles(last_delivered_pairs(pairs.where(F.col("day").isin(*days)))))
+    lake.market_cap.replace_days(paired_market_cap(pairs.where(utc_day("asset_ts").isin(*total_days))))
+
+
+def _with_adjacent(days: Collection[date]) -> set[date]:
+    return {day + step * DAY for day in days for step in (-1, 0, 1)}
+
+
 def show_previews(lake: Lake) -> None:
     """Print the first rows of the market cap and the candle table."""
     for table in (lake.market_cap, lake.candles):

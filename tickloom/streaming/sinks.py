@@ -3,12 +3,15 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.sources import files
-from tickloom.sources.day_table import DayTable, empty_rows
+from tickloom.sources.day_table import DayTable, days_of, empty_rows
+
+_JOURNAL = "appended"
 
 
 @contextmanager
@@ -25,7 +28,8 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 class AppendOnce:
     """Appends batches to a plain table, which batch jobs may repair and compact between runs.
 
-    A marker notes each attempt. Only a second attempt has to look up which of its rows got through.
+    A journal entry is opened before each attempt, so only a second attempt has to look up which of
+    its rows got through. Once the batch is stored, the entry lists its days.
     """
 
     table: DayTable
@@ -33,13 +37,25 @@ class AppendOnce:
     folder: str
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        marker = f"{self.folder}/attempted/{batch_id}"
-        if files.exists(self.table.spark, marker):
+        spark, entry = self.table.spark, f"{self.folder}/{_JOURNAL}/{batch_id}"
+        if files.exists(spark, entry):
             with cached(rows):
                 self.table.append(self.table.missing(rows, self.key))
+                days = days_of(rows)
         else:
-            files.write_text(self.table.spark, marker)
-            self.table.append(rows)
+            files.write_text(spark, entry)
+            days = self.table.append(rows)
+        files.write_text(spark, entry, " ".join(map(date.isoformat, days)))
+
+
+def appended_days(spark: SparkSession, folder: str, after: int = -1) -> dict[int, set[date]]:
+    """For each batch later than ``after``, the days to which the :class:`AppendOnce` in ``folder`` added."""
+    journal = f"{folder}/{_JOURNAL}"
+    batch_ids = (batch_id for batch_id in map(int, files.child_names(spark, journal)) if batch_id > after)
+    return {
+        batch_id: set(map(date.fromisoformat, files.read_text(spark, f"{journal}/{batch_id}").split()))
+        for batch_id in batch_ids
+    }
 
 
 @dataclass(frozen=True)
