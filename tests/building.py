@@ -86,7 +86,8 @@ def table(rows: Iterable[Sequence], schema: pa.Schema) -> pa.Table:
 
 def tick_table(deliveries: Iterable[Tick], first_id: int = 1, id_step: int = 1) -> pa.Table:
     """An archive of the deliveries, numbered in the order given."""
-    return table(((first_id + index * id_step, *tick[:5], tick.arrival) for index, tick in enumerate(deliveries)), TICKS)
+    rows = ((first_id + index * id_step, *tick[:5], tick.arrival) for index, tick in enumerate(deliveries))
+    return table(rows, TICKS)
 
 
 def ticks(spark: SparkSession, deliveries: Iterable[Tick]) -> DataFrame:

@@ -12,7 +12,8 @@ from tests.comparing import select, to_pandas
 from tickloom.plans.currencies.arbitrage import arbitrage_cycles, gainful_cycles, minute_links
 from tickloom.plans.currencies.values import consistent_currency_values, fitted_values
 
-LINKS = "SELECT base, quote, {} arg_max(price, ts) AS price FROM positive_ticks WHERE feed = 'rate' AND base <> quote GROUP BY ALL"
+LINKS = """SELECT base, quote, {} arg_max(price, ts) AS price
+           FROM positive_ticks WHERE feed = 'rate' AND base <> quote GROUP BY ALL"""
 
 
 def rates(spark, links):
@@ -27,7 +28,9 @@ def dense_fit(links):
     matrix = np.array([[(name == base) - (name == quote) for name in free] for base, quote, _ in links], dtype=float)
     levels = np.linalg.lstsq(matrix, np.log([price for _, _, price in links]))[0]
     values = {"LCU": 1.0} | dict(zip(free, np.exp(levels), strict=True))
-    return [(name, pytest.approx(values[name], rel=1e-9), sum(name in link for link in links)) for name in sorted(values)]
+    return [
+        (name, pytest.approx(values[name], rel=1e-9), sum(name in link for link in links)) for name in sorted(values)
+    ]
 
 
 def test_values_equal_a_dense_fit(spark, data_dir):
@@ -49,7 +52,8 @@ def test_there_are_no_values_without_a_link_home(spark):
 def test_a_long_cycle_is_found_in_its_gainful_direction_and_a_fair_one_is_not(spark):
     ring = [("A", "B", 2.0), ("B", "C", 2.0), ("D", "C", 4.0), ("D", "E", 0.5), ("E", "A", 2.2)]
     fair = [("X", "LCU", 6.0), ("X", "Y", 2.0), ("Y", "LCU", 3.0)]
-    [(route, legs, gain)] = fetch(gainful_cycles(minute_links(rates(spark, ring + fair))), "route", "legs", "gain_ratio")
+    cycles = gainful_cycles(minute_links(rates(spark, ring + fair)))
+    [(route, legs, gain)] = fetch(cycles, "route", "legs", "gain_ratio")
     assert "".join(route) in "ABCDEABCDE"
     assert (legs, gain) == (5, pytest.approx(1.1))
 

@@ -23,8 +23,8 @@ def crowd(spark):
         .when(number % 240 >= 235, "light")
         .otherwise(number.cast("string"))
     )
-    columns = {"base": base, "quote": F.lit("PEGX"), "ts": F.timestamp_millis(number), "received_at": F.lit(at("00:00"))}
-    return spark.range(300_000).withColumns(columns)
+    times = {"ts": F.timestamp_millis(number), "received_at": F.lit(at("00:00"))}
+    return spark.range(300_000).withColumns({"base": base, "quote": F.lit("PEGX"), **times})
 
 
 def test_quantiles_are_within_a_percent_of_their_rank(spark, data_dir):

@@ -22,7 +22,8 @@ from tickloom.sources.tables import both_feeds, read_ticks
 SERIES = ["base", "quote"]
 STEPS = """SELECT now.*, before.close_price AS close_before, ln(now.close_price / before.close_price) AS move
            FROM window_closes now JOIN window_closes before
-             ON (now.base, now.quote, now.window_start) = (before.base, before.quote, before.window_start + INTERVAL 10 MINUTES)
+             ON (now.base, now.quote) = (before.base, before.quote)
+            AND now.window_start = before.window_start + INTERVAL 10 MINUTES
            ORDER BY now.base, now.quote, now.window_start"""
 
 
@@ -67,6 +68,11 @@ def test_similar_assets_are_found_across_many_small_cells(spark, large_dir):
     assert_finds_neighbours(to_pandas(found), unit_vectors(large_dir))
 
 
+@pytest.mark.parametrize("model", [neighbours.nearest_series, sectors.sectors, sectors.factor_loadings])
+def test_a_market_without_returns_gives_no_rows(spark, model):
+    assert model(return_vectors(ticks(spark, [Tick("A", "PEGX", at("00:00"), 1.0)]))).isEmpty()
+
+
 def test_factors_equal_a_dense_decomposition(spark, data_dir):
     assert_equals_svd(to_pandas(sectors.market_factors(spark, data_dir)), unit_vectors(data_dir))
 

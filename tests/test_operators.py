@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from collections import Counter
 from datetime import timedelta
 
 import numpy as np
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 from tests.building import Tick, at, fetch, frame, ticks
 from tickloom.functions.columns import floor_div
 from tickloom.functions.times import SECOND
+from tickloom.operators.candles import CANDLE_KEY, converted_candles
 from tickloom.operators.grouped import map_sorted_groups
 from tickloom.operators.joins import Salting, Side, as_of_join, interval_join
 from tickloom.operators.median import exact_median
-from tickloom.operators.ordered import running, with_neighbours
-from tickloom.operators.pairs import pair_ticks, rates_for
+from tickloom.operators.ordered import running, with_neighbours, with_quantile_blocks
+from tickloom.operators.pairs import PAIR_ORDER, in_local_terms, pair_ticks, rates_for
 from tickloom.operators.ticks import last_deliveries, priced
+from tickloom.plans.inputs import archive_pairs
 from tickloom.plans.series.bars import next_breaks
 from tickloom.session import scoped_settings
 
@@ -71,7 +74,8 @@ def test_as_of_join_equals_a_search(spark):
     posted = fetch(right.rows, "right_ts", "right_id", "right_key")
 
     def latest(key, ts):
-        return max((row[:2] for row in posted if key and ts and row[0] and row[2] == key and row[0] <= ts), default=None)
+        earlier = (row[:2] for row in posted if key and ts and row[0] and row[2] == key and row[0] <= ts)
+        return max(earlier, default=None)
 
     expected = [(number, *(latest(key, ts) or (None, None))) for number, key, ts in fetch(left.rows)]
     assert fetch(as_of_join(left, right), "left_id", "right_ts", "right_id") == expected
@@ -92,14 +96,35 @@ def test_the_last_usable_delivery_wins_with_all_its_values(spark):
     assert fetch(last_deliveries(once)) == fetch(once)
 
 
+def test_one_aggregation_gives_the_candles_of_two_rankings_and_two_joins(spark, odd_dir):
+    pairs, key, price = archive_pairs(spark, odd_dir), ["base", "quote", "window"], F.col("converted_price")
+    windowed = in_local_terms(pairs).withColumn("window", F.window("rate_ts", "10 minutes"))
+
+    def first_by(direction, name):
+        rank = F.row_number().over(Window.partitionBy(key).orderBy(*map(direction, PAIR_ORDER)))
+        return windowed.withColumn("rank", rank).where("rank = 1").select(*key, price.alias(name))
+
+    extremes = windowed.groupBy(key).agg(F.max(price).alias("max_price"), F.min(price).alias("min_price"))
+    ranked = first_by(F.asc, "open_price").join(first_by(F.desc, "close_price"), key).join(extremes, key)
+    columns = (*CANDLE_KEY, "open_price", "close_price", "max_price", "min_price")
+    expected = fetch(ranked.withColumn("window_start", F.col("window.start")), *columns)
+    assert fetch(converted_candles(pairs), *columns) == expected
+
+
 @pytest.mark.parametrize("inclusive", [True, False])
-@pytest.mark.parametrize("widths", [[7], [5, 100]], ids=["one level", "two levels"])
-def test_running_equals_a_window_over_the_whole_group(groups, widths, inclusive):
+@pytest.mark.parametrize("width", [1, 7, 100])
+def test_running_equals_a_window_over_the_whole_group(groups, width, inclusive):
     totals = {"total": (F.sum, F.col("value")), "peak": (F.max, F.col("value"))}
     whole = Window.partitionBy("key").orderBy("place").rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     plain = groups.withColumns({name: combine(value).over(whole) for name, (combine, value) in totals.items()})
-    blocks = [floor_div("place", width) for width in widths]
-    assert fetch(running(groups, ["key"], ["place"], blocks, totals, inclusive)) == fetch(plain)
+    assert fetch(running(groups, ["key"], ["place"], floor_div("place", width), totals, inclusive)) == fetch(plain)
+
+
+def test_quantile_blocks_are_even_and_in_order_whatever_the_gaps(spark):
+    numbers = [number**5 for number in range(-2000, 4400)]
+    blocks = [block for _, block in fetch(with_quantile_blocks(frame(spark, number=numbers), "number"))]
+    assert blocks == sorted(blocks)
+    assert max(Counter(blocks).values()) <= len(numbers) / 16
 
 
 @pytest.mark.parametrize(("width", "reach"), [(1, 1), (9, 3), (60, 3)])

@@ -68,7 +68,8 @@ def test_candles_and_totals_are_right_and_a_second_run_changes_no_file(spark, se
         ("B", at("10:10"), 25.5, 25.5, 25.5, 25.5, 25.5),
     ]
     totals = {"10:00:00": 1400, "10:03:35": 1300, "10:04:00": 1400, "10:10:00": 1700}
-    assert fetch(lake.market_cap.read(), "ts", "total_market_cap") == [(at(clock), cap) for clock, cap in totals.items()]
+    expected = [(at(clock), cap) for clock, cap in totals.items()]
+    assert fetch(lake.market_cap.read(), "ts", "total_market_cap") == expected
     written = data_files(lake.root)
     processor.process(spark, settings)
     assert data_files(lake.root) == written
@@ -80,8 +81,9 @@ def test_a_later_run_corrects_across_midnight_and_leaves_distant_days_alone(run)
     lake = run([ASSETS[0], last], rates)
     distant = {name for name in data_files(lake.root) if "day=2024-03-01" in name}
     run([last._replace(price=3.0, market_cap=30.0)], [Tick("PEGX", "LCU", at("00:00:10", 6), 4.0)])
-    assert fetch(lake.candles.read(), "window_start", "avg_price")[1:] == [(at("23:50", 5), 6.0), (at("00:00", 6), 12.0)]
-    assert fetch(lake.market_cap.read(), "day", "total_market_cap") == [(date(2024, 3, 1), 1000), (date(2024, 3, 5), 30)]
+    candles, totals = lake.candles.read(), lake.market_cap.read()
+    assert fetch(candles, "window_start", "avg_price")[1:] == [(at("23:50", 5), 6.0), (at("00:00", 6), 12.0)]
+    assert fetch(totals, "day", "total_market_cap") == [(date(2024, 3, 1), 1000), (date(2024, 3, 5), 30)]
     assert len(distant) == 3 and distant <= data_files(lake.root)
 
 
@@ -101,7 +103,8 @@ def test_all_missing_settings_are_named_at_once():
 
 def test_brokers_and_store_come_from_settings_and_keys_are_never_shown(spark):
     # The addresses and keys are made up for this test.
-    store = {"store_endpoint": "http://store.invalid", "store_access_key": "made-up-id", "store_secret_key": "made-up-key"}
+    keys = {"store_access_key": "made-up-id", "store_secret_key": "made-up-key"}
+    store = {"store_endpoint": "http://store.invalid", **keys}
     settings = Settings("assets", "rates", "s3a://bucket/lake", brokers="broker.invalid:9092", **store)
     assert settings.topic(spark, RATE) == KafkaTopic(spark, RATE, "rates", "broker.invalid:9092")
     assert settings.spark_settings()["spark.hadoop.fs.s3a.secret.key"] == "made-up-key"
@@ -122,8 +125,9 @@ def test_the_commands_take_answers_to_compacted_tables(spark, settings, command,
     assert len(previews) == 2 * (1 + processor.PREVIEW_ROWS)
     lake = Lake(spark, settings.destination)
     pairs = fetch(lake.converted.read())
-    assert command("compact") == 0
-    assert fetch(lake.converted.read()) == pairs
+    for arguments in (["--day", "2024-03-04"], []):
+        assert command("compact", *arguments) == 0
+        assert fetch(lake.converted.read()) == pairs
 
 
 def test_any_job_can_be_listed_and_run(spark, command, odd_dir, tmp_path, capsys):

@@ -1,5 +1,6 @@
 """Streams across runs: what waits, what is dropped or released, and what a repeated batch does."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -87,6 +88,20 @@ def test_a_batch_that_stopped_after_its_write_is_not_doubled(spark, assets, rate
     assert fetch(table.read(), "asset_base") == [("A",), ("B",)]
 
 
+def test_a_checkpoint_keeps_the_salting_that_it_started_with(spark, assets, rates, folder):
+    table = Lake(spark, folder).converted
+    converting.convert_topics(assets, rates, table, folder)
+    with pytest.raises(ValueError, match="cannot change"):
+        converting.convert_topics(assets, rates, table, folder, salting=replace(converting.HOT_QUOTE_SALTING, ways=3))
+
+
+def test_copies_are_dropped_before_they_reach_the_state(spark, assets, folder):
+    deliver(assets, [asset("10:00")] * 5000)
+    [state] = current.append_distinct_ticks(assets, folder)[0].stateOperators
+    assert state.numRowsUpdated == 1
+    assert state.customMetrics["numDroppedDuplicateRows"] < spark.sparkContext.defaultParallelism
+
+
 def test_a_batch_writes_one_file_per_day_and_asset(spark, assets, rates, folder):
     table = Lake(spark, folder).converted
     deliver(assets, [asset(f"10:{minute:02}", base=base) for base in "AB" for minute in range(30)])
@@ -168,7 +183,8 @@ def test_a_correction_revises_its_own_total_and_a_replayed_batch_nothing(spark,
 def test_a_jump_is_measured_across_runs_and_raised_once(spark, rates, folder):
     deliver(rates, [rate("10:00", 100.0)])
     alerts.alert_on_jumps(rates, folder)
-    deliver(rates, [rate("10:01", 101.0), rate("10:02", 103.0), rate("10:01:30", 50.0)._replace(received_at=at("10:03"))])
+    straggler = rate("10:01:30", 50.0)._replace(received_at=at("10:03"))
+    deliver(rates, [rate("10:01", 101.0), rate("10:02", 103.0), straggler])
     for _ in range(2):
         alerts.alert_on_jumps(rates, folder)
         assert fetch(alerts.jump_table(spark, folder).read(), "previous_price", "price") == [(101.0, 103.0)]

@@ -1,5 +1,6 @@
 """Stored tables: what a write touches, and what a repeat or a stop midway leaves."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -79,6 +80,14 @@ def test_an_overwrite_after_a_failed_one_leaves_exactly_the_new_rows(spark, stor
     assert fetch(store.read(), "base") == [("A",), ("B",)]
 
 
+def test_an_append_does_not_publish_what_a_killed_application_left(spark, store):
+    rows = deliveries(spark, Tick("A", "PEGX", at("00:00"), 1.0))
+    # Where a finished task's files wait for the end of their job.
+    replace(store, path=f"{store.path}/_temporary/0/task_202403010000_0001_m_000000").append(rows)
+    store.append(rows)
+    assert store.read().count() == 1
+
+
 def test_merging_ticks_rewrites_only_changed_days_and_only_once(spark, tmp_path):
     table = archive.tick_table(spark, str(tmp_path))
     stored = [Tick("A", "PEGX", at("12:00", day), 1.0) for day in (1, 2, 3)]
@@ -86,7 +95,8 @@ def test_merging_ticks_rewrites_only_changed_days_and_only_once(spark, tmp_path)
     before = data_files(tmp_path)
     incoming = ticks(spark, [stored[0], stored[1]._replace(market_cap=5.0), stored[1]._replace(base="B")])
     assert archive.merge_ticks(table, incoming) == rewritten_days(before, data_files(tmp_path)) == [MARCH[2]]
-    assert [outcome for *_, outcome in fetch(table.read(), "ts", "base", "outcome")] == ["kept", "updated", "inserted", "kept"]
+    outcomes = [outcome for *_, outcome in fetch(table.read(), "ts", "base", "outcome")]
+    assert outcomes == ["kept", "updated", "inserted", "kept"]
     assert archive.merge_ticks(table, incoming) == []
 
 
@@ -104,7 +114,8 @@ def test_a_late_tick_before_midnight_refreshes_the_day_of_its_rate_and_no_other(
 
 def test_revised_totals_equal_a_rebuild_however_often_they_are_merged(spark, odd_dir, lake):
     since, (assets, rates) = at("00:00"), archives(spark, odd_dir)
-    lake.market_cap.overwrite(convertible_totals(*(rows.where(F.col("received_at") < since) for rows in (assets, rates))))
+    known = (rows.where(F.col("received_at") < since) for rows in (assets, rates))
+    lake.market_cap.overwrite(convertible_totals(*known))
     for _ in range(2):
         summaries.revise_totals(lake.market_cap, assets, rates, since)
         assert_same_rows(lake.market_cap.read().toArrow(), convertible_totals(assets, rates).toArrow())
@@ -144,7 +155,7 @@ def test_a_partition_above_the_target_size_is_cut_by_time(fragmented):
 
 def test_a_compaction_that_stops_before_its_marker_changes_nothing(fragmented, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(files, "write_text", lambda *_: 1 / 0)
+        patch.setattr(files, "write_once", lambda *_: 1 / 0)
         compaction.compact(fragmented)
     assert compaction.current(fragmented) == fragmented
     compaction.compact(fragmented)
@@ -152,9 +163,31 @@ def test_a_compaction_that_stops_before_its_marker_changes_nothing(fragmented, m
     assert len(data_files(compaction.current(fragmented).path)) == 1
 
 
+def test_compacting_some_days_leaves_the_others_where_they_are(spark, store):
+    def append(*days):
+        compaction.current(store).append(deliveries(spark, *(Tick("A", "PEGX", at("12:00", day), 1.0) for day in days)))
+
+    def compact(*days):
+        report = compaction.compact(store, days=[MARCH[day] for day in days])
+        assert len(data_files(compaction.current(store).path)) == len(days)
+        return fetch(report, "day", "files_before")
+
+    append(1, 2, 3)
+    append(1, 2, 3)
+    assert compact(1, 2) == [(MARCH[1], 2), (MARCH[2], 2)]
+    append(2, 3, 4)
+    assert compact(2) == [(MARCH[2], 2)]
+    table = compaction.current(store)
+    assert table.days() == MARCH[1:5]
+    assert [count for _, count in fetch(table.read().groupBy("day").count())] == [2, 3, 3, 1]
+    assert table.read([MARCH[3]]).count() == 3
+    with pytest.raises(ValueError, match="earlier folders"):
+        table.replace_days(table.read([MARCH[1]]))
+
+
 def test_a_copy_that_lost_rows_never_takes_over(fragmented, monkeypatch):
     write = DayTable.write_arranged
-    monkeypatch.setattr(DayTable, "write_arranged", lambda table, rows: write(table, rows.where("tick_id > 1")))
+    monkeypatch.setattr(DayTable, "write_arranged", lambda table, rows, *_: write(table, rows.where("tick_id > 1")))
     with pytest.raises(compaction.CompactionError):
         compaction.compact(fragmented)
     assert compaction.current(fragmented) == fragmented

@@ -159,6 +159,14 @@ def test_publishing_counts_what_it_leaves_out_and_appends_in_order(spark, tmp_pa
     assert [price for _, price in fetch(decode_ticks(topic.read(), RATE), "tick_id", "price")] == [2.0, 1.0, 2.0, 1.0]
 
 
+def test_a_stray_element_or_a_repeated_field_costs_no_other_entry(spark, tmp_path):
+    entry = '{"price": 1, "price": 2, "last_updated": "2024-03-01T00:00:00Z"}'
+    body = f'{{"data": [7, {{"symbol": "A", "quote": []}}, {{"symbol": "B", "quote": {{"PEGX": {entry}}}}}]}}'
+    responses = spark.createDataFrame(table([(1, 1, 1, at("00:00"), 200, body)], RESPONSES))
+    publication = publishing.publish_listings(responses, FolderTopic(spark, ASSET, str(tmp_path / "topic")))
+    assert fetch(publication.records, "element_no", "base", "price") == [(3, "B", 2.0)]
+
+
 def test_a_topic_gives_back_the_ticks_published_to_it(spark, odd_dir, tmp_path):
     topic = FolderTopic(spark, ASSET, str(tmp_path / "topic"))
     publication = publishing.publish_listings(read_responses(spark, odd_dir, ASSET), topic)
@@ -168,7 +176,8 @@ def test_a_topic_gives_back_the_ticks_published_to_it(spark, odd_dir, tmp_path):
 
 def test_replayed_records_have_the_live_keys_and_exact_values(spark, data_dir):
     archive = "SELECT * FROM asset_ticks WHERE base <> '' AND quote <> '' AND ts IS NOT NULL AND isfinite(price)"
-    last = {(row["base"], row["quote"], row["ts"]): row for row in run_sql(data_dir, f"{archive} ORDER BY tick_id").to_pylist()}
+    deliveries = run_sql(data_dir, f"{archive} ORDER BY tick_id").to_pylist()
+    last = {(row["base"], row["quote"], row["ts"]): row for row in deliveries}
     expected = []
     for (base, quote, ts), row in last.items():
         text, cap = ts.astimezone(UTC).isoformat("T", "milliseconds"), row["market_cap"]
@@ -194,5 +203,6 @@ def test_kafka_messages_become_records_and_back(spark):
     assert KafkaTopic(spark, RATE, "rates", "broker.invalid:9092").source_options() == {
         "subscribe": "rates",
         "startingOffsets": "earliest",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "kafka.bootstrap.servers": "broker.invalid:9092",
     }

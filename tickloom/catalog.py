@@ -4,10 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.plans.candles import charts, indicators
-from tickloom.plans.collection import polls, publishing
-from tickloom.plans.conversion import prices, reports
-from tickloom.plans.currencies import arbitrage, values
+from tickloom.plans.candles import charts, indicators, provenance
+from tickloom.plans.collection import polls, publishing, quotes
+from tickloom.plans.conversion import coverage, prices, reports
+from tickloom.plans.currencies import arbitrage, pegs, values
 from tickloom.plans.market_cap import structure, totals
 from tickloom.plans.models import anomalies, forecasts, garch, neighbours, regimes, sectors
 from tickloom.plans.quality import continuity, deliveries, volumes
@@ -20,10 +20,13 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 _ALL: tuple[Job, ...] = (
     polls.poll_reliability,
+    quotes.vendor_cache_ages,
+    quotes.quoted_spreads,
     publishing.publish_asset_feed,
     publishing.publish_rate_feed,
     publishing.replay_asset_archive,
     cleanup.compact_asset_topic,
+    cleanup.compaction_losses,
     cleanup.expire_old_records,
     decoding.decode_records,
     decoding.quarantine_bad_records,
@@ -33,7 +36,8 @@ _ALL: tuple[Job, ...] = (
     prices.convert_at_last_rate,
     prices.convert_at_nearest_rate,
     prices.latest_converted_prices,
-    prices.conversion_coverage,
+    coverage.conversion_coverage,
+    coverage.tolerance_audit,
     reports.local_premium,
     reports.return_attribution,
     reports.top_movers,
@@ -42,6 +46,7 @@ _ALL: tuple[Job, ...] = (
     charts.candle_rollups,
     charts.fill_candle_gaps,
     charts.local_day_rate_candles,
+    provenance.candle_provenance,
     indicators.moving_bands,
     indicators.exponential_averages,
     structure.market_dominance,
@@ -51,6 +56,7 @@ _ALL: tuple[Job, ...] = (
     totals.preview_market_cap,
     totals.market_cap_overcount,
     totals.aligned_market_cap,
+    totals.home_market_cap,
     bars.threshold_moves,
     bars.thin_price_charts,
     comovement.lead_asset_beta,
@@ -71,6 +77,7 @@ _ALL: tuple[Job, ...] = (
     arbitrage.arbitrage_cycles,
     values.conversion_routes,
     values.consistent_currency_values,
+    pegs.stable_coin_pegs,
     archive.upsert_tick_archive,
     archive.read_recent_days,
     converted.backfill_late_pairs,

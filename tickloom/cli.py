@@ -5,6 +5,7 @@ import logging
 import os
 import sys
 from collections.abc import Sequence
+from datetime import date
 
 from tickloom.catalog import JOBS
 from tickloom.market import ASSET, RATE
@@ -40,8 +41,12 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--pair", action="append", nargs=2, metavar=("BASE", "QUOTE"), help="likewise for rates")
     publish.set_defaults(command=_publish)
 
-    commands.add_parser("process", help="convert new records, rebuild candles and totals").set_defaults(command=_process)
-    commands.add_parser("compact", help="merge the converted table's small files").set_defaults(command=_compact)
+    commands.add_parser("process", help="convert new records, update candles and totals").set_defaults(command=_process)
+
+    merge = commands.add_parser("compact", help="merge the converted table's small files")
+    merge.add_argument("--day", action="append", type=date.fromisoformat, help="this day only; may be repeated")
+    merge.set_defaults(command=_compact)
+
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run one job over a data folder")
@@ -64,9 +69,9 @@ def _process(_: argparse.Namespace) -> None:
     show_previews(process(build_session(settings.spark_settings()), settings))
 
 
-def _compact(_: argparse.Namespace) -> None:
+def _compact(options: argparse.Namespace) -> None:
     settings = Settings.from_environment(os.environ)
-    report = compact(Lake(build_session(settings.spark_settings()), settings.destination).converted)
+    report = compact(Lake(build_session(settings.spark_settings()), settings.destination).converted, days=options.day)
     report.groupBy().sum("rows", "files_before", "files_after").show()
 
 

@@ -13,6 +13,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def evaluated_once(value: Column) -> Column:
+    """``value`` as a generator of one row, which Spark does not copy into every later filter."""
+    return F.explode(F.array(value))
+
+
 def is_filled(text: ColumnOrName) -> Column:
     """True for text that is neither null nor empty; never null itself."""
     text = as_column(text)

@@ -1,9 +1,9 @@
 """Strict reading and exact writing of JSON text."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import ColumnOrName, as_column
+from tickloom.functions.columns import ColumnOrName, as_column, evaluated_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
@@ -26,20 +26,18 @@ def utf8_text(data: ColumnOrName) -> Column:
     return F.try_validate_utf8(as_column(data).cast("string"))
 
 
-def parse_object(text: ColumnOrName, fields: str) -> Column:
-    """The declared ``fields`` as a struct, or null unless the text is one complete JSON object.
+def with_object(rows: DataFrame, name: str, payload: ColumnOrName, fields: str) -> DataFrame:
+    """Add the declared ``fields`` as a struct, which is null unless ``payload`` is one JSON object in UTF-8.
 
-    A field of the wrong type is null and leaves the others intact. The result is a generator of
-    exactly one row, so give it a name with ``select`` or ``withColumn`` before using it. That
-    keeps Spark from copying the parse into every later filter.
+    A field of the wrong type is null and leaves the others intact.
     """
-    return _parse_whole(as_column(text), f"struct<{fields}, {_SEAL} string>")
+    return _with_whole(rows, name, payload, utf8_text(payload), f"struct<{fields}, {_SEAL} string>")
 
 
-def parse_tagged_fields(text: ColumnOrName) -> Column:
-    """Like :func:`parse_object`, but for all top-level fields; read it with :func:`field_types`."""
-    tagged = F.regexp_replace(text, _STRING_TOKEN, '"s$1')
-    return _parse_whole(tagged, "map<string, string>", sealed_by=as_column(text))
+def with_tagged_fields(rows: DataFrame, name: str, payload: ColumnOrName) -> DataFrame:
+    """Like :func:`with_object`, but for all top-level fields; read them with :func:`field_types`."""
+    tagged = F.regexp_replace(utf8_text(payload), _STRING_TOKEN, '"s$1')
+    return _with_whole(rows, name, payload, tagged, "map<string, string>")
 
 
 def field_types(tagged_fields: ColumnOrName) -> Column:
@@ -69,14 +67,14 @@ def field_types(tagged_fields: ColumnOrName) -> Column:
     return F.transform(F.when(all_differ, entries).otherwise(F.filter(entries, is_last)), describe)
 
 
-def _parse_whole(text: Column, object_type: str, sealed_by: Column | None = None) -> Column:
+def _with_whole(rows: DataFrame, name: str, payload: ColumnOrName, text: Column, object_type: str) -> DataFrame:
     # from_json stops after the first value and ignores whatever follows. So the text is parsed as
-    # the first element of an array whose second element is the text's hash: the parser finds that
-    # hash in second place only if the text is exactly one value.
-    seal = F.xxhash64(text if sealed_by is None else sealed_by).cast("string")
+    # the first element of an array whose second element is the payload's hash: the parser finds
+    # that hash in second place only if the text is exactly one value.
+    seal = F.xxhash64(payload).cast("string")
     document = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(document, f"array<{object_type}>", _STRICT)
-    return F.explode(F.transform(F.array(parsed), lambda two: F.when(F.get(two, 1)[_SEAL] == seal, F.get(two, 0))))
+    parsed = rows.withColumn(name, evaluated_once(F.from_json(document, f"array<{object_type}>", _STRICT)))
+    return parsed.withColumn(name, F.when(F.get(name, 1)[_SEAL] == seal, F.get(name, 0)))
 
 
 def string_value(value: ColumnOrName) -> Column:

@@ -18,3 +18,6 @@ PAIR_TOLERANCE = timedelta(seconds=30)
 CANDLE_WIDTH = timedelta(minutes=10)
 ALLOWED_LATENESS = timedelta(minutes=10)
 TOPIC_RETENTION = timedelta(days=2)
+
+# Most assets are quoted in the main stable coin, so a stream's join splits that quote this many ways.
+HOT_QUOTE_PARTS = 8

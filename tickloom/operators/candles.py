@@ -77,14 +77,17 @@ def converted_candles(pairs: DataFrame, width: timedelta = CANDLE_WIDTH) -> Data
 
 
 def latest_ticks(ticks: DataFrame, keys: Sequence[ColumnOrName], *values: str) -> DataFrame:
-    """Per key, ``ts`` and ``values`` of the latest tick's last delivery. Repeats need no removing first."""
+    """Per key, ``ts`` and ``values`` of the latest tick's last delivery. Repeats need no removing first.
+
+    Spark sorts by ``keys`` for this. Ticks lie in about time order, so a time key is best put first.
+    """
     latest = ticks.groupBy(*keys).agg(F.max(F.struct("ts", "tick_id", *values)).alias("_latest"))
     return latest.select("*", "_latest.*").drop("_latest")
 
 
 def closes(ticks: DataFrame, width: timedelta = CANDLE_WIDTH) -> DataFrame:
     """The latest price of each series in each window that has ticks."""
-    latest = latest_ticks(ticks, [*SERIES, floor_time("ts", width).alias("window_start")], "price")
+    latest = latest_ticks(ticks, [floor_time("ts", width).alias("window_start"), *SERIES], "price")
     return latest.select(*CANDLE_KEY, F.col("price").alias("close_price"))
 
 

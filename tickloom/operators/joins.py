@@ -76,7 +76,9 @@ def as_of_join(left: Side, right: Side, bucket: timedelta = MINUTE) -> DataFrame
     """
     values = [name for name in right.rows.columns if name != right.ts]
     posted = right.rows.where(F.col(right.ts).isNotNull()).select(
-        F.col(right.key).alias("_key"), slot(right.ts, bucket).alias("_bucket"), F.struct(right.ts, *values).alias("_row")
+        F.col(right.key).alias("_key"),
+        slot(right.ts, bucket).alias("_bucket"),
+        F.struct(right.ts, *values).alias("_row"),
     )
     asked = left.rows.select(F.col(left.key).alias("_key"), slot(left.ts, bucket).alias("_bucket")).distinct()
     earlier_buckets = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

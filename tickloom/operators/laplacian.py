@@ -46,7 +46,7 @@ def fit_levels(
 
 def _first_state(nodes: DataFrame, edges: DataFrame, block_size: int) -> DataFrame:
     ranges = with_range_blocks(nodes, ["locality"])
-    numbered = running(ranges, [], ["locality"], [F.col("block")], {"number": (F.sum, F.lit(1))})
+    numbered = running(ranges, [], ["locality"], F.col("block"), {"number": (F.sum, F.lit(1))})
     blocked = numbered.select("node", "level", floor_div(F.col("number") - 1, block_size).alias("block"))
     misfit = F.col("gap") - F.col("level") + F.coalesce("other_level", F.lit(0.0))
     return (

@@ -5,8 +5,11 @@ These operators give the same answers by cutting each group into blocks of conse
 Blocks are worked on in parallel, and only a few rows per block ever meet in one place.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,6 +21,9 @@ from tickloom.workspace import materialize
 # at most 3.6 million rows, and a year has fewer than 9,000 blocks.
 TIME_BLOCK = HOUR
 
+# Blocks go to tasks by hash, which fills the tasks evenly only if each gets several.
+_BLOCKS_PER_TASK = 8
+
 Combine = Callable[[ColumnOrName], Column]
 
 
@@ -25,40 +31,29 @@ def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    blocks: Sequence[Column],
+    block: Column,
     totals: Mapping[str, tuple[Combine, Column]],
     inclusive: bool = True,
 ) -> DataFrame:
     """Add aggregates over all earlier rows of the group, and over the row itself if ``inclusive``.
 
     ``totals`` maps a new column's name to ``F.sum``, ``F.min`` or ``F.max`` and the value to
-    combine. ``blocks`` number the blocks and must not fall along ``order``. Give more than one,
-    finest first, where the blocks of a group are themselves too many for one task.
+    combine. ``block`` numbers the blocks and must not fall along ``order``. Each block is headed by
+    one extra row that stands for all blocks before it.
     """
-    levels = {f"_block_{level}": block for level, block in enumerate(blocks)}
-    seeded = rows.withColumns({**levels, **{name: value for name, (_, value) in totals.items()}})
-    combiners = {name: combine for name, (combine, _) in totals.items()}
-    return _scan(seeded, keys, order, list(levels), combiners, inclusive).drop(*levels)
 
+    def accumulated(values: DataFrame, along: WindowSpec, with_own: bool) -> DataFrame:
+        frame = along.rowsBetween(Window.unboundedPreceding, 0 if with_own else -1)
+        return values.withColumns({name: combine(name).over(frame) for name, (combine, _) in totals.items()})
 
-def _scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    levels: Sequence[str],
-    combiners: Mapping[str, Combine],
-    inclusive: bool,
-) -> DataFrame:
-    if not levels:
-        frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        return rows.withColumns({name: combine(name).over(frame) for name, combine in combiners.items()})
-    # Each block is headed by one extra row that stands for all blocks before it.
-    per_block = rows.groupBy(*keys, *levels).agg(*(combine(name).alias(name) for name, combine in combiners.items()))
-    heads = _scan(per_block, keys, levels[:1], levels[1:], combiners, inclusive=False)
-    headed = rows.withColumn("_own", F.lit(True)).unionByName(
+    seeded = rows.withColumns({"_block": block, **{name: value for name, (_, value) in totals.items()}})
+    blocks = seeded.groupBy(*keys, "_block").agg(*(combine(name).alias(name) for name, (combine, _) in totals.items()))
+    heads = accumulated(blocks, Window.partitionBy(*keys).orderBy("_block"), with_own=False)
+    headed = seeded.withColumn("_own", F.lit(True)).unionByName(
         heads.withColumn("_own", F.lit(False)), allowMissingColumns=True
     )
-    return _scan(headed, [*keys, levels[0]], ["_own", *order], [], combiners, inclusive).where("_own").drop("_own")
+    in_block = Window.partitionBy(*keys, "_block").orderBy("_own", *order)
+    return accumulated(headed, in_block, inclusive).where("_own").drop("_own", "_block")
 
 
 def with_neighbours(
@@ -92,3 +87,15 @@ def with_range_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFra
     The rows are written down, because another sample would cut them differently.
     """
     return materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()), "ranges")
+
+
+def with_quantile_blocks(rows: DataFrame, number: str) -> DataFrame:
+    """Add ``block``, for a nearly unique ``number`` with gaps of any size: ranges of about equally many rows.
+
+    The cuts come from a sketch of that one column, so the rows need not be written down.
+    """
+    blocks = _BLOCKS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.lit(np.arange(1, blocks) / blocks)
+    cuts = rows.agg(F.percentile_approx(F.col(number).cast("double"), shares, 4 * blocks)).first()[0]
+    splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
+    return Bucketizer(splits=splits, inputCol=number, outputCol="block").transform(rows)

@@ -19,8 +19,8 @@ def both_directions(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         ends = F.col(start).alias("currency"), F.col(end).alias("next_currency")
         return F.struct(*ends, rate.alias("rate"), F.lit(inverted).alias("inverted"))
 
-    price = F.col("price")
-    return links.select(*scope, F.inline(F.array(step("base", "quote", price, False), step("quote", "base", 1 / price, True))))
+    steps = F.array(step("base", "quote", F.col("price"), False), step("quote", "base", 1 / F.col("price"), True))
+    return links.select(*scope, F.inline(steps))
 
 
 def shortest_routes(links: DataFrame, roots: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

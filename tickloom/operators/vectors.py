@@ -6,6 +6,7 @@ windows of the calendar, which does not grow with the number of series and whose
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -117,8 +118,16 @@ def closeness(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return matrix @ centres.T - (centres**2).sum(axis=1) / 2
 
 
-def k_means(vectors: Vectors, centres: np.ndarray, max_passes: int, min_gain: float = 1e-3) -> np.ndarray:
-    """Lloyd's algorithm. Returns the last centres, stacked on the means of the clusters that they form."""
+class Clustering(NamedTuple):
+    """Centres, and the ``means`` and ``sizes`` of the clusters of vectors nearest to each."""
+
+    centres: np.ndarray
+    means: np.ndarray
+    sizes: np.ndarray
+
+
+def k_means(vectors: Vectors, centres: np.ndarray, max_passes: int, min_gain: float = 1e-3) -> Clustering:
+    """Lloyd's algorithm, until a pass lowers the summed squared distances by less than the share ``min_gain``."""
     means, spread = centres, np.inf
     for _ in range(max_passes):
         centres = means
@@ -128,7 +137,7 @@ def k_means(vectors: Vectors, centres: np.ndarray, max_passes: int, min_gain: fl
         earlier_spread, spread = spread, vectors.count - (sizes * means**2).sum()
         if spread >= (1 - min_gain) * earlier_spread or np.allclose(means, centres, rtol=0, atol=1e-12):
             break
-    return np.stack([centres, means])
+    return Clustering(centres, means, sizes.ravel())
 
 
 def _cluster_totals(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:

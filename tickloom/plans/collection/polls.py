@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.payloads import parse_object
+from tickloom.functions.payloads import with_object
 from tickloom.functions.times import HOUR, floor_time, seconds_between
 from tickloom.sources.tables import both_feeds, read_responses
 
@@ -16,7 +16,7 @@ def hourly_polls(responses: DataFrame) -> DataFrame:
     status = F.col("http_status")
     # Bodies are judged where they are read, so that no shuffle carries them.
     answers = (
-        responses.withColumn("answer", parse_object(F.when(status == OK, F.col("body")), "success boolean"))
+        with_object(responses, "answer", F.when(status == OK, F.col("body")), "success boolean")
         .select("poll_id", "response_id", "fetched_at", status, F.col("answer").isNotNull().alias("readable"))
         .distinct()
     )

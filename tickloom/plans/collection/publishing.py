@@ -1,7 +1,7 @@
 """Publishing ticks as keyed JSON records."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,9 +11,15 @@ from tickloom.functions.columns import finite_or_null
 from tickloom.functions.times import millisecond_text
 from tickloom.market import ASSET, RATE
 from tickloom.operators.ticks import last_deliveries, priced
-from tickloom.session import scoped_settings
 from tickloom.sources.records import TIME_FIELD, encode_assets, encode_rates
-from tickloom.sources.responses import FAILED_RESPONSE, UNUSABLE_ENTRY, listing_entries, market_entries
+from tickloom.sources.responses import (
+    BOOK_PRICES,
+    FAILED_RESPONSE,
+    UNUSABLE_ENTRY,
+    listing_entries,
+    market_entries,
+    parse_now,
+)
 from tickloom.sources.tables import read_responses, read_ticks
 from tickloom.sources.topics import FolderTopic, Topic
 from tickloom.workspace import materialize, new_folder
@@ -32,20 +38,15 @@ class Publication:
 
 def publish_listings(responses: DataFrame, topic: Topic, quotes: Collection[str] | None = None) -> Publication:
     """Publish the listing vendor's answers, in all quote currencies or in those given."""
-    ticks, problems = _sift(listing_entries(responses, quotes))
-    records = encode_assets(ticks)
-    topic.publish(records, order=["response_id", "element_no", "quote"])
-    return Publication(records, **problems)
+    return _publish(listing_entries(responses, quotes), encode_assets, topic, ["response_id", "element_no", "quote"])
 
 
 def publish_snapshots(
     responses: DataFrame, topic: Topic, pairs: Collection[tuple[str, str]] | None = None
 ) -> Publication:
     """Publish the exchange's snapshots, for all pairs or for the ``(base, quote)`` given."""
-    ticks, problems = _sift(market_entries(responses, pairs))
-    records = encode_rates(ticks)
-    topic.publish(records, order=["response_id", "pair_name"])
-    return Publication(records, **problems)
+    entries = market_entries(responses, pairs).drop(*BOOK_PRICES)
+    return _publish(entries, encode_rates, topic, ["response_id", "pair_name"])
 
 
 def republish_assets(archive: DataFrame, topic: Topic) -> DataFrame:
@@ -58,19 +59,20 @@ def republish_assets(archive: DataFrame, topic: Topic) -> DataFrame:
     return records
 
 
-def _sift(entries: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """Parse the answers once: keep the usable entries and count the rest on the way."""
+def _publish(
+    entries: DataFrame, encode: Callable[[DataFrame], DataFrame], topic: Topic, order: Sequence[str]
+) -> Publication:
+    """Parse the answers once: publish the usable entries and count the rest on the way."""
     problems = Observation()
     counted = entries.observe(
         problems,
         F.count_if(F.col("problem") == FAILED_RESPONSE).alias("failed_responses"),
         F.count_if(F.col("problem") == UNUSABLE_ENTRY).alias("unusable_entries"),
     )
-    # A name given twice in one object is valid JSON and must not cost the whole answer.
-    with scoped_settings(entries.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        ticks = materialize(counted.where(F.col("problem").isNull()).drop("problem"), "entries")
+    records = parse_now(encode(counted.where(F.col("problem").isNull()).drop("problem")))
     log.info("left out %(failed_responses)d failed responses and %(unusable_entries)d entries", problems.get)
-    return ticks, problems.get
+    topic.publish(records, order)
+    return Publication(records, **problems.get)
 
 
 def publish_asset_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, floor_time, seconds_between
+from tickloom.functions.times import seconds_between
 from tickloom.market import HOME_CURRENCY
 from tickloom.operators.joins import Side, as_of_join
-from tickloom.operators.pairs import PAIR_KEY, PAIR_ORDER, in_local_terms, match_rates, prefixed, rates_for
+from tickloom.operators.pairs import PAIR_KEY, PAIR_ORDER, in_local_terms, prefixed, rates_for
 from tickloom.operators.ticks import SERIES, TICK_KEY, last_deliveries, priced
 from tickloom.plans.inputs import archive_pairs, archives
 
@@ -47,29 +47,6 @@ def latest_pairs(pairs: DataFrame) -> DataFrame:
     return latest.select(*SERIES, "last.via", "last.asset_ts", "last.rate_ts", "last.converted_price")
 
 
-def hourly_coverage(assets: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per quote and hour, how many asset ticks have no pair, one pair or several.
-
-    All ticks of one quote and instant pair alike, so only their number is joined.
-    """
-
-    def ticks_per_instant(ticks: DataFrame, currency: str) -> DataFrame:
-        return priced(ticks).select(*TICK_KEY).distinct().groupBy(currency, "ts").agg(F.count("*").alias("ticks"))
-
-    instants = (
-        match_rates(ticks_per_instant(assets, "quote"), ticks_per_instant(rates_for(assets, rates), "base"), "left")
-        .groupBy(F.col("asset_quote").alias("quote"), "asset_ts", "asset_ticks")
-        .agg(F.coalesce(F.sum("rate_ticks"), F.lit(0)).alias("partners"))
-    )
-    ticks, partners = F.col("asset_ticks"), F.col("partners")
-    classes = {"unpaired": partners == 0, "paired_once": partners == 1, "paired_often": partners > 1}
-    return instants.groupBy("quote", floor_time("asset_ts", HOUR).alias("hour_start")).agg(
-        F.sum(ticks).alias("ticks"),
-        *(F.sum(F.when(belongs, ticks).otherwise(0)).alias(name) for name, belongs in classes.items()),
-        F.sum(ticks * partners).alias("pairs"),
-    )
-
-
 def convert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert every archived asset tick at each rate within 30 seconds of it."""
     asset_side = ("asset_base", "asset_quote", "asset_price", "asset_ts")
@@ -90,8 +67,3 @@ def convert_at_nearest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_converted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each asset's newest price in each local currency."""
     return latest_pairs(archive_pairs(spark, data_dir))
-
-
-def conversion_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, hour by hour, the asset ticks that find no rate, one rate or several."""
-    return hourly_coverage(*archives(spark, data_dir))

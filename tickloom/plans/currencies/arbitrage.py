@@ -29,12 +29,12 @@ def triangle_gaps(links: DataFrame, agreeing: tuple[float, float] = (0.995, 1.00
     def leg(base: str, quote: str, price: str) -> DataFrame:
         return links.select(*SERIES, "minute_start", "price").toDF(base, quote, "minute_start", price)
 
-    implied = F.col("first_leg") * F.col("second_leg")
+    prices = F.col("price").alias("direct_price"), (F.col("first_leg") * F.col("second_leg")).alias("implied_price")
     return (
         links.join(_triangles(links.select("day", *SERIES).distinct()), ["day", *SERIES])
         .join(leg("base", "via", "first_leg"), ["base", "via", "minute_start"])
         .join(leg("via", "quote", "second_leg"), ["via", "quote", "minute_start"])
-        .select("base", "via", "quote", "minute_start", F.col("price").alias("direct_price"), implied.alias("implied_price"))
+        .select("base", "via", "quote", "minute_start", *prices)
         .withColumn("gap_ratio", F.try_divide("direct_price", "implied_price"))
         .where(is_outside("gap_ratio", agreeing))
     )

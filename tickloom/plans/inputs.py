@@ -8,7 +8,7 @@ from tickloom.market import ASSET, RATE
 from tickloom.operators.pairs import pair_history
 from tickloom.operators.ticks import priced
 from tickloom.sources.records import decode_ticks
-from tickloom.sources.tables import read_records, read_ticks
+from tickloom.sources.tables import read_ticks, records_to_decode
 
 
 def archives(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -23,4 +23,4 @@ def archive_pairs(spark: SparkSession, data_dir: str, usable: Callable[[DataFram
 
 def topic_ticks(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """The priced deliveries in a feed's stored topic."""
-    return priced(decode_ticks(read_records(spark, data_dir, feed), feed))
+    return priced(decode_ticks(records_to_decode(spark, data_dir, feed), feed))

@@ -23,7 +23,7 @@ def daily_shares(ticks: DataFrame) -> DataFrame:
     caps = latest_ticks(capitalised(ticks), [utc_day("ts").alias("day"), *SERIES], "market_cap")
     caps = with_range_blocks(caps.select(*market, "base", "market_cap"), [*market, *largest_first])
     totals = {"place": (F.sum, F.lit(1)), "running_cap": (F.sum, F.col("market_cap"))}
-    ranked = running(caps, market, largest_first, [F.col("block")], totals)
+    ranked = running(caps, market, largest_first, F.col("block"), totals)
     whole = caps.groupBy(*market).agg(F.sum("market_cap").alias("whole"))
     day_before = Window.partitionBy(*SERIES).orderBy(F.unix_date("day")).rangeBetween(-1, -1)
     return ranked.join(whole, market).select(
@@ -43,7 +43,7 @@ def chained_index(ticks: DataFrame, start: float = 1000.0, plausible: tuple[floa
     Only assets priced in both windows take part, so listings and delistings do not move the index,
     and only those with a ``plausible`` ratio, so bad prints do not.
     """
-    keys = [*SERIES, floor_time("ts", CANDLE_WIDTH).alias("window_start")]
+    keys = [floor_time("ts", CANDLE_WIDTH).alias("window_start"), *SERIES]
     windows = with_window_before(latest_ticks(capitalised(ticks), keys, "price", "market_cap"), "price", "market_cap")
     ratio, weight = F.col("price") / F.col("previous_price"), F.col("previous_market_cap")
     steps = (

@@ -7,10 +7,19 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import finite_or_null
 from tickloom.functions.times import HOUR, MICROSECOND, shifted, slot, slot_start
-from tickloom.market import ASSET, CANDLE_WIDTH
+from tickloom.market import ASSET, CANDLE_WIDTH, HOME_CURRENCY
 from tickloom.operators.candles import latest_ticks
-from tickloom.operators.pairs import match_rates, rates_for
-from tickloom.operators.ticks import SERIES, TICK_KEY, capitalised, identified, last_deliveries, priced
+from tickloom.operators.joins import Side, as_of_join
+from tickloom.operators.pairs import match_rates, prefixed, rates_for
+from tickloom.operators.ticks import (
+    SERIES,
+    TICK_KEY,
+    capitalised,
+    identified,
+    last_deliveries,
+    positively_priced,
+    priced,
+)
 from tickloom.operators.totals import TOTAL_KEY, market_cap_totals, paired_market_cap
 from tickloom.plans.inputs import archive_pairs, archives
 from tickloom.sources.lake import Lake
@@ -30,10 +39,10 @@ def convertible_totals(assets: DataFrame, rates: DataFrame) -> DataFrame:
 
 def first_rows(rows: DataFrame, order: tuple[str, ...], count: int = 5) -> DataFrame:
     """The first ``count`` rows in this order, numbered from 1 in ``place``."""
-    others = [name for name in rows.columns if name not in order]
-    gathered = rows.orderBy(*order).limit(count).agg(F.array_sort(F.collect_list(F.struct(*order, *others))).alias("rows"))
+    row = F.struct(*order, *(name for name in rows.columns if name not in order))
+    gathered = rows.orderBy(*order).limit(count).agg(F.array_sort(F.collect_list(row)).alias("rows"))
     placed = gathered.select(F.posexplode("rows").alias("index", "row"))
-    return placed.select((F.col("index") + 1).alias("place"), *(F.col("row")[name].alias(name) for name in rows.columns))
+    return placed.select((F.col("index") + 1).alias("place"), *(f"row.{name}" for name in rows.columns))
 
 
 def delivered_totals(assets: DataFrame, rates: DataFrame) -> DataFrame:
@@ -67,8 +76,35 @@ def totals_on_grid(ticks: DataFrame, step: timedelta = CANDLE_WIDTH, max_age: ti
 
     Of the ticks between two marks only the last can count, so the others go before anything is copied.
     """
+    return _summed_at_marks(_last_before_marks(capitalised(ticks), step), step, max_age)
+
+
+def home_totals_on_grid(
+    assets: DataFrame,
+    rates: DataFrame,
+    currency: str = HOME_CURRENCY,
+    step: timedelta = CANDLE_WIDTH,
+    max_age: timedelta = HOUR,
+) -> DataFrame:
+    """Like :func:`totals_on_grid`, but one total over all quotes, in which a coin with two counts once.
+
+    A market cap is converted at the last positive rate at or before its tick; without one it is left out.
+    """
+    known = last_deliveries(positively_priced(rates_for(assets, rates)).where(F.col("quote") == currency))
+    converted = as_of_join(
+        Side(_last_before_marks(capitalised(assets), step), key="quote", ts="ts"),
+        Side(prefixed(known.select("base", "ts", "price"), "rate_"), key="rate_base", ts="rate_ts"),
+    ).where(F.col("rate_price").isNotNull())
+    caps = converted.withColumns({"quote": F.lit(currency), "market_cap": F.col("market_cap") * F.col("rate_price")})
+    return _summed_at_marks(_last_before_marks(caps, step), step, max_age)
+
+
+def _last_before_marks(ticks: DataFrame, step: timedelta) -> DataFrame:
     first_mark = slot(shifted("ts", -MICROSECOND), step) + 1
-    standing = latest_ticks(capitalised(ticks), [*SERIES, first_mark.alias("first_mark")], "market_cap")
+    return latest_ticks(ticks, [first_mark.alias("first_mark"), *SERIES], "market_cap")
+
+
+def _summed_at_marks(standing: DataFrame, step: timedelta, max_age: timedelta) -> DataFrame:
     replaced_at = F.lead("first_mark").over(Window.partitionBy(*SERIES).orderBy("first_mark"))
     last_mark = F.least(replaced_at - 1, slot(shifted("ts", max_age - MICROSECOND), step))
     contributions = (
@@ -105,3 +141,8 @@ def market_cap_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
 def aligned_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the market every ten minutes from last known caps, free of the jitter of reporting times."""
     return totals_on_grid(read_ticks(spark, data_dir, ASSET))
+
+
+def home_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value the whole market in the home currency every ten minutes, whatever its coins are quoted in."""
+    return home_totals_on_grid(*archives(spark, data_dir))

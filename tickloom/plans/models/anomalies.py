@@ -35,7 +35,7 @@ def signals(deliveries: DataFrame) -> DataFrame:
         *(F.percentile_approx(value, 0.5, _SKETCH_ACCURACY).alias(name) for name, value in usual.items())
     )
     return (
-        sound.join(medians, [*SERIES, "hour"])
+        sound.join(materialize(medians, "medians"), [*SERIES, "hour"])
         .unionByName(rows.where("is_broken"), allowMissingColumns=True)
         .select(
             "feed",

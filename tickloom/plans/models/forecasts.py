@@ -69,8 +69,8 @@ def range_forecast(ticks: DataFrame, train_until: datetime = TRAIN_UNTIL) -> For
     if can_learn:
         model = LinearRegression(regParam=0.01, solver="normal").fit(_training_rows(examples, is_past, label))
         weights, intercept = model.coefficients, model.intercept
-    forecast = clipped(F.exp(_weighted(weights) + intercept) - _RANGE_FLOOR, 0.0, MAX_RANGE)
-    rows = examples.where(~is_past).select(*CANDLE_KEY, "actual_range", "previous_range", forecast.alias("forecast_range"))
+    forecast = clipped(F.exp(_weighted(weights) + intercept) - _RANGE_FLOOR, 0.0, MAX_RANGE).alias("forecast_range")
+    rows = examples.where(~is_past).select(*CANDLE_KEY, "actual_range", "previous_range", forecast)
     errors = (F.avg(F.abs(F.col(guess) - F.col("actual_range"))) for guess in ("forecast_range", "previous_range"))
     return Forecast(rows, *rows.agg(*errors).first())
 

@@ -52,13 +52,16 @@ def _routed(vectors: Vectors, cells: int, count: int, recall: float) -> DataFram
     """The vectors with the ``cells`` to search for each, its own first."""
     if cells <= 1:
         return vectors.rows.withColumn("cells", F.array(F.lit(0)))
-    centres, _ = k_means(vectors, vectors.gather(vectors.rows.orderBy(F.hash(*SERIES)), cells), max_passes=4)
+    centres, _, sizes = k_means(vectors, vectors.gather(vectors.rows.orderBy(F.hash(*SERIES)), cells), max_passes=4)
     probes = _probes_needed(vectors, centres, count, recall)
     log.info("searching %d of %d cells per series", probes, cells)
 
     def route(chunk: pa.Table, matrix: np.ndarray, shared: np.ndarray) -> pa.Table:
-        nearest = np.argsort(-closeness(matrix, shared), axis=1, kind="stable")[:, :probes]
-        return chunk.append_column("cells", pa.array(list(nearest), pa.list_(pa.int32())))
+        nearest = np.argsort(-closeness(matrix, shared), axis=1, kind="stable")
+        # A series among small cells goes on until they hold enough others.
+        depths = np.maximum(probes, (sizes[nearest].cumsum(axis=1) <= count).sum(axis=1) + 1)
+        searched = [own[:depth] for own, depth in zip(nearest, depths, strict=True)]
+        return chunk.append_column("cells", pa.array(searched, pa.list_(pa.int32())))
 
     return materialize(vectors.apply(route, centres, f"{VECTOR_SCHEMA}, cells array<int>"), "routed")
 
@@ -90,8 +93,8 @@ def _parts_per_cell(routed: DataFrame, part_size: int) -> list[Column]:
         .agg(F.count("*").alias("seekers"), F.count_if(F.col("place") == 0).alias("members"))
         .toPandas()
     )
-    parts = (np.ceil(np.bincount(sizes["cell"], sizes[side]) / part_size).clip(1) for side in ("seekers", "members"))
-    return [F.lit(counts.astype(np.int32))[F.col("cell")] for counts in parts]
+    rows = (np.bincount(sizes["cell"], sizes[side], minlength=1) for side in ("seekers", "members"))
+    return [F.lit(np.ceil(counts / part_size).clip(1).astype(np.int32))[F.col("cell")] for counts in rows]
 
 
 def _tiled(rows: DataFrame, own: str, own_parts: Column, other: str, other_parts: Column) -> DataFrame:

@@ -19,7 +19,8 @@ def sectors(vectors: Vectors, count: int = 5, max_passes: int = 20) -> DataFrame
     """
     seeds = vectors.gather(vectors.rows.orderBy(F.size("windows").desc(), *SERIES), count)
     schema = "base string, quote string, cluster_no int, distance double"
-    return vectors.apply(_memberships, k_means(vectors, seeds, max_passes), schema)
+    clustering = k_means(vectors, seeds, max_passes)
+    return vectors.apply(_memberships, np.stack([clustering.centres, clustering.means]), schema)
 
 
 def _memberships(chunk: pa.Table, matrix: np.ndarray, clustering: np.ndarray) -> pa.Table:

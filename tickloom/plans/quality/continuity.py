@@ -19,13 +19,14 @@ def silences(ticks: DataFrame, longest_pause: timedelta = 10 * MINUTE) -> DataFr
     Such a pause cannot lie inside a window of that length, so only each window's ends are compared.
     """
     used = identified(ticks)
-    windows = used.groupBy(*SERIES, slot("ts", longest_pause)).agg(F.min("ts").alias("gap_end"), F.max("ts").alias("last"))
+    ends = F.min("ts").alias("gap_end"), F.max("ts").alias("last")
+    windows = used.groupBy(*SERIES, slot("ts", longest_pause)).agg(*ends)
     gaps = windows.withColumn("gap_start", F.lag("last").over(Window.partitionBy(*SERIES).orderBy("gap_end"))).where(
         F.col("gap_end") > shifted("gap_start", longest_pause)
     )
     # Numbering the feed's active minutes turns the count between two of them into a difference.
     minutes = used.select(slot("ts", MINUTE).alias("minute")).distinct()
-    numbered = running(minutes, [], ["minute"], [floor_div("minute", DAY // MINUTE)], {"number": (F.sum, F.lit(1))})
+    numbered = running(minutes, [], ["minute"], floor_div("minute", DAY // MINUTE), {"number": (F.sum, F.lit(1))})
     for end in ("gap_start", "gap_end"):
         gaps = gaps.withColumn("minute", slot(end, MINUTE)).join(numbered.toDF("minute", f"{end}_number"), "minute")
     return gaps.select(
@@ -85,11 +86,11 @@ def spikes(
     def neighbours(series: WindowSpec) -> dict[str, Column]:
         return {name: F.lead("price", offset).over(series) for name, offset in offsets.items()}
 
-    price = F.col("price")
+    clean, price = last_deliveries(positively_priced(ticks)), F.col("price")
     # The median lies between the extremes, so most ticks are cleared without sorting their neighbours.
     suspect = is_outside(price / F.least(*offsets), plausible) | is_outside(price / F.greatest(*offsets), plausible)
     return (
-        with_neighbours(last_deliveries(positively_priced(ticks)), SERIES, "ts", slot("ts", TIME_BLOCK), neighbours, reach)
+        with_neighbours(clean, SERIES, "ts", slot("ts", TIME_BLOCK), neighbours, reach)
         .withColumn("around", F.when(suspect, F.array_compact(F.array(*offsets))))
         .withColumn("median_price", array_median("around"))
         .withColumn("spike_ratio", price / F.col("median_price"))

@@ -9,16 +9,13 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import is_positive
 from tickloom.functions.times import MINUTE, shifted, utc_day
 from tickloom.market import ALLOWED_LATENESS, ASSET
-from tickloom.operators.ordered import running, with_neighbours
+from tickloom.operators.ordered import running, with_neighbours, with_quantile_blocks
 from tickloom.operators.ticks import TICK_KEY, identified, is_identified, is_named, priced
 from tickloom.sources.tables import both_feeds, read_ticks
+from tickloom.workspace import materialize
 
 LATENESS_CHOICES = (1, 5, 10, 30, 60)
 
-# Tick ids are unique, so ids that agree above this bit are at most 2^18 rows, and those that agree
-# above the second are at most 2^23 such blocks.
-_ID_BLOCK_BITS = (18, 41)
-
 
 def delivery_histories(deliveries: DataFrame) -> DataFrame:
     """Each priced asset tick as last delivered, with how often, since when and at how many prices it came."""
@@ -41,58 +38,78 @@ def delivery_histories(deliveries: DataFrame) -> DataFrame:
 
 
 def daily_faults(deliveries: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
-    """Per feed and day of arrival, the deliveries with each kind of fault. One may have several."""
-    compared = with_neighbours(
-        identified(deliveries),
-        ["feed", *TICK_KEY],
-        "tick_id",
-        F.shiftright("tick_id", _ID_BLOCK_BITS[0]),
-        lambda copies: {"previous": F.lag(F.struct("price")).over(copies)},
-    )
-    ts, received_at, is_repeat = F.col("ts"), F.col("received_at"), F.col("previous").isNotNull()
+    """Per feed and day of arrival, the deliveries with each kind of fault. One may have several.
+
+    The repeats are the identified deliveries less each tick's first. So the only copies that have
+    to be put in order are those of the few ticks that came at more than one price.
+    """
+    ts, received_at, key = F.col("ts"), F.col("received_at"), ["feed", *TICK_KEY]
+    deliveries = deliveries.withColumn("day", utc_day(received_at))
     faults = {
+        "deliveries": F.lit(True),
         "bad_name": ~is_named(),
         "no_time": ts.isNull(),
         "bad_price": F.col("price").isNull() | ~is_positive("price"),
         "late": received_at >= shifted(ts, lateness),
         "early": received_at < ts,
-        "repeats": is_repeat,
-        "corrections": is_repeat & ~F.col("price").eqNullSafe(F.col("previous.price")),
+        "repeats": is_identified(),
     }
+    prices_differ = (F.min("price") != F.max("price")) | (F.count("price") < F.count("*"))
+    ticks = identified(deliveries).groupBy(*key)
+    firsts = ticks.agg(F.min_by("day", "tick_id").alias("day"), prices_differ.alias("prices_differ"))
+    # One pass gives both the number of firsts per day and the keys of the ticks with several prices.
+    disputed_key = F.when(F.col("prices_differ"), F.struct(*TICK_KEY)).alias("disputed")
+    firsts = materialize(firsts.groupBy("feed", "day", disputed_key).agg((-F.count("*")).alias("repeats")), "firsts")
+    disputed = firsts.where(F.col("disputed").isNotNull()).select("feed", "disputed.*")
+    corrections = _corrections(identified(with_quantile_blocks(deliveries, "tick_id")).join(disputed, key, "left_semi"))
     return (
-        compared.unionByName(deliveries.where(~is_identified()), allowMissingColumns=True)
-        .groupBy("feed", utc_day(received_at).alias("day"))
-        .agg(F.count("*").alias("deliveries"), *(F.count_if(fault).alias(name) for name, fault in faults.items()))
+        deliveries.select("feed", "day", *(fault.cast("bigint").alias(name) for name, fault in faults.items()))
+        .unionByName(firsts.drop("disputed"), allowMissingColumns=True)
+        .unionByName(corrections.select("feed", "day", F.lit(1).alias("corrections")), allowMissingColumns=True)
+        .groupBy("feed", "day")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*faults, "corrections")))
     )
 
 
+def _corrections(deliveries: DataFrame) -> DataFrame:
+    """The deliveries whose price differs from that of the same tick's delivery before."""
+    compared = with_neighbours(
+        deliveries,
+        ["feed", *TICK_KEY],
+        "tick_id",
+        F.col("block"),
+        lambda copies: {"previous": F.lag(F.struct("price")).over(copies)},
+    )
+    return compared.where(F.col("previous").isNotNull() & ~F.col("price").eqNullSafe(F.col("previous.price")))
+
+
 def daily_losses(deliveries: DataFrame, choices: Sequence[int] = LATENESS_CHOICES) -> DataFrame:
     """Per feed, day and allowed minutes, the deliveries further than that behind the newest before them.
 
     This is the worst case of a watermark, which moves after every batch rather than every row.
     """
-    used = identified(deliveries).where(F.col("ts") <= F.col("received_at")).withColumn("day", utc_day("received_at"))
-    # Each tick's first delivery goes through the scan a second time, marked. The extra row has the
-    # same id and time, so it has the same lag and changes no other.
-    firsts = used.groupBy("feed", *TICK_KEY).agg(F.min("tick_id").alias("tick_id"), F.min_by("day", "tick_id").alias("day"))
-    arrival = ("feed", "tick_id", "ts", "day")
-    arrivals = used.select(*arrival, F.lit(False).alias("marked")).union(firsts.select(*arrival, F.lit(True)))
-    blocks = [F.shiftright("tick_id", bits) for bits in _ID_BLOCK_BITS]
-    scanned = running(arrivals, ["feed"], ["tick_id"], blocks, {"newest": (F.max, F.col("ts"))})
-
-    marked = F.col("marked")
-    dropped = {minutes: F.col("newest") > shifted("ts", minutes * MINUTE) for minutes in choices}
-    per_choice = (
-        F.struct(
-            F.lit(minutes).alias("allowed_minutes"),
-            F.count_if(~marked).alias("deliveries"),
-            F.count_if(~marked & is_dropped).alias("dropped"),
-            F.count_if(marked & is_dropped).alias("dropped_firsts"),
+    used = identified(with_quantile_blocks(deliveries, "tick_id")).where(F.col("ts") <= F.col("received_at"))
+    scanned = running(used, ["feed"], ["tick_id"], F.col("block"), {"newest": (F.max, F.col("ts"))})
+    exceeded = (F.when(F.col("newest") > shifted("ts", minutes * MINUTE), minutes) for minutes in choices)
+    outcome = {"day": utc_day("received_at"), "longest_exceeded": F.greatest(F.lit(-1), *exceeded)}
+    # One aggregation gives a row per tick, for its first delivery, and a row per outcome, for all deliveries.
+    groups = (
+        scanned.withColumns(outcome)
+        .groupingSets([["feed", *TICK_KEY], ["feed", *outcome]], "feed", *TICK_KEY, *outcome)
+        .agg(F.count("*").alias("rows"), *(F.min_by(name, "tick_id").alias(f"first_{name}") for name in outcome))
+        .groupBy("feed", F.col("first_day").alias("day"), "first_longest_exceeded")
+        .agg(F.sum(F.when(F.col("ts").isNull(), F.col("rows"))).alias("rows"), F.count("ts").alias("firsts"))
+    )
+    is_dropped = (F.col("allowed_minutes") <= F.col("first_longest_exceeded")).cast("bigint")
+    return (
+        groups.withColumn("allowed_minutes", F.explode(F.lit(list(choices))))
+        .groupBy("feed", "day", "allowed_minutes")
+        .agg(
+            F.sum("rows").alias("deliveries"),
+            F.sum(is_dropped * F.col("rows")).alias("dropped"),
+            F.sum(is_dropped * F.col("firsts")).alias("dropped_firsts"),
         )
-        for minutes, is_dropped in dropped.items()
     )
-    per_day = scanned.groupBy("feed", "day").agg(F.array(*per_choice).alias("choices"))
-    return per_day.select("feed", "day", F.inline("choices"))
 
 
 def dedup_asset_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ def lagged_betas(
     leading = (
         returns.where((F.col("base") == lead[0]) & (F.col("quote") == lead[1]))
         .withColumn("lag_minutes", F.explode(F.sequence(F.lit(0), F.lit(max_lag))))
-        .select((F.col("minute") + F.col("lag_minutes")).alias("minute"), "lag_minutes", F.col("log_return").alias("lead"))
+        .withColumn("minute", F.col("minute") + F.col("lag_minutes"))
+        .select("minute", "lag_minutes", F.col("log_return").alias("lead"))
     )
     slope, correlation = _fit("log_return", "lead")
     return (

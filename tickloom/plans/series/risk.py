@@ -36,7 +36,7 @@ def deepest_drawdowns(ticks: DataFrame) -> DataFrame:
         last_deliveries(positively_priced(ticks)),
         SERIES,
         ["ts"],
-        [slot(ts, TIME_BLOCK)],
+        slot(ts, TIME_BLOCK),
         {"start": (F.max, last_at_peak), "peak": (F.max, first_at_peak)},
         inclusive=False,
     ).withColumns({"start": F.coalesce("start", last_at_peak), "peak": F.coalesce("peak", first_at_peak)})
@@ -44,9 +44,10 @@ def deepest_drawdowns(ticks: DataFrame) -> DataFrame:
     peak_price, start_ts = F.col("peak_price"), F.col("start_ts")
     fall = F.struct((price / peak_price).alias("ratio"), ts, price)
     no_fall = F.struct(F.lit(1.0).alias("ratio"), start_ts.alias("ts"), peak_price.alias("price"))
+    episode = {"start_ts": F.col("start.ts"), "peak_ts": F.col("peak.ts"), "peak_price": F.col("peak.price")}
     episodes = (
-        scanned.withColumns({"start_ts": F.col("start.ts"), "peak_ts": F.col("peak.ts"), "peak_price": F.col("peak.price")})
-        .groupBy(*SERIES, "start_ts", "peak_ts", "peak_price")
+        scanned.withColumns(episode)
+        .groupBy(*SERIES, *episode)
         .agg(
             F.min(F.when(price < peak_price, fall).otherwise(no_fall)).alias("trough"),
             F.min(F.when((price >= peak_price) & (ts > start_ts), ts)).alias("recovered_ts"),

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import shifted
 from tickloom.market import ASSET, TOPIC_RETENTION
-from tickloom.sources.tables import both_feeds, read_records
+from tickloom.operators.ticks import SERIES, TICK_KEY, last_deliveries, priced
+from tickloom.sources.records import decode
+from tickloom.sources.tables import both_feeds, read_records, records_to_decode
 from tickloom.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -35,6 +37,25 @@ def last_record_per_key(records: DataFrame) -> DataFrame:
     )
 
 
+def lost_to_compaction(records: DataFrame, feed: str) -> DataFrame:
+    """The priced ticks whose last delivery :func:`last_record_per_key` would remove, with the ``cause``.
+
+    That is ``no_key``, ``deleted`` by a later null value, or ``replaced`` by a later record that
+    holds another tick or none. An asset key names no quote, so a coin's two quotes replace each other.
+    """
+    deliveries = priced(decode(records, feed, names=SERIES)).withColumnRenamed("record_id", "tick_id")
+    ticks = last_deliveries(deliveries.select(*TICK_KEY, "tick_id", "price", "msg_key"))
+    newest = records.groupBy("msg_key").agg(
+        F.max("record_id").alias("newest_id"), F.max_by(F.col("msg_value").isNull(), "record_id").alias("deletes")
+    )
+    cause = F.when(F.col("newest_id").isNull(), "no_key").when(F.col("deletes"), "deleted").otherwise("replaced")
+    return (
+        ticks.join(newest, "msg_key", "left")
+        .where(~F.col("tick_id").eqNullSafe(F.col("newest_id")))
+        .select(F.col("tick_id").alias("record_id"), *TICK_KEY, "price", cause.alias("cause"))
+    )
+
+
 def retain_recent(records: DataFrame, path: str, retention: timedelta = TOPIC_RETENTION) -> Retention:
     """Write to ``path`` the records received at most ``retention`` before the newest one."""
     total, oldest_kept = records.agg(F.count("*"), F.unix_micros(shifted(F.max("received_at"), -retention))).first()
@@ -52,6 +73,11 @@ def compact_asset_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return survivors.select("record_id", "received_at", value_bytes, "superseded")
 
 
+def compaction_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ticks that compacting the asset topic would cost, beyond the repeats that it is meant to drop."""
+    return lost_to_compaction(records_to_decode(spark, data_dir, ASSET), ASSET)
+
+
 def expire_old_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of each topic that holds only its last two days, and log how many records expired."""
 

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import is_filled
-from tickloom.functions.payloads import field_types, parse_tagged_fields, utf8_text
+from tickloom.functions.payloads import field_types, utf8_text, with_tagged_fields
 from tickloom.functions.times import utc_day
 from tickloom.market import ASSET
 from tickloom.operators.ticks import is_named
 from tickloom.sources.day_table import DayTable
 from tickloom.sources.records import NAME_FIELDS, NUMBER_FIELDS, TIME_FIELD, decode
-from tickloom.sources.tables import both_feeds, read_records
+from tickloom.sources.tables import both_feeds, records_to_decode
 from tickloom.workspace import new_folder
 
 _RECORD = "feed string, record_id bigint, received_at timestamp, day date"
@@ -63,9 +63,7 @@ def screen(decoded: DataFrame, folder: str) -> Screening:
 
 def field_census(records: DataFrame, feed: str) -> DataFrame:
     """Count the records that have each top-level field with each JSON type, and date them."""
-    fields = records.withColumn("tagged", parse_tagged_fields(utf8_text("msg_value"))).select(
-        "received_at", F.inline(field_types("tagged"))
-    )
+    fields = with_tagged_fields(records, "tagged", "msg_value").select("received_at", F.inline(field_types("tagged")))
     name, json_type = F.col("field_name"), F.col("json_type")
     declared = (name.isin(*NAME_FIELDS, TIME_FIELD) & (json_type == "string")) | (
         name.isin(*NUMBER_FIELDS[feed]) & (json_type == "number")
@@ -77,7 +75,7 @@ def field_census(records: DataFrame, feed: str) -> DataFrame:
 
 
 def _decoded_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return both_feeds(lambda feed: decode(read_records(spark, data_dir, feed), feed))
+    return both_feeds(lambda feed: decode(records_to_decode(spark, data_dir, feed), feed))
 
 
 def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,4 +95,4 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and JSON types that producers really send, and mark the undeclared ones."""
-    return both_feeds(lambda feed: field_census(read_records(spark, data_dir, feed), feed))
+    return both_feeds(lambda feed: field_census(records_to_decode(spark, data_dir, feed), feed))

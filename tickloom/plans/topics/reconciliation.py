@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.market import RATE
 from tickloom.operators.ticks import TICK_KEY, last_deliveries, priced
 from tickloom.sources.records import decode_ticks
-from tickloom.sources.tables import read_records, read_ticks
+from tickloom.sources.tables import read_ticks, records_to_decode
 
 
 def disagreements(records: DataFrame, archive: DataFrame, feed: str) -> DataFrame:
@@ -20,7 +20,9 @@ def disagreements(records: DataFrame, archive: DataFrame, feed: str) -> DataFram
 
     topic_price, archive_price = F.col("topic_price"), F.col("archive_price")
     finding = (
-        F.when(archive_price.isNull(), "topic_only").when(topic_price.isNull(), "archive_only").otherwise("price_differs")
+        F.when(archive_price.isNull(), "topic_only")
+        .when(topic_price.isNull(), "archive_only")
+        .otherwise("price_differs")
     )
     return (
         prices(decode_ticks(records, feed), "topic_price")
@@ -32,4 +34,4 @@ def disagreements(records: DataFrame, archive: DataFrame, feed: str) -> DataFram
 
 def reconcile_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rate ticks that the topic and the archive tell differently where they overlap."""
-    return disagreements(read_records(spark, data_dir, RATE), read_ticks(spark, data_dir, RATE), RATE)
+    return disagreements(records_to_decode(spark, data_dir, RATE), read_ticks(spark, data_dir, RATE), RATE)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, floor_time, shifted
+from tickloom.functions.times import DAY, slot
 from tickloom.market import FEEDS
 from tickloom.operators.pairs import PAIR_KEY, in_local_terms, pair_ticks, with_record_ids
 from tickloom.operators.ticks import is_timely
@@ -45,20 +45,13 @@ def backfill_late_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_converted_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the converted table in three runs a day, merge each partition's files, and report on them."""
     lake = Lake(spark, new_folder(spark, "lake"))
-    pairs = materialize(archive_pairs(spark, data_dir), "pairs")
-    midnight, shift = floor_time("rate_ts", DAY), DAY / RUNS_PER_DAY
+    pairs = archive_pairs(spark, data_dir).withColumn("run", F.pmod(slot("rate_ts", DAY / RUNS_PER_DAY), RUNS_PER_DAY))
+    pairs = materialize(pairs, "pairs", partition_by=["run"])
     for run in range(RUNS_PER_DAY):
-        start, end = shifted(midnight, run * shift), shifted(midnight, (run + 1) * shift)
-        lake.converted.append(pairs.where((F.col("rate_ts") >= start) & (F.col("rate_ts") < end)))
-    file_counts = compact(lake.converted).drop("rows")
-    contents = (
-        lake.converted.read()
-        .groupBy("day", "asset_base")
-        .agg(
-            F.count("*").alias("pairs"),
-            F.min("rate_ts").alias("first_ts"),
-            F.max("rate_ts").alias("last_ts"),
-            F.sum("converted_price").alias("price_sum"),
-        )
-    )
-    return contents.join(file_counts, ["day", "asset_base"]).withColumnRenamed("asset_base", "base")
+        lake.converted.append(pairs.where(F.col("run") == run))
+    contents = [
+        F.min("rate_ts").alias("first_ts"),
+        F.max("rate_ts").alias("last_ts"),
+        F.sum("converted_price").alias("price_sum"),
+    ]
+    return compact(lake.converted, measures=contents).withColumnsRenamed({"asset_base": "base", "rows": "pairs"})

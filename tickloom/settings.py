@@ -5,7 +5,7 @@ from dataclasses import dataclass, field, fields
 
 from pyspark.sql import SparkSession
 
-from tickloom.market import ASSET
+from tickloom.market import ASSET, HOT_QUOTE_PARTS, MAIN_STABLE_COIN
 from tickloom.sources.topics import FolderTopic, KafkaTopic, Topic
 
 ENVIRONMENT_PREFIX = "TICKLOOM_"
@@ -28,6 +28,7 @@ class Settings:
 
     With ``brokers`` the two topics are Kafka topics, and without they are folders. The store
     settings are for an S3-compatible service; give all three or, for any other storage, none.
+    The join splits each of the comma-separated ``hot_quotes`` into ``hot_quote_parts`` parts.
     """
 
     asset_topic: str = ""
@@ -37,6 +38,8 @@ class Settings:
     brokers: str = ""
     asset_field_prefix: str = ""
     rate_field_prefix: str = ""
+    hot_quotes: str = MAIN_STABLE_COIN
+    hot_quote_parts: int | str = HOT_QUOTE_PARTS
     store_endpoint: str = ""
     store_access_key: str = field(default="", repr=False)
     store_secret_key: str = field(default="", repr=False)
@@ -51,7 +54,8 @@ class Settings:
     @classmethod
     def from_environment(cls, environment: Mapping[str, str]) -> "Settings":
         """Read each setting from the variable ``TICKLOOM_`` plus its name in capitals."""
-        return cls(**{setting.name: environment.get(_variable(setting.name), "") for setting in fields(cls)})
+        given = {setting.name: environment.get(_variable(setting.name)) for setting in fields(cls)}
+        return cls(**{name: value for name, value in given.items() if value})
 
     @property
     def stream_folder(self) -> str:

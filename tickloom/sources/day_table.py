@@ -18,6 +18,9 @@ _WRITE_DEFAULTS = {
     # Opening a file costs more than filling it with a few rows, so small writes stay parallel too.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
+# On a mounted file system Hadoop puts a checksum file beside every file, which doubles the files of
+# a table that has many already. Parquet pages carry checksums of their own.
+_WITHOUT_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 # On a mounted file system, listing this many folders takes less time than starting a job to do it.
 _MOUNTED_READ_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
 
@@ -60,19 +63,25 @@ class DayTable:
         names = files.child_names(self.spark, self.path)
         return [date.fromisoformat(name.removeprefix("day=")) for name in names if name.startswith("day=")]
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The whole table, or some days of it; the other days are not even listed."""
+    def read(self, days: Collection[date] | None = None, with_files: bool = False) -> DataFrame:
+        """The whole table, or some days of it; the other days are not even listed.
+
+        ``with_files`` adds ``file_bytes``, which is a file's size in its first row and null in the others.
+        """
         if days is None:
             folders = [self.path] if files.exists(self.spark, self.path) else []
         else:
-            folders = [f"{self.path}/day={day}" for day in self.days() if day in days]
-        empty = self._empty()
+            wanted = {f"day={day}" for day in days}
+            folders = [f"{self.path}/{name}" for name in files.child_names(self.spark, self.path) if name in wanted]
+        empty = empty_rows(self.spark, f"{self.schema}, file_bytes bigint" if with_files else self.schema)
         if not folders:
             return empty
         schema = f"{self.schema}, {ASSET_FOLDER} string" if self.asset_column else self.schema
         defaults = _MOUNTED_READ_DEFAULTS if files.is_mounted(self.spark, self.path) else {}
         with scoped_settings(self.spark, where_unset(self.spark, defaults)):
             stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        if with_files:
+            stored = stored.withColumn("file_bytes", F.expr("if(_metadata.row_index = 0, _metadata.file_size, null)"))
         return stored.select(*empty.columns)
 
     def overwrite(self, rows: DataFrame) -> list[date]:
@@ -104,13 +113,14 @@ class DayTable:
     def write_arranged(self, rows: DataFrame, mode: str = "errorifexists", scope: str = "static") -> list[date]:
         """Write rows that are laid out and already spread over tasks the way the files should be."""
         session = rows.sparkSession
+        options = files.own_attempt() | (_WITHOUT_SIDE_FILES if self.asset_column else {})
         written = Observation()
         with scoped_settings(session, where_unset(session, _WRITE_DEFAULTS)):
             (
                 rows.observe(written, F.collect_set("day").alias("days"))
                 .sortWithinPartitions(*self.partition_columns, *self.order)
                 .write.mode(mode)
-                .option("partitionOverwriteMode", scope)
+                .options(partitionOverwriteMode=scope, **options)
                 .partitionBy(*self.partition_columns)
                 .parquet(self.path)
             )

@@ -1,5 +1,8 @@
 """The few questions about folders that have no DataFrame form, asked of any Hadoop file system."""
 
+import secrets
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -10,17 +13,18 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names directly inside a folder; none if the folder is missing."""
+    """The sorted names directly inside a folder, without hidden ones; none if the folder is missing."""
     system, located = _locate(spark, path)
     if not system.exists(located):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(located))
+    names = (status.getPath().getName() for status in system.listStatus(located))
+    return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
-    system, located = _locate(spark, path)
-    return system.getContentSummary(located).getLength()
+def size_in_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or below a path, which may be a pattern that matches several or none."""
+    system, located = _locate(spark, pattern)
+    return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(located) or ())
 
 
 def is_mounted(spark: SparkSession, path: str) -> bool:
@@ -29,14 +33,28 @@ def is_mounted(spark: SparkSession, path: str) -> bool:
     return system.getUri().getScheme() == "file"
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write one small file, such as a marker or a run's log."""
+def own_attempt() -> dict[str, str]:
+    """Options that keep a write's unfinished files apart from those of any other.
+
+    By default all writes to a folder collect their files in one place. The next append would then
+    publish, along with its own, whatever a killed application had left there.
+    """
+    return {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**31 - 1))}
+
+
+def write_once(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write one small file, such as a marker, unless it is there. It appears whole or not at all."""
     system, located = _locate(spark, path)
-    stream = system.create(located, True)
+    if system.exists(located):
+        return
+    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+    if not system.rename(draft, located):
+        raise OSError(f"could not write {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

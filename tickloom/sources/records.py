@@ -1,10 +1,12 @@
 """The wire format of the two topics: a JSON key and a JSON value for each tick."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import finite_or_null
-from tickloom.functions.payloads import ascii_escaped, object_text, parse_object, string_value, utf8_text
+from tickloom.functions.columns import evaluated_once, finite_or_null
+from tickloom.functions.payloads import ascii_escaped, object_text, string_value, with_object
 from tickloom.functions.times import parse_instant, second_text
 from tickloom.market import ASSET, RATE
 
@@ -14,20 +16,20 @@ TIME_FIELD = "last_updated"
 NUMBER_FIELDS = {ASSET: ("price", "market_cap"), RATE: ("price",)}
 
 
-def decode(records: DataFrame, feed: str, field_prefix: str = "") -> DataFrame:
+def decode(records: DataFrame, feed: str, field_prefix: str = "", names: Sequence[str] = NAME_FIELDS) -> DataFrame:
     """Add the typed fields of each record's value, in a batch or a stream. No record is lost.
 
     An absent or unreadable field is null. ``is_object`` tells whether the value was one complete
     JSON object in UTF-8; if not, all fields are null. ``field_prefix`` serves producers that start
-    every field's name with the vendor's.
+    every field's name with the vendor's. Of the name fields, only ``names`` are read.
     """
-    declared = {name: "variant" for name in NAME_FIELDS} | {name: "double" for name in NUMBER_FIELDS[feed]}
+    declared = {name: "variant" for name in names} | {name: "double" for name in NUMBER_FIELDS[feed]}
     fields = ", ".join(f"`{field_prefix}{name}` {kind}" for name, kind in (declared | {TIME_FIELD: "string"}).items())
     value = F.col("_value")
-    return records.withColumn("_value", parse_object(utf8_text("msg_value"), fields)).select(
+    return with_object(records, "_value", "msg_value", fields).select(
         *records.columns,
         value.isNotNull().alias("is_object"),
-        *(string_value(value[field_prefix + name]).alias(name) for name in NAME_FIELDS),
+        *(string_value(value[field_prefix + name]).alias(name) for name in names),
         *(finite_or_null(value[field_prefix + name]).alias(name) for name in NUMBER_FIELDS[feed]),
         parse_instant(value[field_prefix + TIME_FIELD]).alias("ts"),
     )
@@ -35,11 +37,10 @@ def decode(records: DataFrame, feed: str, field_prefix: str = "") -> DataFrame:
 
 def decode_ticks(records: DataFrame, feed: str, field_prefix: str = "") -> DataFrame:
     """Records in the shape of the tick archive, with the record's offset as ``tick_id``."""
-    tick = F.struct("base", "quote", *NUMBER_FIELDS[feed], "ts")
-    # The one-row generator has each field converted once, however many filters follow.
-    return decode(records, feed, field_prefix).select(
-        F.col("record_id").alias("tick_id"), F.inline(F.array(tick)), "received_at"
-    )
+    names = ("base", "quote")
+    tick = evaluated_once(F.struct(*names, *NUMBER_FIELDS[feed], "ts"))
+    decoded = decode(records, feed, field_prefix, names).withColumn("tick", tick)
+    return decoded.select(F.col("record_id").alias("tick_id"), "tick.*", "received_at")
 
 
 def encode_assets(ticks: DataFrame) -> DataFrame:

@@ -10,13 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import finite_or_null
-from tickloom.functions.payloads import number_value, parse_object, string_value
+from tickloom.functions.payloads import number_value, string_value, with_object
 from tickloom.functions.times import SECOND, floor_time, parse_instant
 from tickloom.operators.ticks import is_identified
+from tickloom.session import scoped_settings
+from tickloom.workspace import materialize
 
 FAILED_RESPONSE = "failed_response"
 UNUSABLE_ENTRY = "unusable_entry"
 RATE_DECIMALS = 3
+# The prices in a snapshot as the exchange gives them. The published price is the last one, rounded.
+BOOK_PRICES = ("bid", "ask", "last")
 
 # The parts of the answers that are read. Variants keep a value's JSON type for a later check.
 LISTING_DATA = """array<struct<
@@ -24,7 +28,8 @@ LISTING_DATA = """array<struct<
     quote map<string, struct<price variant, market_cap variant, last_updated string>>
 >>"""
 MARKET_SYMBOLS = """map<string, struct<
-    symbol variant, baseAsset variant, quoteAsset variant, stats struct<lastPrice string>
+    symbol variant, baseAsset variant, quoteAsset variant,
+    stats struct<lastPrice string, bidPrice string, askPrice string>
 >>"""
 
 _DECIMAL = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
@@ -74,6 +79,7 @@ def market_entries(responses: DataFrame, pairs: Collection[tuple[str, str]] | No
         base.alias("base"),
         quote.alias("quote"),
         _rounded(F.col("entry.stats.lastPrice")).alias("price"),
+        *(_decimal(F.col(f"entry.stats.{name}Price")).alias(name) for name in BOOK_PRICES),
         floor_time("received_at", SECOND).alias("ts"),
         "received_at",
         "failed",
@@ -81,13 +87,22 @@ def market_entries(responses: DataFrame, pairs: Collection[tuple[str, str]] | No
     return _judged(ticks, is_identified() & F.col("price").isNotNull())
 
 
+def parse_now(rows: DataFrame) -> DataFrame:
+    """Compute and store rows that derive from entries, so that the answers are parsed only once.
+
+    This also lets an object name a field twice. That is valid JSON, but by default costs the whole answer.
+    """
+    with scoped_settings(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return materialize(rows, "entries")
+
+
 def _answers(responses: DataFrame, field: str) -> DataFrame:
     landed = responses.select(
         "response_id",
         F.col("fetched_at").alias("received_at"),
         F.when(F.col("http_status") == 200, F.col("body")).alias("body"),
     )
-    parsed = landed.dropDuplicates(["response_id"]).withColumn("answer", parse_object("body", f"{field} variant"))
+    parsed = with_object(landed.dropDuplicates(["response_id"]), "answer", "body", f"{field} variant")
     answer = F.col("answer")
     return parsed.select("response_id", "received_at", answer.isNull().alias("failed"), answer[field].alias("content"))
 
@@ -97,8 +112,12 @@ def _judged(ticks: DataFrame, usable: Column) -> DataFrame:
     return ticks.withColumn("problem", problem).drop("failed")
 
 
+def _decimal(text: Column) -> Column:
+    return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast("double")))
+
+
 def _rounded(text: Column) -> Column:
     # Ties are decided on the decimal digits as written. A number too large for a decimal has no
     # fraction left as a double.
     exact = F.bround(text.try_cast("decimal(38, 20)"), RATE_DECIMALS).cast("double")
-    return F.when(text.rlike(_DECIMAL), F.coalesce(exact, finite_or_null(text.try_cast("double"))))
+    return F.coalesce(F.when(text.rlike(_DECIMAL), exact), _decimal(text))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.market import ASSET, FEEDS, RATE
+from tickloom.sources import files
 
 TICK_SCHEMAS = {
     ASSET: "tick_id bigint, base string, quote string, price double, market_cap double,"
@@ -17,6 +18,7 @@ RECORD_SCHEMA = "record_id bigint, msg_key binary, msg_value binary, received_at
 RESPONSE_SCHEMA = "response_id bigint, poll_id bigint, attempt int, fetched_at timestamp, http_status int, body string"
 
 _RESPONSE_TABLES = {ASSET: "listing_responses", RATE: "market_responses"}
+_SPREAD_BYTES_PER_CORE = 16 * 2**20
 
 
 def read_ticks(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
@@ -34,9 +36,26 @@ def read_records(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(records_path(data_dir, feed))
 
 
+def records_to_decode(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """A feed's stored topic, spread for parsing."""
+    return spread_for_parsing(read_records(spark, data_dir, feed), records_path(data_dir, feed), "record_id")
+
+
 def read_responses(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """The landed HTTP answers of a feed's vendor."""
-    return spark.read.schema(RESPONSE_SCHEMA).parquet(f"{data_dir}/{_RESPONSE_TABLES[feed]}.parquet")
+    """The landed HTTP answers of a feed's vendor, spread for parsing."""
+    path = f"{data_dir}/{_RESPONSE_TABLES[feed]}.parquet"
+    return spread_for_parsing(spark.read.schema(RESPONSE_SCHEMA).parquet(path), path, "response_id")
+
+
+def spread_for_parsing(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Deal the rows read from ``path`` out to all cores if they are few. A large input is not shuffled.
+
+    Spark splits files by their bytes, while parsing costs by the row and JSON compresses very well.
+    A small input would thus be parsed by a few overloaded tasks.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = files.size_in_bytes(rows.sparkSession, path) <= cores * _SPREAD_BYTES_PER_CORE
+    return rows.repartition(cores, key) if is_small else rows
 
 
 def both_feeds(rows_of: Callable[[str], DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.sources import files
 from tickloom.sources.records import decode_ticks
-from tickloom.sources.tables import RECORD_SCHEMA
+from tickloom.sources.tables import RECORD_SCHEMA, spread_for_parsing
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,8 @@ class FolderTopic(Topic):
 
     def stream(self) -> DataFrame:
         # The braces make the path a pattern, which may also match a single file or nothing yet.
-        return self.spark.readStream.schema(RECORD_SCHEMA).parquet(self.path.rstrip("/") + "{}")
+        records = self.spark.readStream.schema(RECORD_SCHEMA).parquet(self.path.rstrip("/") + "{}")
+        return spread_for_parsing(records, self.path, "record_id")
 
     def read(self) -> DataFrame:
         """All records published so far."""
@@ -54,7 +55,7 @@ class FolderTopic(Topic):
             F.col("msg_key").cast("binary"),
             F.col("msg_value").cast("binary"),
             "received_at",
-        ).write.mode("append").parquet(self.path)
+        ).write.mode("append").options(**files.own_attempt()).parquet(self.path)
 
     def _next_offset(self) -> int:
         if not files.exists(self.spark, self.path):
@@ -71,8 +72,12 @@ class KafkaTopic(Topic):
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def source_options(self) -> dict[str, str]:
-        """What Spark's Kafka source is told. The starting point only matters without a checkpoint."""
-        return {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
+        """What Spark's Kafka source is told. The starting point only matters without a checkpoint.
+
+        Every core reads a range of offsets, even if the topic has a single partition.
+        """
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        return {"subscribe": self.name, "startingOffsets": "earliest", "minPartitions": cores, **self._connection()}
 
     def stream(self) -> DataFrame:
         return from_kafka(self.spark.readStream.format("kafka").options(**self.source_options()).load())

@@ -48,12 +48,13 @@ def alert_on_jumps(topic: Topic, folder: str, steady: tuple[float, float] = (0.9
         )
         with cached(ticks):
             newest = {"previous": (F.max, F.struct("ts", "price"))}
-            scanned = running(ticks, SERIES, arrival, [slot("received_at", TIME_BLOCK)], newest, inclusive=False)
+            scanned = running(ticks, SERIES, arrival, slot("received_at", TIME_BLOCK), newest, inclusive=False)
             append(_jumps(scanned, steady), batch_id)
             last = ticks.groupBy(*SERIES).agg(F.max("ts").alias("ts"), F.max_by("price", "ts").alias("price"))
             accepted.leave(last, batch_id)
 
-    return run_batches(positively_priced(topic.stream_ticks()).where(F.col("ts") <= F.col("received_at")), folder, handle)
+    arrived = positively_priced(topic.stream_ticks()).where(F.col("ts") <= F.col("received_at"))
+    return run_batches(arrived, folder, handle)
 
 
 def _jumps(ticks: DataFrame, steady: tuple[float, float]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from tickloom.market import ASSET, FEEDS, MAIN_STABLE_COIN, RATE
+from tickloom.market import ASSET, FEEDS, HOT_QUOTE_PARTS, MAIN_STABLE_COIN, RATE
 from tickloom.operators.joins import Salting
 from tickloom.operators.pairs import PAIR_KEY, in_local_terms, pair_ticks, with_record_ids
 from tickloom.operators.ticks import identified, priced
@@ -18,15 +18,14 @@ from tickloom.sources.day_table import DayTable, empty_rows
 from tickloom.sources.lake import Lake
 from tickloom.sources.topics import Topic
 from tickloom.streaming.replay import ONE_BACKLOG, daily_run, replay
-from tickloom.streaming.runtime import Batches, run_batches, watermarked
+from tickloom.streaming.runtime import Batches, keep_salting, run_batches, watermarked
 from tickloom.streaming.sinks import AppendOnce
 from tickloom.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
-# A frequent run sees only a few time buckets, and most of its ticks have one quote. The salt is
-# part of the state's key, so a checkpoint must keep the salting that it was started with.
-HOT_QUOTE_SALTING = Salting(hot_keys=[MAIN_STABLE_COIN], ways=8, by=["asset_tick_id"])
+# A frequent run sees only a few time buckets, and most of its ticks have one quote.
+HOT_QUOTE_SALTING = Salting(hot_keys=[MAIN_STABLE_COIN], ways=HOT_QUOTE_PARTS, by=["asset_tick_id"])
 
 # Where the interrupted run of `resume_stream_after_stop` had got to in each topic.
 STOPPED_AT = {ASSET: datetime(2024, 3, 3, 0, 5, tzinfo=UTC), RATE: datetime(2024, 3, 3, tzinfo=UTC)}
@@ -52,6 +51,7 @@ def convert_topics(
     log that :func:`batch_metrics` reads.
     """
     spark = table.spark
+    keep_salting(spark, folder, salting)
     watermark = _last_watermark(spark, folder)
 
     def ticks(topic: Topic) -> DataFrame:
@@ -63,7 +63,7 @@ def convert_topics(
     batches = run_batches(pairs, folder, AppendOnce(table, PAIR_KEY, folder))
     if batches:
         lines = "\n".join(json.dumps(_measured(batch)) for batch in batches)
-        files.write_text(spark, f"{folder}/runs/{batches[-1].batchId:012d}.json", lines)
+        files.write_once(spark, f"{folder}/runs/{batches[-1].batchId:012d}.json", lines)
         log.info("batches of the converting stream:\n%s", lines)
     return batches
 

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import utc_day
 from tickloom.market import ASSET, FEEDS, HOME_CURRENCY, RATE
 from tickloom.operators.candles import latest_ticks
-from tickloom.operators.ticks import SERIES, TICK_KEY, is_timely, last_deliveries, priced
+from tickloom.operators.ticks import SERIES, is_timely, last_deliveries, priced
 from tickloom.operators.totals import TOTAL_KEY, market_cap_totals
 from tickloom.sources.day_table import DayTable
 from tickloom.sources.lake import Lake
 from tickloom.sources.tables import both_feeds
 from tickloom.sources.topics import Topic
 from tickloom.streaming.replay import replay
-from tickloom.streaming.runtime import Batches, run_batches, run_into, watermarked
+from tickloom.streaming.runtime import Batches, distinct_versions, run_batches, run_into
 from tickloom.streaming.sinks import cached, upsert_into
 from tickloom.workspace import new_folder
 
@@ -33,7 +33,7 @@ def distinct_tick_table(spark: SparkSession, folder: str) -> DayTable:
 def append_distinct_ticks(assets: Topic, folder: str) -> Batches:
     """Append the timely ticks not seen before. Each batch's ``untimely`` metric counts those left out."""
     deliveries = priced(assets.stream_ticks()).observe("untimely", F.count_if(~is_timely()))
-    distinct = watermarked(deliveries.where(is_timely())).select(*TICK_KEY, "price", "market_cap").dropDuplicates()
+    distinct = distinct_versions(deliveries, "price", "market_cap")
     batches = run_into(distinct.withColumn("day", utc_day("ts")), folder, distinct_tick_table(assets.spark, folder))
     log.info("left out %d untimely ticks", sum(batch.observedMetrics["untimely"][0] for batch in batches))
     return batches
@@ -49,8 +49,8 @@ def update_market_cap(assets: Topic, folder: str) -> Batches:
     seen = DayTable(assets.spark, f"{folder}/ticks", schema, ["ts"])
     upsert = upsert_into(Lake(assets.spark, folder).market_cap, TOTAL_KEY, folder)
 
-    def handle(ticks: DataFrame, batch_id: int) -> None:
-        with cached(ticks):
+    def handle(deliveries: DataFrame, batch_id: int) -> None:
+        with cached(last_deliveries(deliveries)) as ticks:
             days = seen.append(ticks)
             affected = seen.read(days).join(ticks.select(*TOTAL_KEY).distinct(), list(TOTAL_KEY), "left_semi")
             upsert(market_cap_totals(last_deliveries(affected)), batch_id)

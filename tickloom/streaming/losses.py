@@ -15,7 +15,7 @@ from tickloom.sources.tables import both_feeds
 from tickloom.sources.topics import Topic
 from tickloom.streaming.converting import HOT_QUOTE_SALTING
 from tickloom.streaming.replay import daily_run, daily_run_time, replay
-from tickloom.streaming.runtime import Batches, has_run, read_state, run_batches, run_into, timely_ticks
+from tickloom.streaming.runtime import Batches, has_run, keep_salting, read_state, run_batches, run_into, timely_ticks
 from tickloom.streaming.sinks import AppendOnce, Carried, cached
 from tickloom.workspace import new_folder
 
@@ -44,7 +44,8 @@ def set_aside_late(assets: Topic, rates: Topic, folder: str) -> Batches:
             times = ticks.select("run_at", *(F.when(F.col("feed") == feed, F.col("ts")).alias(feed) for feed in FEEDS))
             newest = (F.max(feed).alias(feed) for feed in FEEDS)
             runs.leave(times.unionByName(runs.into(batch_id)).groupBy("run_at").agg(*newest), batch_id)
-            late = ticks.join(_thresholds(runs.into(batch_id + 1)), "run_at").where(F.col("ts") <= F.col("threshold_ts"))
+            thresholds = _thresholds(runs.into(batch_id + 1))
+            late = ticks.join(thresholds, "run_at").where(F.col("ts") <= F.col("threshold_ts"))
             append(late.withColumn("day", utc_day("run_at")), batch_id)
 
     ticks = both_feeds(lambda feed: priced(topics[feed].stream_ticks()))
@@ -68,6 +69,7 @@ def unconverted_table(spark: SparkSession, folder: str) -> DayTable:
 
 def set_aside_unconverted(assets: Topic, rates: Topic, folder: str, salting: Salting = HOT_QUOTE_SALTING) -> Batches:
     """Append the timely asset ticks for which the watermark has passed without a rate."""
+    keep_salting(assets.spark, folder, salting)
     matches = match_rates(timely_ticks(assets), timely_ticks(rates).select("base", "ts"), "left", salting=salting)
     unmatched = _asset_side(matches.where(F.col("rate_base").isNull()))
     return run_into(unmatched, folder, unconverted_table(assets.spark, folder))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import DAY, utc_day
 from tickloom.market import ASSET, HOME_CURRENCY, MAIN_STABLE_COIN, RATE
 from tickloom.operators.candles import CANDLE_PRICES, converted_candles
+from tickloom.operators.joins import Salting
 from tickloom.operators.pairs import last_delivered_pairs
 from tickloom.operators.totals import paired_market_cap
 from tickloom.plans.collection.publishing import publish_listings, publish_snapshots
@@ -32,12 +33,13 @@ def process(spark: SparkSession, settings: Settings) -> Lake:
     both tables are written.
     """
     lake, folder = Lake(spark, settings.destination), settings.stream_folder
-    convert_topics(settings.topic(spark, ASSET), settings.topic(spark, RATE), lake.converted, folder)
+    salting = Salting(settings.hot_quotes.split(","), int(settings.hot_quote_parts), by=["asset_tick_id"])
+    convert_topics(settings.topic(spark, ASSET), settings.topic(spark, RATE), lake.converted, folder, salting=salting)
     summarised = max(map(int, files.child_names(spark, f"{folder}/summarised")), default=-1)
     pending = appended_days(spark, folder, after=summarised)
     if pending:
         summarise(lake, set().union(*pending.values()))
-        files.write_text(spark, f"{folder}/summarised/{max(pending)}")
+        files.write_once(spark, f"{folder}/summarised/{max(pending)}")
     return lake
 
 
@@ -57,9 +59,9 @@ def _with_adjacent(days: Collection[date]) -> set[date]:
 
 
 def show_previews(lake: Lake) -> None:
-    """Print the first rows of the market cap and the candle table."""
+    """Print the first rows of the market cap and the candle table. Only their first days are read."""
     for table in (lake.market_cap, lake.candles):
-        table.read().orderBy("day", *table.order).show(PREVIEW_ROWS, truncate=False)
+        table.read(table.days()[:PREVIEW_ROWS]).orderBy("day", *table.order).show(PREVIEW_ROWS, truncate=False)
 
 
 def run_processor(spark: SparkSession, data_dir: str) -> DataFrame:

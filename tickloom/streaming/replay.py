@@ -90,7 +90,8 @@ def _staged(spark: SparkSession, data_dir: str, run_numbers: Mapping[str, Column
     staging = new_folder(spark, "replay")
     numbers: set[int] = set()
     for feed, number in run_numbers.items():
-        read_records(spark, data_dir, feed).withColumn("run", number).write.partitionBy("run").parquet(f"{staging}/{feed}")
+        records = read_records(spark, data_dir, feed).withColumn("run", number)
+        records.write.partitionBy("run").parquet(f"{staging}/{feed}")
         names = files.child_names(spark, f"{staging}/{feed}")
         numbers.update(int(name.removeprefix("run=")) for name in names if name.startswith("run="))
     ordered = [str(number) for number in sorted(numbers)]

@@ -1,13 +1,15 @@
 """Running a stream until its backlog is done, and looking at the state that it leaves."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tickloom.functions.times import interval_text
 from tickloom.market import ALLOWED_LATENESS
+from tickloom.operators.joins import Salting
 from tickloom.operators.ticks import TICK_KEY, is_timely, priced
 from tickloom.session import scoped_settings, where_unset
 from tickloom.sources import files
@@ -51,9 +53,19 @@ def timely_ticks(topic: Topic) -> DataFrame:
     return watermarked(priced(topic.stream_ticks()).where(is_timely()))
 
 
+def distinct_versions(deliveries: DataFrame, *values: str) -> DataFrame:
+    """The timely ticks of a stream, each with each combination of its ``values`` once.
+
+    A stream's ``dropDuplicates`` sends all copies of a row to one task. So the copies within each
+    Arrow batch are dropped first, where they are read, and a stuck vendor cannot skew the shuffle.
+    """
+    versions = deliveries.where(is_timely()).select(*TICK_KEY, *values)
+    return watermarked(versions.mapInArrow(_distinct_per_batch, versions.schema)).dropDuplicates()
+
+
 def distinct_prices(topic: Topic) -> DataFrame:
     """A topic's timely ticks, each with each of its prices once."""
-    return timely_ticks(topic).select(*TICK_KEY, "price").dropDuplicates()
+    return distinct_versions(priced(topic.stream_ticks()), "price")
 
 
 def run_into(rows: DataFrame, folder: str, table: DayTable) -> Batches:
@@ -62,11 +74,21 @@ def run_into(rows: DataFrame, folder: str, table: DayTable) -> Batches:
     return _run(rows.sparkSession, writer.option("path", table.path), folder)
 
 
-def run_batches(rows: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> Batches:
+def run_batches(
+    rows: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
+) -> Batches:
     """Hand each batch of a stream to ``handle``, which must cope with being given the last one again."""
     return _run(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(handle), folder)
 
 
+def keep_salting(spark: SparkSession, folder: str, salting: Salting) -> None:
+    """Refuse any salting but that of the stream's first run, under which its waiting ticks are filed."""
+    path, wanted = f"{folder}/salting", f"{salting.ways} ways for {', '.join(sorted(salting.hot_keys))}"
+    files.write_once(spark, path, wanted)
+    if (first := files.read_text(spark, path)) != wanted:
+        raise ValueError(f"the stream in {folder} is salted {first}, and cannot change to {wanted}")
+
+
 def has_run(spark: SparkSession, folder: str) -> bool:
     """Whether the stream in ``folder`` has finished a batch."""
     return bool(files.child_names(spark, f"{_checkpoint(folder)}/commits"))
@@ -77,6 +99,11 @@ def read_state(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return spark.read.format("statestore").options(**options).load(_checkpoint(folder)).select("value.*")
 
 
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def _run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> Batches:
     defaults = _DEFAULTS | (_MOUNTED_DEFAULTS if files.is_mounted(spark, folder) else {})
     with scoped_settings(spark, where_unset(spark, defaults) | _REQUIRED):

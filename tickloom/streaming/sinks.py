@@ -28,8 +28,8 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 class AppendOnce:
     """Appends batches to a plain table, which batch jobs may repair and compact between runs.
 
-    A journal entry is opened before each attempt, so only a second attempt has to look up which of
-    its rows got through. Once the batch is stored, the entry lists its days.
+    A batch is marked as started before it is written, so only a second attempt has to look up which
+    of its rows got through. Once the batch is stored, a journal entry lists its days.
     """
 
     table: DayTable
@@ -37,15 +37,15 @@ class AppendOnce:
     folder: str
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        spark, entry = self.table.spark, f"{self.folder}/{_JOURNAL}/{batch_id}"
-        if files.exists(spark, entry):
+        spark, started = self.table.spark, f"{self.folder}/started/{batch_id}"
+        if files.exists(spark, started):
             with cached(rows):
                 self.table.append(self.table.missing(rows, self.key))
                 days = days_of(rows)
         else:
-            files.write_text(spark, entry)
+            files.write_once(spark, started)
             days = self.table.append(rows)
-        files.write_text(spark, entry, " ".join(map(date.isoformat, days)))
+        files.write_once(spark, f"{self.folder}/{_JOURNAL}/{batch_id}", " ".join(map(date.isoformat, days)))
 
 
 def appended_days(spark: SparkSession, folder: str, after: int = -1) -> dict[int, set[date]]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import MINUTE, interval_text, shifted, utc_day
-from tickloom.market import ASSET, CANDLE_WIDTH, FEEDS, MAIN_STABLE_COIN, RATE
+from tickloom.market import ASSET, CANDLE_WIDTH, FEEDS, HOT_QUOTE_PARTS, MAIN_STABLE_COIN, RATE
 from tickloom.operators.candles import (
     CANDLE_KEY,
     finish_candles,
@@ -26,6 +26,7 @@ from tickloom.streaming.runtime import (
     Batches,
     distinct_prices,
     has_run,
+    keep_salting,
     read_state,
     run_batches,
     run_into,
@@ -35,12 +36,13 @@ from tickloom.streaming.sinks import ApplyChanges, upsert_into
 from tickloom.workspace import new_folder
 
 _WINDOW_SCHEMA = "base string, quote string, window_start timestamp, window_end timestamp"
-_DISTINCT_TICK_SALTING = Salting(hot_keys=[MAIN_STABLE_COIN], ways=8, by=["asset_base", "asset_ts"])
+_DISTINCT_TICK_SALTING = Salting(hot_keys=[MAIN_STABLE_COIN], ways=HOT_QUOTE_PARTS, by=["asset_base", "asset_ts"])
 
 
 def closed_candle_table(spark: SparkSession, folder: str) -> DayTable:
     """Final candles in each asset's own quote, by day."""
-    return DayTable(spark, f"{folder}/closed_candles", f"{_WINDOW_SCHEMA}, {CANDLE_PRICE_SCHEMA}, ticks bigint, day date")
+    schema = f"{_WINDOW_SCHEMA}, {CANDLE_PRICE_SCHEMA}, ticks bigint, day date"
+    return DayTable(spark, f"{folder}/closed_candles", schema)
 
 
 def append_closed_candles(topic: Topic, folder: str, width: timedelta = CANDLE_WIDTH) -> Batches:
@@ -57,6 +59,7 @@ def update_converted_candles(
     Spark emits a join only in append mode, where an aggregate would wait for its window to close.
     So each batch's new pairs become partial candles, and the sink merges those.
     """
+    keep_salting(assets.spark, folder, salting)
 
     def merged(partials: DataFrame) -> DataFrame:
         candles = finish_candles(merge_candles(partials, [*CANDLE_KEY, "day"]))

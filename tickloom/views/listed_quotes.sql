@@ -1,11 +1,12 @@
 -- The listing vendor's entries that have names and a valid time.
-WITH answers AS (SELECT DISTINCT response_id, body FROM listing_responses WHERE http_status = 200 AND json_valid(body)),
+WITH answers AS (SELECT DISTINCT * FROM listing_responses WHERE http_status = 200 AND json_valid(body)),
 elements AS (
-    SELECT response_id, generate_subscripts(body -> '$.data[*]', 1) AS element_no, unnest(body -> '$.data[*]') AS element
+    SELECT response_id, timezone('UTC', fetched_at) AS fetched_at,
+           generate_subscripts(body -> '$.data[*]', 1) AS element_no, unnest(body -> '$.data[*]') AS element
     FROM answers
 ),
 entries AS (SELECT *, unnest(json_keys(element, '$.quote')) AS quote, unnest(element -> '$.quote.*') AS entry FROM elements)
-SELECT response_id, element_no::INT AS element_no, element ->> '$.symbol' AS base, quote,
+SELECT response_id, fetched_at, element_no::INT AS element_no, element ->> '$.symbol' AS base, quote,
        try_cast((entry -> '$.price')::VARCHAR AS DOUBLE) AS price,
        try_cast((entry -> '$.market_cap')::VARCHAR AS DOUBLE) AS market_cap,
        timezone('UTC', try_cast(regexp_extract(

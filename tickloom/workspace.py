@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,18 +24,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/tickloom/{label}-{uuid.uuid4().hex}"
+    """A path in the shared folder that no other run uses.
+
+    Results are read lazily from these paths, so none is ever removed here. All of one application
+    lie under its id, for whoever clears the shared folder once that application has ended.
+    """
+    return f"{shared_folder(spark)}/tickloom/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read from there.
 
     This cuts the lineage and tells Spark the true size of the rows, so that it broadcasts them
     in a later join only if they really are small.
     """
     path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
