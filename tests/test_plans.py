@@ -65,10 +65,10 @@ def test_a_value_is_parsed_once_however_many_checks_follow(spark, odd_dir, plan)
     assert plan(topic_ticks(spark, odd_dir, ASSET)).count("from_json(") == 1
 
 
-def test_only_a_small_topic_is_shuffled_before_parsing(spark, odd_dir, plan, monkeypatch):
-    assert shuffles(plan(records_to_decode(spark, odd_dir, ASSET))) == 1
-    monkeypatch.setattr(files, "size_in_bytes", lambda *_: 2**40)
-    assert shuffles(plan(records_to_decode(spark, odd_dir, ASSET))) == 0
+@pytest.mark.parametrize(("size", "expected"), [(2**10, 0), (2**23, 1), (2**40, 0)])
+def test_only_a_modest_topic_is_shuffled_before_parsing(spark, odd_dir, plan, monkeypatch, size, expected):
+    monkeypatch.setattr(files, "size_in_bytes", lambda *_: size)
+    assert shuffles(plan(records_to_decode(spark, odd_dir, ASSET))) == expected
 
 
 def test_top_lists_are_cut_before_their_shuffle(spark, odd_dir, plan):

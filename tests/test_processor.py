@@ -15,6 +15,7 @@ from tickloom.settings import MissingSettings, Settings
 from tickloom.sources.lake import Lake
 from tickloom.sources.topics import KafkaTopic
 from tickloom.streaming import processor
+from tickloom.streaming.alerts import jump_table
 from tickloom.workspace import shared_folder
 
 RATES = [
@@ -94,6 +95,25 @@ def test_a_run_that_stopped_after_the_stream_is_finished_by_the_next(spark, sett
     assert processor.process(spark, settings).market_cap.read().count() == 4
 
 
+def test_a_backfill_brings_a_dropped_tick_into_the_candles_once(run, command):
+    run([ASSETS[0], ASSETS[0]._replace(ts=at("12:00"))], [RATES[0], RATES[0]._replace(ts=at("12:05"))])
+    lake = run([ASSETS[2]._replace(received_at=at("13:00"))], [])
+    assert fetch(lake.candles.read(), "base") == [("A",)]
+    for _ in range(2):
+        assert command("backfill") == 0
+        assert lake.converted.read().count() == 2
+        assert fetch(lake.candles.read(), "base", "close_price") == [("A", 100), ("B", 25)]
+        assert fetch(lake.market_cap.read(), "total_market_cap") == [(1400,)]
+
+
+def test_a_stream_run_by_name_goes_on_where_it_stopped(spark, settings, command):
+    for tick in RATES[:2]:
+        deliver(settings.topic(spark, RATE), [tick])
+        assert command("stream", "jump_alerts") == 0
+    alerts = jump_table(spark, f"{settings.destination}/streams/jump_alerts").read()
+    assert fetch(alerts, "previous_price", "price") == [(50, 52)]
+
+
 def test_all_missing_settings_are_named_at_once():
     with pytest.raises(MissingSettings) as refusal:
         Settings.from_environment({"TICKLOOM_RATE_TOPIC": "rates", "TICKLOOM_STORE_ENDPOINT": "https://store.invalid"})

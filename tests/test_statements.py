@@ -10,7 +10,9 @@ from tickloom.catalog import JOBS
 from tickloom.session import scoped_settings
 from tickloom.streaming.replay import BYTES_PER_RUN_SETTING
 
-STATED = pytest.mark.parametrize("job", filter(sql.has_statement, JOBS.values()), ids=lambda job: job.__name__)
+STATED = pytest.mark.parametrize(
+    "job", [pytest.param(job, id=name) for name, job in JOBS.items() if sql.has_statement(job)]
+)
 
 
 @STATED

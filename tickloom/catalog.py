@@ -1,9 +1,10 @@
-"""Every job by its name. A job takes a session and a data folder, and returns a DataFrame."""
+"""Every job and stream by its name. A job takes a session and a data folder, and returns a DataFrame."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.market import ASSET, FEEDS, RATE
 from tickloom.plans.candles import charts, indicators, provenance
 from tickloom.plans.collection import polls, publishing, quotes
 from tickloom.plans.conversion import coverage, prices, reports
@@ -111,3 +112,17 @@ _ALL: tuple[Job, ...] = (
 )
 
 JOBS: dict[str, Job] = {job.__name__: job for job in _ALL}
+
+# The streams that can run beside the processor. Each takes the topics of these feeds and a folder of its own.
+STREAMS: dict[str, tuple[Callable, Sequence[str]]] = {
+    "closed_candles": (windows.append_closed_candles, [ASSET]),
+    "converted_candles": (windows.update_converted_candles, FEEDS),
+    "distinct_ticks": (current.append_distinct_ticks, [ASSET]),
+    "feed_sessions": (windows.append_sessions, [RATE]),
+    "jump_alerts": (alerts.alert_on_jumps, [RATE]),
+    "late_ticks": (losses.set_aside_late, FEEDS),
+    "market_cap": (current.update_market_cap, [ASSET]),
+    "price_board": (current.update_board, FEEDS),
+    "sliding_rates": (windows.update_sliding_windows, [RATE]),
+    "unconverted_ticks": (losses.set_aside_unconverted, FEEDS),
+}

@@ -4,10 +4,12 @@ import argparse
 import logging
 import os
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from tickloom.catalog import JOBS
+from pyspark.sql import SparkSession
+
+from tickloom.catalog import JOBS, STREAMS
 from tickloom.market import ASSET, RATE
 from tickloom.plans.collection.publishing import publish_listings, publish_snapshots
 from tickloom.session import build_session
@@ -15,7 +17,7 @@ from tickloom.settings import MissingSettings, Settings
 from tickloom.sources.compaction import compact
 from tickloom.sources.lake import Lake
 from tickloom.sources.tables import read_responses
-from tickloom.streaming.processor import process, show_previews
+from tickloom.streaming.processor import process, process_with_backfill, show_previews
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -35,46 +37,64 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom", description="Price tick analytics on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    publish = commands.add_parser("publish", help="publish landed vendor answers to the two topics")
+    def command(name: str, action: Callable[[argparse.Namespace], None], summary: str) -> argparse.ArgumentParser:
+        own = commands.add_parser(name, help=summary)
+        own.set_defaults(command=action)
+        return own
+
+    publish = command("publish", _publish, "publish landed vendor answers to the two topics")
     publish.add_argument("data_dir", help="folder with listing_responses.parquet and market_responses.parquet")
     publish.add_argument("--quote", action="append", help="publish assets in this quote only; may be repeated")
     publish.add_argument("--pair", action="append", nargs=2, metavar=("BASE", "QUOTE"), help="likewise for rates")
-    publish.set_defaults(command=_publish)
 
-    commands.add_parser("process", help="convert new records, update candles and totals").set_defaults(command=_process)
+    command("process", _process, "convert new records, and update candles and totals")
+    command("backfill", _backfill, "process, then add the pairs that late ticks have lost")
 
-    merge = commands.add_parser("compact", help="merge the converted table's small files")
+    merge = command("compact", _compact, "merge the converted table's small files")
     merge.add_argument("--day", action="append", type=date.fromisoformat, help="this day only; may be repeated")
-    merge.set_defaults(command=_compact)
 
-    commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
+    stream = command("stream", _stream, "run one of the other streams over the topics' new records")
+    stream.add_argument("name", choices=STREAMS)
 
-    run = commands.add_parser("run", help="run one job over a data folder")
+    command("list", _list, "list the jobs")
+    run = command("run", _run, "run one job over a data folder")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir", help="folder with the input tables")
     run.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-    run.set_defaults(command=_run)
     return parser
 
 
-def _publish(options: argparse.Namespace) -> None:
+def _deployment() -> tuple[SparkSession, Settings]:
     settings = Settings.from_environment(os.environ)
-    spark = build_session(settings.spark_settings())
+    return build_session(settings.spark_settings()), settings
+
+
+def _publish(options: argparse.Namespace) -> None:
+    spark, settings = _deployment()
     publish_listings(read_responses(spark, options.data_dir, ASSET), settings.topic(spark, ASSET), options.quote)
     publish_snapshots(read_responses(spark, options.data_dir, RATE), settings.topic(spark, RATE), options.pair)
 
 
 def _process(_: argparse.Namespace) -> None:
-    settings = Settings.from_environment(os.environ)
-    show_previews(process(build_session(settings.spark_settings()), settings))
+    show_previews(process(*_deployment()))
+
+
+def _backfill(_: argparse.Namespace) -> None:
+    process_with_backfill(*_deployment()).groupBy("cause").count().show()
 
 
 def _compact(options: argparse.Namespace) -> None:
-    settings = Settings.from_environment(os.environ)
-    report = compact(Lake(build_session(settings.spark_settings()), settings.destination).converted, days=options.day)
+    spark, settings = _deployment()
+    report = compact(Lake(spark, settings.destination).converted, days=options.day)
     report.groupBy().sum("rows", "files_before", "files_after").show()
 
 
+def _stream(options: argparse.Namespace) -> None:
+    spark, settings = _deployment()
+    run, feeds = STREAMS[options.name]
+    run(*(settings.topic(spark, feed) for feed in feeds), folder=f"{settings.destination}/streams/{options.name}")
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, job in JOBS.items():
         print(f"{name:28}{job.__doc__.splitlines()[0]}")

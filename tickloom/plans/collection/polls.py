@@ -14,7 +14,7 @@ TOO_MANY_REQUESTS = 429
 def hourly_polls(responses: DataFrame) -> DataFrame:
     """One vendor's polls, counted in the hour of their first try."""
     status = F.col("http_status")
-    # Bodies are judged where they are read, so that no shuffle carries them.
+    # Bodies are parsed before copies are dropped, so that the shuffle for that does not carry them.
     answers = (
         with_object(responses, "answer", F.when(status == OK, F.col("body")), "success boolean")
         .select("poll_id", "response_id", "fetched_at", status, F.col("answer").isNotNull().alias("readable"))

@@ -4,10 +4,10 @@ WITH matches AS (
       ON r.base = a.quote AND r.ts > a.ts - INTERVAL 120 SECONDS AND r.ts <= a.ts + INTERVAL 120 SECONDS
     WHERE a.feed = 'asset'
 ),
-judged AS (
+compared AS (
     SELECT *, gap > -tolerance_seconds AND gap <= tolerance_seconds AS is_near
     FROM (SELECT *, unnest([5, 15, 30, 60, 120]) AS tolerance_seconds FROM matches)
 )
 SELECT quote, day, tolerance_seconds, count(DISTINCT tick_id) AS ticks,
        count(DISTINCT tick_id) FILTER (is_near) AS paired, count(*) FILTER (is_near) AS pairs
-FROM judged GROUP BY ALL
+FROM compared GROUP BY ALL

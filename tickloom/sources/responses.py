@@ -54,7 +54,7 @@ def listing_entries(responses: DataFrame, quotes: Collection[str] | None = None)
         "received_at",
         "failed",
     )
-    return _judged(ticks, is_identified())
+    return _with_problem(ticks, is_identified())
 
 
 def market_entries(responses: DataFrame, pairs: Collection[tuple[str, str]] | None = None) -> DataFrame:
@@ -84,7 +84,7 @@ def market_entries(responses: DataFrame, pairs: Collection[tuple[str, str]] | No
         "received_at",
         "failed",
     )
-    return _judged(ticks, is_identified() & F.col("price").isNotNull())
+    return _with_problem(ticks, is_identified() & F.col("price").isNotNull())
 
 
 def parse_now(rows: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def _answers(responses: DataFrame, field: str) -> DataFrame:
     return parsed.select("response_id", "received_at", answer.isNull().alias("failed"), answer[field].alias("content"))
 
 
-def _judged(ticks: DataFrame, usable: Column) -> DataFrame:
+def _with_problem(ticks: DataFrame, usable: Column) -> DataFrame:
     problem = F.when(F.col("failed"), FAILED_RESPONSE).when(~usable, UNUSABLE_ENTRY)
     return ticks.withColumn("problem", problem).drop("failed")
 

@@ -18,7 +18,10 @@ RECORD_SCHEMA = "record_id bigint, msg_key binary, msg_value binary, received_at
 RESPONSE_SCHEMA = "response_id bigint, poll_id bigint, attempt int, fetched_at timestamp, http_status int, body string"
 
 _RESPONSE_TABLES = {ASSET: "listing_responses", RATE: "market_responses"}
-_SPREAD_BYTES_PER_CORE = 16 * 2**20
+
+# Stored bytes of JSON: the least that is worth a task, and what gives every core enough splits without a shuffle.
+_MIN_BYTES_PER_TASK = 2**19
+_AMPLE_BYTES_PER_CORE = 2**24
 
 
 def read_ticks(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
@@ -48,14 +51,14 @@ def read_responses(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 
 def spread_for_parsing(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Deal the rows read from ``path`` out to all cores if they are few. A large input is not shuffled.
+    """Deal the rows read from ``path`` out to the cores, unless they are very few or fill them anyway.
 
     Spark splits files by their bytes, while parsing costs by the row and JSON compresses very well.
-    A small input would thus be parsed by a few overloaded tasks.
+    A modest input would thus be parsed by a few overloaded tasks.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = files.size_in_bytes(rows.sparkSession, path) <= cores * _SPREAD_BYTES_PER_CORE
-    return rows.repartition(cores, key) if is_small else rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, files.size_in_bytes(rows.sparkSession, path)
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks, key) if tasks > 1 and size < cores * _AMPLE_BYTES_PER_CORE else rows
 
 
 def both_feeds(rows_of: Callable[[str], DataFrame]) -> DataFrame:

@@ -24,6 +24,10 @@ class Topic(ABC):
     def stream(self) -> DataFrame:
         """The records as a stream that starts at the earliest one."""
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The records that the topic holds now."""
+
     @abstractmethod
     def publish(self, records: DataFrame, order: Sequence[str] = ()) -> None:
         """Append ``msg_key`` and ``msg_value``; among records of one key, offsets follow ``order``."""
@@ -32,6 +36,10 @@ class Topic(ABC):
         """The stream decoded into ticks, unreadable ones included."""
         return decode_ticks(self.stream(), self.feed, self.field_prefix)
 
+    def read_ticks(self) -> DataFrame:
+        """The present records decoded into ticks, unreadable ones included."""
+        return decode_ticks(self.read(), self.feed, self.field_prefix)
+
 
 @dataclass(frozen=True)
 class FolderTopic(Topic):
@@ -45,7 +53,6 @@ class FolderTopic(Topic):
         return spread_for_parsing(records, self.path, "record_id")
 
     def read(self) -> DataFrame:
-        """All records published so far."""
         return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path)
 
     def publish(self, records: DataFrame, order: Sequence[str] = ()) -> None:
@@ -82,6 +89,9 @@ class KafkaTopic(Topic):
     def stream(self) -> DataFrame:
         return from_kafka(self.spark.readStream.format("kafka").options(**self.source_options()).load())
 
+    def read(self) -> DataFrame:
+        return from_kafka(self.spark.read.format("kafka").options(**self.source_options()).load())
+
     def publish(self, records: DataFrame, order: Sequence[str] = ()) -> None:
         to_kafka(records, order).write.format("kafka").options(topic=self.name, **self._connection()).save()
 

@@ -15,7 +15,16 @@ from tickloom.sources.tables import both_feeds
 from tickloom.sources.topics import Topic
 from tickloom.streaming.converting import HOT_QUOTE_SALTING
 from tickloom.streaming.replay import daily_run, daily_run_time, replay
-from tickloom.streaming.runtime import Batches, has_run, keep_salting, read_state, run_batches, run_into, timely_ticks
+from tickloom.streaming.runtime import (
+    Batches,
+    distinct_versions,
+    has_run,
+    keep_salting,
+    read_state,
+    run_batches,
+    run_into,
+    timely_ticks,
+)
 from tickloom.streaming.sinks import AppendOnce, Carried, cached
 from tickloom.workspace import new_folder
 
@@ -70,7 +79,8 @@ def unconverted_table(spark: SparkSession, folder: str) -> DayTable:
 def set_aside_unconverted(assets: Topic, rates: Topic, folder: str, salting: Salting = HOT_QUOTE_SALTING) -> Batches:
     """Append the timely asset ticks for which the watermark has passed without a rate."""
     keep_salting(assets.spark, folder, salting)
-    matches = match_rates(timely_ticks(assets), timely_ticks(rates).select("base", "ts"), "left", salting=salting)
+    rate_times = distinct_versions(priced(rates.stream_ticks())).select("base", "ts")
+    matches = match_rates(timely_ticks(assets), rate_times, "left", salting=salting)
     unmatched = _asset_side(matches.where(F.col("rate_base").isNull()))
     return run_into(unmatched, folder, unconverted_table(assets.spark, folder))
 

@@ -7,20 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, utc_day
-from tickloom.market import ASSET, HOME_CURRENCY, MAIN_STABLE_COIN, RATE
+from tickloom.market import ASSET, FEEDS, HOME_CURRENCY, MAIN_STABLE_COIN, RATE
 from tickloom.operators.candles import CANDLE_PRICES, converted_candles
 from tickloom.operators.joins import Salting
 from tickloom.operators.pairs import last_delivered_pairs
+from tickloom.operators.ticks import priced
 from tickloom.operators.totals import paired_market_cap
 from tickloom.plans.collection.publishing import publish_listings, publish_snapshots
+from tickloom.plans.upkeep.converted import backfill
 from tickloom.settings import Settings
 from tickloom.sources import files
+from tickloom.sources.day_table import days_of
 from tickloom.sources.lake import Lake
 from tickloom.sources.tables import read_responses, records_path
 from tickloom.streaming.converting import convert_topics
 from tickloom.streaming.replay import state_sized_for
 from tickloom.streaming.sinks import appended_days
-from tickloom.workspace import new_folder
+from tickloom.workspace import materialize, new_folder
 
 PREVIEW_ROWS = 5
 
@@ -43,6 +46,19 @@ def process(spark: SparkSession, settings: Settings) -> Lake:
     return lake
 
 
+def process_with_backfill(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Run the processor, then add the pairs that it has lost to late ticks still on the topics. Returns those.
+
+    The topics are copied first, so that the stream has seen every tick that the backfill sees. All
+    days of the copy are summarised again, which also finishes a backfill that stopped midway.
+    """
+    assets, rates = (materialize(priced(settings.topic(spark, feed).read_ticks()), "ticks") for feed in FEEDS)
+    lake = process(spark, settings)
+    added = backfill(lake.converted, assets, rates)
+    summarise(lake, days_of(rates.withColumn("day", utc_day("ts"))))
+    return added
+
+
 def summarise(lake: Lake, days: Collection[date]) -> None:
     """Overwrite the candles and totals to which the converted table's rows of these days contribute."""
     if not days:
