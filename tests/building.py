@@ -64,7 +64,11 @@ def local_session(shared_folder: str) -> SparkSession:
     """A session in a time zone with a half-hour offset and daylight saving, on which no result may depend."""
     settings = {
         "spark.checkpoint.dir": shared_folder,
+        # Many short queries never earn back the time of the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.enabled": "false",

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.building import Tick, at, data_files, deliver, fetch
+from tests.building import Tick, at, data_files, deliver, fetch, frame
 from tickloom import cli
 from tickloom.catalog import JOBS
 from tickloom.market import ASSET, RATE
@@ -106,6 +106,21 @@ def test_a_backfill_brings_a_dropped_tick_into_the_candles_once(run, command):
         assert fetch(lake.market_cap.read(), "total_market_cap") == [(1400,)]
 
 
+def test_pairs_that_another_job_joined_are_adopted_once(spark, settings, command, tmp_path, monkeypatch):
+    asset = {"a_base": "007", "a_quote": "PEGX", "a_price": 2.0, "a_market_cap": 9.0, "a_last_updated": at("10:00")}
+    rate = {"r_base": "PEGX", "r_quote": "LCU", "r_price": 50.0, "r_last_updated": at("10:00:05")}
+    joined = frame(spark, **{name: [value, value] for name, value in (asset | rate).items()})
+    joined.write.partitionBy("a_base").parquet(str(tmp_path / "joined"))
+    monkeypatch.setenv("TICKLOOM_ASSET_FIELD_PREFIX", "a_")
+    monkeypatch.setenv("TICKLOOM_RATE_FIELD_PREFIX", "r_")
+    lake = Lake(spark, settings.destination)
+    for _ in range(2):
+        assert command("adopt", str(tmp_path / "joined")) == 0
+        assert lake.converted.read().where("asset_tick_id < 0 and rate_tick_id < 0").count() == 1
+    assert fetch(lake.candles.read(), "base", "quote", "close_price") == [("007", "LCU", 100)]
+    assert fetch(lake.market_cap.read(), "total_market_cap") == [(9,)]
+
+
 def test_a_stream_run_by_name_goes_on_where_it_stopped(spark, settings, command):
     for tick in RATES[:2]:
         deliver(settings.topic(spark, RATE), [tick])

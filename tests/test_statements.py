@@ -2,13 +2,14 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_matches_statement
 from tickloom import sql
 from tickloom.catalog import JOBS
 from tickloom.session import scoped_settings
-from tickloom.streaming.replay import BYTES_PER_RUN_SETTING
+from tickloom.streaming.replay import RECORDS_PER_RUN_SETTING
 
 STATED = pytest.mark.parametrize(
     "job", [pytest.param(job, id=name) for name, job in JOBS.items() if sql.has_statement(job)]
@@ -22,6 +23,6 @@ def test_on_the_sample(spark, sample_dir, job):
 
 @STATED
 def test_on_odd_rows_with_streams_stopped_and_restarted(spark, odd_dir, job):
-    smaller_topic = min(file.stat().st_size for file in Path(odd_dir).glob("*_records.parquet"))
-    with scoped_settings(spark, {BYTES_PER_RUN_SETTING: str(smaller_topic - 1)}):
+    smaller_topic = min(pq.read_metadata(file).num_rows for file in Path(odd_dir).glob("*_records.parquet"))
+    with scoped_settings(spark, {RECORDS_PER_RUN_SETTING: str(smaller_topic - 1)}):
         assert assert_matches_statement(job(spark, odd_dir), job, odd_dir) > 0

@@ -45,6 +45,7 @@ _ALL: tuple[Job, ...] = (
     reports.approx_price_quantiles,
     charts.build_candles,
     charts.candle_rollups,
+    charts.despiked_candles,
     charts.fill_candle_gaps,
     charts.local_day_rate_candles,
     provenance.candle_provenance,

@@ -12,12 +12,13 @@ from pyspark.sql import SparkSession
 from tickloom.catalog import JOBS, STREAMS
 from tickloom.market import ASSET, RATE
 from tickloom.plans.collection.publishing import publish_listings, publish_snapshots
+from tickloom.plans.upkeep.converted import adopt
 from tickloom.session import build_session
 from tickloom.settings import MissingSettings, Settings
 from tickloom.sources.compaction import compact
 from tickloom.sources.lake import Lake
 from tickloom.sources.tables import read_responses
-from tickloom.streaming.processor import process, process_with_backfill, show_previews
+from tickloom.streaming.processor import process, process_with_backfill, show_previews, summarise
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -50,6 +51,9 @@ def _parser() -> argparse.ArgumentParser:
     command("process", _process, "convert new records, and update candles and totals")
     command("backfill", _backfill, "process, then add the pairs that late ticks have lost")
 
+    take_over = command("adopt", _adopt, "take over pairs that another job joined earlier")
+    take_over.add_argument("path", help="Parquet table with the prefixed fields of both feeds")
+
     merge = command("compact", _compact, "merge the converted table's small files")
     merge.add_argument("--day", action="append", type=date.fromisoformat, help="this day only; may be repeated")
 
@@ -83,6 +87,12 @@ def _backfill(_: argparse.Namespace) -> None:
     process_with_backfill(*_deployment()).groupBy("cause").count().show()
 
 
+def _adopt(options: argparse.Namespace) -> None:
+    spark, settings = _deployment()
+    lake = Lake(spark, settings.destination)
+    summarise(lake, adopt(lake.converted, options.path, settings.field_prefixes))
+
+
 def _compact(options: argparse.Namespace) -> None:
     spark, settings = _deployment()
     report = compact(Lake(spark, settings.destination).converted, days=options.day)

@@ -44,11 +44,17 @@ def match_rates(
     )
 
 
+def with_conversion(matches: DataFrame) -> DataFrame:
+    """Add the ``converted_price``, and the ``day`` of the rate, under which a pair is filed."""
+    converted_price = F.col("asset_price") * F.col("rate_price")
+    return matches.withColumns({"converted_price": converted_price, "day": utc_day("rate_ts")})
+
+
 def pair_ticks(
     assets: DataFrame, rates: DataFrame, tolerance: timedelta = PAIR_TOLERANCE, salting: Salting | None = None
 ) -> DataFrame:
     """Every match of an asset tick and a rate tick, with ``converted_price`` and the rate's ``day``."""
-    return _converted(match_rates(assets, rates, "inner", tolerance, salting))
+    return with_conversion(match_rates(assets, rates, "inner", tolerance, salting))
 
 
 def pair_history(assets: DataFrame, rates: DataFrame, usable: Callable[[DataFrame], DataFrame] = priced) -> DataFrame:
@@ -58,7 +64,7 @@ def pair_history(assets: DataFrame, rates: DataFrame, usable: Callable[[DataFram
 
 def last_delivered_pairs(pairs: DataFrame) -> DataFrame:
     """Reduce pairs of deliveries to pairs of ticks: on each side, the last delivery with a price."""
-    return _converted(
+    return with_conversion(
         pairs.where(F.col("converted_price").isNotNull())
         .groupBy("asset_base", "asset_quote", "asset_ts", "rate_quote", "rate_ts")
         .agg(
@@ -92,7 +98,3 @@ def rates_for(assets: DataFrame, rates: DataFrame, max_quotes: int = MAX_LISTED_
     if len(quotes) > max_quotes:
         return rates
     return rates.where(F.col("base").isin(sorted(filter(None, quotes))))
-
-
-def _converted(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumns({"converted_price": F.col("asset_price") * F.col("rate_price"), "day": utc_day("rate_ts")})

@@ -36,26 +36,23 @@ def shortest_routes(links: DataFrame, roots: DataFrame, scope: Sequence[str] = (
     passes as the longest route has links, plus one.
     """
     steps = both_directions(links, scope)
-    route = ("priority", "hops", "path", "inverted", "value")
-    routes = roots.withColumns(
-        {"hops": F.lit(0), "path": F.array().cast("array<string>"), "inverted": F.lit(False), "value": F.lit(1.0)}
-    )
-    hops, extended = 0, True
+    route = ("priority", "hops", "path", "inverted", "value", "is_new")
+    start = {"hops": F.lit(0), "path": F.array().cast("array<string>"), "inverted": F.lit(False), "value": F.lit(1.0)}
+    one_further = {
+        "hops": F.col("hops") + 1,
+        "path": F.concat(F.array("next_currency"), "path"),
+        "value": F.col("rate") * F.col("value"),
+    }
+    routes, extended = roots.withColumns(start).withColumn("is_new", F.lit(True)), True
     while extended:
-        newest = routes.where(F.col("hops") == hops).drop("inverted").withColumnRenamed("currency", "next_currency")
-        hops += 1
-        offers = steps.join(newest, [*scope, "next_currency"]).withColumns(
-            {
-                "hops": F.lit(hops),
-                "path": F.concat(F.array("next_currency"), "path"),
-                "value": F.col("rate") * F.col("value"),
-            }
-        )
+        newest = routes.where("is_new").drop("inverted").withColumnRenamed("currency", "next_currency")
+        offers = steps.join(newest, [*scope, "next_currency"]).withColumns(one_further)
         best = (
-            routes.unionByName(offers.select(*routes.columns))
+            routes.withColumn("is_new", F.lit(False))
+            .unionByName(offers.select(*routes.columns))
             .groupBy(*scope, "currency")
             .agg(F.min(F.struct(*route)).alias("route"))
             .select(*scope, "currency", "route.*")
         )
-        routes, extended = materialize_measuring(best, "routes", F.bool_or(F.col("hops") == hops))
+        routes, extended = materialize_measuring(best, "routes", F.bool_or("is_new"))
     return routes.select(*scope, "currency", "hops", "path", "value")

@@ -17,8 +17,10 @@ from tickloom.operators.candles import (
     partial_candles,
     partial_converted_candles,
 )
-from tickloom.operators.ticks import SERIES, last_deliveries, positively_priced, priced
-from tickloom.plans.inputs import archive_pairs
+from tickloom.operators.pairs import pair_ticks, rates_for
+from tickloom.operators.ticks import SERIES, TICK_KEY, last_deliveries, positively_priced, priced
+from tickloom.plans.inputs import archive_pairs, archives
+from tickloom.plans.quality.continuity import spikes
 from tickloom.sources.lake import Lake
 from tickloom.sources.tables import read_ticks
 from tickloom.workspace import new_folder
@@ -70,6 +72,11 @@ def local_day_candles(ticks: DataFrame, utc_offset: timedelta = HOME_UTC_OFFSET)
     return candles.select(*SERIES, "local_day", *CANDLE_PRICES, "ticks", change.alias("change_ratio"))
 
 
+def without_spikes(ticks: DataFrame) -> DataFrame:
+    """The last positively priced delivery of each tick, unless it lies far from the ticks around it."""
+    return last_deliveries(positively_priced(ticks)).join(spikes(ticks), list(TICK_KEY), "left_anti")
+
+
 def build_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's converted prices, and from them the table of 10-minute local-currency candles."""
     lake = Lake(spark, new_folder(spark, "lake"))
@@ -83,6 +90,12 @@ def candle_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolled_up_candles(archive_pairs(spark, data_dir))
 
 
+def despiked_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give 10-minute local-currency candles whose highs and lows no bad print of either feed has stretched."""
+    assets, rates = archives(spark, data_dir)
+    return converted_candles(pair_ticks(without_spikes(assets), without_spikes(rates_for(assets, rates))))
+
+
 def fill_candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give 10-minute candles without holes, holding the last close for up to a day."""
     return gapless_candles(read_ticks(spark, data_dir, ASSET))

@@ -1,16 +1,21 @@
-"""Upkeep of the converted table: adding what the stream missed, and merging its small files."""
+"""Upkeep of the converted table: adding what the stream missed or never saw, and merging its small files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, slot
-from tickloom.market import FEEDS
-from tickloom.operators.pairs import PAIR_KEY, in_local_terms, pair_ticks, with_record_ids
-from tickloom.operators.ticks import is_timely
+from tickloom.market import ASSET, FEEDS, RATE
+from tickloom.operators.pairs import PAIR_KEY, in_local_terms, pair_ticks, with_conversion, with_record_ids
+from tickloom.operators.ticks import SERIES, is_timely
 from tickloom.plans.inputs import archive_pairs, topic_ticks
+from tickloom.session import scoped_settings
 from tickloom.sources.compaction import compact
-from tickloom.sources.day_table import DayTable
+from tickloom.sources.day_table import DayTable, days_of
 from tickloom.sources.lake import Lake
+from tickloom.sources.records import NUMBER_FIELDS, TIME_FIELD
 from tickloom.workspace import materialize, new_folder
 
 RUNS_PER_DAY = 3
@@ -32,6 +37,30 @@ def backfill(table: DayTable, assets: DataFrame, rates: DataFrame) -> DataFrame:
     return added
 
 
+def adopt(table: DayTable, path: str, field_prefixes: Mapping[str, str]) -> list[date]:
+    """Append the pairs that another job left at ``path``, unless the table has them, and return their days.
+
+    Their columns are the JSON fields of the two ticks, each with its feed's prefix. They have no
+    offsets, so a delivery's id is made from its values. It is negative, and any live delivery wins over it.
+    """
+    if field_prefixes[ASSET] == field_prefixes[RATE]:
+        raise ValueError("the two feeds need different field prefixes")
+    # A base such as 007 must not come back from its folder's name as a number.
+    with scoped_settings(table.spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
+        joined = table.spark.read.parquet(path)
+
+    def side(feed: str) -> list[Column]:
+        prefix = field_prefixes[feed]
+        tick = {name: F.col(prefix + name) for name in SERIES} | {"ts": F.col(prefix + TIME_FIELD)}
+        tick |= {name: F.col(prefix + name).cast("double") for name in NUMBER_FIELDS[feed]}
+        delivery = {"tick_id": F.xxhash64(*tick.values()).bitwiseOR(-(2**63)), "received_at": tick["ts"]}
+        return [value.alias(f"{feed}_{name}") for name, value in (tick | delivery).items()]
+
+    pairs = materialize(with_conversion(joined.select(*side(ASSET), *side(RATE)).distinct()), "adopted")
+    table.append(table.missing(pairs, PAIR_KEY))
+    return days_of(pairs)
+
+
 def backfill_late_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete a converted table that holds only pairs of timely ticks, and list the pairs added."""
     assets, rates = (materialize(topic_ticks(spark, data_dir, feed), f"{feed}-ticks") for feed in FEEDS)

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field, fields
 
 from pyspark.sql import SparkSession
 
-from tickloom.market import ASSET, HOT_QUOTE_PARTS, MAIN_STABLE_COIN
+from tickloom.market import ASSET, HOT_QUOTE_PARTS, MAIN_STABLE_COIN, RATE
 from tickloom.sources.topics import FolderTopic, KafkaTopic, Topic
 
 ENVIRONMENT_PREFIX = "TICKLOOM_"
@@ -62,10 +62,15 @@ class Settings:
         """Where the converting stream keeps its checkpoint and its log of runs."""
         return self.checkpoint or f"{self.destination}/converting-stream"
 
+    @property
+    def field_prefixes(self) -> dict[str, str]:
+        """What each feed's field names start with."""
+        return {ASSET: self.asset_field_prefix, RATE: self.rate_field_prefix}
+
     def topic(self, spark: SparkSession, feed: str) -> Topic:
         """The topic of one feed."""
         name = self.asset_topic if feed == ASSET else self.rate_topic
-        prefix = self.asset_field_prefix if feed == ASSET else self.rate_field_prefix
+        prefix = self.field_prefixes[feed]
         if self.brokers:
             return KafkaTopic(spark, feed, name, self.brokers, field_prefix=prefix)
         return FolderTopic(spark, feed, name, field_prefix=prefix)

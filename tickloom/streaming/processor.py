@@ -21,7 +21,7 @@ from tickloom.sources.day_table import days_of
 from tickloom.sources.lake import Lake
 from tickloom.sources.tables import read_responses, records_path
 from tickloom.streaming.converting import convert_topics
-from tickloom.streaming.replay import state_sized_for
+from tickloom.streaming.replay import count_records, state_sized_for
 from tickloom.streaming.sinks import appended_days
 from tickloom.workspace import materialize, new_folder
 
@@ -83,7 +83,7 @@ def show_previews(lake: Lake) -> None:
 def run_processor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the processor on the stored topics, and give its candles and totals as one list."""
     topics = records_path(data_dir, ASSET), records_path(data_dir, RATE)
-    with state_sized_for(spark, topics):
+    with state_sized_for(spark, count_records(spark, topics)):
         lake = process(spark, Settings(*topics, destination=new_folder(spark, "lake")))
     show_previews(lake)
     candles = lake.candles.read().select(
@@ -103,5 +103,5 @@ def responses_to_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_snapshots(
         read_responses(spark, data_dir, RATE), settings.topic(spark, RATE), [(MAIN_STABLE_COIN, HOME_CURRENCY)]
     )
-    with state_sized_for(spark, [settings.asset_topic, settings.rate_topic]):
+    with state_sized_for(spark, count_records(spark, [settings.asset_topic, settings.rate_topic])):
         return process(spark, settings).candles.read().drop("window_end", "day")

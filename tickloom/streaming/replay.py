@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import DAY, shifted, slot, slot_start
 from tickloom.session import scoped_settings, where_unset
 from tickloom.sources import files
-from tickloom.sources.tables import read_records, records_path
+from tickloom.sources.tables import RECORD_SCHEMA, read_records, records_path
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.runtime import STATE_ON_HEAP, STATE_STORE
 from tickloom.workspace import new_folder
 
-BYTES_PER_RUN_SETTING = "spark.tickloom.replay.bytesPerRun"
+RECORDS_PER_RUN_SETTING = "spark.tickloom.replay.recordsPerRun"
 DAILY_RUN_TIME = timedelta(minutes=15)
 ONE_BACKLOG: Mapping[str, Column] = {}
 
-# Stored bytes per core. State takes about twenty times as much as the compressed records.
-_RUN_BYTES_PER_CORE = 128 * 2**20
-_HEAP_STATE_BYTES_PER_CORE = 8 * 2**20
+# A run of this size leaves each core about a gigabyte of state on disk.
+_RUN_RECORDS_PER_CORE = 5_000_000
+# A generous estimate of the heap that one record takes in a join's state.
+_HEAP_BYTES_PER_RECORD = 2000
 
 
 def replay(
@@ -40,22 +41,29 @@ def replay(
     A single run reads the records where they lie.
     """
     paths = [records_path(data_dir, feed) for feed in feeds]
+    records = count_records(spark, paths)
     if run_numbers is None:
-        per_run = spark.conf.get(BYTES_PER_RUN_SETTING, None) or _cores(spark) * _RUN_BYTES_PER_CORE
-        runs = math.ceil(_size(spark, paths) / int(per_run))
+        per_run = spark.conf.get(RECORDS_PER_RUN_SETTING, None) or _cores(spark) * _RUN_RECORDS_PER_CORE
+        runs = math.ceil(records / int(per_run))
         run_numbers = dict.fromkeys(feeds, _even_runs(spark, data_dir, feeds, runs)) if runs > 1 else ONE_BACKLOG
     if run_numbers:
         arrivals = _staged(spark, data_dir, {feed: run_numbers[feed] for feed in feeds})
     else:
         arrivals = [[FolderTopic(spark, feed, path) for feed, path in zip(feeds, paths, strict=True)]]
-    with state_sized_for(spark, paths):
+    with state_sized_for(spark, records):
         for topics in arrivals:
             run(*topics)
 
 
-def state_sized_for(spark: SparkSession, paths: Sequence[str]) -> AbstractContextManager:
-    """Keep the state of streams started in the block on the heap if all they will ever read is small."""
-    is_small = _size(spark, paths) <= _cores(spark) * _HEAP_STATE_BYTES_PER_CORE
+def count_records(spark: SparkSession, paths: Sequence[str]) -> int:
+    """The number of records in some stored topics. No column is read for it."""
+    return spark.read.schema(RECORD_SCHEMA).parquet(*paths).count()
+
+
+def state_sized_for(spark: SparkSession, records: int) -> AbstractContextManager:
+    """Keep the state of streams started in the block on the heap, if all ``records`` they will ever read fit."""
+    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+    is_small = records * _HEAP_BYTES_PER_RECORD <= sum(executor.totalOnHeapStorageMemory() for executor in executors)
     light = {STATE_STORE: STATE_ON_HEAP, "spark.sql.shuffle.partitions": str(_cores(spark))}
     return scoped_settings(spark, where_unset(spark, light) if is_small else {})
 
@@ -74,10 +82,6 @@ def _cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def _size(spark: SparkSession, paths: Sequence[str]) -> int:
-    return sum(files.size_in_bytes(spark, path) for path in paths)
-
-
 def _even_runs(spark: SparkSession, data_dir: str, feeds: Sequence[str], runs: int) -> Column:
     arrival = F.unix_micros("received_at")
     records = reduce(DataFrame.union, (read_records(spark, data_dir, feed) for feed in feeds))
