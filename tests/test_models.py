@@ -203,6 +203,13 @@ def test_planted_faults_score_highest_and_name_their_cause(spark):
     assert fetch(scored.orderBy(F.desc("score")).limit(4), "tick_id", "cause") == list(enumerate(planted, 1))
 
 
+def test_a_bad_print_alone_in_its_hour_is_measured_against_the_hours_around(spark):
+    thin = [Tick("A", "PEGX", at("00:00") + hour * HOUR, 30.0 if hour == 3 else 10.0) for hour in range(7)]
+    feeds = {ASSET: ticks(spark, thin), RATE: ticks(spark, [])}
+    gaps = [gap for _, gap in fetch(anomalies.signals(both_feeds(feeds.get)), "ts", "price_gap")]
+    assert gaps == pytest.approx([0, 0, 0, math.log(3), 0, 0, 0])
+
+
 def test_every_delivery_gets_one_finite_score(spark, data_dir):
     found = to_pandas(anomalies.tick_anomaly_scores(spark, data_dir))
     assert found[["feed", "tick_id"]].equals(select(data_dir, "SELECT feed, tick_id FROM deliveries ORDER BY ALL"))

@@ -155,6 +155,9 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_the_commands_take_answers_to_compacted_tables(spark, settings, command, odd_dir, capsys):
     assert command("publish", odd_dir, "--quote", "PEGX", "--pair", "PEGX", "LCU") == 0
+    published = data_files(settings.asset_topic)
+    assert command("publish", odd_dir) == 0
+    assert data_files(settings.asset_topic) == published
     assert command("process") == 0
     previews = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
     assert len(previews) == 2 * (1 + processor.PREVIEW_ROWS)

@@ -100,6 +100,18 @@ def test_merging_ticks_rewrites_only_changed_days_and_only_once(spark, tmp_path)
     assert archive.merge_ticks(table, incoming) == []
 
 
+def test_a_merge_that_stopped_while_replacing_a_day_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    table, replace_days = archive.tick_table(spark, str(tmp_path)), DayTable.replace_days
+    stored, first, second = (ticks(spark, [Tick(base, "PEGX", at("12:00"), 1.0)]) for base in "ABC")
+    table.overwrite(archive.as_archived(stored))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(DayTable, "replace_days", lambda own, rows: (replace_days(own, rows.where("base = 'B'")), 1 / 0))
+        archive.merge_ticks(table, first)
+    assert fetch(table.read(), "base") == [("B",)]
+    archive.merge_ticks(table, second)
+    assert fetch(table.read(), "base", "outcome") == [("A", "kept"), ("B", "inserted"), ("C", "inserted")]
+
+
 def test_a_late_tick_before_midnight_refreshes_the_day_of_its_rate_and_no_other(spark, lake):
     since = at("00:00", 5)
     rates = ticks(spark, [Tick("PEGX", "LCU", at("00:00:10", day), 2.0) for day in (1, 2, 3)])

@@ -10,14 +10,12 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tickloom.catalog import JOBS, STREAMS
-from tickloom.market import ASSET, RATE
-from tickloom.plans.collection.publishing import publish_listings, publish_snapshots
 from tickloom.plans.upkeep.converted import adopt
 from tickloom.session import build_session
 from tickloom.settings import MissingSettings, Settings
 from tickloom.sources.compaction import compact
 from tickloom.sources.lake import Lake
-from tickloom.sources.tables import read_responses
+from tickloom.streaming.collecting import publish_new_answers
 from tickloom.streaming.processor import process, process_with_backfill, show_previews, summarise
 
 
@@ -43,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(command=action)
         return own
 
-    publish = command("publish", _publish, "publish landed vendor answers to the two topics")
+    publish = command("publish", _publish, "publish newly landed vendor answers to the two topics")
     publish.add_argument("data_dir", help="folder with listing_responses.parquet and market_responses.parquet")
     publish.add_argument("--quote", action="append", help="publish assets in this quote only; may be repeated")
     publish.add_argument("--pair", action="append", nargs=2, metavar=("BASE", "QUOTE"), help="likewise for rates")
@@ -74,9 +72,7 @@ def _deployment() -> tuple[SparkSession, Settings]:
 
 
 def _publish(options: argparse.Namespace) -> None:
-    spark, settings = _deployment()
-    publish_listings(read_responses(spark, options.data_dir, ASSET), settings.topic(spark, ASSET), options.quote)
-    publish_snapshots(read_responses(spark, options.data_dir, RATE), settings.topic(spark, RATE), options.pair)
+    publish_new_answers(*_deployment(), options.data_dir, options.quote, options.pair)
 
 
 def _process(_: argparse.Namespace) -> None:
@@ -102,7 +98,7 @@ def _compact(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     spark, settings = _deployment()
     run, feeds = STREAMS[options.name]
-    run(*(settings.topic(spark, feed) for feed in feeds), folder=f"{settings.destination}/streams/{options.name}")
+    run(*(settings.topic(spark, feed) for feed in feeds), folder=settings.side_folder(options.name))
 
 
 def _list(_: argparse.Namespace) -> None:

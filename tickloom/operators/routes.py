@@ -5,6 +5,7 @@ separate graphs apart; all of them are searched at once.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,36 +24,46 @@ def both_directions(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return links.select(*scope, F.inline(steps))
 
 
-def shortest_routes(links: DataFrame, roots: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def shortest_routes(links: DataFrame, roots: DataFrame, home: str, scope: Sequence[str] = ()) -> DataFrame:
     """Route every currency to the best root that it is connected to, over the fewest links.
 
-    ``roots`` has ``currency`` and ``priority``, lowest best. The result has a row per reached
-    currency: ``path`` lists the currencies after it up to the root, and ``value`` is what one unit
-    becomes along it. Of equally near neighbours the first by name is taken, and of two links to it
-    the one listed in the direction of travel.
+    Of the currencies in ``roots``, ``home`` is the best, and the others rank by name. The result has
+    a row per reached currency: ``path`` lists the currencies after it up to the root, and ``value``
+    is what one unit becomes along it. Of equally near neighbours the first by name is taken, and of
+    two links to it the one listed in the direction of travel.
 
     Each pass offers the routes found in the last to their neighbours, and keeps the best per currency
     by aggregation, so a hub's many offers are reduced before they are shuffled. There are as many
     passes as the longest route has links, plus one.
     """
-    steps = both_directions(links, scope)
-    route = ("priority", "hops", "path", "inverted", "value", "is_new")
-    start = {"hops": F.lit(0), "path": F.array().cast("array<string>"), "inverted": F.lit(False), "value": F.lit(1.0)}
+    steps, currency, age = both_directions(links, scope), F.col("currency"), F.col("age")
+    start = {
+        "root": F.when(currency == home, "").otherwise(currency),
+        "hops": F.lit(0),
+        "path": F.array().cast("array<string>"),
+        "inverted": F.lit(False),
+        "value": F.lit(1.0),
+        "age": F.lit(0),
+    }
     one_further = {
         "hops": F.col("hops") + 1,
         "path": F.concat(F.array("next_currency"), "path"),
         "value": F.col("rate") * F.col("value"),
     }
-    routes, extended = roots.withColumns(start).withColumn("is_new", F.lit(True)), True
+    # Two passes after a route home is found, all neighbours have made their last offer, and it can be set aside.
+    is_settled = (F.col("root") == "") & (age == 2)
+    routes, settled, extended = roots.withColumns(start), [], True
     while extended:
-        newest = routes.where("is_new").drop("inverted").withColumnRenamed("currency", "next_currency")
+        newest = routes.where(age == 0).drop("inverted").withColumnRenamed("currency", "next_currency")
         offers = steps.join(newest, [*scope, "next_currency"]).withColumns(one_further)
         best = (
-            routes.withColumn("is_new", F.lit(False))
+            routes.withColumn("age", age + 1)
             .unionByName(offers.select(*routes.columns))
             .groupBy(*scope, "currency")
-            .agg(F.min(F.struct(*route)).alias("route"))
+            .agg(F.min(F.struct(*start)).alias("route"))
             .select(*scope, "currency", "route.*")
         )
-        routes, extended = materialize_measuring(best, "routes", F.bool_or("is_new"))
-    return routes.select(*scope, "currency", "hops", "path", "value")
+        best, extended = materialize_measuring(best, "routes", F.bool_or(age == 0))
+        routes = best.where(~is_settled)
+        settled.append(best.where(is_settled))
+    return reduce(DataFrame.union, settled, routes).select(*scope, "currency", "hops", "path", "value")

@@ -78,7 +78,10 @@ def without_spikes(ticks: DataFrame) -> DataFrame:
 
 
 def build_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the archive's converted prices, and from them the table of 10-minute local-currency candles."""
+    """Store the archive's converted prices, and from them the table of 10-minute local-currency candles.
+
+    Returns the stored table: a row per asset, local currency and window that has pairs.
+    """
     lake = Lake(spark, new_folder(spark, "lake"))
     lake.converted.overwrite(archive_pairs(spark, data_dir))
     lake.candles.overwrite(converted_candles(lake.converted.read()))
@@ -86,21 +89,33 @@ def build_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candle_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give local-currency candles of ten minutes, one hour, four hours and a day that agree exactly."""
+    """Give local-currency candles of ten minutes, one hour, four hours and a day that agree exactly.
+
+    One row per width, asset, local currency and window. Every mean is over pairs, not over narrower means.
+    """
     return rolled_up_candles(archive_pairs(spark, data_dir))
 
 
 def despiked_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give 10-minute local-currency candles whose highs and lows no bad print of either feed has stretched."""
+    """Give 10-minute local-currency candles whose highs and lows no bad print of either feed has stretched.
+
+    The rows are shaped like those of the candle table. A spike is what ``price_spikes`` would flag.
+    """
     assets, rates = archives(spark, data_dir)
     return converted_candles(pair_ticks(without_spikes(assets), without_spikes(rates_for(assets, rates))))
 
 
 def fill_candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give 10-minute candles without holes, holding the last close for up to a day."""
+    """Give 10-minute candles without holes, holding the last close for up to a day.
+
+    One row per series and window, in the series' own quote. A filled window has no ticks.
+    """
     return gapless_candles(read_ticks(spark, data_dir, ASSET))
 
 
 def local_day_rate_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each rate's candle and change for every day of the home market's calendar."""
+    """Give each rate's candle and change for every day of the home market's calendar.
+
+    One row per pair and local day. The change is null after a day without ticks.
+    """
     return local_day_candles(read_ticks(spark, data_dir, RATE))

@@ -59,10 +59,16 @@ def with_trend(window_closes: DataFrame, fast: int = 12, slow: int = 26, signal:
 
 
 def moving_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw the 20-candle mean of each series, with bands two standard deviations above and below."""
+    """Draw the 20-candle mean of each series, with bands two standard deviations above and below.
+
+    One row per series and window, from the series' twentieth close on.
+    """
     return with_bands(closes(priced(read_ticks(spark, data_dir, ASSET))))
 
 
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each series with a fast and a slow exponential average, and derive a trend signal."""
+    """Follow each series with a fast and a slow exponential average, and derive a trend signal.
+
+    One row per series and window with a close. A trend ratio above its signal means a rise is gathering pace.
+    """
     return with_trend(closes(positively_priced(read_ticks(spark, data_dir, ASSET))))

@@ -37,5 +37,8 @@ def candle_sources(pairs: DataFrame, width: timedelta = CANDLE_WIDTH) -> DataFra
 
 
 def candle_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each candle's open, close, high and low to a delivery, and tell when the candle became final."""
+    """Trace each candle's open, close, high and low to a delivery, and tell when the candle became final.
+
+    One row per candle, with the ids of the asset deliveries that set its prices.
+    """
     return candle_sources(archive_pairs(spark, data_dir))

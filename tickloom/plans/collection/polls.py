@@ -39,5 +39,8 @@ def hourly_polls(responses: DataFrame) -> DataFrame:
 
 
 def poll_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each vendor's retried, throttled and lost polls hour by hour."""
+    """Count each vendor's retried, throttled and lost polls hour by hour.
+
+    One row per feed and hour in which polls began. An answer that landed twice counts once.
+    """
     return both_feeds(lambda feed: hourly_polls(read_responses(spark, data_dir, feed)))

@@ -76,7 +76,11 @@ def _publish(
 
 
 def publish_asset_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one keyed record for each coin and quote in the listing vendor's answers."""
+    """Publish one keyed record for each coin and quote in the listing vendor's answers.
+
+    Returns the published ticks with their keys and values, named by answer and place in it. Cached
+    repeats stay, because it is the topic's compaction that removes them.
+    """
     topic = FolderTopic(spark, ASSET, new_folder(spark, "asset-topic"))
     return publish_listings(read_responses(spark, data_dir, ASSET), topic).records.select(
         "response_id", "element_no", "symbol", "base", "quote", "price", "market_cap", "ts", "msg_key", "msg_value"
@@ -84,7 +88,10 @@ def publish_asset_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_rate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one keyed record for each pair in the exchange's snapshots, stamped with the fetch time."""
+    """Publish one keyed record for each pair in the exchange's snapshots, stamped with the fetch time.
+
+    Returns the published ticks with their keys and values, named by answer and pair. Prices have three decimals.
+    """
     topic = FolderTopic(spark, RATE, new_folder(spark, "rate-topic"))
     return publish_snapshots(read_responses(spark, data_dir, RATE), topic).records.select(
         "response_id", "pair_name", "symbol", "base", "quote", "price", "ts", "msg_key", "msg_value"
@@ -92,6 +99,9 @@ def publish_rate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_asset_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the asset archive back on a topic, keyed exactly as the live feed keys it."""
+    """Put the asset archive back on a topic, keyed exactly as the live feed keys it.
+
+    Returns the key and value of each priced tick's last delivery.
+    """
     topic = FolderTopic(spark, ASSET, new_folder(spark, "asset-topic"))
     return republish_assets(read_ticks(spark, data_dir, ASSET), topic).select("tick_id", "msg_key", "msg_value")

@@ -60,10 +60,16 @@ def hourly_spreads(entries: DataFrame) -> DataFrame:
 
 
 def vendor_cache_ages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell hour by hour how many of the listing vendor's prices were fresh, cached or stuck."""
+    """Tell hour by hour how many of the listing vendor's prices were fresh, cached or stuck.
+
+    One row per quote and hour of fetching. Many stuck prices mean that the vendor, not the market, stands still.
+    """
     return parse_now(hourly_ages(listing_entries(read_responses(spark, data_dir, ASSET))))
 
 
 def quoted_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each exchange pair's hourly bid-ask spread, the cost that a conversion at the last price hides."""
+    """Give each exchange pair's hourly bid-ask spread, the cost that a conversion at the last price hides.
+
+    One row per pair and hour with usable snapshots. The spreads are null if none had a sound bid and ask.
+    """
     return parse_now(hourly_spreads(market_entries(read_responses(spark, data_dir, RATE))))

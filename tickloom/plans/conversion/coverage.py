@@ -63,10 +63,16 @@ def coverage_by_tolerance(assets: DataFrame, rates: DataFrame, seconds: Sequence
 
 
 def conversion_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, hour by hour, the asset ticks that find no rate, one rate or several."""
+    """Count, hour by hour, the asset ticks that find no rate, one rate or several.
+
+    One row per asset quote and hour, also for quotes that have no rate at all.
+    """
     return hourly_coverage(*archives(spark, data_dir))
 
 
 def tolerance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how many ticks a join within 5 to 120 seconds would convert, and into how many pairs."""
+    """Tell how many ticks a join within 5 to 120 seconds would convert, and into how many pairs.
+
+    One row per asset quote, day and tolerance. A wider one loses fewer ticks but multiplies the others.
+    """
     return coverage_by_tolerance(*archives(spark, data_dir))

@@ -48,22 +48,34 @@ def latest_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def convert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert every archived asset tick at each rate within 30 seconds of it."""
+    """Convert every archived asset tick at each rate within 30 seconds of it.
+
+    One row per pair, with both ticks' own values. A tick without a near rate gives none.
+    """
     asset_side = ("asset_base", "asset_quote", "asset_price", "asset_ts")
     rate_side = ("rate_quote", "rate_price", "rate_ts")
     return archive_pairs(spark, data_dir).select(*PAIR_KEY, *asset_side, *rate_side, "converted_price", "day")
 
 
 def convert_at_last_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert every asset tick at the last known home rate, which bridges outages of the rate feed."""
+    """Convert every asset tick at the last known home rate, which bridges outages of the rate feed.
+
+    One row per asset tick, with the rate used and its age. A later rate is never used.
+    """
     return at_last_rate(*archives(spark, data_dir))
 
 
 def convert_at_nearest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert each asset tick once per local currency, at the closest rate within 30 seconds."""
+    """Convert each asset tick once per local currency, at the closest rate within 30 seconds.
+
+    One row per asset tick and local currency, with the number of rates there were to choose from.
+    """
     return nearest_pairs(archive_pairs(spark, data_dir))
 
 
 def latest_converted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each asset's newest price in each local currency."""
+    """Show each asset's newest price in each local currency.
+
+    One row per asset and local currency; ``via`` is the stable coin that it was converted through.
+    """
     return latest_pairs(archive_pairs(spark, data_dir))

@@ -64,20 +64,32 @@ def _last_over_first(price: str) -> Column:
 
 
 def local_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much dearer or cheaper a coin is on the local exchange than at its converted world price."""
+    """Show how much dearer or cheaper a coin is on the local exchange than at its converted world price.
+
+    One row per coin, local currency and 10-minute window that has both prices.
+    """
     return premiums(archive_pairs(spark, data_dir, positively_priced), read_ticks(spark, data_dir, RATE))
 
 
 def return_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how much of an asset's daily local move came from the coin and how much from the rate."""
+    """Tell how much of an asset's daily local move came from the coin and how much from the rate.
+
+    One row per asset, stable coin, local currency and day. The two ratios multiply to the total one.
+    """
     return daily_attribution(archive_pairs(spark, data_dir, positively_priced))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten assets that rose most and the ten that fell most, per day and local currency."""
+    """Rank the ten assets that rose most and the ten that fell most, per day and local currency.
+
+    A move is the day's last converted price over its first. Assets that did not move are in neither list.
+    """
     return daily_movers(archive_pairs(spark, data_dir, positively_priced))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch each asset's daily 5%, 50% and 95% local price, a range that bad prints do not stretch."""
+    """Sketch each asset's daily 5%, 50% and 95% local price, a range that bad prints do not stretch.
+
+    One row per asset, local currency and day. The number of pairs is exact.
+    """
     return daily_quantiles(archive_pairs(spark, data_dir))

@@ -67,9 +67,8 @@ def gainful_cycles(links: DataFrame, min_gain: float = 1e-9, home: str = HOME_CU
     with a spanning tree. So these are reported: at most one per link, and at least one in every
     minute whose rates disagree at all. The trees are shortest routes, which keeps the cycles short.
     """
-    priority = F.when(F.col("quote") == home, "").otherwise(F.col("quote"))
-    roots = links.select("minute_start", F.col("quote").alias("currency"), priority.alias("priority")).distinct()
-    routes = shortest_routes(links, roots, ["minute_start"]).select(
+    roots = links.select("minute_start", F.col("quote").alias("currency")).distinct()
+    routes = shortest_routes(links, roots, home, ["minute_start"]).select(
         "minute_start", "currency", F.concat(F.array("currency"), "path"), "value"
     )
     for end in SERIES:
@@ -89,11 +88,17 @@ def gainful_cycles(links: DataFrame, min_gain: float = 1e-9, home: str = HOME_CU
 
 
 def triangular_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the minutes in which going through a third currency is over half a percent off the direct rate."""
+    """List the minutes in which going through a third currency is over half a percent off the direct rate.
+
+    One row per minute and three currencies, using the rates only in their listed direction.
+    """
     return triangle_gaps(minute_links(read_ticks(spark, data_dir, RATE)))
 
 
 def arbitrage_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each minute's independent cycles of trades, however long, that return more than was put in."""
+    """List each minute's independent cycles of trades, however long, that return more than was put in.
+
+    One row per minute and cycle, with its route, number of legs and gain before fees.
+    """
     cycles = gainful_cycles(minute_links(read_ticks(spark, data_dir, RATE)))
     return cycles.withColumn("route", F.array_join("route", " > "))

@@ -42,5 +42,8 @@ def daily_pegs(
 
 
 def stable_coin_pegs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each stable coin strays from the main one on the local exchange, day by day."""
+    """Show how far each stable coin strays from the main one on the local exchange, day by day.
+
+    One row per coin and day, with the minutes in which it was over half a percent off.
+    """
     return daily_pegs(*archives(spark, data_dir))

@@ -17,8 +17,8 @@ def daily_routes(rates: DataFrame, home: str = HOME_CURRENCY) -> DataFrame:
     """Each currency's shortest way ``home`` over the day's last rates; nulls where there is none."""
     links = materialize(latest_ticks(positively_priced(rates), [utc_day("ts").alias("day"), *SERIES], "price"), "links")
     currencies = both_directions(links, ["day"]).select("day", "currency").distinct()
-    roots = currencies.where(F.col("currency") == home).withColumn("priority", F.lit(0))
-    return currencies.join(shortest_routes(links, roots, ["day"]), ["day", "currency"], "left").select(
+    routes = shortest_routes(links, currencies.where(F.col("currency") == home), home, ["day"])
+    return currencies.join(routes, ["day", "currency"], "left").select(
         "day", "currency", "hops", F.get("path", 0).alias("next_currency"), F.col("value").alias("home_value")
     )
 
@@ -33,7 +33,7 @@ def fitted_values(rates: DataFrame, home: str = HOME_CURRENCY, block_size: int =
     links = materialize(latest, "links")
     steps = both_directions(links)
     anchor = steps.where(F.col("currency") == home).groupBy("currency").agg(F.count("*").alias("links"))
-    routes = shortest_routes(links, anchor.select("currency", F.lit(0).alias("priority")))
+    routes = shortest_routes(links, anchor.select("currency"), home)
     nodes = routes.where(F.col("hops") > 0).select(
         F.col("currency").alias("node"),
         F.log("value").alias("level"),
@@ -45,10 +45,16 @@ def fitted_values(rates: DataFrame, home: str = HOME_CURRENCY, block_size: int =
 
 
 def conversion_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each currency's daily home value along its shortest chain of rates."""
+    """Give each currency's daily home value along its shortest chain of rates.
+
+    One row per day and currency, with the length of the chain and the next currency on it.
+    """
     return daily_routes(read_ticks(spark, data_dir, RATE))
 
 
 def consistent_currency_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each currency the one home value that agrees best with all of the exchange's latest rates."""
+    """Give each currency the one home value that agrees best with all of the exchange's latest rates.
+
+    One row per currency that has a chain of rates to the home currency, with the number of its links.
+    """
     return fitted_values(read_ticks(spark, data_dir, RATE))

@@ -70,15 +70,24 @@ def supply_jumps(ticks: DataFrame, steady: tuple[float, float] = (0.995, 1.005))
 
 
 def market_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all assets by their daily share of the market, beside their rank of the day before."""
+    """Rank all assets by their daily share of the market, beside their rank of the day before.
+
+    One row per day, quote and asset. The running share shows how concentrated the market is.
+    """
     return daily_shares(read_ticks(spark, data_dir, ASSET))
 
 
 def cap_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each quote's market with a chained index in which large assets weigh more."""
+    """Track each quote's market with a chained index in which large assets weigh more.
+
+    One row per quote and 10-minute window with members. The index starts from 1000.
+    """
     return chained_index(read_ticks(spark, data_dir, ASSET))
 
 
 def supply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the days on which a coin's number of units changed by more than half a percent."""
+    """List the days on which a coin's number of units changed by more than half a percent.
+
+    Each row has the day's supply, that of the series' last day before, and their ratio.
+    """
     return supply_jumps(read_ticks(spark, data_dir, ASSET))

@@ -121,7 +121,10 @@ def _summed_at_marks(standing: DataFrame, step: timedelta, max_age: timedelta) -
 
 
 def build_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the archive's converted prices, and from them the table of market cap totals per instant."""
+    """Store the archive's converted prices, and from them the table of market cap totals per instant.
+
+    Returns the stored table: a row per instant and quote of the asset ticks that have a pair.
+    """
     lake = Lake(spark, new_folder(spark, "lake"))
     lake.converted.overwrite(archive_pairs(spark, data_dir))
     lake.market_cap.overwrite(paired_market_cap(lake.converted.read()))
@@ -129,20 +132,32 @@ def build_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the five earliest market cap totals."""
+    """Give the five earliest market cap totals.
+
+    They are the first rows of the market cap table, worked out without storing any pairs.
+    """
     return first_rows(convertible_totals(*archives(spark, data_dir)).drop("assets"), TOTAL_KEY)
 
 
 def market_cap_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much repeats and extra rates inflate a total that is summed over the raw join."""
+    """Measure how much repeats and extra rates inflate a total that is summed over the raw join.
+
+    One row per instant and quote with pairs, with the inflated total beside the right one.
+    """
     return delivered_totals(*archives(spark, data_dir))
 
 
 def aligned_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the market every ten minutes from last known caps, free of the jitter of reporting times."""
+    """Total the market every ten minutes from last known caps, free of the jitter of reporting times.
+
+    One row per quote and mark. A cap counts for under an hour, and as stale from ten minutes on.
+    """
     return totals_on_grid(read_ticks(spark, data_dir, ASSET))
 
 
 def home_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value the whole market in the home currency every ten minutes, whatever its coins are quoted in."""
+    """Value the whole market in the home currency every ten minutes, whatever its coins are quoted in.
+
+    One row per mark, shaped like those of :func:`aligned_market_cap`.
+    """
     return home_totals_on_grid(*archives(spark, data_dir))

@@ -1,11 +1,12 @@
 """How strange each delivery is, against what is usual in its feed."""
 
 import math
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import is_positive
+from tickloom.functions.columns import array_median, is_positive
 from tickloom.functions.times import HOUR, seconds_between, slot
 from tickloom.market import ASSET, RATE
 from tickloom.operators.ticks import SERIES, TICK_KEY, is_identified
@@ -31,11 +32,8 @@ def signals(deliveries: DataFrame) -> DataFrame:
     rows = deliveries.withColumns({"hour": slot("ts", HOUR), "is_broken": ~is_identified() | log_price.isNull()})
     usual = {ASSET: F.when(is_asset, log_price), RATE: F.when(~is_asset, log_price), "supply": log_supply}
     sound = rows.where(~F.col("is_broken"))
-    medians = sound.groupBy(*SERIES, "hour").agg(
-        *(F.percentile_approx(value, 0.5, _SKETCH_ACCURACY).alias(name) for name, value in usual.items())
-    )
     return (
-        sound.join(materialize(medians, "medians"), [*SERIES, "hour"])
+        sound.join(materialize(_hourly_medians(sound, usual), "medians"), [*SERIES, "hour"])
         .unionByName(rows.where("is_broken"), allowMissingColumns=True)
         .select(
             "feed",
@@ -51,6 +49,25 @@ def signals(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _hourly_medians(rows: DataFrame, values: Mapping[str, Column], min_rows: int = 3) -> DataFrame:
+    """Each value's median per series and hour.
+
+    In a thin hour a bad print would be its own yardstick, so that hour takes the median of those around it.
+    """
+    hours = rows.groupBy(*SERIES, "hour").agg(
+        *(F.percentile_approx(value, 0.5, _SKETCH_ACCURACY).alias(name) for name, value in values.items()),
+        *(F.count(value).alias(f"{name}_rows") for name, value in values.items()),
+    )
+    by_hour = Window.partitionBy(*SERIES).orderBy("hour")
+
+    def steadied(name: str) -> Column:
+        around = F.array_compact(F.array(*(F.lead(name, offset).over(by_hour) for offset in range(-2, 3))))
+        is_thin = F.col(f"{name}_rows").between(1, min_rows - 1)
+        return F.when(is_thin, array_median(around)).otherwise(F.col(name)).alias(name)
+
+    return hours.select(*SERIES, "hour", *map(steadied, values))
+
+
 def with_scores(measured: DataFrame) -> DataFrame:
     """Add ``score``, near 0 for a typical delivery, and the ``cause`` that adds most to it.
 
@@ -81,5 +98,8 @@ def _surprises(fit: Row) -> dict[str, Column]:
 
 
 def tick_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every delivery of both feeds by how unusual its price, supply, delay and cross-feed gap are."""
+    """Score every delivery of both feeds by how unusual its price, supply, delay and cross-feed gap are.
+
+    One row per delivery, with its signals, its score and the signal that weighs most in it.
+    """
     return with_scores(materialize(signals(both_feeds(lambda feed: read_ticks(spark, data_dir, feed))), "signals"))

@@ -135,14 +135,20 @@ def _weighted(weights: Sequence[float]) -> Column:
 
 
 def forecast_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the span between each later candle's high and low, and log how well that went."""
+    """Predict the span between each later candle's high and low, and log how well that went.
+
+    One row per candle after the training period, with its true range and the last one for comparison.
+    """
     forecast = range_forecast(read_ticks(spark, data_dir, ASSET))
     log.info("mean absolute error: model %s, last range %s", forecast.model_error, forecast.baseline_error)
     return forecast.rows
 
 
 def predict_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict whether each later 10-minute close rises, and log how well that went."""
+    """Predict whether each later 10-minute close rises, and log how well that went.
+
+    One row per close after the training period that moved, with what really happened.
+    """
     forecast = direction_forecast(read_ticks(spark, data_dir, ASSET))
     log.info("mean squared error: model %s, even guess %s", forecast.model_error, forecast.baseline_error)
     return forecast.rows

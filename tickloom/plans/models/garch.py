@@ -60,5 +60,8 @@ def _losses(squares: np.ndarray, alphas: np.ndarray, betas: np.ndarray) -> np.nd
 
 
 def fit_volatility_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate for each series how strongly its volatility reacts to a move, and how long it remembers."""
+    """Estimate for each series how strongly its volatility reacts to a move, and how long it remembers.
+
+    One row per series with at least ten returns: ``alpha`` is the reaction, ``beta`` the memory.
+    """
     return garch_models(log_returns(positively_priced(read_ticks(spark, data_dir, ASSET))))

@@ -124,5 +124,8 @@ def _best(matches: DataFrame, keys: Sequence[str], count: int, ties: Sequence[st
 
 
 def approx_similar_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each price series five others whose returns are most like its own."""
+    """Give each price series five others whose returns are most like its own.
+
+    One row per series and neighbour. The similarity is exact; a few of the true neighbours may be missed.
+    """
     return nearest_series(return_vectors(read_ticks(spark, data_dir, ASSET)))

@@ -71,10 +71,16 @@ def factor_loadings(vectors: Vectors, count: int = 3, width: int | None = None)
 
 
 def cluster_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the price series into five sectors by the likeness of their returns."""
+    """Sort the price series into five sectors by the likeness of their returns.
+
+    One row per series with enough returns. A small distance marks a typical member of its sector.
+    """
     return sectors(return_vectors(read_ticks(spark, data_dir, ASSET)))
 
 
 def market_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the three patterns behind most of the market's returns, and how much of each a series has."""
+    """Find the three patterns behind most of the market's returns, and how much of each a series has.
+
+    One row per series with enough returns and factor, the strongest factor first.
+    """
     return factor_loadings(return_vectors(read_ticks(spark, data_dir, ASSET)))

@@ -100,15 +100,24 @@ def spikes(
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pauses of over ten minutes in any series, and whether the whole feed was down meanwhile."""
+    """Find pauses of over ten minutes in any series, and whether the whole feed was down meanwhile.
+
+    One row per pause. Without ``active_minutes``, no other series of the feed spoke either.
+    """
     return both_feeds(lambda feed: silences(read_ticks(spark, data_dir, feed)))
 
 
 def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find prices that stood still for ten minutes or more while their timestamps moved on."""
+    """Find prices that stood still for ten minutes or more while their timestamps moved on.
+
+    One row per stretch of at least three ticks, in either feed.
+    """
     return both_feeds(lambda feed: frozen_runs(read_ticks(spark, data_dir, feed)))
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the asset ticks that lie far from the median of the ticks around them."""
+    """Find the asset ticks that lie far from the median of the ticks around them.
+
+    One row per suspect tick, with that median and its own price's ratio to it.
+    """
     return spikes(read_ticks(spark, data_dir, ASSET))

@@ -113,15 +113,24 @@ def daily_losses(deliveries: DataFrame, choices: Sequence[int] = LATENESS_CHOICE
 
 
 def dedup_asset_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the asset archive to each tick's last delivery, and count its repeats and corrections."""
+    """Reduce the asset archive to each tick's last delivery, and count its repeats and corrections.
+
+    One row per priced tick. More than one in ``distinct_prices`` means that it was corrected.
+    """
     return delivery_histories(read_ticks(spark, data_dir, ASSET))
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each feed's daily count of nameless, timeless, mispriced, late, repeated and corrected rows."""
+    """Give each feed's daily count of nameless, timeless, mispriced, late, repeated and corrected rows.
+
+    One row per feed and day of arrival.
+    """
     return daily_faults(both_feeds(lambda feed: read_ticks(spark, data_dir, feed)))
 
 
 def lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how many ticks a watermark of 1 to 60 minutes could cost, to justify the one in use."""
+    """Tell how many ticks a watermark of 1 to 60 minutes could cost, to justify the one in use.
+
+    One row per feed, day of arrival and watermark. Only ``dropped_firsts`` are real losses; the rest are repeats.
+    """
     return daily_losses(both_feeds(lambda feed: read_ticks(spark, data_dir, feed)))

@@ -54,10 +54,16 @@ def heavy_keys(ticks: DataFrame, share: float = 0.02, error: float = 0.001) -> D
 
 
 def approx_distinct_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch how many of the asset feed's deliveries are different ticks, which is what compaction would keep."""
+    """Sketch how many of the asset feed's deliveries are different ticks, which is what compaction would keep.
+
+    One row per quote and day of arrival, and one per quote for the period ``all``. Deliveries are exact.
+    """
     return distinct_counts(read_ticks(spark, data_dir, ASSET))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the bases and quotes that fill 2% or more of a day's asset feed, the causes of skew."""
+    """Name the bases and quotes that fill 2% or more of a day's asset feed, the causes of skew.
+
+    One row per day of arrival, column and heavy value. These are the candidates for salting.
+    """
     return heavy_keys(read_ticks(spark, data_dir, ASSET))

@@ -158,10 +158,16 @@ def _cut_bars(ticks: pd.DataFrame, starts: np.ndarray, band: Band) -> pd.DataFra
 
 
 def threshold_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each series into bars that last until the price has moved by more than one percent."""
+    """Turn each series into bars that last until the price has moved by more than one percent.
+
+    One row per finished bar, numbered within its series. A bar opens at the tick that closed the one before.
+    """
     return threshold_bars(read_ticks(spark, data_dir, ASSET))
 
 
 def thin_price_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the ticks that a chart can do without: those within half a percent of the last one kept."""
+    """Drop the ticks that a chart can do without: those within half a percent of the last one kept.
+
+    Returns the kept ticks unchanged; a series always keeps its first and its last.
+    """
     return thinned(read_ticks(spark, data_dir, ASSET))

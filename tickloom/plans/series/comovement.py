@@ -63,10 +63,16 @@ def _fit(y: str, x: str) -> tuple[Column, Column]:
 
 
 def lead_asset_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each asset's beta and correlation to the lead coin at delays of zero to three minutes."""
+    """Give each asset's beta and correlation to the lead coin at delays of zero to three minutes.
+
+    One row per series and delay with at least 20 minutes to compare.
+    """
     return lagged_betas(read_ticks(spark, data_dir, ASSET))
 
 
 def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the 10-minute returns of the hundred assets with the highest market cap."""
+    """Correlate the 10-minute returns of the hundred assets with the highest market cap.
+
+    One row for every two of them that share at least ten windows, priced in the main stable coin.
+    """
     return correlation_matrix(read_ticks(spark, data_dir, ASSET))

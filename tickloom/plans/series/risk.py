@@ -62,10 +62,16 @@ def deepest_drawdowns(ticks: DataFrame) -> DataFrame:
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each asset's 10-minute returns of a day: their volatility, the worst and the best."""
+    """Sum up each asset's 10-minute returns of a day: their volatility, the worst and the best.
+
+    One row per series and day with returns. No return is taken across an empty window.
+    """
     return daily_volatility(log_returns(positively_priced(read_ticks(spark, data_dir, ASSET))))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the peak, trough and recovery of each asset's worst fall."""
+    """Give the peak, trough and recovery of each asset's worst fall.
+
+    One row per series. The time of recovery is null while the peak has not been regained.
+    """
     return deepest_drawdowns(read_ticks(spark, data_dir, ASSET))

@@ -98,10 +98,16 @@ def hourly_time_weighted(ticks: DataFrame, max_age: timedelta = 10 * MINUTE) ->
 
 
 def trailing_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show beside each asset tick its trailing 24-hour range and its change over an hour and a day."""
+    """Show beside each asset tick its trailing 24-hour range and its change over an hour and a day.
+
+    One row per tick. A change is null if the series was silent in the ten minutes up to the earlier moment.
+    """
     return with_trailing_day(read_ticks(spark, data_dir, ASSET))
 
 
 def time_weighted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give hourly mean prices weighted by time, which a burst of ticks cannot pull aside."""
+    """Give hourly mean prices weighted by time, which a burst of ticks cannot pull aside.
+
+    One row per series and hour, with the seconds of it for which a price stood.
+    """
     return hourly_time_weighted(read_ticks(spark, data_dir, ASSET))

@@ -67,19 +67,28 @@ def retain_recent(records: DataFrame, path: str, retention: timedelta = TOPIC_RE
 
 
 def compact_asset_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a copy of the asset topic with one record per key, which drops the vendor's cached repeats."""
+    """Write a copy of the asset topic with one record per key, which drops the vendor's cached repeats.
+
+    Returns each surviving record's id, arrival and size, and how many records it replaced.
+    """
     survivors = materialize(last_record_per_key(read_records(spark, data_dir, ASSET)), "compacted-topic")
     value_bytes = F.octet_length("msg_value").cast("bigint").alias("value_bytes")
     return survivors.select("record_id", "received_at", value_bytes, "superseded")
 
 
 def compaction_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ticks that compacting the asset topic would cost, beyond the repeats that it is meant to drop."""
+    """List the ticks that compacting the asset topic would cost, beyond the repeats that it is meant to drop.
+
+    One row per lost tick, with the id of its last record and the cause.
+    """
     return lost_to_compaction(records_to_decode(spark, data_dir, ASSET), ASSET)
 
 
 def expire_old_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a copy of each topic that holds only its last two days, and log how many records expired."""
+    """Write a copy of each topic that holds only its last two days, and log how many records expired.
+
+    Returns the id and arrival of every kept record, with its feed's cutoff. Values are not looked at.
+    """
 
     def retained(feed: str) -> DataFrame:
         retention = retain_recent(read_records(spark, data_dir, feed), new_folder(spark, f"retained-{feed}-topic"))

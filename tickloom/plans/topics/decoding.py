@@ -79,7 +79,10 @@ def _decoded_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every record of both topics as a typed tick, with nulls for what cannot be read."""
+    """Show every record of both topics as a typed tick, with nulls for what cannot be read.
+
+    One row per record, repeats included, with its key as text.
+    """
     key_text = utf8_text("msg_key").alias("key_text")
     return _decoded_topics(spark, data_dir).select(
         "feed", "record_id", key_text, *NAME_FIELDS, "price", "market_cap", "ts", "received_at"
@@ -87,12 +90,18 @@ def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split both topics into typed ticks and a quarantine, and list the quarantine with its reasons."""
+    """Split both topics into typed ticks and a quarantine, and list the quarantine with its reasons.
+
+    One row per bad record, with the first rule that it breaks and the size of its value.
+    """
     quarantined = screen(_decoded_topics(spark, data_dir), new_folder(spark, "screened")).quarantined.read()
     value_bytes = F.octet_length("msg_value").cast("bigint").alias("value_bytes")
     return quarantined.select("feed", "record_id", "received_at", "reason", value_bytes)
 
 
 def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields and JSON types that producers really send, and mark the undeclared ones."""
+    """List the fields and JSON types that producers really send, and mark the undeclared ones.
+
+    One row per feed, field and type, with how often and over which time it was seen.
+    """
     return both_feeds(lambda feed: field_census(records_to_decode(spark, data_dir, feed), feed))

@@ -33,5 +33,8 @@ def disagreements(records: DataFrame, archive: DataFrame, feed: str) -> DataFram
 
 
 def reconcile_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rate ticks that the topic and the archive tell differently where they overlap."""
+    """List the rate ticks that the topic and the archive tell differently where they overlap.
+
+    One row per tick with a finding, and the price on each side that has it.
+    """
     return disagreements(records_to_decode(spark, data_dir, RATE), read_ticks(spark, data_dir, RATE), RATE)

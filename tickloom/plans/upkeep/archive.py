@@ -43,6 +43,7 @@ def as_archived(deliveries: DataFrame) -> DataFrame:
 
 def merge_ticks(table: DayTable, deliveries: DataFrame) -> list[date]:
     """Insert new ticks and apply corrections. Returns the days rewritten: those with a real change."""
+    table.finish_upsert()
     incoming = materialize(as_archived(deliveries), "incoming")
     values = F.struct("price", "market_cap")
     stored = table.read(days_of(incoming)).select(*TICK_KEY, values.alias("stored"))
@@ -69,7 +70,10 @@ def newest_days(table: DayTable, days: int = 2) -> DataFrame:
 
 
 def upsert_tick_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the asset topic's new and corrected ticks into the stored archive before they expire."""
+    """Save the asset topic's new and corrected ticks into the stored archive before they expire.
+
+    Returns the merged table: a row per tick, marked as inserted, updated or kept.
+    """
     table = tick_table(spark, new_folder(spark, "tick-archive"))
     table.overwrite(as_archived(read_ticks(spark, data_dir, ASSET)))
     merge_ticks(table, topic_ticks(spark, data_dir, ASSET))
@@ -77,7 +81,10 @@ def upsert_tick_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_recent_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """File the raw asset deliveries by day and asset, and fetch only the last two days again."""
+    """File the raw asset deliveries by day and asset, and fetch only the last two days again.
+
+    Returns those days' deliveries as they came, repeats and bad prices included.
+    """
     table = delivery_table(spark, new_folder(spark, "deliveries"))
     log.info("%d deliveries have no day or base", store_deliveries(table, read_ticks(spark, data_dir, ASSET)))
     return newest_days(table)

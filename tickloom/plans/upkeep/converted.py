@@ -62,7 +62,10 @@ def adopt(table: DayTable, path: str, field_prefixes: Mapping[str, str]) -> list
 
 
 def backfill_late_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete a converted table that holds only pairs of timely ticks, and list the pairs added."""
+    """Complete a converted table that holds only pairs of timely ticks, and list the pairs added.
+
+    One row per added pair of records; ``cause`` says which side was untimely.
+    """
     assets, rates = (materialize(topic_ticks(spark, data_dir, feed), f"{feed}-ticks") for feed in FEEDS)
     table = Lake(spark, new_folder(spark, "lake")).converted
     table.append(pair_ticks(assets.where(is_timely()), rates.where(is_timely())))
@@ -72,7 +75,10 @@ def backfill_late_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_converted_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the converted table in three runs a day, merge each partition's files, and report on them."""
+    """Fill the converted table in three runs a day, merge each partition's files, and report on them.
+
+    One row per day and asset: what the new files hold, and the number of files before and after.
+    """
     lake = Lake(spark, new_folder(spark, "lake"))
     pairs = archive_pairs(spark, data_dir).withColumn("run", F.pmod(slot("rate_ts", DAY / RUNS_PER_DAY), RUNS_PER_DAY))
     pairs = materialize(pairs, "pairs", partition_by=["run"])

@@ -41,6 +41,7 @@ def revise_totals(table: DayTable, assets: DataFrame, rates: DataFrame, since: d
 
     That is so where one of the counted deliveries is new, or where the instant's first rate is.
     """
+    table.finish_upsert()
     reached = days_of(_days_reached(assets, since).union(_days_reached(rates, since, PAIR_TOLERANCE)))
     assets = around_days(assets, reached)
     totals = market_cap_totals(last_deliveries(priced(assets)), F.max("received_at").alias("received_at"))
@@ -84,7 +85,10 @@ def _known_before(moment: datetime, *tables: DataFrame) -> list[DataFrame]:
 
 
 def refresh_touched_days(spark: SparkSession, data_dir: str, since: datetime = LAST_UPDATE) -> DataFrame:
-    """Update a stored candle table with newer arrivals, and mark the days that had to be rewritten."""
+    """Update a stored candle table with newer arrivals, and mark the days that had to be rewritten.
+
+    Returns the whole table, which then equals one built from scratch.
+    """
     assets, rates = archives(spark, data_dir)
     table = Lake(spark, new_folder(spark, "lake")).candles
     table.overwrite(converted_candles(pair_history(*_known_before(since, assets, rates))))
@@ -93,7 +97,10 @@ def refresh_touched_days(spark: SparkSession, data_dir: str, since: datetime = L
 
 
 def merge_market_cap_updates(spark: SparkSession, data_dir: str, since: datetime = LAST_UPDATE) -> DataFrame:
-    """Update a stored market cap table with newer arrivals, and list each revised total old and new."""
+    """Update a stored market cap table with newer arrivals, and list each revised total old and new.
+
+    One row per instant and quote that now counts other deliveries. A new total has no old one.
+    """
     assets, rates = archives(spark, data_dir)
     table = Lake(spark, new_folder(spark, "lake")).market_cap
     table.overwrite(convertible_totals(*_known_before(since, assets, rates)))

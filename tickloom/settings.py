@@ -67,6 +67,10 @@ class Settings:
         """What each feed's field names start with."""
         return {ASSET: self.asset_field_prefix, RATE: self.rate_field_prefix}
 
+    def side_folder(self, stream: str) -> str:
+        """Where any other stream keeps its checkpoint and its tables."""
+        return f"{self.destination}/streams/{stream}"
+
     def topic(self, spark: SparkSession, feed: str) -> Topic:
         """The topic of one feed."""
         name = self.asset_topic if feed == ASSET else self.rate_topic

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from tickloom.session import scoped_settings, where_unset
 from tickloom.sources import files
+from tickloom.workspace import new_folder
 
 ASSET_FOLDER = "asset"
 
+_UPSERTS = "_upserts"
+_DONE = ".done"
 _WRITE_DEFAULTS = {
     # Unlike Spark's default encoding this one has statistics, so scans can skip by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -101,9 +104,28 @@ class DayTable:
         return rows.join(self.read(days_of(rows)), list(key), "left_anti")
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[date]:
-        """Insert ``rows`` or let them replace the stored rows of their key. ``rows`` are read thrice."""
+        """Insert ``rows`` or let them replace the stored rows of their key. ``rows`` are read thrice.
+
+        The days concerned are their own input. So their new contents are first written elsewhere and
+        noted in a journal, from which a replacement that stopped midway can be done again.
+        """
+        self.finish_upsert()
         kept = self.read(days_of(rows)).join(rows, list(key), "left_anti")
-        return self.replace_days(kept.unionByName(rows.select(*kept.columns)))
+        staged, journal = new_folder(self.spark, "upsert"), f"{self.path}/{_UPSERTS}"
+        kept.unionByName(rows.select(*kept.columns)).write.parquet(staged)
+        files.write_once(self.spark, f"{journal}/{len(files.child_names(self.spark, journal)):09d}", staged)
+        return self.finish_upsert()
+
+    def finish_upsert(self) -> list[date]:
+        """Replace the days of the last upsert, unless that is done."""
+        journal = f"{self.path}/{_UPSERTS}"
+        last = max(files.child_names(self.spark, journal), default=_DONE)
+        if last.endswith(_DONE):
+            return []
+        staged = files.read_text(self.spark, f"{journal}/{last}")
+        days = self.replace_days(self.spark.read.schema(self.schema).parquet(staged))
+        files.write_once(self.spark, f"{journal}/{last}{_DONE}")
+        return days
 
     def laid_out(self, rows: DataFrame, *extra: Column) -> DataFrame:
         """The table's columns of ``rows``, with the asset's folder name if the table has such folders."""

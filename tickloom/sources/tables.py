@@ -44,12 +44,23 @@ def records_to_decode(spark: SparkSession, data_dir: str, feed: str) -> DataFram
     return spread_for_parsing(read_records(spark, data_dir, feed), records_path(data_dir, feed), "record_id")
 
 
+def responses_path(data_dir: str, feed: str) -> str:
+    """Where the HTTP answers of a feed's vendor land."""
+    return f"{data_dir}/{_RESPONSE_TABLES[feed]}.parquet"
+
+
 def read_responses(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """The landed HTTP answers of a feed's vendor, spread for parsing."""
-    path = f"{data_dir}/{_RESPONSE_TABLES[feed]}.parquet"
+    path = responses_path(data_dir, feed)
     return spread_for_parsing(spark.read.schema(RESPONSE_SCHEMA).parquet(path), path, "response_id")
 
 
+def stream_files(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
+    """The Parquet files at ``path`` as a stream, spread for parsing by ``key``."""
+    # The braces make the path a pattern, which may also match a single file or nothing yet.
+    return spread_for_parsing(spark.readStream.schema(schema).parquet(path.rstrip("/") + "{}"), path, key)
+
+
 def spread_for_parsing(rows: DataFrame, path: str, key: str) -> DataFrame:
     """Deal the rows read from ``path`` out to the cores, unless they are very few or fill them anyway.
 

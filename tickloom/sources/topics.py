@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.sources import files
 from tickloom.sources.records import decode_ticks
-from tickloom.sources.tables import RECORD_SCHEMA, spread_for_parsing
+from tickloom.sources.tables import RECORD_SCHEMA, stream_files
 
 
 @dataclass(frozen=True)
@@ -48,9 +48,7 @@ class FolderTopic(Topic):
     path: str
 
     def stream(self) -> DataFrame:
-        # The braces make the path a pattern, which may also match a single file or nothing yet.
-        records = self.spark.readStream.schema(RECORD_SCHEMA).parquet(self.path.rstrip("/") + "{}")
-        return spread_for_parsing(records, self.path, "record_id")
+        return stream_files(self.spark, self.path, RECORD_SCHEMA, "record_id")
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path)

@@ -98,14 +98,20 @@ def alert_on_range_breaks(topic: Topic, ranges: DataFrame, folder: str) -> Batch
 
 
 def stream_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the rate topic, and flag each rate that is over one percent away from the one before."""
+    """Stream the rate topic, and flag each rate that is over one percent away from the one before.
+
+    Returns the alerts, each with the rate that it was compared to.
+    """
     folder = new_folder(spark, "jump-alerts")
     replay(spark, data_dir, [RATE], partial(alert_on_jumps, folder=folder))
     return jump_table(spark, folder).read().drop("day")
 
 
 def stream_range_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the asset topic, and flag each price above the archive's high or below its low."""
+    """Stream the asset topic, and flag each price above the archive's high or below its low.
+
+    Returns the flagged records, each with the bound that it passed. The stream does not move the bounds.
+    """
     folder = new_folder(spark, "range-breaks")
     ranges = materialize(price_ranges(read_ticks(spark, data_dir, ASSET)), "ranges")
     replay(spark, data_dir, [ASSET], partial(alert_on_range_breaks, ranges=ranges, folder=folder))

@@ -107,7 +107,10 @@ def _convert_stored(
 
 
 def stream_convert_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream both topics as one backlog into the converted table, repeats and priceless ticks included."""
+    """Stream both topics as one backlog into the converted table, repeats and priceless ticks included.
+
+    Returns the stored table: a row per pair of records, with both sides' own values.
+    """
     lake = _convert_stored(spark, data_dir, identified, ONE_BACKLOG)
     return with_record_ids(lake.converted.read()).drop("asset_received_at", "rate_received_at")
 
@@ -115,7 +118,10 @@ def stream_convert_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_stream_after_stop(
     spark: SparkSession, data_dir: str, stopped_at: Mapping[str, datetime] = STOPPED_AT
 ) -> DataFrame:
-    """Run the converting stream up to a stop and on from its checkpoint, and mark the pairs across the stop."""
+    """Run the converting stream up to a stop and on from its checkpoint, and mark the pairs across the stop.
+
+    Returns the stored pairs. Ticks that the second run finds behind the watermark are in none.
+    """
     run_numbers = {feed: (F.col("received_at") >= stopped_at[feed]).cast("int") for feed in FEEDS}
     pairs = with_record_ids(in_local_terms(_convert_stored(spark, data_dir, priced, run_numbers).converted.read()))
     asset_resumed, rate_resumed = (F.col(f"{feed}_received_at") >= stopped_at[feed] for feed in FEEDS)
@@ -126,5 +132,8 @@ def resume_stream_after_stop(
 
 
 def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the converting stream once a day, and give each batch's records, late ticks, pairs and state."""
+    """Run the converting stream once a day, and give each batch's records, late ticks, pairs and state.
+
+    A run has two rows: the batch with its records, and an empty one that releases old state.
+    """
     return batch_metrics(spark, _convert_stored(spark, data_dir, priced, dict.fromkeys(FEEDS, daily_run())).root)

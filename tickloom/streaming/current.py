@@ -87,21 +87,30 @@ def update_board(assets: Topic, rates: Topic, folder: str, currency: str = HOME_
 
 
 def stream_dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the asset topic into a table that has each tick once, and once more for every correction."""
+    """Stream the asset topic into a table that has each tick once, and once more for every correction.
+
+    Returns that table. Untimely ticks are left out, since their earlier copies may be forgotten already.
+    """
     folder = new_folder(spark, "distinct-ticks")
     replay(spark, data_dir, [ASSET], partial(append_distinct_ticks, folder=folder))
     return distinct_tick_table(spark, folder).read().drop("day")
 
 
 def stream_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the asset topic into market cap totals that any late or corrected tick revises."""
+    """Stream the asset topic into market cap totals that any late or corrected tick revises.
+
+    One row per instant and quote. Unlike the processor's totals, these need no rate.
+    """
     folder = new_folder(spark, "market-cap")
     replay(spark, data_dir, [ASSET], partial(update_market_cap, folder=folder))
     return Lake(spark, folder).market_cap.read().drop("day")
 
 
 def stream_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream both topics into a board of current prices, in each asset's quote and in the home currency."""
+    """Stream both topics into a board of current prices, in each asset's quote and in the home currency.
+
+    One row per series. The home price is null while its quote has had no rate.
+    """
     folder = new_folder(spark, "price-board")
     replay(spark, data_dir, FEEDS, partial(update_board, folder=folder))
     return board_table(spark, folder).read().drop("day")

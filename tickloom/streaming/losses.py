@@ -100,14 +100,20 @@ def _asset_side(matches: DataFrame) -> DataFrame:
 
 
 def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream both topics in daily runs, and keep the ticks that arrive behind their run's watermark."""
+    """Stream both topics in daily runs, and keep the ticks that arrive behind their run's watermark.
+
+    One row per late record, with the time of its run and that watermark.
+    """
     folder = new_folder(spark, "late-ticks")
     replay(spark, data_dir, FEEDS, partial(set_aside_late, folder=folder), dict.fromkeys(FEEDS, daily_run()))
     return late_table(spark, folder).read().drop("day")
 
 
 def stream_unconverted_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream both topics, and keep the timely asset ticks that have no timely rate within 30 seconds."""
+    """Stream both topics, and keep the timely asset ticks that have no timely rate within 30 seconds.
+
+    One row per such record, including those that were still waiting when the input ended.
+    """
     folder = new_folder(spark, "unconverted")
     replay(spark, data_dir, FEEDS, partial(set_aside_unconverted, folder=folder))
     return unconverted_so_far(spark, folder).drop("day")

@@ -81,7 +81,10 @@ def show_previews(lake: Lake) -> None:
 
 
 def run_processor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the processor on the stored topics, and give its candles and totals as one list."""
+    """Run the processor on the stored topics, and give its candles and totals as one list.
+
+    ``kind`` tells the two apart. A total is over all assets, so its base is ``*``.
+    """
     topics = records_path(data_dir, ASSET), records_path(data_dir, RATE)
     with state_sized_for(spark, count_records(spark, topics)):
         lake = process(spark, Settings(*topics, destination=new_folder(spark, "lake")))
@@ -96,7 +99,10 @@ def run_processor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def responses_to_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the vendors' answers for the main stable coin, and process them into home-currency candles."""
+    """Publish the vendors' answers for the main stable coin, and process them into home-currency candles.
+
+    This is the whole way from collector to tables. Returns a row per asset and 10-minute window.
+    """
     folder = new_folder(spark, "end-to-end")
     settings = Settings(f"{folder}/asset-topic", f"{folder}/rate-topic", destination=f"{folder}/lake")
     publish_listings(read_responses(spark, data_dir, ASSET), settings.topic(spark, ASSET), [MAIN_STABLE_COIN])

@@ -130,28 +130,40 @@ def _with_bounds(windows: DataFrame) -> DataFrame:
 
 
 def stream_closed_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the asset topic into 10-minute candles that are written once and never revised."""
+    """Stream the asset topic into 10-minute candles that are written once and never revised.
+
+    One row per series and closed window, in the series' own quote. The newest windows are still open.
+    """
     folder = new_folder(spark, "closed-candles")
     replay(spark, data_dir, [ASSET], partial(append_closed_candles, folder=folder))
     return closed_candle_table(spark, folder).read().drop("day")
 
 
 def stream_converted_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream both topics into local-currency candles that each batch revises."""
+    """Stream both topics into local-currency candles that each batch revises.
+
+    One row per asset, local currency and window, the open ones included. Only timely ticks count.
+    """
     folder = new_folder(spark, "converted-candles")
     replay(spark, data_dir, FEEDS, partial(update_converted_candles, folder=folder))
     return Lake(spark, folder).candles.read().drop("window_end", "day")
 
 
 def stream_sliding_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the rate topic into 30-minute means and ranges that start every ten minutes."""
+    """Stream the rate topic into 30-minute means and ranges that start every ten minutes.
+
+    One row per pair and window, the open ones included. Only timely ticks count.
+    """
     folder = new_folder(spark, "sliding-rates")
     replay(spark, data_dir, [RATE], partial(update_sliding_windows, folder=folder))
     return sliding_table(spark, folder).read().drop("day")
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the rate topic into each pair's periods of uptime, which a pause of over five minutes ends."""
+    """Stream the rate topic into each pair's periods of uptime, which a pause of over five minutes ends.
+
+    One row per session, the unfinished ones included, with its first and last time and its deliveries.
+    """
     folder = new_folder(spark, "sessions")
     replay(spark, data_dir, [RATE], partial(append_sessions, folder=folder))
     return sessions_so_far(spark, folder)
