@@ -1,5 +1,9 @@
-"""Every job whose result SQL can state, compared with that statement."""
+"""Every job whose result SQL can state, compared with that statement.
 
+On the odd rows, the topics are cut into several runs, so that every stream is stopped and restarted.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,21 +12,27 @@ import pytest
 from tests.comparing import assert_matches_statement
 from tickloom import sql
 from tickloom.catalog import JOBS
-from tickloom.session import scoped_settings
 from tickloom.streaming.replay import RECORDS_PER_RUN_SETTING
 
-STATED = pytest.mark.parametrize(
-    "job", [pytest.param(job, id=name) for name, job in JOBS.items() if sql.has_statement(job)]
-)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir):
+    """The selected comparisons, run a few at a time because jobs this small spend most of it on planning."""
+    smaller_topic = min(pq.read_metadata(file).num_rows for file in Path(odd_dir).glob("*_records.parquet"))
+
+    def compare(name, rows):
+        session, data_dir = spark.newSession(), {"sample": sample_dir, "odd": odd_dir}[rows]
+        if rows == "odd":
+            session.conf.set(RECORDS_PER_RUN_SETTING, smaller_topic - 1)
+        return assert_matches_statement(JOBS[name](session, data_dir), JOBS[name], data_dir)
 
-@STATED
-def test_on_the_sample(spark, sample_dir, job):
-    assert assert_matches_statement(job(spark, sample_dir), job, sample_dir) > 0
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["rows"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@STATED
-def test_on_odd_rows_with_streams_stopped_and_restarted(spark, odd_dir, job):
-    smaller_topic = min(pq.read_metadata(file).num_rows for file in Path(odd_dir).glob("*_records.parquet"))
-    with scoped_settings(spark, {RECORDS_PER_RUN_SETTING: str(smaller_topic - 1)}):
-        assert assert_matches_statement(job(spark, odd_dir), job, odd_dir) > 0
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql.has_statement(job)])
+@pytest.mark.parametrize("rows", ["sample", "odd"])
+def test_job_equals_its_statement(comparisons, name, rows):
+    assert comparisons[name, rows].result() > 0

@@ -61,11 +61,14 @@ def count_records(spark: SparkSession, paths: Sequence[str]) -> int:
 
 
 def state_sized_for(spark: SparkSession, records: int) -> AbstractContextManager:
-    """Keep the state of streams started in the block on the heap, if all ``records`` they will ever read fit."""
+    """Give streams started in the block light state, if all ``records`` that they will ever read fit on the heap.
+
+    Such state needs one partition per core. Unlike a batch, a stream would not merge any more than that.
+    """
     executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
     is_small = records * _HEAP_BYTES_PER_RECORD <= sum(executor.totalOnHeapStorageMemory() for executor in executors)
-    light = {STATE_STORE: STATE_ON_HEAP, "spark.sql.shuffle.partitions": str(_cores(spark))}
-    return scoped_settings(spark, where_unset(spark, light) if is_small else {})
+    light = where_unset(spark, {STATE_STORE: STATE_ON_HEAP}) | {"spark.sql.shuffle.partitions": str(_cores(spark))}
+    return scoped_settings(spark, light if is_small else {})
 
 
 def daily_run() -> Column:
