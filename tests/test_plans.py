@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickloom.catalog import JOBS
 from tickloom.market import ASSET
+from tickloom.operators.ordered import with_neighbours
 from tickloom.plans.inputs import topic_ticks
 from tickloom.session import scoped_settings
 from tickloom.sources import files
@@ -71,5 +73,11 @@ def test_only_a_modest_topic_is_shuffled_before_parsing(spark, odd_dir, plan, mo
     assert shuffles(plan(records_to_decode(spark, odd_dir, ASSET))) == expected
 
 
+def test_a_hot_group_is_split_even_if_it_comes_in_one_partition(spark, plan):
+    grouped = spark.range(9).withColumn("key", F.col("id") % 2).repartition("key")
+    rows = with_neighbours(grouped, ["key"], "id", F.shiftright("id", 2), lambda own: {"before": F.lag("id").over(own)})
+    assert re.search(r"hashpartitioning\(key#\w+, _block", plan(rows))
+
+
 def test_top_lists_are_cut_before_their_shuffle(spark, odd_dir, plan):
     assert "row_number(), 10, Partial" in plan(JOBS["top_movers"](spark, odd_dir))

@@ -8,27 +8,34 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import floor_div
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = 2000) -> DataFrame:
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = 2000, ways: int = 32) -> DataFrame:
     """The median of ``value`` per key, the mean of the middle two for an even number of rows.
 
     Spark's ``median`` gathers all values of a group in one buffer. Here a sketch first brackets
-    the middle ranks. A second pass only counts the values outside the bracket, and sorts the
-    share of about ``4 / accuracy`` inside it. Keys and values must not be null.
+    the middle ranks. A second pass, which splits each group ``ways`` ways, only counts the values
+    outside the bracket. The share of about ``4 / accuracy`` inside it is sorted. Keys and values
+    must not be null.
     """
     margin = min(2 / accuracy, 0.5)
-    brackets = rows.groupBy(*keys).agg(
-        F.count("*").alias("_size"),
-        F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("_bracket"),
+    bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
+    # In a small group the margin is less than two rows, so it gets no bracket and keeps all its values.
+    brackets = (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_size"), bracket.alias("_bracket"))
+        .where(F.col("_size") > 2 * accuracy)
+        .select(*keys, "_bracket", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))).alias("_salt"))
     )
-    # In a small group the margin is less than two rows, so all its values are kept.
-    is_large = F.col("_size") > 2 * accuracy
     lumped = (
-        F.when(is_large & (F.col(value) < F.col("_bracket")[0]), float("-inf"))
-        .when(is_large & (F.col(value) > F.col("_bracket")[1]), float("inf"))
+        F.when(F.col(value) < F.col("_bracket")[0], float("-inf"))
+        .when(F.col(value) > F.col("_bracket")[1], float("inf"))
         .otherwise(F.col(value))
     )
-    counts = rows.join(brackets, list(keys)).groupBy(*keys, "_size", lumped.alias(value)).count()
-    ranked = counts.withColumn("_through", F.sum("count").over(Window.partitionBy(*keys).orderBy(value)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), ways))
+    counts = salted.join(brackets, [*keys, "_salt"], "left").groupBy(*keys, lumped.alias(value)).count()
+    in_group = Window.partitionBy(*keys)
+    ranked = counts.withColumns(
+        {"_through": F.sum("count").over(in_group.orderBy(value)), "_size": F.sum("count").over(in_group)}
+    )
     lower, upper = (
         F.min(F.when(F.col("_through") >= floor_div(F.col("_size") + extra, 2), F.col(value))) for extra in (1, 2)
     )

@@ -73,7 +73,9 @@ def with_neighbours(
     in_block = Window.partitionBy(*keys, "_block").orderBy(order)
     place = F.row_number().over(in_block)
     size = F.count("*").over(in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    placed = rows.withColumn("_block", block).withColumn("_depth", F.least(place - 1, size - place))
+    # Rows that come partitioned by their keys would satisfy the window, and leave a hot group in one task.
+    blocked = rows.withColumn("_block", block).repartition(*keys, "_block")
+    placed = blocked.withColumn("_depth", F.least(place - 1, size - place))
     depth = F.col("_depth")
     inner = placed.withColumns(dict(columns(in_block))).where(depth >= reach)
     in_group = Window.partitionBy(*keys).orderBy(order)

@@ -20,7 +20,7 @@ from tickloom.operators.candles import (
 from tickloom.operators.pairs import pair_ticks, rates_for
 from tickloom.operators.ticks import SERIES, TICK_KEY, last_deliveries, positively_priced, priced
 from tickloom.plans.inputs import archive_pairs, archives
-from tickloom.plans.quality.continuity import spikes
+from tickloom.plans.quality.continuity import with_spikes_marked
 from tickloom.sources.lake import Lake
 from tickloom.sources.tables import read_ticks
 from tickloom.workspace import new_folder
@@ -74,7 +74,7 @@ def local_day_candles(ticks: DataFrame, utc_offset: timedelta = HOME_UTC_OFFSET)
 
 def without_spikes(ticks: DataFrame) -> DataFrame:
     """The last positively priced delivery of each tick, unless it lies far from the ticks around it."""
-    return last_deliveries(positively_priced(ticks)).join(spikes(ticks), list(TICK_KEY), "left_anti")
+    return with_spikes_marked(ticks).where(~F.col("is_spike")).select("tick_id", *TICK_KEY, "price")
 
 
 def build_candles(spark: SparkSession, data_dir: str) -> DataFrame:

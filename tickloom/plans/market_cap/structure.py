@@ -58,7 +58,7 @@ def chained_index(ticks: DataFrame, start: float = 1000.0, plausible: tuple[floa
 def supply_jumps(ticks: DataFrame, steady: tuple[float, float] = (0.995, 1.005)) -> DataFrame:
     """Days whose median of market cap over price left the ``steady`` band around the last day's."""
     implied = last_deliveries(capitalised(ticks)).select(
-        *SERIES, utc_day("ts").alias("day"), (F.col("market_cap") / F.col("price")).alias("supply")
+        *SERIES, "ts", utc_day("ts").alias("day"), (F.col("market_cap") / F.col("price")).alias("supply")
     )
     by_day = Window.partitionBy(*SERIES).orderBy("day")
     return (

@@ -77,10 +77,13 @@ def _run_columns(start: str, end: str, ticks: Column) -> list[Column]:
     ]
 
 
-def spikes(
+def with_spikes_marked(
     ticks: DataFrame, reach: int = 5, min_neighbours: int = 4, plausible: tuple[float, float] = (0.8, 1.25)
 ) -> DataFrame:
-    """Ticks whose price over the median of up to ``reach`` ticks on either side is not ``plausible``."""
+    """Each positively priced tick, and whether it ``is_spike``.
+
+    It is if its price over the median of up to ``reach`` ticks on either side is not ``plausible``.
+    """
     offsets = {f"neighbour_{reach + offset}": offset for offset in range(-reach, reach + 1) if offset}
 
     def neighbours(series: WindowSpec) -> dict[str, Column]:
@@ -89,13 +92,13 @@ def spikes(
     clean, price = last_deliveries(positively_priced(ticks)), F.col("price")
     # The median lies between the extremes, so most ticks are cleared without sorting their neighbours.
     suspect = is_outside(price / F.least(*offsets), plausible) | is_outside(price / F.greatest(*offsets), plausible)
+    is_spike = (F.array_size("around") >= min_neighbours) & is_outside("spike_ratio", plausible)
     return (
         with_neighbours(clean, SERIES, "ts", slot("ts", TIME_BLOCK), neighbours, reach)
         .withColumn("around", F.when(suspect, F.array_compact(F.array(*offsets))))
         .withColumn("median_price", array_median("around"))
         .withColumn("spike_ratio", price / F.col("median_price"))
-        .where((F.array_size("around") >= min_neighbours) & is_outside("spike_ratio", plausible))
-        .select("tick_id", *TICK_KEY, price, "median_price", "spike_ratio")
+        .select("tick_id", *TICK_KEY, price, "median_price", "spike_ratio", is_spike.eqNullSafe(True).alias("is_spike"))
     )
 
 
@@ -120,4 +123,4 @@ def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per suspect tick, with that median and its own price's ratio to it.
     """
-    return spikes(read_ticks(spark, data_dir, ASSET))
+    return with_spikes_marked(read_ticks(spark, data_dir, ASSET)).where("is_spike").drop("is_spike")

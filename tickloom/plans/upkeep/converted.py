@@ -32,7 +32,8 @@ def backfill(table: DayTable, assets: DataFrame, rates: DataFrame) -> DataFrame:
         pair_ticks(assets.where(~untimely), rates.where(untimely))
     )
     cause = F.when(~F.col("rate_untimely"), "asset").when(~F.col("asset_untimely"), "rate").otherwise("both")
-    added = materialize(table.missing(candidates.withColumn("cause", cause), PAIR_KEY), "backfill")
+    candidates = materialize(candidates.withColumn("cause", cause), "candidates")
+    added = materialize(table.missing(candidates, PAIR_KEY), "backfill")
     table.append(added)
     return added
 
