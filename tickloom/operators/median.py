@@ -16,6 +16,9 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int
     outside the bracket. The share of about ``4 / accuracy`` inside it is sorted. Keys and values
     must not be null.
     """
+    # Spark would add this filter to one side of the join only, and then compute the rows once for each.
+    for key in keys:
+        rows = rows.where(F.col(key).isNotNull())
     margin = min(2 / accuracy, 0.5)
     bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
     # In a small group the margin is less than two rows, so it gets no bracket and keeps all its values.
