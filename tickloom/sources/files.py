@@ -8,13 +8,13 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.exists(located)
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder, without hidden ones; none if the folder is missing."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     if not system.exists(located):
         return []
     names = (status.getPath().getName() for status in system.listStatus(located))
@@ -23,13 +23,13 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 def size_in_bytes(spark: SparkSession, pattern: str) -> int:
     """The size of all files at or below a path, which may be a pattern that matches several or none."""
-    system, located = _locate(spark, pattern)
+    system, located = locate(spark, pattern)
     return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(located) or ())
 
 
 def is_mounted(spark: SparkSession, path: str) -> bool:
     """Whether the path lies on a mounted file system rather than behind a storage service."""
-    system, _ = _locate(spark, path)
+    system, _ = locate(spark, path)
     return system.getUri().getScheme() == "file"
 
 
@@ -44,10 +44,10 @@ def own_attempt() -> dict[str, str]:
 
 def write_once(spark: SparkSession, path: str, text: str = "") -> None:
     """Write one small file, such as a marker, unless it is there. It appears whole or not at all."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     if system.exists(located):
         return
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(bytearray(text.encode()))
@@ -59,7 +59,7 @@ def write_once(spark: SparkSession, path: str, text: str = "") -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read one small file."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     stream = system.open(located)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -67,6 +67,7 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that system takes it."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located

@@ -4,10 +4,12 @@ import re
 import tempfile
 import uuid
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tickloom.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,8 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses.
 
-    Results are read lazily from these paths, so none is ever removed here. All of one application
-    lie under its id, for whoever clears the shared folder once that application has ended.
+    Results are read lazily from these paths, so only a :class:`Scratch` ever removes one. All of one
+    application lie under its id, for whoever clears the shared folder once that application has ended.
     """
     return f"{shared_folder(spark)}/tickloom/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
@@ -38,13 +40,57 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     This cuts the lineage and tells Spark the true size of the rows, so that it broadcasts them
     in a later join only if they really are small.
     """
-    path = new_folder(rows.sparkSession, label)
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, new_folder(rows.sparkSession, label), partition_by)
 
 
 def materialize_measuring(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
     """Like :func:`materialize`, and also give one aggregate of the rows, taken while they are written."""
-    measured = Observation()
-    stored = materialize(rows.observe(measured, measure.alias("value")), label)
-    return stored, measured.get["value"]
+    return Scratch().store_measuring(rows, label, measure)
+
+
+class Scratch:
+    """The working tables of a job in several steps, which are removed as soon as no step needs them.
+
+    As a context it removes, at its end, every table that it has stored and was not told to keep.
+    """
+
+    def __init__(self) -> None:
+        self._made: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release_all_but()
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like :func:`materialize`."""
+        path = new_folder(rows.sparkSession, label)
+        table = _stored(rows, path)
+        self._made.append((table, path))
+        return table
+
+    def store_measuring(self, rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
+        """Like :func:`materialize_measuring`."""
+        measured = Observation()
+        return self.store(rows.observe(measured, measure.alias("value")), label), measured.get["value"]
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table outlive the job, because its result reads from it."""
+        self._made = [(made, path) for made, path in self._made if made is not table]
+        return table
+
+    def release_all_but(self, *needed: DataFrame) -> None:
+        """Remove the tables stored here, other than the ``needed`` ones."""
+        made, self._made = self._made, []
+        for table, path in made:
+            if any(table is other for other in needed):
+                self._made.append((table, path))
+            else:
+                system, located = files.locate(table.sparkSession, path)
+                system.delete(located, True)
+
+
+def _stored(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
