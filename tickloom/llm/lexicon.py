@@ -13,7 +13,7 @@ _MAX_STATES = 50_000
 
 
 class Term(NamedTuple):
-    """An entry of the lexicon, with its weight from 0 to 1. A stem also matches every word that starts with it."""
+    """An entry of the lexicon, with its weight from 0 to 1. A stem matches all longer words that start with it."""
 
     text: str
     weight: float = 1.0
@@ -75,6 +75,7 @@ class LexiconAutomaton:
             node.max_edits = max(node.max_edits, term.max_edits)
         if term.stem:
             node.endings = _Node(max_edits=term.max_edits, term=term)
+            node.endings.endings = node.endings
         else:
             node.term = term
 
@@ -88,17 +89,15 @@ class LexiconAutomaton:
         def reach(node: _Node, edits: int) -> None:
             if edits < reached.get(node, node.max_edits + 1):
                 reached[node] = edits
-                if node.endings:
-                    reach(node.endings, edits)
                 for omitted in node.children.values():
                     reach(omitted, edits + 1)
 
         for node, edits in state.positions.items():
             if letter in node.children:
                 reach(node.children[letter], edits)
-            if node.term and node.term.stem:
-                reach(node, edits)
-            elif node is not self._root:
+            if node.endings:
+                reach(node.endings, edits)
+            if node is not self._root:
                 for inserted_or_replaced in (node, *node.children.values()):
                     reach(inserted_or_replaced, edits + 1)
 

@@ -185,7 +185,7 @@ class _Reader:
 
     def possible_terms(self, text: str) -> list[str]:
         words = {word for token in set(text.lower().split()) for word in self._words(token)}
-        stems = {word[:letters] for letters in _STEM_LETTERS for word in words if len(word) >= letters}
+        stems = {word[:letters] for letters in _STEM_LETTERS for word in words if len(word) > letters}
         return [*words, *(stem + _STEM_MARK for stem in stems)]
 
     def misspellings(self, text: str) -> list[str]:
