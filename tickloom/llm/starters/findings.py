@@ -29,13 +29,16 @@ def labelled_findings(spark: SparkSession, count: int = 6000, seed: int = 0) ->
 def _finding(random: Random, secret: bool) -> tuple[str, str, str, bool]:
     value, (opening, closing) = _key(random) if secret else _look_alike(random), random.choice(_ASSIGNMENTS)
     name = random.choice(_SECRET_NAMES if secret else _HARMLESS_NAMES)
-    setting = random.choices(["prose", "assignment", "password", "address"], [10, 6, 3, 1])[0]
+    setting = random.choices(["prose", "assignment", "password", "header", "address"], [10, 6, 4, 1, 1])[0]
     if setting == "prose":
-        opening, closing = random.choice(["", "", "", "Bearer " if secret else "see "]), random.choice(["", ".", ","])
+        opening, closing = "", random.choice(["", ".", ","])
     elif setting == "assignment":
         name = random.choice([name, name.upper(), word(random)])
     elif setting == "password":
         name, value = random.choice(_SECRET_NAMES), _password(random) if secret else _placeholder(random)
+    elif setting == "header":
+        opening, scheme = random.choice(["Authorization: ", f"{name}: "]), random.choice(["Bearer", "Digest", "Negotiate"])
+        opening, value, closing = (f"{opening}{scheme} ", value, "") if secret else (opening, scheme, f" {_key(random)}")
     elif secret:
         opening, value, closing = f"postgres://{word(random)}:", _password(random), "@db.example.com"
     else:
@@ -69,7 +72,7 @@ def _password(random: Random) -> str:
 def _placeholder(random: Random) -> str:
     name = random.choice(_SECRET_NAMES)
     masks = (mask * random.randint(6, 24) for mask in "x*")
-    return random.choice([*masks, f"${{{name.upper()}}}", f"your_{name}_here", f"config.{name}", "REDACTED", "required"])
+    return random.choice([*masks, f"${{{name.upper()}}}", f"your_{name}_here", f"config.{name}", "REDACTED", words(random, 1, 1)])
 
 
 def _look_alike(random: Random) -> str:
@@ -80,7 +83,8 @@ def _look_alike(random: Random) -> str:
         lambda: str(uuid.UUID(int=random.getrandbits(128))),
         lambda: f"20{number(2)}-{number(2)}-{number(2)}{random.choice(['', 'T' + number(6) + 'Z'])}",
         lambda: ".".join(str(random.randrange(256)) for _ in range(4)),
-        lambda: number(random.randint(6, 20)),
+        lambda: number(random.randint(6, 15)),
+        lambda: number(random.randint(16, 19)),
         lambda: f"{random.choice(['', '+1-'])}{number(3)}-{number(4)}-{number(4)}-{number(4)}",
         lambda: f"{word(random)}{number(1)}.example.{random.choice(['com', 'net', 'org'])}",
         lambda: f"{word(random)}{word(random)}.{number(2)}",
