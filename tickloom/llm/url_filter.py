@@ -17,7 +17,8 @@ from tickloom.llm.learning import Adam, bounded_sample, sigmoid
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_ANY_DIGIT = str.maketrans("123456789", "0" * 9)
+# All digits count as one character, and so do all signs that part words.
+_ALIKE = str.maketrans("123456789-_./+", "0" * 9 + " " * 5)
 _GRAM_LENGTHS = range(3, 6)
 _FEATURE_BITS = 16
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -44,7 +45,7 @@ class UrlModel:
         return sigmoid(sums + self.intercept)
 
 
-def train(labelled: DataFrame, max_examples: int = 50_000, penalty: float = 3e-5, steps: int = 150) -> UrlModel:
+def train(labelled: DataFrame, max_examples: int = 50_000, penalty: float = 1e-5, steps: int = 150) -> UrlModel:
     """Fit the model on up to ``max_examples`` rows of ``url`` and boolean ``blocked``. Rows with nulls are ignored."""
     sample = bounded_sample(labelled.select("url", "blocked"), max_examples)
     examples = sample.select(F.concat(*_host_and_path("url")).alias("address"), "blocked").toArrow()
@@ -53,7 +54,7 @@ def train(labelled: DataFrame, max_examples: int = 50_000, penalty: float = 3e-5
         raise ValueError("training needs both blocked and allowed URLs")
     grams = _grams(examples["address"].to_pylist())
     model = UrlModel(np.zeros(2**_FEATURE_BITS), np.zeros(1))
-    descent = Adam([model.weights, model.intercept], rate=0.1)
+    descent = Adam([model.weights, model.intercept], rate=0.2)
     for _ in range(steps):
         errors = (model.scores(grams) - labels) / len(labels)
         slopes = np.bincount(grams.feature, errors[grams.row] * grams.value, len(model.weights))
@@ -120,8 +121,8 @@ class _Grams(NamedTuple):
 
 def _grams(addresses: list[str]) -> _Grams:
     """The hashed n-grams of each host and each path, apart, scaled so that a long path cannot drown its host."""
-    parts = [f"^{part}$" for address in addresses for part in address.lower().partition("/")[::2]]
-    points = np.frombuffer("".join(parts).translate(_ANY_DIGIT).encode("utf-32-le"), "<u4").astype(np.uint64)
+    parts = [f" {part} " for address in addresses for part in address.lower().partition("/")[::2]]
+    points = np.frombuffer("".join(parts).translate(_ALIKE).encode("utf-32-le"), "<u4").astype(np.uint64)
     part_of = np.repeat(np.arange(len(parts)), [len(part) for part in parts])
     hashes, owners, features = (part_of % 2).astype(np.uint64) * _MIXER, [], []
     for length in range(1, _GRAM_LENGTHS.stop):
