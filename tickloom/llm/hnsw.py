@@ -6,12 +6,14 @@ nodes. A node's unused links point to itself, which every search has already vis
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 _MARKS_AT_ONCE = 2**25
 _ROWS_AT_ONCE = 512
 _FRONTIER_AT_ONCE = 8192
+_LINKS_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -46,8 +48,8 @@ class Graph:
     def within(self, queries: np.ndarray, similarity: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Bounded batches of queries' positions and nodes at least that similar, each pair once.
 
-        A beam search finds the nearest nodes. From the similar ones the search spreads along links for as
-        long as it meets similar nodes, so the beam does not limit the number of results.
+        A beam search finds the nearest nodes. From the similar ones the search spreads along links, both ways,
+        for as long as it meets similar nodes, so the beam does not limit the number of results.
         """
         for start in range(0, len(queries), self.batch_rows):
             batch = queries[start : start + self.batch_rows]
@@ -79,16 +81,30 @@ class Graph:
             active = active[waiting[active].any(axis=1)]
         return nodes, nearness
 
+    @cached_property
+    def _undirected(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bottom layer's links both ways, and where each node's start. In a crowd, some nodes are nobody's choice."""
+        size, degree = self.layers[0].shape
+        nodes, chosen = np.repeat(np.arange(size), degree), self.layers[0].ravel().astype(np.int64)
+        starts, ends = np.divmod(np.sort(np.concatenate([nodes * size + chosen, chosen * size + nodes])), size)
+        once = np.diff(starts * size + ends, prepend=-1) > 0
+        return np.searchsorted(starts[once], np.arange(size + 1)), ends[once]
+
     def _spread(
         self, queries: np.ndarray, query: np.ndarray, node: np.ndarray, similarity: float
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        size = len(self.vectors)
+        size, (offsets, neighbours) = len(self.vectors), self._undirected
         visited, frontier = np.zeros(len(queries) * size, bool), [query * size + node]
         visited[frontier[0]] = True
         while frontier:
-            query, node = np.divmod(frontier.pop(), size)
+            query, node = np.divmod(pairs := frontier.pop(), size)
+            degrees = offsets[node + 1] - offsets[node]
+            if len(pairs) > 1 and degrees.sum() > _LINKS_AT_ONCE:
+                frontier += np.array_split(pairs, 2)
+                continue
             yield query, node
-            pairs = (query[:, None] * size + self.layers[0][node]).ravel()
+            places = np.arange(degrees.sum()) + np.repeat(offsets[node + 1] - np.cumsum(degrees), degrees)
+            pairs = np.repeat(query * size, degrees) + neighbours[places]
             pairs = np.sort(pairs[~visited[pairs]])
             pairs = pairs[np.diff(pairs, prepend=-1) > 0]
             visited[pairs] = True
