@@ -2,7 +2,6 @@
 
 import itertools
 import math
-import os
 import random
 from datetime import timedelta
 
@@ -15,9 +14,10 @@ from tests.building import Tick, at, fetch, frame, ticks
 from tests.comparing import select, to_pandas
 from tickloom.functions.times import HOUR, MINUTE
 from tickloom.market import ASSET, RATE
-from tickloom.operators.vectors import return_vectors
+from tickloom.operators.vectors import MAX_MATRIX_CELLS, Vectors, return_vectors
 from tickloom.plans.models import anomalies, forecasts, garch, neighbours, regimes, sectors
 from tickloom.sources.tables import both_feeds, read_ticks
+from tickloom.workspace import materialize
 
 SERIES = ["base", "quote"]
 STEPS = """SELECT now.*, before.close_price AS close_before, ln(now.close_price / before.close_price) AS move
@@ -27,12 +27,6 @@ STEPS = """SELECT now.*, before.close_price AS close_before, ln(now.close_price
            ORDER BY now.base, now.quote, now.window_start"""
 
 
-@pytest.fixture(scope="module")
-def large_dir():
-    """Enough rows for an error on held-out data to mean something."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-
-
 def unit_vectors(data_dir):
     moves = select(data_dir, STEPS).pivot(index=SERIES, columns="window_start", values="move").clip(-0.05, 0.05)
     moves = moves[(moves.count(axis=1) >= 10) & (moves.abs().max(axis=1) > 0)].fillna(0)
@@ -63,12 +57,45 @@ def test_similar_assets_are_mostly_the_true_nearest(spark, data_dir):
     assert_finds_neighbours(to_pandas(neighbours.approx_similar_assets(spark, data_dir)), unit_vectors(data_dir))
 
 
-def test_similar_assets_are_found_across_many_small_cells(spark, large_dir):
-    found = neighbours.nearest_series(return_vectors(read_ticks(spark, large_dir, ASSET)), cell_size=12)
-    assert_finds_neighbours(to_pandas(found), unit_vectors(large_dir))
+def sector_vectors(spark, count, windows):
+    """Made-up series in sectors of twenty, with as much noise as signal."""
+    chance = np.random.default_rng(count)
+    moves = np.repeat(chance.normal(size=(count // 20, windows)), 20, axis=0) + chance.normal(size=(count, windows))
+    moves /= np.linalg.norm(moves, axis=1, keepdims=True)
+    names = {"base": list(map(str, range(count))), "quote": ["PEGX"] * count}
+    rows = frame(spark, **names, windows=[np.arange(windows)] * count, weights=list(moves))
+    return Vectors(materialize(rows, "vectors"), count, np.arange(windows)), moves
+
+
+def searched(spark, count, windows):
+    """The recall of a search among made-up series, and the pairs that it compares."""
+    vectors, moves = sector_vectors(spark, count, windows)
+    found, compared = neighbours.nearest_series(vectors)
+    rows = to_pandas(found.where("int(base) % 4 = 0"))
+    fifth_best = np.partition(moves[::4] @ moves.T, -6, axis=1)[:, -6]
+    assert len(rows) == 5 * len(fifth_best)
+    return np.mean(rows["similarity"] >= fifth_best[rows["base"].astype(int) // 4] - 1e-12), compared
+
+
+def test_the_search_grows_clearly_slower_than_all_pairs(spark):
+    (small_recall, small_pairs), (large_recall, large_pairs) = searched(spark, 1000, 32), searched(spark, 9000, 32)
+    assert min(small_recall, large_recall) >= 0.8
+    assert math.log(large_pairs / small_pairs, 9) < 1.7 and large_pairs < 9000**2 / 5
+
+
+def test_series_longer_than_their_sketches_are_found_too(spark):
+    assert searched(spark, 200, 3000)[0] >= 0.8
+
+
+def test_too_large_a_matrix_is_refused_and_not_cut(spark):
+    vectors, _ = sector_vectors(spark, 20, 10)
+    with pytest.raises(ValueError, match="too large"):
+        vectors.gather(vectors.rows, MAX_MATRIX_CELLS)
 
 
-@pytest.mark.parametrize("model", [neighbours.nearest_series, sectors.sectors, sectors.factor_loadings])
+@pytest.mark.parametrize(
+    "model", [lambda vectors: neighbours.nearest_series(vectors).rows, sectors.sectors, sectors.factor_loadings]
+)
 def test_a_market_without_returns_gives_no_rows(spark, model):
     assert model(return_vectors(ticks(spark, [Tick("A", "PEGX", at("00:00"), 1.0)]))).isEmpty()
 
@@ -78,7 +105,7 @@ def test_factors_equal_a_dense_decomposition(spark, data_dir):
 
 
 def test_factors_converge_from_fewer_directions_than_windows(spark, odd_dir):
-    found = sectors.factor_loadings(return_vectors(read_ticks(spark, odd_dir, ASSET)), width=12)
+    found = sectors.factor_loadings(return_vectors(read_ticks(spark, odd_dir, ASSET)), width=4)
     assert_equals_svd(to_pandas(found), unit_vectors(odd_dir))
 
 

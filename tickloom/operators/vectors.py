@@ -28,30 +28,40 @@ VECTOR_SCHEMA = "base string, quote string, windows array<bigint>, weights array
 
 @dataclass(frozen=True)
 class Vectors:
-    """Sparse unit vectors in ``rows``, their ``count``, and the sorted numbers of the windows that occur."""
+    """Sparse unit vectors in ``rows``, their ``count``, and the sorted numbers of the windows that occur.
+
+    With ``folded_to``, they are worked on as sketches of that many numbers, whatever the calendar's length.
+    """
 
     rows: DataFrame
     count: int
     axes: np.ndarray
+    folded_to: int | None = None
+
+    @property
+    def width(self) -> int:
+        """The length of a dense vector."""
+        return self.folded_to or len(self.axes)
 
     @property
-    def max_directions(self) -> int:
-        """How many dense vectors fit into one matrix."""
-        return max(MAX_MATRIX_CELLS // max(len(self.axes), 1), 1)
+    def chunk_rows(self) -> int:
+        """How many dense vectors a task holds at a time. No result depends on it."""
+        return max(MAX_MATRIX_CELLS // max(self.width, 2000), 1)
 
     def gather(self, rows: DataFrame, count: int) -> np.ndarray:
-        """The first ``count`` of some ordered vectors as a matrix."""
-        return dense(rows.limit(min(count, self.max_directions)).toArrow(), self.axes)
+        """The first ``count`` of some ordered vectors as a matrix, which is refused if it could be too large."""
+        _check_size(count * self.width)
+        return dense(rows.limit(count).toArrow(), self.axes, self.width)
 
     def apply(
         self, work: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], operand: np.ndarray, schema: str
     ) -> DataFrame:
         """The rows that ``work(chunk, its matrix, operand)`` makes of each chunk of vectors."""
-        axes, height, shared = self.axes, self.max_directions, self._broadcast(operand)
+        axes, width, height, shared = self.axes, self.width, self.chunk_rows, self._broadcast(operand)
 
         def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in _chunks(batches, height):
-                yield from work(chunk, dense(chunk, axes), shared.value).to_batches()
+                yield from work(chunk, dense(chunk, axes, width), shared.value).to_batches()
 
         return self.rows.mapInArrow(over_partition, schema)
 
@@ -59,12 +69,12 @@ class Vectors:
         self, term: Callable[[np.ndarray, np.ndarray], np.ndarray], operand: np.ndarray, shape: Sequence[int]
     ) -> np.ndarray:
         """The sum of ``term(matrix, operand)`` over all chunks. Each task adds up its own first."""
-        axes, height, shared = self.axes, self.max_directions, self._broadcast(operand)
+        axes, width, height, shared = self.axes, self.width, self.chunk_rows, self._broadcast(operand)
 
         def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             subtotal = np.zeros(shape)
             for chunk in _chunks(batches, height):
-                subtotal += term(dense(chunk, axes), shared.value)
+                subtotal += term(dense(chunk, axes, width), shared.value)
             cells = np.flatnonzero(subtotal)
             yield pa.record_batch({"cell": cells, "value": subtotal.ravel()[cells]})
 
@@ -76,11 +86,15 @@ class Vectors:
         return result
 
     def _broadcast(self, operand: np.ndarray):
-        if operand.size > MAX_MATRIX_CELLS:
-            raise ValueError(f"a matrix of {operand.size} numbers is too large to broadcast; use a shorter period")
+        _check_size(operand.size)
         return self.rows.sparkSession.sparkContext.broadcast(operand)
 
 
+def _check_size(cells: int) -> None:
+    if cells > MAX_MATRIX_CELLS:
+        raise ValueError(f"a matrix of {cells} numbers is too large to gather or broadcast; use a shorter period")
+
+
 def return_vectors(ticks: DataFrame, cap: float = 0.05, min_returns: int = 10) -> Vectors:
     """The series' returns, capped so that a bad print cannot dominate, and scaled to length 1."""
     entries = log_returns(positively_priced(ticks)).select(
@@ -104,12 +118,14 @@ def return_vectors(ticks: DataFrame, cap: float = 0.05, min_returns: int = 10) -
     return Vectors(rows, count, np.sort(axes))
 
 
-def dense(vectors: pa.Table, axes: np.ndarray) -> np.ndarray:
-    """Sparse vectors as the rows of a matrix."""
+def dense(vectors: pa.Table, axes: np.ndarray, width: int) -> np.ndarray:
+    """Sparse vectors as the rows of a matrix. Axes beyond ``width`` wrap around with random signs, as in a count sketch."""
     windows, weights = (vectors[name].combine_chunks() for name in ("windows", "weights"))
     rows = np.repeat(np.arange(len(vectors)), windows.value_lengths().to_numpy())
-    matrix = np.zeros((len(vectors), len(axes)))
-    matrix[rows, np.searchsorted(axes, windows.flatten().to_numpy())] = weights.flatten().to_numpy()
+    places = np.searchsorted(axes, windows.flatten().to_numpy())
+    signs = np.where(np.arange(len(axes)) < width, 1, np.random.default_rng(0).choice([-1, 1], len(axes)))
+    matrix = np.zeros((len(vectors), width))
+    np.add.at(matrix.ravel(), rows * width + places % max(width, 1), signs[places] * weights.flatten().to_numpy())
     return matrix
 
 

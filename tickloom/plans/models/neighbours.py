@@ -2,11 +2,13 @@
 
 import logging
 import math
-from collections.abc import Sequence
+from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,83 +20,85 @@ from tickloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_MATCH_SCHEMA = "base string, quote string, other_base string, other_quote string, similarity double"
+_MATCH_SCHEMA = "base string, quote string, other_base string, other_quote string, similarity double, other_cell int"
 _TRIAL_SERIES = 256
+_SKETCH_WIDTH = 512
 
 
-def nearest_series(vectors: Vectors, count: int = 5, recall: float = 0.9, cell_size: int = 2000) -> DataFrame:
+class Neighbours(NamedTuple):
+    """The ``rows`` of a search, and the number of dot products between series that it takes."""
+
+    rows: DataFrame
+    compared_pairs: int
+
+
+def nearest_series(vectors: Vectors, count: int = 5, recall: float = 0.9) -> Neighbours:
     """For each vector, ``count`` others with a high dot product, which is given exactly.
 
-    The vectors are grouped into cells by k-means, and each is compared with its nearest cells only.
-    How many cells that takes depends on the data, so it is measured: a few trial series are searched
-    exactly, and as many cells are probed as hold the share ``recall`` of their true neighbours.
+    K-means groups sketches of the n vectors into 3 * sqrt(n) cells, and each vector is compared
+    with its most promising cells only. How many that takes depends on the data, so it is measured: some
+    trial series are searched exactly, and as many cells are probed as hold the share ``recall`` of their
+    true neighbours. Where series form sectors that is a handful, and the work grows like n to the 1.5.
     """
-    cell_size = min(cell_size, vectors.max_directions)
-    routed = _routed(vectors, min(math.ceil(vectors.count / cell_size), vectors.max_directions // 2), count, recall)
-    seekers = routed.withColumn("cell", F.explode("cells")).drop("cells")
-    members = routed.withColumn("cell", F.col("cells")[0]).drop("cells")
-
-    # A crowded or much-probed cell is cut into tiles of about `cell_size` seekers by as many members.
-    seeker_parts, member_parts = _parts_per_cell(routed, cell_size)
-    tile = ("cell", "seeker_part", "member_part")
+    sketches = replace(vectors, folded_to=_SKETCH_WIDTH)
+    seeds = sketches.gather(vectors.rows.orderBy(F.hash(*SERIES)), math.ceil(3 * math.sqrt(vectors.count)))
+    centres, means, sizes = k_means(sketches, seeds, max_passes=3)
+
+    def place(chunk: pa.Table, matrix: np.ndarray, shared: np.ndarray) -> pa.Table:
+        return chunk.append_column("home", pa.array(closeness(matrix, shared).argmax(axis=1), pa.int32()))
+
+    members = materialize(sketches.apply(place, centres, f"{VECTOR_SCHEMA}, home int"), "placed-vectors")
+    probes = _probes_needed(sketches, members, means, count, recall)
+
+    def route(chunk: pa.Table, matrix: np.ndarray, shared: np.ndarray) -> pa.Table:
+        promising = np.argsort(-matrix @ shared.T, axis=1, kind="stable")
+        # A series among small cells goes on until they hold enough others.
+        depths = np.maximum(probes, (sizes[promising].cumsum(axis=1) <= count).sum(axis=1) + 1)
+        searched = [own[:depth] for own, depth in zip(promising, depths, strict=True)]
+        return chunk.append_column("cell", pa.array(searched, pa.list_(pa.int32())))
+
+    routed = materialize(sketches.apply(route, means, f"{VECTOR_SCHEMA}, cell array<int>"), "routed-vectors")
+    seekers, visits = routed.withColumn("cell", F.explode("cell")), np.zeros(len(sizes))
+    for cell, seen in seekers.groupBy("cell").count().collect():
+        visits[cell] = seen
+    compared = int(visits @ sizes) + min(_TRIAL_SERIES, vectors.count) * vectors.count
+    log.info("searching %d of %d cells per series, %d pairs in all", probes, len(sizes), compared)
+    found = _search(vectors, seekers, visits, members.withColumn("cell", F.col("home")), sizes, count)
+    return Neighbours(found.drop("other_cell"), compared)
+
+
+def _probes_needed(sketches: Vectors, members: DataFrame, means: np.ndarray, count: int, recall: float) -> int:
+    trials = sketches.rows.orderBy(F.xxhash64(*SERIES)).limit(_TRIAL_SERIES)
+    seekers, everyone = (rows.withColumn("cell", F.lit(0)) for rows in (trials, members))
+    truth = _search(replace(sketches, folded_to=None), seekers, [_TRIAL_SERIES], everyone, [sketches.count], count)
+
+    def depths(chunk: pa.Table, matrix: np.ndarray, shared: np.ndarray) -> pa.Table:
+        promise = matrix @ shared.T
+        needed = promise[np.arange(len(chunk)), chunk["other_cell"].to_numpy()]
+        return pa.table({"depth": (promise >= needed[:, None]).sum(axis=1)})
+
+    needs = replace(sketches, rows=truth.join(trials, list(SERIES))).apply(depths, means, "depth bigint")
+    return math.ceil(needs.agg(F.percentile("depth", recall)).first()[0] or 1)
+
+
+def _search(
+    vectors: Vectors, seekers: DataFrame, visits: ArrayLike, members: DataFrame, sizes: ArrayLike, count: int
+) -> DataFrame:
+    """Each seeker's best members in its cells. A crowded or much-visited cell is cut into tiles that fit a task."""
+    seeker_parts, member_parts = (
+        F.get(F.lit(np.ceil(np.divide(rows, vectors.chunk_rows)).clip(1).astype(np.int32)), "cell")
+        for rows in (visits, sizes)
+    )
+    tile, axes = ("cell", "seeker_part", "member_part"), vectors.axes
     seekers = _tiled(seekers, "seeker_part", seeker_parts, "member_part", member_parts)
     members = _tiled(members, "member_part", member_parts, "seeker_part", seeker_parts)
-    axes = vectors.axes
     matches = (
         seekers.groupBy(*tile)
         .cogroup(members.groupBy(*tile))
         .applyInArrow(lambda left, right: _best_in_tile(left, right, axes, count), _MATCH_SCHEMA)
     )
-    return _best(matches, SERIES, count, ["other_base", "other_quote"])
-
-
-def _routed(vectors: Vectors, cells: int, count: int, recall: float) -> DataFrame:
-    """The vectors with the ``cells`` to search for each, its own first."""
-    if cells <= 1:
-        return vectors.rows.withColumn("cells", F.array(F.lit(0)))
-    centres, _, sizes = k_means(vectors, vectors.gather(vectors.rows.orderBy(F.hash(*SERIES)), cells), max_passes=4)
-    probes = _probes_needed(vectors, centres, count, recall)
-    log.info("searching %d of %d cells per series", probes, cells)
-
-    def route(chunk: pa.Table, matrix: np.ndarray, shared: np.ndarray) -> pa.Table:
-        nearest = np.argsort(-closeness(matrix, shared), axis=1, kind="stable")
-        # A series among small cells goes on until they hold enough others.
-        depths = np.maximum(probes, (sizes[nearest].cumsum(axis=1) <= count).sum(axis=1) + 1)
-        searched = [own[:depth] for own, depth in zip(nearest, depths, strict=True)]
-        return chunk.append_column("cells", pa.array(searched, pa.list_(pa.int32())))
-
-    return materialize(vectors.apply(route, centres, f"{VECTOR_SCHEMA}, cells array<int>"), "routed")
-
-
-def _probes_needed(vectors: Vectors, centres: np.ndarray, count: int, recall: float) -> int:
-    trial_count = min(_TRIAL_SERIES, vectors.max_directions // 2)
-    trials = vectors.gather(vectors.rows.orderBy(F.xxhash64(*SERIES)), trial_count)
-    cells = len(centres)
-
-    def best_for_trials(_: pa.Table, matrix: np.ndarray, shared: np.ndarray) -> pa.Table:
-        similarities = shared[cells:] @ matrix.T
-        trial, row = _top_cells(similarities, count + 1)
-        cell = closeness(matrix, shared[:cells]).argmax(axis=1)
-        return pa.table({"trial": trial, "cell": cell[row], "similarity": similarities[trial, row]})
-
-    found = vectors.apply(best_for_trials, np.vstack([centres, trials]), "trial bigint, cell bigint, similarity double")
-    # A trial's best match is itself.
-    truth = _best(found, ["trial"], count + 1, ["cell"], skip=1).toArrow()
-    place_of_cell = np.argsort(np.argsort(-closeness(trials, centres), axis=1, kind="stable"), axis=1)
-    places = place_of_cell[truth["trial"].to_numpy(), truth["cell"].to_numpy()]
-    return int(np.quantile(places, recall, method="higher")) + 1
-
-
-def _parts_per_cell(routed: DataFrame, part_size: int) -> list[Column]:
-    """Into how many parts a row's cell is cut, for its seekers and for its members."""
-    sizes = (
-        routed.select(F.posexplode("cells").alias("place", "cell"))
-        .groupBy("cell")
-        .agg(F.count("*").alias("seekers"), F.count_if(F.col("place") == 0).alias("members"))
-        .toPandas()
-    )
-    rows = (np.bincount(sizes["cell"], sizes[side], minlength=1) for side in ("seekers", "members"))
-    return [F.lit(np.ceil(counts / part_size).clip(1).astype(np.int32))[F.col("cell")] for counts in rows]
+    place = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("similarity"), "other_base", "other_quote"))
+    return matches.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
 
 def _tiled(rows: DataFrame, own: str, own_parts: Column, other: str, other_parts: Column) -> DataFrame:
@@ -103,12 +107,13 @@ def _tiled(rows: DataFrame, own: str, own_parts: Column, other: str, other_parts
 
 
 def _best_in_tile(seekers: pa.Table, members: pa.Table, axes: np.ndarray, count: int) -> pa.Table:
-    similarities = dense(seekers, axes) @ dense(members, axes).T
+    similarities = dense(seekers, axes, len(axes)) @ dense(members, axes, len(axes)).T
     seeker, member = _top_cells(similarities, count + 1)
     own = {name: seekers[name].take(seeker) for name in SERIES}
     other = {f"other_{name}": members[name].take(member) for name in SERIES}
     is_other = (pc.field("base") != pc.field("other_base")) | (pc.field("quote") != pc.field("other_quote"))
-    return pa.table({**own, **other, "similarity": similarities[seeker, member]}).filter(is_other)
+    found = {"similarity": similarities[seeker, member], "other_cell": members["home"].take(member)}
+    return pa.table(own | other | found).filter(is_other)
 
 
 def _top_cells(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,14 +123,9 @@ def _top_cells(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(scores)), count), columns.ravel()
 
 
-def _best(matches: DataFrame, keys: Sequence[str], count: int, ties: Sequence[str], skip: int = 0) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("similarity"), *ties))
-    return matches.withColumn("place", place).where((F.col("place") <= count) & (F.col("place") > skip)).drop("place")
-
-
 def approx_similar_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each price series five others whose returns are most like its own.
 
     One row per series and neighbour. The similarity is exact; a few of the true neighbours may be missed.
     """
-    return nearest_series(return_vectors(read_ticks(spark, data_dir, ASSET)))
+    return nearest_series(return_vectors(read_ticks(spark, data_dir, ASSET))).rows

@@ -11,6 +11,8 @@ from tickloom.operators.ticks import SERIES
 from tickloom.operators.vectors import Vectors, closeness, k_means, return_vectors
 from tickloom.sources.tables import read_ticks
 
+TRIAL_DIRECTIONS = 32
+
 
 def sectors(vectors: Vectors, count: int = 5, max_passes: int = 20) -> DataFrame:
     """Each vector's cluster by k-means, and its squared distance to that cluster's mean.
@@ -31,30 +33,30 @@ def _memberships(chunk: pa.Table, matrix: np.ndarray, clustering: np.ndarray) ->
 
 
 def principal_directions(
-    vectors: Vectors, count: int, width: int | None = None, tolerance: float = 1e-9, max_passes: int = 500
+    vectors: Vectors, count: int, width: int = TRIAL_DIRECTIONS, tolerance: float = 1e-9, max_passes: int = 100
 ) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``count`` leading directions, uncentred, as columns, and the sum of squares along each.
 
-    Subspace iteration on ``width`` trial directions, by default as many as fit into a matrix. For
-    up to 2,000 windows that is the whole space, and one pass over the vectors is exact.
+    Block Lanczos iteration with restarts. Each pass over the vectors multiplies ``width`` trial directions
+    by their second moments, and the next trials are the errors of the best directions so far. The matrix of
+    those moments is never built: a few times ``width`` directions are all that is kept.
     """
-    size = len(vectors.axes)
-    width = min(size, width or vectors.max_directions)
-    basis = np.eye(size) if width == size else np.linalg.qr(np.random.default_rng(0).normal(size=(size, width))).Q
+    basis = image = np.empty((len(vectors.axes), 0))
+    errors = np.random.default_rng(0).normal(size=(len(vectors.axes), width))
     for _ in range(max_passes):
-        image = vectors.total(lambda matrix, trial: matrix.T @ (matrix @ trial), basis, basis.shape)
-        strengths, rotation = np.linalg.eigh(basis.T @ image)
-        negligible = tolerance * strengths.max(initial=0)
-        leading = np.flatnonzero(strengths > negligible)[::-1][:count]
-        strengths, rotation = strengths[leading], rotation[:, leading]
-        directions = basis @ rotation
-        if np.linalg.norm(image @ rotation - directions * strengths) <= negligible:
-            return directions * np.where(directions.sum(axis=0) < 0, -1, 1), strengths
-        basis = np.linalg.qr(image).Q
+        trials = np.linalg.qr(np.hstack([basis, errors])).Q[:, basis.shape[1] :]
+        products = vectors.total(lambda matrix, shared: matrix.T @ (matrix @ shared), trials, trials.shape)
+        basis, image = np.hstack([basis, trials]), np.hstack([image, products])
+        strengths, rotation = (part[..., ::-1][..., : 3 * width] for part in np.linalg.eigh(basis.T @ image))
+        basis, image = basis @ rotation, image @ rotation
+        errors, negligible = (image - basis * strengths)[:, :width], tolerance * strengths.max(initial=0)
+        if np.linalg.norm(errors[:, :count]) <= negligible:
+            leading = np.flatnonzero(strengths[:count] > negligible)
+            return basis[:, leading] * np.where(basis[:, leading].sum(axis=0) < 0, -1, 1), strengths[leading]
     raise NotConverged(f"the principal directions still move after {max_passes} passes")
 
 
-def factor_loadings(vectors: Vectors, count: int = 3, width: int | None = None) -> DataFrame:
+def factor_loadings(vectors: Vectors, count: int = 3, width: int = TRIAL_DIRECTIONS) -> DataFrame:
     """Each vector's dot product with each leading direction, and the share that the direction explains."""
     directions, strengths = principal_directions(vectors, count, width)
     shares = strengths / max(vectors.count, 1)
