@@ -6,9 +6,12 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.building import Tick, at, fetch, ticks
 from tests.comparing import select, to_pandas
+from tickloom.operators.cycles import best_policy
 from tickloom.plans.currencies.arbitrage import arbitrage_cycles, gainful_cycles, minute_links
 from tickloom.plans.currencies.values import consistent_currency_values, fitted_values
 
@@ -58,6 +61,23 @@ def test_a_long_cycle_is_found_in_its_gainful_direction_and_a_fair_one_is_not(sp
     assert (legs, gain) == (5, pytest.approx(1.1))
 
 
+def test_the_best_trip_is_found_though_no_single_link_closes_it(spark):
+    links = [("A", "LCU", 1.0), ("B", "LCU", 1.0), ("C", "LCU", 1.0), ("A", "B", 1.02), ("B", "C", 1.02)]
+    assert fetch(gainful_cycles(minute_links(rates(spark, links))), "route", "gain_ratio", "is_best") == [
+        (["LCU", "A", "B", "C", "LCU"], pytest.approx(1.0404), True),
+        (["LCU", "A", "B", "LCU"], pytest.approx(1.02), False),
+        (["LCU", "B", "C", "LCU"], pytest.approx(1.02), False),
+    ]
+
+
+@given(st.dictionaries(st.tuples(st.integers(0, 5), st.integers(0, 5)), st.integers(-4, 4)))
+def test_policy_iteration_finds_the_best_mean_of_all_cycles(links):
+    edges = dict(sorted(({(node, node ^ 1): -5 for node in range(6)} | links).items()))
+    rings = (ring for size in range(1, 7) for ring in itertools.permutations(range(6), size))
+    means = (sum(edges.get(step, -math.inf) for step in itertools.pairwise(ring + ring[:1])) / len(ring) for ring in rings)
+    assert best_policy(*np.array(list(edges)).T, np.array(list(edges.values()), float))[2].max() == pytest.approx(max(means))
+
+
 def test_cycles_gain_what_they_claim_and_no_gainful_minute_is_missed(spark, data_dir):
     links = select(data_dir, LINKS.format("time_bucket(INTERVAL 1 MINUTE, ts) AS minute,"))
     prices = {(link.minute, link.base, link.quote): link.price for link in links.itertuples()}
@@ -81,4 +101,6 @@ def test_cycles_gain_what_they_claim_and_no_gainful_minute_is_missed(spark, data
         return np.abs(matrix @ np.linalg.lstsq(matrix, gaps)[0] - gaps).max() > 1e-8
 
     assert {start for start, minute in links.groupby("minute") if disagrees(minute)} <= set(cycles["minute_start"])
+    per_leg = np.log(cycles["gain_ratio"]) / cycles["legs"]
+    assert per_leg[cycles["is_best"]].tolist() == pytest.approx(per_leg.groupby(cycles["minute_start"]).max().tolist())
     assert len(cycles) > 0

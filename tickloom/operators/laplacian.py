@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import floor_div
 from tickloom.operators.ordered import running, with_range_blocks
-from tickloom.workspace import materialize_measuring
+from tickloom.workspace import Scratch
 
 
 class NotConverged(RuntimeError):
@@ -30,17 +30,19 @@ def fit_levels(
     ``node``, ``level`` and ``degree``.
     """
     residual, correction, direction = F.col("residual"), F.col("correction"), F.col("direction")
-    state, energy = _preconditioned(_first_state(nodes, edges, block_size))
-    momentum = 0.0
-    for _ in range(max_steps):
-        if energy <= tolerance**2:
-            return state.select("node", "level", "degree")
-        state = state.withColumn("direction", correction + momentum * direction)
-        state, curvature = materialize_measuring(_with_image(state, edges), "levels", F.sum(direction * F.col("image")))
-        length = energy / curvature
-        moved = {"level": F.col("level") + length * direction, "residual": residual - length * F.col("image")}
-        state, new_energy = _preconditioned(state.withColumns(moved).drop("image"))
-        momentum, energy = new_energy / energy, new_energy
+    with Scratch() as scratch:
+        state, energy = _preconditioned(_first_state(nodes, edges, block_size), scratch)
+        momentum = 0.0
+        for _ in range(max_steps):
+            scratch.release_all_but(state)
+            if energy <= tolerance**2:
+                return scratch.keep(state).select("node", "level", "degree")
+            state = _with_image(state.withColumn("direction", correction + momentum * direction), edges)
+            state, curvature = scratch.store_measuring(state, "levels", F.sum(direction * F.col("image")))
+            length = energy / curvature
+            moved = {"level": F.col("level") + length * direction, "residual": residual - length * F.col("image")}
+            state, new_energy = _preconditioned(state.withColumns(moved).drop("image"), scratch)
+            momentum, energy = new_energy / energy, new_energy
     raise NotConverged(f"the levels are still off by about {energy**0.5:.1e} after {max_steps} steps")
 
 
@@ -73,9 +75,9 @@ def _with_image(state: DataFrame, edges: DataFrame) -> DataFrame:
     return state.join(pulls, "node", "left").withColumn("image", image).drop("pull")
 
 
-def _preconditioned(state: DataFrame) -> tuple[DataFrame, float]:
+def _preconditioned(state: DataFrame, scratch: Scratch) -> tuple[DataFrame, float]:
     solved = state.groupBy("block").applyInPandas(_solve_block, state.schema)
-    state, energy = materialize_measuring(solved, "levels", F.sum(F.col("residual") * F.col("correction")))
+    state, energy = scratch.store_measuring(solved, "levels", F.sum(F.col("residual") * F.col("correction")))
     return state, energy or 0.0
 
 

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.workspace import materialize_measuring
+from tickloom.workspace import Scratch
 
 
 def both_directions(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -53,17 +53,19 @@ def shortest_routes(links: DataFrame, roots: DataFrame, home: str, scope: Sequen
     # Two passes after a route home is found, all neighbours have made their last offer, and it can be set aside.
     is_settled = (F.col("root") == "") & (age == 2)
     routes, settled, extended = roots.withColumns(start), [], True
-    while extended:
-        newest = routes.where(age == 0).drop("inverted").withColumnRenamed("currency", "next_currency")
-        offers = steps.join(newest, [*scope, "next_currency"]).withColumns(one_further)
-        best = (
-            routes.withColumn("age", age + 1)
-            .unionByName(offers.select(*routes.columns))
-            .groupBy(*scope, "currency")
-            .agg(F.min(F.struct(*start)).alias("route"))
-            .select(*scope, "currency", "route.*")
-        )
-        best, extended = materialize_measuring(best, "routes", F.bool_or(age == 0))
-        routes = best.where(~is_settled)
-        settled.append(best.where(is_settled))
-    return reduce(DataFrame.union, settled, routes).select(*scope, "currency", "hops", "path", "value")
+    with Scratch() as scratch:
+        while extended:
+            newest = routes.where(age == 0).drop("inverted").withColumnRenamed("currency", "next_currency")
+            offers = steps.join(newest, [*scope, "next_currency"]).withColumns(one_further)
+            best = (
+                routes.withColumn("age", age + 1)
+                .unionByName(offers.select(*routes.columns))
+                .groupBy(*scope, "currency")
+                .agg(F.min(F.struct(*start)).alias("route"))
+                .select(*scope, "currency", "route.*")
+            )
+            best, extended = scratch.store_measuring(best, "routes", F.bool_or(age == 0))
+            routes = best.where(~is_settled)
+            settled.append(best.where(is_settled))
+        found = reduce(DataFrame.union, settled, routes).select(*scope, "currency", "hops", "path", "value")
+        return scratch.keep(scratch.store(found, "routes"))

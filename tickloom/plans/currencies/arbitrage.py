@@ -7,7 +7,8 @@ from tickloom.functions.columns import is_outside
 from tickloom.functions.times import MINUTE, utc_day
 from tickloom.market import HOME_CURRENCY, RATE
 from tickloom.operators.candles import closes
-from tickloom.operators.routes import shortest_routes
+from tickloom.operators.cycles import best_mean_cycles
+from tickloom.operators.routes import both_directions, shortest_routes
 from tickloom.operators.ticks import SERIES, positively_priced
 from tickloom.sources.tables import read_ticks
 from tickloom.workspace import materialize
@@ -63,10 +64,35 @@ def _triangles(pairs: DataFrame) -> DataFrame:
 def gainful_cycles(links: DataFrame, min_gain: float = 1e-9, home: str = HOME_CURRENCY) -> DataFrame:
     """Cycles of trades at one minute's rates, before fees, that multiply an amount by over ``1 + min_gain``.
 
-    A graph has exponentially many cycles, but each is a combination of those that one link closes
-    with a spanning tree. So these are reported: at most one per link, and at least one in every
-    minute whose rates disagree at all. The trees are shortest routes, which keeps the cycles short.
+    A graph has exponentially many cycles, so two kinds are reported. The one that ``is_best`` has the
+    minute's highest gain per leg. The others are those that one link closes with a spanning tree, of which
+    every cycle is a combination. A route starts at ``home`` if it passes there, and else at its first name.
     """
+    cycles = _closing_cycles(links, home).withColumn("is_best", F.lit(False)).unionByName(_best_cycles(links))
+    route, legs = F.col("route"), F.size("route") - 1
+    start = F.array_position(route, F.when(F.array_contains(route, home), home).otherwise(F.array_min(route))).cast("int")
+    return (
+        cycles.where(F.col("gain_ratio") > 1 + min_gain)
+        .withColumn("route", F.concat(F.slice(route, start, legs - start + 1), F.slice(route, 1, start)))
+        .groupBy("minute_start", "route", legs.alias("legs"))
+        .agg(F.max("gain_ratio").alias("gain_ratio"), F.max("is_best").alias("is_best"))
+    )
+
+
+def _best_cycles(links: DataFrame) -> DataFrame:
+    """A minute has one link per listed pair, however often that ticks, so the exchange's list bounds its graph."""
+    steps = both_directions(links, ["minute_start"])
+    edges = steps.select(F.unix_seconds("minute_start"), "currency", "next_currency", F.log("rate"))
+    return best_mean_cycles(edges.toDF("graph", "start", "end", "weight")).select(
+        F.timestamp_seconds("graph").alias("minute_start"),
+        "route",
+        F.exp("weight").alias("gain_ratio"),
+        F.lit(True).alias("is_best"),
+    )
+
+
+def _closing_cycles(links: DataFrame, home: str) -> DataFrame:
+    """Each link's cycle with a tree of shortest routes, in the direction that gains."""
     roots = links.select("minute_start", F.col("quote").alias("currency")).distinct()
     routes = shortest_routes(links, roots, home, ["minute_start"]).select(
         "minute_start", "currency", F.concat(F.array("currency"), "path"), "value"
@@ -82,9 +108,8 @@ def gainful_cycles(links: DataFrame, min_gain: float = 1e-9, home: str = HOME_CU
     return links.select(
         "minute_start",
         F.when(gain > 1, cycle).otherwise(F.reverse(cycle)).alias("route"),
-        (F.size(cycle) - 1).alias("legs"),
         F.greatest(gain, F.try_divide(F.lit(1), gain)).alias("gain_ratio"),
-    ).where(F.col("gain_ratio") > 1 + min_gain)
+    )
 
 
 def triangular_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +121,10 @@ def triangular_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arbitrage_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each minute's independent cycles of trades, however long, that return more than was put in.
+    """List each minute's best round trip of any length, and the independent others that also gain.
 
-    One row per minute and cycle, with its route, number of legs and gain before fees.
+    One row per minute and cycle, with its route, number of legs, gain before fees, and whether it gains
+    the most per leg.
     """
     cycles = gainful_cycles(minute_links(read_ticks(spark, data_dir, RATE)))
     return cycles.withColumn("route", F.array_join("route", " > "))
