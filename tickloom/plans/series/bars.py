@@ -49,10 +49,10 @@ def threshold_bars(ticks: DataFrame, band: Band = (0.99, 1.01)) -> DataFrame:
 
     Each bar depends on the one before, yet no task walks through all ticks of a series:
 
-    1. Whatever anchor a time block starts with, the first tick to break from it is a new high or
-       low of the block. For each of those entries, the block works out with which anchor it ends.
-    2. One pass over a series' entries, about the square root of the ticks per block for a wandering
-       price, finds the anchor that each block really starts with.
+    1. Whatever anchor a time block starts with, the first tick to break from it is a new high or low
+       of the block, and comes before the block's range has outgrown the band. For each of those
+       entries, the block works out with which anchor it ends.
+    2. One step per block picks the entry that the series' anchor really takes.
     3. The blocks cut their bars in parallel.
     """
     clean = last_deliveries(positively_priced(ticks)).select(
@@ -73,13 +73,14 @@ def _block_entries(ticks: pd.DataFrame, starts: np.ndarray, band: Band) -> pd.Da
     block_end = np.cumsum(sizes)[block]
 
     # Follow every tick's chain of breaks to its end, doubling the stride each time.
-    following = next_breaks(prices, band)
-    last, bars = np.where(following < block_end, following, rows), (following < block_end).astype(np.int64)
+    last = _breaks_in_block(prices, starts, band)
+    bars = (last > rows).astype(np.int64)
     while (last[last] != last).any():
         last, bars = last[last], bars + bars[last]
 
     spread = ticks["price"].groupby(block)
-    is_entry = starts | (spread.cummax().diff() > 0) | (spread.cummin().diff() < 0)
+    high, low = spread.cummax().shift(), spread.cummin().shift()
+    is_entry = starts | ((prices > high) | (prices < low)) & (high / low <= band[1] / band[0] * (1 + 1e-9))
     return ticks.assign(
         block_ticks=sizes[block],
         exit_time=ticks["time"].to_numpy()[last],
@@ -89,6 +90,12 @@ def _block_entries(ticks: pd.DataFrame, starts: np.ndarray, band: Band) -> pd.Da
     )[is_entry]
 
 
+def _breaks_in_block(prices: np.ndarray, starts: np.ndarray, band: Band) -> np.ndarray:
+    """Each tick's next break, or the tick itself if its block holds none."""
+    following, block = next_breaks(prices, band), np.cumsum(np.append(starts, True))
+    return np.where(block[following] == block[:-1], following, np.arange(len(prices)))
+
+
 def next_breaks(prices: np.ndarray, band: Band) -> np.ndarray:
     """For each price, the position of the first later one outside its band, or the length if none is.
 
@@ -121,30 +128,31 @@ def _starting_anchors(batches: Iterator[pd.DataFrame], band: Band) -> Iterator[p
     series = block = time = price = None
     bars, ticks, is_settled = 0, 0, False
     for batch in batches:
-        anchors = []
-        for entry in batch.itertuples(index=False):
-            is_first = (entry.base, entry.quote) != series
-            if is_first:
-                series, block, bars = (entry.base, entry.quote), entry.block, -1
-            elif entry.block != block:
-                anchors.append((*series, entry.block, time, price, bars, ticks))
-                block, ticks, is_settled = entry.block, ticks + entry.block_ticks, False
-            if is_first or not (is_settled or band[0] <= entry.price / price <= band[1]):
-                time, price, bars, ticks = entry.exit_time, entry.exit_price, bars + 1 + entry.bars, entry.ticks
-                is_settled = True
+        anchors, prices = [], batch["price"].to_numpy()
+        exits = [batch[name].to_numpy() for name in ("exit_time", "exit_price", "bars", "ticks")]
+        starts = np.flatnonzero(~batch.duplicated(list(_BLOCK)))
+        for head, start, end in zip(batch.iloc[starts].itertuples(), starts, [*starts[1:], len(batch)], strict=True):
+            if (head.base, head.quote) != series:
+                # No price is within the band of an infinite anchor, so the series' first tick takes over.
+                series, block, price, bars, is_settled = (head.base, head.quote), head.block, math.inf, -1, False
+            elif head.block != block:
+                anchors.append((*series, head.block, time, price, bars, ticks))
+                block, ticks, is_settled = head.block, ticks + head.block_ticks, False
+            ratios = prices[start:end] / price
+            if not is_settled and (breaks := (ratios < band[0]) | (ratios > band[1])).any():
+                time, price, later_bars, ticks = (column[start + breaks.argmax()] for column in exits)
+                bars, is_settled = bars + 1 + later_bars, True
         yield pd.DataFrame(anchors)
 
 
 def _cut_bars(ticks: pd.DataFrame, starts: np.ndarray, band: Band) -> pd.DataFrame:
-    prices = ticks["price"].tolist()
-    cuts, anchor = [], 0
-    for row, (is_start, price) in enumerate(zip(starts.tolist(), prices, strict=True)):
-        if is_start:
-            anchor = row
-        elif not band[0] <= price / prices[anchor] <= band[1]:
-            cuts.append((anchor, row))
-            anchor = row
-    opens, closes = np.array(cuts, dtype=np.int64).reshape(-1, 2).T
+    following = _breaks_in_block(ticks["price"].to_numpy(), starts, band)
+    # The anchors are the chain of breaks from each block's head. Every pass doubles the part that is marked.
+    is_anchor, stride = starts.copy(), following
+    while not is_anchor[reached := stride[is_anchor]].all():
+        is_anchor[reached], stride = True, stride[stride]
+    opens = np.flatnonzero(is_anchor & (following > np.arange(len(ticks))))
+    closes = following[opens]
     opening, closing = (ticks.iloc[rows].reset_index(drop=True) for rows in (opens, closes))
     # Only a block's head row has counts from earlier blocks; on real ticks they are zero.
     return opening[list(SERIES)].assign(
