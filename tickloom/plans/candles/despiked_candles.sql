@@ -1,14 +1,7 @@
-WITH sound AS (
-    SELECT * FROM positive_ticks
-    WINDOW around AS (
-        PARTITION BY feed, base, quote ORDER BY ts ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING EXCLUDE CURRENT ROW
-    )
-    QUALIFY count(price) OVER around < 4 OR price / median(price) OVER around BETWEEN 0.8 AND 1.25
-),
-pairs AS (
+WITH pairs AS (
     SELECT a.base, r.quote, a.tick_id, a.ts AS asset_ts, r.ts AS rate_ts, a.price * r.price AS price,
            time_bucket(INTERVAL 10 MINUTES, r.ts) AS window_start
-    FROM sound a JOIN sound r
+    FROM despiked_ticks a JOIN despiked_ticks r
       ON r.base = a.quote AND r.ts > a.ts - INTERVAL 30 SECONDS AND r.ts <= a.ts + INTERVAL 30 SECONDS
     WHERE a.feed = 'asset' AND r.feed = 'rate'
 )

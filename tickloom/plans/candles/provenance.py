@@ -7,29 +7,29 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import floor_time, seconds_between, shifted
 from tickloom.market import CANDLE_WIDTH
-from tickloom.operators.pairs import PAIR_ORDER, in_local_terms
+from tickloom.operators.pairs import PAIR_KEY, PAIR_ORDER, in_local_terms
 from tickloom.operators.ticks import SERIES
 from tickloom.plans.inputs import archive_pairs
 
 
 def candle_sources(pairs: DataFrame, width: timedelta = CANDLE_WIDTH) -> DataFrame:
-    """Per candle, the asset deliveries behind its four prices; of equal prices, the earliest pair's.
+    """Per candle, the asset's and the rate's delivery behind its four prices; of equal prices, the earliest pair's.
 
     ``settled_at`` is the arrival of the last delivery that counts in the candle, and ``settle_seconds``
     how long after the window's end that was; it is negative if the candle was complete before.
     """
-    price = F.col("converted_price")
+    price, pair = F.col("converted_price"), (*PAIR_ORDER, "rate_tick_id")
     setters = {
-        "open_tick_id": F.min(F.struct(*PAIR_ORDER)),
-        "close_tick_id": F.max(F.struct(*PAIR_ORDER)),
-        "max_tick_id": F.min(F.struct(-price, *PAIR_ORDER)),
-        "min_tick_id": F.min(F.struct(price, *PAIR_ORDER)),
+        "open": F.min(F.struct(*pair)),
+        "close": F.max(F.struct(*pair)),
+        "max": F.min(F.struct(-price, *pair)),
+        "min": F.min(F.struct(price, *pair)),
     }
     return (
         in_local_terms(pairs)
         .groupBy(*SERIES, floor_time("rate_ts", width).alias("window_start"))
         .agg(
-            *(pair["asset_tick_id"].alias(name) for name, pair in setters.items()),
+            *(setter[side].alias(f"{name}_{side}") for name, setter in setters.items() for side in PAIR_KEY),
             F.max(F.greatest("asset_received_at", "rate_received_at")).alias("settled_at"),
         )
         .withColumn("settle_seconds", seconds_between(shifted("window_start", width), "settled_at"))
@@ -37,8 +37,8 @@ def candle_sources(pairs: DataFrame, width: timedelta = CANDLE_WIDTH) -> DataFra
 
 
 def candle_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each candle's open, close, high and low to a delivery, and tell when the candle became final.
+    """Trace each candle's open, close, high and low to two deliveries, and tell when the candle became final.
 
-    One row per candle, with the ids of the asset deliveries that set its prices.
+    One row per candle, with the ids of the asset tick and of the rate tick that set each price.
     """
     return candle_sources(archive_pairs(spark, data_dir))

@@ -1,13 +1,14 @@
 """Whether the stable coins are worth the same, as converting through any of them assumes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import is_outside
 from tickloom.functions.times import MINUTE, utc_day
 from tickloom.market import HOME_CURRENCY, MAIN_STABLE_COIN
 from tickloom.operators.candles import closes
-from tickloom.operators.ticks import positively_priced
+from tickloom.operators.pairs import rates_for
+from tickloom.plans.candles.charts import without_spikes
 from tickloom.plans.inputs import archives
 
 
@@ -17,24 +18,31 @@ def daily_pegs(
     anchor: str = MAIN_STABLE_COIN,
     home: str = HOME_CURRENCY,
     pegged: tuple[float, float] = (0.995, 1.005),
+    min_minutes: int = 30,
 ) -> DataFrame:
     """Per stable coin and day, its ``home`` rate over the ``anchor``'s in the minutes that have both.
 
-    A stable coin is a currency in which assets are quoted.
+    A stable coin is a currency in which assets are quoted. Bad prints of either rate are removed first.
+    A coin may be pegged to another currency than the anchor is, so it is measured against its own
+    ``usual_ratio``: the median of all its minutes, of which the calendar bounds the number. With fewer than
+    ``min_minutes``, as a misspelt name has, it gets no usual ratio and no count of minutes off its peg.
     """
-    minutes = closes(positively_priced(rates).where(F.col("quote") == home), MINUTE)
-    is_anchor = F.col("base") == anchor
-    anchors = minutes.where(is_anchor).select("window_start", F.col("close_price").alias("anchor_price"))
-    ratio = F.col("close_price") / F.col("anchor_price")
+    home_rates, is_anchor = rates.where(F.col("quote") == home), F.col("base") == anchor
+    coins, anchors = (
+        closes(without_spikes(own), MINUTE)
+        for own in (rates_for(assets, home_rates.where(~is_anchor)), home_rates.where(is_anchor))
+    )
+    ratio, usual, history = F.col("ratio"), F.col("usual_ratio"), Window.partitionBy("base")
     return (
-        minutes.where(~is_anchor)
-        .join(assets.select(F.col("quote").alias("base")).distinct(), "base", "left_semi")
-        .join(anchors, "window_start")
-        .groupBy(F.col("base").alias("coin"), utc_day("window_start").alias("day"))
+        coins.join(anchors.select("window_start", F.col("close_price").alias("anchor_price")), "window_start")
+        .withColumn("ratio", F.col("close_price") / F.col("anchor_price"))
+        .withColumn("usual_ratio", F.when(F.count("*").over(history) >= min_minutes, F.median(ratio).over(history)))
+        .groupBy(F.col("base").alias("coin"), utc_day("window_start").alias("day"), usual)
         .agg(
+            usual.isNull().alias("too_few_minutes"),
             F.count("*").alias("minutes"),
-            F.count_if(is_outside(ratio, pegged)).alias("minutes_off_peg"),
-            F.avg(ratio).alias("avg_ratio"),
+            F.sum(is_outside(ratio / usual, pegged).cast("int")).alias("minutes_off_peg"),
+            F.median(ratio).alias("median_ratio"),
             F.min(ratio).alias("min_ratio"),
             F.max(ratio).alias("max_ratio"),
         )
@@ -44,6 +52,6 @@ def daily_pegs(
 def stable_coin_pegs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each stable coin strays from the main one on the local exchange, day by day.
 
-    One row per coin and day, with the minutes in which it was over half a percent off.
+    One row per coin and day, with the minutes in which it was over half a percent off its usual level.
     """
     return daily_pegs(*archives(spark, data_dir))

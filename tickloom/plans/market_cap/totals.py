@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import finite_or_null
@@ -76,7 +76,7 @@ def totals_on_grid(ticks: DataFrame, step: timedelta = CANDLE_WIDTH, max_age: ti
 
     Of the ticks between two marks only the last can count, so the others go before anything is copied.
     """
-    return _summed_at_marks(_last_before_marks(capitalised(ticks), step), step, max_age)
+    return _summed(_at_marks(_last_before_marks(capitalised(ticks), step), step, max_age), step)
 
 
 def home_totals_on_grid(
@@ -88,15 +88,18 @@ def home_totals_on_grid(
 ) -> DataFrame:
     """Like :func:`totals_on_grid`, but one total over all quotes, in which a coin with two counts once.
 
-    A market cap is converted at the last positive rate at or before its tick; without one it is left out.
+    A market cap is converted at the last positive rate at or before its tick. A coin counts with its
+    latest converted cap; one that has only caps without a rate is among the ``unvalued_assets``.
     """
     known = last_deliveries(positively_priced(rates_for(assets, rates)).where(F.col("quote") == currency))
     converted = as_of_join(
         Side(_last_before_marks(capitalised(assets), step), key="quote", ts="ts"),
         Side(prefixed(known.select("base", "ts", "price"), "rate_"), key="rate_base", ts="rate_ts"),
-    ).where(F.col("rate_price").isNotNull())
-    caps = converted.withColumns({"quote": F.lit(currency), "market_cap": F.col("market_cap") * F.col("rate_price")})
-    return _summed_at_marks(_last_before_marks(caps, step), step, max_age)
+    ).withColumn("market_cap", F.col("market_cap") * F.col("rate_price"))
+    best = F.max(F.struct(F.col("market_cap").isNotNull().alias("is_valued"), "ts", "tick_id", "market_cap"))
+    coins = _at_marks(converted, step, max_age).groupBy("base", "mark_ts").agg(best.alias("best"))
+    unvalued = F.count_if(~F.col("is_valued")).alias("unvalued_assets")
+    return _summed(coins.select(F.lit(currency).alias("quote"), "mark_ts", "best.*"), step, unvalued)
 
 
 def _last_before_marks(ticks: DataFrame, step: timedelta) -> DataFrame:
@@ -104,19 +107,23 @@ def _last_before_marks(ticks: DataFrame, step: timedelta) -> DataFrame:
     return latest_ticks(ticks, [first_mark.alias("first_mark"), *SERIES], "market_cap")
 
 
-def _summed_at_marks(standing: DataFrame, step: timedelta, max_age: timedelta) -> DataFrame:
+def _at_marks(standing: DataFrame, step: timedelta, max_age: timedelta) -> DataFrame:
     replaced_at = F.lead("first_mark").over(Window.partitionBy(*SERIES).orderBy("first_mark"))
     last_mark = F.least(replaced_at - 1, slot(shifted("ts", max_age - MICROSECOND), step))
-    contributions = (
+    return (
         standing.withColumn("last_mark", last_mark)
         .where(F.col("first_mark") <= F.col("last_mark"))
         .withColumn("mark", F.explode(F.sequence("first_mark", "last_mark")))
         .withColumn("mark_ts", slot_start("mark", step))
     )
+
+
+def _summed(contributions: DataFrame, step: timedelta, *more: Column) -> DataFrame:
     return contributions.groupBy("quote", "mark_ts").agg(
         F.sum("market_cap").alias("total_market_cap"),
-        F.count("*").alias("assets"),
-        F.count_if(shifted("ts", step) <= F.col("mark_ts")).alias("stale_assets"),
+        F.count("market_cap").alias("assets"),
+        F.count(F.when(shifted("ts", step) <= F.col("mark_ts"), F.col("market_cap"))).alias("stale_assets"),
+        *more,
     )
 
 
@@ -158,6 +165,6 @@ def aligned_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 def home_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value the whole market in the home currency every ten minutes, whatever its coins are quoted in.
 
-    One row per mark, shaped like those of :func:`aligned_market_cap`.
+    One row per mark, like those of :func:`aligned_market_cap`, and with the number of coins that no rate values.
     """
     return home_totals_on_grid(*archives(spark, data_dir))
