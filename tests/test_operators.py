@@ -81,11 +81,11 @@ def test_as_of_join_equals_a_search(spark):
     assert fetch(as_of_join(left, right), "left_id", "right_ts", "right_id") == expected
 
 
-def test_rates_are_narrowed_only_while_the_quotes_are_few(spark):
+def test_rates_are_narrowed_to_the_quotes_of_the_assets(spark):
     assets = ticks(spark, [Tick("ORBX", quote, at("00:00"), 1.0) for quote in ("PEGX", "USX", None)])
     rates = ticks(spark, [Tick(base, "LCU", at("00:00"), 1.0) for base in ("ORBX", "PEGX", "USX")])
     assert fetch(rates_for(assets, rates), "base") == [("PEGX",), ("USX",)]
-    assert rates_for(assets, rates, max_quotes=2).count() == 3
+    assert rates_for(assets, rates).columns == rates.columns
 
 
 def test_the_last_usable_delivery_wins_with_all_its_values(spark):

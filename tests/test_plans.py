@@ -3,15 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tickloom.catalog import JOBS
 from tickloom.market import ASSET
 from tickloom.operators.ordered import with_neighbours
+from tickloom.plans.collection.publishing import publish_listings
 from tickloom.plans.inputs import topic_ticks
 from tickloom.session import scoped_settings
-from tickloom.sources import files
-from tickloom.sources.tables import records_to_decode
+from tickloom.sources.tables import read_responses
+from tickloom.sources.topics import FolderTopic
 
 JOINING_JOBS = (
     "convert_prices",
@@ -58,19 +60,24 @@ def test_the_hot_quote_is_shuffled_by_time_bucket(spark, odd_dir, plan):
 def test_checks_and_the_choice_of_columns_reach_the_scan(spark, odd_dir, plan):
     explained = plan(JOBS["convert_prices"](spark, odd_dir))
     read = set(re.findall("ReadSchema: struct<(.*)>", explained))
-    assert read == {"tick_id:bigint,base:string,quote:string,price:double,ts:timestamp"}
-    asset_filters, rate_filters = re.findall("PushedFilters: (.*)", explained)
-    assert "LessThan(price,Infinity)" in asset_filters and "In(base" in rate_filters
+    assert read == {"tick_id:bigint,base:string,quote:string,price:double,ts:timestamp", "base:string"}
+    assert len(re.findall(r"PushedFilters: .*LessThan\(price,Infinity\)", explained)) == 2
+    assert "BroadcastHashJoin LeftSemi" in explained
 
 
 def test_a_value_is_parsed_once_however_many_checks_follow(spark, odd_dir, plan):
     assert plan(topic_ticks(spark, odd_dir, ASSET)).count("from_json(") == 1
 
 
-@pytest.mark.parametrize(("size", "expected"), [(2**10, 0), (2**23, 1), (2**40, 0)])
-def test_only_a_modest_topic_is_shuffled_before_parsing(spark, odd_dir, plan, monkeypatch, size, expected):
-    monkeypatch.setattr(files, "size_in_bytes", lambda *_: size)
-    assert shuffles(plan(records_to_decode(spark, odd_dir, ASSET))) == expected
+def test_records_are_parsed_where_they_are_read(spark, odd_dir, plan):
+    assert shuffles(plan(topic_ticks(spark, odd_dir, ASSET))) == 0
+
+
+def test_publishing_shuffles_once(spark, odd_dir, plan, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: (plans.append(plan(writer._df)), write(writer, path)))
+    publish_listings(read_responses(spark, odd_dir, ASSET), FolderTopic(spark, ASSET, str(tmp_path / "topic")))
+    assert list(map(shuffles, plans)) == [1, 0]
 
 
 def test_a_hot_group_is_split_even_if_it_comes_in_one_partition(spark, plan):

@@ -1,8 +1,10 @@
 """The processor and its command line, on a handful of ticks whose results were worked out by hand."""
 
+import logging
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.building import Tick, at, data_files, deliver, fetch, frame
@@ -10,8 +12,10 @@ from tickloom import cli
 from tickloom.catalog import JOBS
 from tickloom.market import ASSET, RATE
 from tickloom.operators.candles import CANDLE_PRICES
+from tickloom.operators.pairs import PAIR_KEY
 from tickloom.session import scoped_settings
-from tickloom.settings import MissingSettings, Settings
+from tickloom.settings import CollectorSettings, MissingSettings, Settings
+from tickloom.sources import files
 from tickloom.sources.lake import Lake
 from tickloom.sources.topics import KafkaTopic
 from tickloom.streaming import processor
@@ -88,6 +92,51 @@ def test_a_later_run_corrects_across_midnight_and_leaves_distant_days_alone(run)
     assert len(distant) == 3 and distant <= data_files(lake.root)
 
 
+def test_repeats_of_one_run_store_one_pair_and_the_last_price_wins(run):
+    tick, rate = ASSETS[0], RATES[0]
+    lake = run([tick._replace(price=price) for price in [1.0] * 1000 + [2.0] + [1.0] * 1000], [rate] * 200)
+    assert fetch(lake.converted.read(), "asset_tick_id", "rate_tick_id", "asset_price") == [(2001, 200, 1.0)]
+    assert fetch(run([tick._replace(price=3.0)], []).candles.read(), "avg_price") == [(150,)]
+
+
+def test_a_run_rewrites_only_the_days_that_it_changes(run):
+    lake = run([ASSETS[0]], [RATES[0]])
+    before = data_files(lake.root)
+    run([ASSETS[0]._replace(ts=at("10:00", 2))], [RATES[0]._replace(ts=at("10:00", 2))])
+    assert before < data_files(lake.root) and lake.market_cap.read().count() == 2
+
+
+def test_a_timely_pair_lost_behind_future_dated_ticks_comes_back(spark, settings, run):
+    run(*([tick._replace(ts=at("11:00"), received_at=at("10:20"))] for tick in (ASSETS[0], RATES[0])))
+    lake = run([ASSETS[2]._replace(ts=at("10:30"))], [RATES[0]._replace(ts=at("10:30"))])
+    assert fetch(lake.candles.read(), "base") == [("A",)]
+    assert fetch(processor.process_with_backfill(spark, settings), "asset_base", "cause") == [("B", "watermark")]
+    assert fetch(lake.candles.read(), "base") == [("A",), ("B",)]
+
+
+def test_a_daily_cycle_that_stopped_in_its_compaction_loses_and_doubles_nothing(run, command, monkeypatch):
+    run(ASSETS[:3], RATES[:1])
+    path, moves = run(ASSETS[3:6], RATES[1:2]).converted.path, [files.move]
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(files, "move", lambda *arguments: moves.pop()(*arguments))
+        command("cycle")
+    assert command("cycle") == 0
+    assert sorted(pq.read_table(path)["asset_tick_id"].to_pylist()) == [2, 3, 4, 5, 6]
+    assert len(data_files(path)) == 2
+
+
+def test_prefixed_records_give_the_same_pairs_as_plain_ones(spark, command, odd_dir, tmp_path, monkeypatch):
+    def pairs(prefix):
+        for name in ("asset_topic", "rate_topic", "destination"):
+            monkeypatch.setenv(f"TICKLOOM_{name.upper()}", f"{tmp_path}/{prefix}{name}")
+        for feed in (ASSET, RATE):
+            monkeypatch.setenv(f"TICKLOOM_{feed.upper()}_FIELD_PREFIX", prefix)
+        assert command("publish", odd_dir, "--quote", "USX") == command("process") == 0
+        return fetch(Lake(spark, f"{tmp_path}/{prefix}destination").converted.read().drop(*PAIR_KEY))
+
+    assert pairs("vendor_") == pairs("") != []
+
+
 def test_a_run_that_stopped_after_the_stream_is_finished_by_the_next(spark, settings, run, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(processor, "paired_market_cap", lambda _: 1 / 0)
@@ -147,6 +196,33 @@ def test_brokers_and_store_come_from_settings_and_keys_are_never_shown(spark):
     assert "made-up" not in repr(settings)
 
 
+def test_kafka_options_timeouts_and_the_log_level_come_from_the_environment(spark):
+    # The addresses and keys are made up for this test.
+    given = dict.fromkeys(["asset_topic", "rate_topic", "destination", "store_access_key", "store_secret_key"], "x") | {
+        "brokers": "broker.invalid:9092",
+        "kafka_options": '{"failOnDataLoss": "false", "kafka.sasl.jaas.config": "made-up"}',
+        "store_endpoint": "https://store.invalid",
+        "store_attempts": "1",
+        "store_connect_timeout_ms": "5000",
+        "store_timeout_ms": "10000",
+        "keep_repeats": "false",
+        "log_level": "debug",
+    }
+    settings = Settings.from_environment({f"TICKLOOM_{name.upper()}": value for name, value in given.items()})
+    store = {name.removeprefix("spark.hadoop.fs.s3a."): value for name, value in settings.spark_settings().items()}
+    assert store.items() >= {"attempts.maximum": "1", "connection.establish.timeout": "5000", "connection.timeout": "10000"}.items()
+    assert settings.topic(spark, RATE).source_options()["failOnDataLoss"] == "false"
+    assert "made-up" not in repr(settings) and settings.keep_repeats is False
+    with settings.logging():
+        assert logging.getLogger("tickloom.streaming").isEnabledFor(logging.DEBUG)
+
+
+def test_the_collector_also_needs_its_sources():
+    with pytest.raises(MissingSettings) as refusal:
+        CollectorSettings(rate_topic="rates", destination="lake")
+    assert refusal.value.names == ["TICKLOOM_LISTING_SOURCE", "TICKLOOM_MARKET_SOURCE", "TICKLOOM_ASSET_TOPIC"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

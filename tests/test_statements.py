@@ -4,35 +4,32 @@ On the odd rows, the topics are cut into several runs, so that every stream is s
 """
 
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_matches_statement
 from tickloom import sql
 from tickloom.catalog import JOBS
-from tickloom.streaming.replay import RECORDS_PER_RUN_SETTING
+from tickloom.streaming.replay import HOURS_PER_RUN_SETTING
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, odd_dir):
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def comparisons(request, spark):
     """The selected comparisons, run a few at a time because jobs this small spend most of it on planning."""
-    smaller_topic = min(pq.read_metadata(file).num_rows for file in Path(odd_dir).glob("*_records.parquet"))
+    data_dir = request.getfixturevalue(request.param)
 
-    def compare(name, rows):
-        session, data_dir = spark.newSession(), {"sample": sample_dir, "odd": odd_dir}[rows]
-        if rows == "odd":
-            session.conf.set(RECORDS_PER_RUN_SETTING, smaller_topic - 1)
+    def compare(name):
+        session = spark.newSession()
+        if request.param == "odd_dir":
+            session.conf.set(HOURS_PER_RUN_SETTING, 48)
         return assert_matches_statement(JOBS[name](session, data_dir), JOBS[name], data_dir)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["rows"]): pool.submit(compare, **case) for case in selected}
+    yield {case["name"]: pool.submit(compare, case["name"]) for case in selected if case["comparisons"] == request.param}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql.has_statement(job)])
-@pytest.mark.parametrize("rows", ["sample", "odd"])
-def test_job_equals_its_statement(comparisons, name, rows):
-    assert comparisons[name, rows].result() > 0
+def test_job_equals_its_statement(comparisons, name):
+    assert comparisons[name].result() > 0

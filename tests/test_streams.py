@@ -7,14 +7,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import Tick, at, data_files, deliver, fetch
+from tests.building import Tick, at, data_files, deliver, fetch, ticks
 from tests.comparing import select, to_pandas
 from tickloom.market import ASSET, RATE
 from tickloom.sources.compaction import compact
 from tickloom.sources.day_table import DayTable
 from tickloom.sources.lake import Lake
+from tickloom.sources.table import ShardTable
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import alerts, converting, current, losses, windows
+from tickloom.streaming.replay import HOURS_PER_RUN_SETTING, replay
 from tickloom.streaming.runtime import STATE_STORE
 
 
@@ -59,14 +61,14 @@ def test_the_converting_stream_resumes_drops_late_ticks_and_releases_state(spark
     def run(new_assets, new_rates):
         deliver(assets, new_assets)
         deliver(rates, new_rates)
-        return converting.convert_topics(assets, rates, lake.converted, folder)
+        return converting.convert_topics(assets, rates, lake, folder)
 
     run([asset("10:00"), asset("11:00", 3.0)], [rate("10:00"), rate("10:59")])
     compact(lake.converted)
     run([asset("10:00:05", 9.0), asset("10:49", 9.0), asset("10:59:10", 5.0)], [rate("11:00:20", 10.0)])
     last_batches = run([asset("13:00", base="B")], [rate("13:05")])
     assert fetch(lake.converted.read(), "converted_price") == [(2.0,), (10.0,), (30.0,)]
-    assert converting.convert_topics(assets, rates, lake.converted, folder) == []
+    assert converting.convert_topics(assets, rates, lake, folder) == []
 
     metrics = to_pandas(converting.batch_metrics(spark, folder))
     counted = ["asset_records", "rate_records", "late_asset_ticks", "late_rate_ticks", "pairs_written"]
@@ -82,17 +84,17 @@ def test_a_batch_that_stopped_after_its_write_is_not_doubled(spark, assets, rate
     deliver(rates, [rate("10:00")])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(DayTable, "append", lambda self, rows: (append(self, rows.where("asset_base = 'A'")), 1 / 0))
-        converting.convert_topics(assets, rates, table, folder)
+        converting.convert_topics(assets, rates, Lake(spark, folder), folder)
     assert fetch(table.read(), "asset_base") == [("A",)]
-    converting.convert_topics(assets, rates, table, folder)
+    converting.convert_topics(assets, rates, Lake(spark, folder), folder)
     assert fetch(table.read(), "asset_base") == [("A",), ("B",)]
 
 
 def test_a_checkpoint_keeps_the_salting_that_it_started_with(spark, assets, rates, folder):
-    table = Lake(spark, folder).converted
-    converting.convert_topics(assets, rates, table, folder)
+    lake = Lake(spark, folder)
+    converting.convert_topics(assets, rates, lake, folder)
     with pytest.raises(ValueError, match="cannot change"):
-        converting.convert_topics(assets, rates, table, folder, salting=replace(converting.HOT_QUOTE_SALTING, ways=3))
+        converting.convert_topics(assets, rates, lake, folder, salting=replace(converting.HOT_QUOTE_SALTING, ways=3))
 
 
 def test_copies_are_dropped_before_they_reach_the_state(spark, assets, folder):
@@ -106,7 +108,7 @@ def test_a_batch_writes_one_file_per_day_and_asset(spark, assets, rates, folder)
     table = Lake(spark, folder).converted
     deliver(assets, [asset(f"10:{minute:02}", base=base) for base in "AB" for minute in range(30)])
     deliver(rates, [rate(f"10:{minute:02}") for minute in range(30)])
-    converting.convert_topics(assets, rates, table, folder)
+    converting.convert_topics(assets, rates, Lake(spark, folder), folder)
     assert (table.read().count(), len(data_files(table.path))) == (60, 2)
 
 
@@ -199,3 +201,67 @@ def test_a_new_rate_reprices_the_board(spark, assets, rates, folder):
     deliver(rates, [rate("11:00", 10.0)])
     current.update_board(assets, rates, folder)
     assert fetch(current.board_table(spark, folder).read(), "base", "home_price") == [("A", 30.0), ("B", 50.0)]
+
+
+def test_the_board_keeps_untouched_files_and_stays_readable_through_a_failed_write(spark, assets, rates, folder, monkeypatch):
+    board, write = current.board_table(spark, folder), ShardTable.write_arranged
+    deliver(assets, [asset("10:00", base=base) for base in "ABC"])
+    deliver(rates, [rate("10:00")])
+    current.update_board(assets, rates, folder)
+    before = data_files(board.path)
+    deliver(assets, [asset("10:01", 4.0)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(ShardTable, "write_arranged", lambda own, *rest: 1 / 0 if own == board else write(own, *rest))
+        current.update_board(assets, rates, folder)
+    assert board.read().count() == spark.read.parquet(board.path).count() == 3
+    current.update_board(assets, rates, folder)
+    assert fetch(spark.read.parquet(board.path), "base", "home_price") == [("A", 8.0), ("B", 2.0), ("C", 2.0)]
+    assert (len(before), len(before & data_files(board.path))) == (3, 2)
+
+
+def test_a_replayed_batch_counts_once_in_a_converted_candle_and_its_state_goes(spark, assets, rates, folder, monkeypatch):
+    deliver(assets, [asset("10:00", 1.0)])
+    deliver(rates, [rate("10:00")])
+    windows.update_converted_candles(assets, rates, folder)
+    deliver(assets, [asset("10:05", 4.0), asset("12:00")])
+    deliver(rates, [rate("10:05"), rate("12:05")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(DayTable, "replace_partitions", lambda *_: 1 / 0)
+        windows.update_converted_candles(assets, rates, folder)
+    batches = windows.update_converted_candles(assets, rates, folder)
+    assert fetch(Lake(spark, folder).candles.read(), "open_price", "close_price", "avg_price") == [(2, 8, 5)]
+    # The two last ticks are remembered as seen, and wait in the join; the rate in each part of two buckets.
+    assert state_rows(batches) == 2 + 1 + 2 * converting.HOT_QUOTE_SALTING.ways
+
+
+def test_a_replayed_batch_counts_once_in_a_sliding_window_and_its_state_goes(spark, rates, folder, monkeypatch):
+    upsert = DayTable.upsert
+    deliver(rates, [rate("10:00", 1.0)])
+    windows.update_sliding_windows(rates, folder)
+    deliver(rates, [rate("10:10", 3.0), rate("12:00", 9.0)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(DayTable, "upsert", lambda *arguments: (upsert(*arguments), 1 / 0))
+        windows.update_sliding_windows(rates, folder)
+    assert state_rows(windows.update_sliding_windows(rates, folder)) == 1 + 3
+    found = fetch(windows.sliding_table(spark, folder).read(), "window_start", "avg_price", "ticks")
+    assert [row[1:] for row in found] == [(1, 1), (2, 2), (2, 2), (3, 1), (9, 1), (9, 1), (9, 1)]
+
+
+def test_a_range_break_is_strict_and_raised_once(spark, assets, folder):
+    ranges = alerts.price_ranges(ticks(spark, [asset("08:00", 2.0), asset("09:00", 4.0)]))
+    deliver(assets, [asset("10:00", price) for price in (1.0, 2.0, 4.0, 5.0)] + [asset("10:00", 9.0, base="NEW")])
+    for _ in range(2):
+        assert len(alerts.alert_on_range_breaks(assets, ranges, folder)) == 1
+        assert fetch(alerts.break_table(spark, folder).read(), "price", "side", "bound") == [(1, "low", 2), (5, "high", 4)]
+        forget_last_commit(folder)
+
+
+def test_a_replay_keeps_the_partitions_of_the_session_and_cuts_only_when_told(spark, odd_dir, folder):
+    session, batches, runs = spark.newSession(), [], []
+    session.conf.set("spark.sql.shuffle.partitions", 3)
+    replay(session, odd_dir, [ASSET], lambda topic: batches.append(current.append_distinct_ticks(topic, folder)[0]))
+    [[state]] = (batch.stateOperators for batch in batches)
+    assert state.numShufflePartitions == 3 and any(name.startswith("rocksdb") for name in state.customMetrics)
+    session.conf.set(HOURS_PER_RUN_SETTING, 24)
+    replay(session, odd_dir, [ASSET], runs.append)
+    assert len(runs) == len(select(odd_dir, "SELECT DISTINCT received_at::DATE FROM decoded_records WHERE feed = 'asset'"))

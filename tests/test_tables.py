@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.building import Tick, at, data_files, fetch, ticks
 from tests.comparing import assert_same_rows, run_sql
-from tickloom import sql
-from tickloom.functions.times import utc_day
+from tickloom import sql, workspace
+from tickloom.functions.times import MINUTE, utc_day
 from tickloom.market import ASSET, FEEDS
 from tickloom.operators.candles import converted_candles
 from tickloom.operators.pairs import PAIR_KEY, pair_history, pair_ticks
@@ -101,13 +101,23 @@ def test_merging_ticks_rewrites_only_changed_days_and_only_once(spark, tmp_path)
 
 
 def test_a_merge_that_stopped_while_replacing_a_day_is_finished_by_the_next(spark, tmp_path, monkeypatch):
-    table, replace_days = archive.tick_table(spark, str(tmp_path)), DayTable.replace_days
+    table, write = archive.tick_table(spark, str(tmp_path / "ticks")), DayTable.write_arranged
     stored, first, second = (ticks(spark, [Tick(base, "PEGX", at("12:00"), 1.0)]) for base in "ABC")
     table.overwrite(archive.as_archived(stored))
+
+    def stop_halfway(own, rows, mode, scope):
+        written = write(own, rows.where("base = 'B'") if own == table else rows, mode, scope)
+        return 1 / 0 if own == table else written
+
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(DayTable, "replace_days", lambda own, rows: (replace_days(own, rows.where("base = 'B'")), 1 / 0))
+        patch.setattr(workspace, "shared_folder", lambda _: str(tmp_path / "scratch"))
+        patch.setattr(DayTable, "write_arranged", stop_halfway)
         archive.merge_ticks(table, first)
-    assert fetch(table.read(), "base") == [("B",)]
+    # Damaged on purpose: the recovery must not need the stopped run's scratch tables.
+    for name in data_files(tmp_path / "scratch"):
+        (tmp_path / "scratch" / name).write_bytes(b"damaged")
+    assert fetch(spark.read.parquet(table.path), "base") == [("B",)]
+    assert fetch(table.read(), "base") == [("A",), ("B",)]
     archive.merge_ticks(table, second)
     assert fetch(table.read(), "base", "outcome") == [("A", "kept"), ("B", "inserted"), ("C", "inserted")]
 
@@ -136,8 +146,8 @@ def test_revised_totals_equal_a_rebuild_however_often_they_are_merged(spark, odd
 def test_a_backfill_completes_the_table_and_a_second_adds_nothing(spark, odd_dir, lake):
     assets, rates = (topic_ticks(spark, odd_dir, feed) for feed in FEEDS)
     lake.converted.append(pair_ticks(assets.where(is_timely()), rates.where(is_timely())))
-    assert not converted.backfill(lake.converted, assets, rates).isEmpty()
-    assert converted.backfill(lake.converted, assets, rates).isEmpty()
+    assert not converted.backfill(lake, assets, rates).isEmpty()
+    assert converted.backfill(lake, assets, rates).isEmpty()
     assert fetch(lake.converted.read(), *PAIR_KEY) == fetch(pair_ticks(assets, rates), *PAIR_KEY)
 
 
@@ -160,49 +170,69 @@ def fragmented(spark, store):
 def test_a_partition_above_the_target_size_is_cut_by_time(fragmented):
     half = sum(Path(fragmented.path, name).stat().st_size for name in data_files(fragmented.path)) // 2 + 1
     assert fetch(compaction.compact(fragmented, half), "rows", "files_before", "files_after") == [(72, 3, 2)]
-    folder = compaction.current(fragmented).path
+    folder = fragmented.path
     earlier, later = sorted(pq.read_table(f"{folder}/{name}")["ts"].to_pylist() for name in data_files(folder))
     assert earlier + later == [ts for (ts,) in fetch(fragmented.read(), "ts")]
 
 
-def test_a_compaction_that_stops_before_its_marker_changes_nothing(fragmented, monkeypatch):
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(files, "write_once", lambda *_: 1 / 0)
+def test_a_burst_of_ticks_is_cut_into_files_of_the_target_size(spark, store):
+    times = [at("00:00") + minute * MINUTE for minute in range(1440)] + [at("12:00")] * 30_000
+    store.append(deliveries(spark, *(Tick("A", "PEGX", ts, number**0.5) for number, ts in enumerate(times))))
+    target = sum(Path(store.path, name).stat().st_size for name in data_files(store.path)) // 6
+    compaction.compact(store, target)
+    assert all(0.5 < Path(store.path, name).stat().st_size / target < 1.5 for name in data_files(store.path))
+
+
+@pytest.mark.parametrize(("step", "calls"), [("write_once", 0), ("move", 0), ("move", 1), ("write_once", 2)])
+def test_a_compaction_that_stops_leaves_every_row_and_is_finished_by_the_next_write(spark, fragmented, monkeypatch, step, calls):
+    rows, steps = fetch(fragmented.read()), [getattr(files, step)] * calls
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(files, step, lambda *arguments: steps.pop()(*arguments))
         compaction.compact(fragmented)
-    assert compaction.current(fragmented) == fragmented
-    compaction.compact(fragmented)
-    assert fetch(compaction.current(fragmented).read()) == fetch(fragmented.read())
-    assert len(data_files(compaction.current(fragmented).path)) == 1
+    assert (fetch(fragmented.read()), fragmented.days()) == (rows, [MARCH[1]])
+    fragmented.append(deliveries(spark, Tick("B", "PEGX", at("00:00"), 1.0)))
+    assert len(pq.read_table(fragmented.path)) == len(rows) + 1
 
 
-def test_compacting_some_days_leaves_the_others_where_they_are(spark, store):
+def test_a_move_that_stopped_halfway_is_completed(spark, tmp_path):
+    for name in ("old/a/1.parquet", "old/a/2.parquet", "old/b/3.parquet", "new/a/0.parquet", "new/a/1.parquet"):
+        files.write_once(spark, str(tmp_path / name))
+    files.move(spark, str(tmp_path / "old"), str(tmp_path / "new"))
+    assert data_files(tmp_path / "new") == {"a/0.parquet", "a/1.parquet", "a/2.parquet", "b/3.parquet"}
+
+
+def test_compacting_some_days_leaves_the_others_alone_and_every_row_at_the_path(spark, store):
     def append(*days):
-        compaction.current(store).append(deliveries(spark, *(Tick("A", "PEGX", at("12:00", day), 1.0) for day in days)))
+        store.append(deliveries(spark, *(Tick("A", "PEGX", at("12:00", day), 1.0) for day in days)))
 
     def compact(*days):
-        report = compaction.compact(store, days=[MARCH[day] for day in days])
-        assert len(data_files(compaction.current(store).path)) == len(days)
-        return fetch(report, "day", "files_before")
+        before, report = data_files(store.path), compaction.compact(store, days=[MARCH[day] for day in days])
+        assert rewritten_days(before, data_files(store.path)) == [MARCH[day] for day in days]
+        return fetch(report, "day", "files_before", "files_after")
 
     append(1, 2, 3)
     append(1, 2, 3)
-    assert compact(1, 2) == [(MARCH[1], 2), (MARCH[2], 2)]
+    assert compact(1, 2) == [(MARCH[1], 2, 1), (MARCH[2], 2, 1)]
     append(2, 3, 4)
-    assert compact(2) == [(MARCH[2], 2)]
-    table = compaction.current(store)
-    assert table.days() == MARCH[1:5]
-    assert [count for _, count in fetch(table.read().groupBy("day").count())] == [2, 3, 3, 1]
-    assert table.read([MARCH[3]]).count() == 3
-    with pytest.raises(ValueError, match="earlier folders"):
-        table.replace_days(table.read([MARCH[1]]))
+    assert compact(2) == [(MARCH[2], 2, 1)]
+    assert pq.read_table(store.path).to_pandas()["day"].value_counts(sort=False).tolist() == [2, 3, 3, 1]
 
 
 def test_a_copy_that_lost_rows_never_takes_over(fragmented, monkeypatch):
-    write = DayTable.write_arranged
+    write, before = DayTable.write_arranged, data_files(fragmented.path)
     monkeypatch.setattr(DayTable, "write_arranged", lambda table, rows, *_: write(table, rows.where("tick_id > 1")))
     with pytest.raises(compaction.CompactionError):
         compaction.compact(fragmented)
-    assert compaction.current(fragmented) == fragmented
+    assert data_files(fragmented.path) == before and fragmented.read().count() == 72
+
+
+def test_scratch_tables_go_unless_they_are_kept(spark):
+    with workspace.Scratch() as scratch:
+        first, second, third = (scratch.store(spark.range(1), "numbers") for _ in range(3))
+        paths = [table.inputFiles()[0] for table in (first, second, scratch.keep(third))]
+        scratch.release_all_but(second)
+        assert [files.exists(spark, path) for path in paths] == [False, True, True]
+    assert [files.exists(spark, path) for path in paths] == [False, False, True]
 
 
 def test_screening_puts_each_record_in_one_table_and_keeps_bad_bytes(spark, odd_dir, tmp_path):

@@ -18,6 +18,7 @@ from tickloom.plans.topics.decoding import field_census
 from tickloom.sources.records import decode, decode_ticks
 from tickloom.sources.tables import read_responses
 from tickloom.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka
+from tickloom.streaming.collecting import run_collector
 
 
 def records(spark, *values):
@@ -141,6 +142,15 @@ def test_published_snapshots_equal_a_walk_through_the_answers(spark, data_dir):
     assert [(*row[:-2], *map(json.loads, row[-2:])) for row in published] == sorted(expected, key=lambda row: row[:2])
 
 
+def test_the_collector_publishes_the_same_records_but_for_their_prefixes(spark, odd_dir):
+    collected = run_collector(spark, odd_dir)
+    for feed, plain in {ASSET: publishing.publish_asset_feed, RATE: publishing.publish_rate_feed}.items():
+        expected = plain(spark, odd_dir).drop("element_no", "pair_name")
+        found = fetch(collected.where(f"feed = '{feed}'"), *expected.columns)
+        assert all(name.startswith(f"{feed}_") for row in found for name in json.loads(row[-1]))
+        assert [(*row[:-2], *(text.replace(f'"{feed}_', '"') for text in row[-2:])) for row in found] == fetch(expected)
+
+
 def test_publishing_counts_what_it_leaves_out_and_appends_in_order(spark, tmp_path):
     def snapshot(**prices):
         symbols = {
@@ -199,7 +209,7 @@ def test_kafka_messages_become_records_and_back(spark):
     )
     received = from_kafka(messages)
     assert [value for _, value in fetch(received, "record_id", "msg_value")] == [b"3", b"1", b"2"]
-    assert fetch(to_kafka(received, ["record_id"])) == fetch(messages, "key", "value")
+    assert fetch(to_kafka(received, "record_id")) == fetch(messages, "key", "value")
     assert KafkaTopic(spark, RATE, "rates", "broker.invalid:9092").source_options() == {
         "subscribe": "rates",
         "startingOffsets": "earliest",

@@ -10,20 +10,22 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tickloom.catalog import JOBS, STREAMS
+from tickloom.market import ASSET, RATE
 from tickloom.plans.upkeep.converted import adopt
 from tickloom.session import build_session
-from tickloom.settings import MissingSettings, Settings
+from tickloom.settings import CollectorSettings, MissingSettings, Settings
 from tickloom.sources.compaction import compact
 from tickloom.sources.lake import Lake
+from tickloom.sources.tables import responses_path
 from tickloom.streaming.collecting import publish_new_answers
-from tickloom.streaming.processor import process, process_with_backfill, show_previews, summarise
+from tickloom.streaming.processor import daily_cycle, process, process_with_backfill, show_previews, summarise_additions
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and give its exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("tickloom").setLevel(logging.INFO)
+    logging.getLogger("tickloom").setLevel(os.environ.get("TICKLOOM_LOG_LEVEL", Settings.log_level).upper())
     try:
         options.command(options)
     except MissingSettings as error:
@@ -42,12 +44,13 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     publish = command("publish", _publish, "publish newly landed vendor answers to the two topics")
-    publish.add_argument("data_dir", help="folder with listing_responses.parquet and market_responses.parquet")
+    publish.add_argument("data_dir", nargs="?", help="data folder to take the answers from, instead of the settings")
     publish.add_argument("--quote", action="append", help="publish assets in this quote only; may be repeated")
     publish.add_argument("--pair", action="append", nargs=2, metavar=("BASE", "QUOTE"), help="likewise for rates")
 
     command("process", _process, "convert new records, and update candles and totals")
-    command("backfill", _backfill, "process, then add the pairs that late ticks have lost")
+    command("backfill", _backfill, "process, then add the pairs that the stream has lost")
+    command("cycle", _cycle, "convert, add lost pairs and compact: a day's upkeep of the converted table")
 
     take_over = command("adopt", _adopt, "take over pairs that another job joined earlier")
     take_over.add_argument("path", help="Parquet table with the prefixed fields of both feeds")
@@ -66,13 +69,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _deployment() -> tuple[SparkSession, Settings]:
-    settings = Settings.from_environment(os.environ)
+def _deployment(kind: type[Settings] = Settings, **overrides: str) -> tuple[SparkSession, Settings]:
+    settings = kind.from_environment({**os.environ, **overrides})
     return build_session(settings.spark_settings()), settings
 
 
 def _publish(options: argparse.Namespace) -> None:
-    publish_new_answers(*_deployment(), options.data_dir, options.quote, options.pair)
+    feeds = {"TICKLOOM_LISTING_SOURCE": ASSET, "TICKLOOM_MARKET_SOURCE": RATE} if options.data_dir else {}
+    sources = {name: responses_path(options.data_dir, feed) for name, feed in feeds.items()}
+    publish_new_answers(*_deployment(CollectorSettings, **sources), options.quote, options.pair)
 
 
 def _process(_: argparse.Namespace) -> None:
@@ -83,10 +88,15 @@ def _backfill(_: argparse.Namespace) -> None:
     process_with_backfill(*_deployment()).groupBy("cause").count().show()
 
 
+def _cycle(_: argparse.Namespace) -> None:
+    daily_cycle(*_deployment())
+
+
 def _adopt(options: argparse.Namespace) -> None:
     spark, settings = _deployment()
     lake = Lake(spark, settings.destination)
-    summarise(lake, adopt(lake.converted, options.path, settings.field_prefixes))
+    adopt(lake, options.path, settings.field_prefixes)
+    summarise_additions(lake)
 
 
 def _compact(options: argparse.Namespace) -> None:

@@ -3,20 +3,19 @@
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import utc_day
 from tickloom.market import PAIR_TOLERANCE
 from tickloom.operators.joins import Salting, Side, interval_join
 from tickloom.operators.ticks import last_deliveries, priced
+from tickloom.workspace import materialize
 
 PAIR_KEY = ("asset_tick_id", "rate_tick_id")
 # What "first" and "last" mean among pairs.
 PAIR_ORDER = ("rate_ts", "asset_ts", "asset_tick_id")
 
-MAX_LISTED_QUOTES = 1000
-
 
 def prefixed(rows: DataFrame, prefix: str) -> DataFrame:
     """The rows with ``prefix`` before every column name."""
@@ -87,14 +86,16 @@ def with_record_ids(pairs: DataFrame) -> DataFrame:
     return pairs.withColumnsRenamed({"asset_tick_id": "asset_record_id", "rate_tick_id": "rate_record_id"})
 
 
-def rates_for(assets: DataFrame, rates: DataFrame, max_quotes: int = MAX_LISTED_QUOTES) -> DataFrame:
-    """Leave out the rates that no asset tick can match, as a filter that reaches the scan.
+def days_touched() -> list[Column]:
+    """Aggregates of some pairs: the days of their rates, which have their candles, and of their assets and totals."""
+    return [F.collect_set("day").alias("rate_days"), F.collect_set(utc_day("asset_ts")).alias("asset_days")]
+
+
+def rates_for(assets: DataFrame, rates: DataFrame) -> DataFrame:
+    """Leave out the rates that no asset tick can match.
 
-    Assets are quoted in a handful of stable coins, while the exchange lists every coin. Finding
-    that handful reads one column, and usually leaves so few rates that the join needs no shuffle.
-    With more than ``max_quotes`` quotes the rates stay as they are, and the join sorts them out.
+    Assets are quoted in a handful of stable coins, while the exchange lists every coin. That handful is
+    stored, so Spark knows its size and can drop the other rates right after their scan.
     """
-    quotes = [row.quote for row in assets.select("quote").distinct().limit(max_quotes + 1).collect()]
-    if len(quotes) > max_quotes:
-        return rates
-    return rates.where(F.col("base").isin(sorted(filter(None, quotes))))
+    quotes = materialize(assets.select(F.col("quote").alias("base")).distinct(), "quotes")
+    return rates.join(quotes, "base", "left_semi").select(*rates.columns)

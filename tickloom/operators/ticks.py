@@ -69,11 +69,11 @@ def last_deliveries(ticks: DataFrame) -> DataFrame:
     )
 
 
-def around_days(ticks: DataFrame, days: Collection[date], margin: timedelta = timedelta(0)) -> DataFrame:
-    """Ticks on the given UTC days or within ``margin`` of one. The outer bounds reach the scan."""
+def around_days(ticks: DataFrame, days: Collection[date], margin: timedelta = timedelta(0), ts: str = "ts") -> DataFrame:
+    """Rows whose ``ts`` is on the given UTC days or within ``margin`` of one. The outer bounds reach the scan."""
     if not days:
         return ticks.limit(0)
     first, last = (F.lit(datetime.combine(day, time(), UTC)) for day in (min(days), max(days)))
-    within_bounds = F.col("ts").between(shifted(first, -margin), shifted(last, DAY + margin))
-    near_a_day = utc_day(shifted("ts", -margin)).isin(*days) | utc_day(shifted("ts", margin)).isin(*days)
+    within_bounds = F.col(ts).between(shifted(first, -margin), shifted(last, DAY + margin))
+    near_a_day = utc_day(shifted(ts, -margin)).isin(*days) | utc_day(shifted(ts, margin)).isin(*days)
     return ticks.where(within_bounds & near_a_day)

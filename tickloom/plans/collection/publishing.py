@@ -21,7 +21,7 @@ from tickloom.sources.responses import (
     parse_now,
 )
 from tickloom.sources.tables import read_responses, read_ticks
-from tickloom.sources.topics import FolderTopic, Topic
+from tickloom.sources.topics import FolderTopic, Topic, numbered
 from tickloom.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -51,27 +51,30 @@ def publish_snapshots(
 
 def republish_assets(archive: DataFrame, topic: Topic) -> DataFrame:
     """Publish archived asset ticks under the keys that the live feed gave them, so that they compact."""
-    ticks = materialize(last_deliveries(priced(archive)), "ticks")
-    records = encode_assets(
-        ticks.withColumns({"market_cap": finite_or_null("market_cap"), TIME_FIELD: millisecond_text("ts")})
-    )
+    ticks = materialize(numbered(last_deliveries(priced(archive))), "ticks")
+    fields = {"market_cap": finite_or_null("market_cap"), TIME_FIELD: millisecond_text("ts")}
+    records = encode_assets(ticks.withColumns(fields), topic.field_prefix)
     topic.publish(records)
     return records
 
 
 def _publish(
-    entries: DataFrame, encode: Callable[[DataFrame], DataFrame], topic: Topic, order: Sequence[str]
+    entries: DataFrame, encode: Callable[[DataFrame, str], DataFrame], topic: Topic, order: Sequence[str]
 ) -> Publication:
-    """Parse the answers once: publish the usable entries and count the rest on the way."""
+    """Parse the answers once: publish the usable entries and count the rest on the way.
+
+    The entries come in ranges of answers, so sorting within each task puts them all in ``order``.
+    """
     problems = Observation()
     counted = entries.observe(
         problems,
         F.count_if(F.col("problem") == FAILED_RESPONSE).alias("failed_responses"),
         F.count_if(F.col("problem") == UNUSABLE_ENTRY).alias("unusable_entries"),
     )
-    records = parse_now(encode(counted.where(F.col("problem").isNull()).drop("problem")))
+    usable = counted.where(F.col("problem").isNull()).drop("problem").sortWithinPartitions(*order)
+    records = parse_now(encode(numbered(usable), topic.field_prefix))
     log.info("left out %(failed_responses)d failed responses and %(unusable_entries)d entries", problems.get)
-    topic.publish(records, order)
+    topic.publish(records)
     return Publication(records, **problems.get)
 
 

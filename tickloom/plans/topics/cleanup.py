@@ -11,7 +11,7 @@ from tickloom.functions.times import shifted
 from tickloom.market import ASSET, TOPIC_RETENTION
 from tickloom.operators.ticks import SERIES, TICK_KEY, last_deliveries, priced
 from tickloom.sources.records import decode
-from tickloom.sources.tables import both_feeds, read_records, records_to_decode
+from tickloom.sources.tables import both_feeds, read_records
 from tickloom.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -81,7 +81,7 @@ def compaction_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per lost tick, with the id of its last record and the cause.
     """
-    return lost_to_compaction(records_to_decode(spark, data_dir, ASSET), ASSET)
+    return lost_to_compaction(read_records(spark, data_dir, ASSET), ASSET)
 
 
 def expire_old_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def as_archived(deliveries: DataFrame) -> DataFrame:
 
 def merge_ticks(table: DayTable, deliveries: DataFrame) -> list[date]:
     """Insert new ticks and apply corrections. Returns the days rewritten: those with a real change."""
-    table.finish_upsert()
+    table.finish_change()
     incoming = materialize(as_archived(deliveries), "incoming")
     values = F.struct("price", "market_cap")
     stored = table.read(days_of(incoming)).select(*TICK_KEY, values.alias("stored"))

@@ -1,45 +1,38 @@
 """Upkeep of the converted table: adding what the stream missed or never saw, and merging its small files."""
 
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, slot
 from tickloom.market import ASSET, FEEDS, RATE
-from tickloom.operators.pairs import PAIR_KEY, in_local_terms, pair_ticks, with_conversion, with_record_ids
+from tickloom.operators.pairs import PAIR_KEY, days_touched, in_local_terms, pair_ticks, with_conversion, with_record_ids
 from tickloom.operators.ticks import SERIES, is_timely
 from tickloom.plans.inputs import archive_pairs, topic_ticks
 from tickloom.session import scoped_settings
 from tickloom.sources.compaction import compact
-from tickloom.sources.day_table import DayTable, days_of
 from tickloom.sources.lake import Lake
 from tickloom.sources.records import NUMBER_FIELDS, TIME_FIELD
-from tickloom.workspace import materialize, new_folder
+from tickloom.workspace import Scratch, materialize, new_folder
 
 RUNS_PER_DAY = 3
 
 
-def backfill(table: DayTable, assets: DataFrame, rates: DataFrame) -> DataFrame:
-    """Append the pairs with an untimely tick that the table lacks, and return them with their ``cause``.
+def backfill(lake: Lake, assets: DataFrame, rates: DataFrame) -> DataFrame:
+    """Append all pairs of these ticks that the converted table lacks, and return them with their ``cause``.
 
-    Untimely ticks are few, so the two joins that start from them cost far less than pairing again.
+    The cause is the untimely side. A pair of timely ticks can be lost too, behind a ``watermark`` that
+    future-dated ticks have pushed ahead.
     """
     assets, rates = (ticks.withColumn("untimely", ~is_timely()) for ticks in (assets, rates))
-    untimely = F.col("untimely")
-    candidates = pair_ticks(assets.where(untimely), rates).unionByName(
-        pair_ticks(assets.where(~untimely), rates.where(untimely))
-    )
-    cause = F.when(~F.col("rate_untimely"), "asset").when(~F.col("asset_untimely"), "rate").otherwise("both")
-    candidates = materialize(candidates.withColumn("cause", cause), "candidates")
-    added = materialize(table.missing(candidates, PAIR_KEY), "backfill")
-    table.append(added)
-    return added
+    asset, rate = F.col("asset_untimely"), F.col("rate_untimely")
+    cause = F.when(asset & rate, "both").when(asset, ASSET).when(rate, RATE).otherwise("watermark")
+    return _append_missing(lake, pair_ticks(assets, rates).withColumn("cause", cause))
 
 
-def adopt(table: DayTable, path: str, field_prefixes: Mapping[str, str]) -> list[date]:
-    """Append the pairs that another job left at ``path``, unless the table has them, and return their days.
+def adopt(lake: Lake, path: str, field_prefixes: Mapping[str, str]) -> DataFrame:
+    """Append the pairs that another job left at ``path``, unless the converted table has them, and return those.
 
     Their columns are the JSON fields of the two ticks, each with its feed's prefix. They have no
     offsets, so a delivery's id is made from its values. It is negative, and any live delivery wins over it.
@@ -47,8 +40,8 @@ def adopt(table: DayTable, path: str, field_prefixes: Mapping[str, str]) -> list
     if field_prefixes[ASSET] == field_prefixes[RATE]:
         raise ValueError("the two feeds need different field prefixes")
     # A base such as 007 must not come back from its folder's name as a number.
-    with scoped_settings(table.spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
-        joined = table.spark.read.parquet(path)
+    with scoped_settings(lake.spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
+        joined = lake.spark.read.parquet(path)
 
     def side(feed: str) -> list[Column]:
         prefix = field_prefixes[feed]
@@ -57,9 +50,22 @@ def adopt(table: DayTable, path: str, field_prefixes: Mapping[str, str]) -> list
         delivery = {"tick_id": F.xxhash64(*tick.values()).bitwiseOR(-(2**63)), "received_at": tick["ts"]}
         return [value.alias(f"{feed}_{name}") for name, value in (tick | delivery).items()]
 
-    pairs = materialize(with_conversion(joined.select(*side(ASSET), *side(RATE)).distinct()), "adopted")
-    table.append(table.missing(pairs, PAIR_KEY))
-    return days_of(pairs)
+    return _append_missing(lake, with_conversion(joined.select(*side(ASSET), *side(RATE)).distinct()))
+
+
+def _append_missing(lake: Lake, pairs: DataFrame) -> DataFrame:
+    """The days are noted first, because after a stop the pairs would no longer be missing."""
+    with Scratch() as scratch:
+        added = materialize(lake.converted.missing(scratch.store(pairs, "candidates"), PAIR_KEY), "added-pairs")
+    lake.additions.note(added.agg(*days_touched()).first().asDict())
+    lake.converted.append(added)
+    return added
+
+
+def partition_contents() -> list[Column]:
+    """Aggregates that tell whether some pairs are all there: their first and last time, and a checksum."""
+    first, last = F.min("rate_ts").alias("first_ts"), F.max("rate_ts").alias("last_ts")
+    return [first, last, F.sum("converted_price").alias("price_sum")]
 
 
 def backfill_late_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +74,9 @@ def backfill_late_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per added pair of records; ``cause`` says which side was untimely.
     """
     assets, rates = (materialize(topic_ticks(spark, data_dir, feed), f"{feed}-ticks") for feed in FEEDS)
-    table = Lake(spark, new_folder(spark, "lake")).converted
-    table.append(pair_ticks(assets.where(is_timely()), rates.where(is_timely())))
-    return with_record_ids(in_local_terms(backfill(table, assets, rates))).select(
+    lake = Lake(spark, new_folder(spark, "lake"))
+    lake.converted.append(pair_ticks(assets.where(is_timely()), rates.where(is_timely())))
+    return with_record_ids(in_local_terms(backfill(lake, assets, rates))).select(
         "asset_record_id", "rate_record_id", "base", "quote", "asset_ts", "rate_ts", "converted_price", "day", "cause"
     )
 
@@ -85,9 +91,5 @@ def compact_converted_table(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = materialize(pairs, "pairs", partition_by=["run"])
     for run in range(RUNS_PER_DAY):
         lake.converted.append(pairs.where(F.col("run") == run))
-    contents = [
-        F.min("rate_ts").alias("first_ts"),
-        F.max("rate_ts").alias("last_ts"),
-        F.sum("converted_price").alias("price_sum"),
-    ]
-    return compact(lake.converted, measures=contents).withColumnsRenamed({"asset_base": "base", "rows": "pairs"})
+    report = compact(lake.converted, measures=partition_contents())
+    return report.withColumnsRenamed({"asset_base": "base", "rows": "pairs"})

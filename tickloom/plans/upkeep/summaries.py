@@ -33,7 +33,7 @@ def refresh_candles(table: DayTable, assets: DataFrame, rates: DataFrame, since:
         pairs.select("asset_base", "rate_quote", *PAIR_ORDER, "converted_price", "day", is_new.alias("is_new")), "pairs"
     )
     touched = days_of(pairs.where("is_new"))
-    return table.replace_days(converted_candles(pairs.where(F.col("day").isin(touched))))
+    return table.replace_partitions(converted_candles(pairs.where(F.col("day").isin(touched))))
 
 
 def revise_totals(table: DayTable, assets: DataFrame, rates: DataFrame, since: datetime) -> DataFrame:
@@ -41,7 +41,7 @@ def revise_totals(table: DayTable, assets: DataFrame, rates: DataFrame, since: d
 
     That is so where one of the counted deliveries is new, or where the instant's first rate is.
     """
-    table.finish_upsert()
+    table.finish_change()
     reached = days_of(_days_reached(assets, since).union(_days_reached(rates, since, PAIR_TOLERANCE)))
     assets = around_days(assets, reached)
     totals = market_cap_totals(last_deliveries(priced(assets)), F.max("received_at").alias("received_at"))

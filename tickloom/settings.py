@@ -1,7 +1,11 @@
 """Settings of the processor and the collector. Nothing about a deployment is written in code."""
 
-from collections.abc import Mapping
+import json
+import logging
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field, fields
+from typing import ClassVar, Self
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +14,6 @@ from tickloom.sources.topics import FolderTopic, KafkaTopic, Topic
 
 ENVIRONMENT_PREFIX = "TICKLOOM_"
 
-_ALWAYS_REQUIRED = ("asset_topic", "rate_topic", "destination")
 _REQUIRED_TOGETHER = ("store_endpoint", "store_access_key", "store_secret_key")
 
 
@@ -26,36 +29,57 @@ class MissingSettings(ValueError):
 class Settings:
     """Sources, destination and object store.
 
-    With ``brokers`` the two topics are Kafka topics, and without they are folders. The store
-    settings are for an S3-compatible service; give all three or, for any other storage, none.
-    The join splits each of the comma-separated ``hot_quotes`` into ``hot_quote_parts`` parts.
+    With ``brokers`` the two topics are Kafka topics, and without they are folders. ``kafka_options`` is a
+    JSON object of further options for Spark's connector. The store settings are for an S3-compatible
+    service; give its endpoint and both keys or, for any other storage, none. The join splits each of the
+    comma-separated ``hot_quotes`` into ``hot_quote_parts`` parts. With ``keep_repeats`` the converted
+    table gets a row for every two deliveries that pair, and not only for each run's last.
     """
 
+    required: ClassVar[tuple[str, ...]] = ("asset_topic", "rate_topic", "destination")
+
     asset_topic: str = ""
     rate_topic: str = ""
     destination: str = ""
     checkpoint: str = ""
     brokers: str = ""
+    kafka_options: str = field(default="{}", repr=False)
     asset_field_prefix: str = ""
     rate_field_prefix: str = ""
     hot_quotes: str = MAIN_STABLE_COIN
-    hot_quote_parts: int | str = HOT_QUOTE_PARTS
+    hot_quote_parts: int = HOT_QUOTE_PARTS
+    keep_repeats: bool = False
     store_endpoint: str = ""
     store_access_key: str = field(default="", repr=False)
     store_secret_key: str = field(default="", repr=False)
+    store_attempts: int = 5
+    store_connect_timeout_ms: int = 30_000
+    store_timeout_ms: int = 200_000
+    log_level: str = "INFO"
 
     def __post_init__(self) -> None:
         uses_store = any(getattr(self, name) for name in _REQUIRED_TOGETHER)
-        required = _ALWAYS_REQUIRED + (_REQUIRED_TOGETHER if uses_store else ())
+        required = self.required + (_REQUIRED_TOGETHER if uses_store else ())
         missing = [_variable(name) for name in required if not getattr(self, name)]
         if missing:
             raise MissingSettings(missing)
 
     @classmethod
-    def from_environment(cls, environment: Mapping[str, str]) -> "Settings":
+    def from_environment(cls, environment: Mapping[str, str]) -> Self:
         """Read each setting from the variable ``TICKLOOM_`` plus its name in capitals."""
-        given = {setting.name: environment.get(_variable(setting.name)) for setting in fields(cls)}
-        return cls(**{name: value for name, value in given.items() if value})
+        given = {setting: environment.get(_variable(setting.name)) for setting in fields(cls)}
+        return cls(**{setting.name: _parsed(text, setting.type) for setting, text in given.items() if text})
+
+    @contextmanager
+    def logging(self) -> Iterator[None]:
+        """Let the library log at ``log_level`` inside the block."""
+        logger = logging.getLogger("tickloom")
+        earlier = logger.level
+        logger.setLevel(self.log_level.upper())
+        try:
+            yield
+        finally:
+            logger.setLevel(earlier)
 
     @property
     def stream_folder(self) -> str:
@@ -76,7 +100,7 @@ class Settings:
         name = self.asset_topic if feed == ASSET else self.rate_topic
         prefix = self.field_prefixes[feed]
         if self.brokers:
-            return KafkaTopic(spark, feed, name, self.brokers, field_prefix=prefix)
+            return KafkaTopic(spark, feed, name, self.brokers, json.loads(self.kafka_options), field_prefix=prefix)
         return FolderTopic(spark, feed, name, field_prefix=prefix)
 
     def spark_settings(self) -> dict[str, str]:
@@ -89,9 +113,26 @@ class Settings:
             "secret.key": self.store_secret_key,
             "path.style.access": "true",
             "connection.ssl.enabled": str(not self.store_endpoint.startswith("http://")).lower(),
+            "attempts.maximum": str(self.store_attempts),
+            "connection.establish.timeout": str(self.store_connect_timeout_ms),
+            "connection.timeout": str(self.store_timeout_ms),
         }
         return {f"spark.hadoop.fs.s3a.{name}": value for name, value in store.items()}
 
 
+@dataclass(frozen=True)
+class CollectorSettings(Settings):
+    """Also the two places where the vendors' answers land."""
+
+    required = ("listing_source", "market_source", *Settings.required)
+
+    listing_source: str = ""
+    market_source: str = ""
+
+
+def _parsed(text: str, kind: type) -> str | int | bool:
+    return text.lower() in ("1", "true", "yes") if kind is bool else kind(text)
+
+
 def _variable(name: str) -> str:
     return ENVIRONMENT_PREFIX + name.upper()

@@ -1,67 +1,25 @@
-"""Rewriting a table's many small files into few, without a moment in which it is incomplete.
+"""Rewriting a table's many small files into few, at the table's own path.
 
-The chosen days are written to a copy beside the table and checked. Then one small marker file names
-that copy as the table's successor, and says in which earlier folders the other days stay. Readers
-see the old files until that marker exists and the new ones after. Nothing is deleted: superseded
-days and abandoned copies are for their owner to remove.
+The chosen days are written to a stage beside the table and checked. Only then are they swapped in, by
+two renames a day, and the superseded files kept aside. A stop at any point loses nothing.
 """
 
-import json
-import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Collection
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.sources import files
 from tickloom.sources.day_table import DayTable
-from tickloom.workspace import materialize_measuring
+from tickloom.workspace import Scratch
 
 TARGET_FILE_BYTES = 128 * 2**20
 
-_COPY = ".compacted-"
-_MARKERS = ".compactions"
-
 
 class CompactionError(RuntimeError):
     """The compacted copy differs from the table, which therefore stays as it was."""
 
 
-@dataclass(frozen=True)
-class CompactedTable(DayTable):
-    """A copy, which takes all new rows, and the days that it has ``inherited`` in earlier folders."""
-
-    inherited: Mapping[str, Collection[date]] = field(default_factory=dict)
-
-    def days(self) -> list[date]:
-        return sorted(set().union(*_days_by_folder(self).values()))
-
-    def read(self, days: Collection[date] | None = None, with_files: bool = False) -> DataFrame:
-        parts = [super().read(days, with_files)]
-        for folder, held in self.inherited.items():
-            if wanted := [day for day in held if days is None or day in days]:
-                parts.append(replace(self, path=folder, inherited={}).read(wanted, with_files))
-        return reduce(DataFrame.union, parts)
-
-    def write_arranged(self, rows: DataFrame, mode: str = "errorifexists", scope: str = "static") -> list[date]:
-        if mode == "overwrite" and self.inherited:
-            raise ValueError(f"some days of {self.path} lie in earlier folders; compact them all before overwriting")
-        return super().write_arranged(rows, mode, scope)
-
-
-def current(table: DayTable) -> DayTable:
-    """The table as its last finished compaction left it, or the table itself if there was none."""
-    finished, origin = _finished_copies(table), _origin(table)
-    if not finished:
-        return table
-    marker = json.loads(files.read_text(table.spark, f"{origin}{_MARKERS}/{finished[-1]}"))
-    inherited = {origin + suffix: [date.fromisoformat(day) for day in days] for suffix, days in marker.items()}
-    return _copy(table, finished[-1], inherited)
-
-
 def compact(
     table: DayTable,
     target_bytes: int = TARGET_FILE_BYTES,
@@ -70,73 +28,60 @@ def compact(
 ) -> DataFrame:
     """Rewrite the partitions of some ``days``, by default all, as time-ordered files of about ``target_bytes``.
 
-    No partition gets more files than it had, and no other day is read. The table's first ordering
-    column must be its time. Returns one row per rewritten partition, with its ``rows``, any other
-    ``measures`` of the new files, ``files_before`` and ``files_after``.
+    No other day is read. The table's first ordering column must be its time. Returns one row per rewritten
+    partition, with its ``rows``, any other ``measures`` of the new files, ``files_before`` and ``files_after``.
     """
-    table = current(table)
-    days = set(table.days() if days is None else days)
-    untouched = {folder: sorted(held - days) for folder, held in _days_by_folder(table).items() if held - days}
-    name = f"{len(_finished_copies(table)) + 1:06d}-{uuid.uuid4().hex}"
-    copy, keys = _copy(table, name, untouched), _partition_keys(table)
-    stored = table.read(days, with_files=True)
-    pieces = F.least("files", F.ceil(F.col("bytes") / target_bytes))
-    full_files = F.greatest(F.max(pieces), F.ceil(F.sum("bytes") / target_bytes))
-    before, tasks = materialize_measuring(_inventory(table, stored), "inventory", full_files)
-
-    # A large partition is cut into equal spans of time. They go to consecutive tasks, and so into separate files.
-    tasks = max(tasks or 0, table.spark.sparkContext.defaultParallelism)
-    progress = (F.unix_micros(table.order[0]) - F.col("start")) / (F.col("end") - F.col("start") + 1)
-    task = F.pmod(F.hash(*keys) + F.floor(progress * pieces), tasks).cast("int").alias("task")
-    copy.write_arranged(copy.laid_out(stored.join(before, keys), task).repartitionById(tasks, "task").drop("task"))
-
-    after = _file_count(_inventory(copy, copy.read(days, with_files=True), *measures), "files_after")
-    report, differs = materialize_measuring(
-        after.join(_file_count(before, "files_before"), [*keys, "rows", "checksum"], "full"),
-        "compaction",
-        F.bool_or(F.col("files_before").isNull() | F.col("files_after").isNull()),
-    )
-    if differs:
-        raise CompactionError(f"{copy.path} does not hold the rows of {table.path}")
-    marker = {folder.removeprefix(_origin(table)): held for folder, held in untouched.items()}
-    files.write_once(table.spark, f"{_origin(table)}{_MARKERS}/{name}", json.dumps(marker, default=date.isoformat))
-    return report.select(*report.drop("checksum", "files_after").columns, "files_after")
+    keys = _partition_keys(table)
+    with Scratch() as scratch, table.staging(keep_files=True) as copy:
+        stored = table.read(days, with_files=True)
+        before, size = scratch.store_measuring(_inventory(table, stored), "inventory", F.zeroifnull(F.sum("bytes")))
+        pieces = before.select(*keys, "rows", F.ceil(F.col("bytes") / target_bytes).alias("pieces"))
+
+        # The pieces of a partition go to consecutive tasks, and so into separate files.
+        tasks = max(size // target_bytes + 1, table.spark.sparkContext.defaultParallelism)
+        task = F.pmod(F.hash(*keys) + F.col("piece"), tasks).cast("int").alias("task")
+        arranged = copy.laid_out(_with_piece(table, stored, pieces, scratch), task).repartitionById(tasks, "task")
+        copy.write_arranged(arranged.drop("task"))
+
+        after = _file_count(_inventory(copy, copy.read(with_files=True), *measures), "files_after")
+        report, differs = scratch.store_measuring(
+            after.join(_file_count(before, "files_before"), [*keys, "rows", "checksum"], "full"),
+            "compaction",
+            F.bool_or(F.col("files_before").isNull() | F.col("files_after").isNull()),
+        )
+        if differs:
+            raise CompactionError(f"{copy.path} does not hold the rows of {table.path}")
+        return scratch.keep(report).select(*report.drop("checksum", "files_after").columns, "files_after")
+
+
+def _with_piece(table: DayTable, stored: DataFrame, pieces: DataFrame, scratch: Scratch) -> DataFrame:
+    """Number the rows' files from 0, so that those of a partition hold equally many rows however the ticks burst.
+
+    A row's place is the count of rows in the seconds before its own, plus a hashed place within that
+    second. So no partition is sorted as a whole, and even one second can be shared between files.
+    """
+    keys, count = _partition_keys(table), F.col("count")
+    timed = stored.drop("file_bytes").withColumn("second", F.unix_seconds(table.order[0]))
+    seconds = timed.join(pieces.where("pieces > 1"), keys).groupBy(*pieces.columns, "second").count()
+    seconds = seconds.withColumn("earlier", F.sum(count).over(Window.partitionBy(*keys).orderBy("second")) - count)
+    place = F.col("earlier") + F.pmod(F.xxhash64(*timed.columns), count)
+    placed = timed.join(scratch.store(seconds, "rows-per-second"), [*keys, "second"], "left")
+    return placed.withColumn("piece", F.zeroifnull(F.floor(place * F.col("pieces") / F.col("rows"))))
 
 
 def _inventory(table: DayTable, stored: DataFrame, *measures: Column) -> DataFrame:
-    time = F.unix_micros(table.order[0])
     return stored.groupBy(*_partition_keys(table)).agg(
         F.count("*").alias("rows"),
         F.bit_xor(F.xxhash64(*stored.drop("file_bytes").columns)).alias("checksum"),
         *measures,
         F.count("file_bytes").alias("files"),
         F.sum("file_bytes").alias("bytes"),
-        F.min(time).alias("start"),
-        F.max(time).alias("end"),
     )
 
 
 def _file_count(inventory: DataFrame, name: str) -> DataFrame:
-    return inventory.drop("bytes", "start", "end").withColumnRenamed("files", name)
-
-
-def _days_by_folder(table: DayTable) -> dict[str, set[date]]:
-    inherited = table.inherited if isinstance(table, CompactedTable) else {}
-    return {folder: set(days) for folder, days in {**inherited, table.path: DayTable.days(table)}.items()}
-
-
-def _copy(table: DayTable, name: str, inherited: Mapping[str, Collection[date]]) -> CompactedTable:
-    path = f"{_origin(table)}{_COPY}{name}"
-    return CompactedTable(table.spark, path, table.schema, table.order, table.asset_column, inherited)
+    return inventory.drop("bytes").withColumnRenamed("files", name)
 
 
 def _partition_keys(table: DayTable) -> list[str]:
     return ["day", table.asset_column] if table.asset_column else ["day"]
-
-
-def _origin(table: DayTable) -> str:
-    return table.path.partition(_COPY)[0]
-
-
-def _finished_copies(table: DayTable) -> list[str]:
-    return files.child_names(table.spark, f"{_origin(table)}{_MARKERS}")

@@ -1,163 +1,22 @@
 """Parquet tables partitioned by UTC day, and optionally by asset within the day."""
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tickloom.session import scoped_settings, where_unset
-from tickloom.sources import files
-from tickloom.workspace import new_folder
+from tickloom.sources.table import Table
 
-ASSET_FOLDER = "asset"
 
-_UPSERTS = "_upserts"
-_DONE = ".done"
-_WRITE_DEFAULTS = {
-    # Unlike Spark's default encoding this one has statistics, so scans can skip by time.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Opening a file costs more than filling it with a few rows, so small writes stay parallel too.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-}
-# On a mounted file system Hadoop puts a checksum file beside every file, which doubles the files of
-# a table that has many already. Parquet pages carry checksums of their own.
-_WITHOUT_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-# On a mounted file system, listing this many folders takes less time than starting a job to do it.
-_MOUNTED_READ_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
+class DayTable(Table):
+    """A table whose schema must hold ``day date``."""
 
-
-def asset_folder(base: Column) -> Column:
-    """A folder name for a base that any file system can hold and that no other base shares.
-
-    Upper-case names are used as they are. Others, which may be long, differ only in case or hold
-    any character, become their readable part and a digest. The base itself is stored in the rows.
-    """
-    readable = F.substring(F.regexp_replace(base, "[^A-Za-z0-9]", "_"), 1, 24)
-    return F.when(base.rlike(r"\A[A-Z0-9]{1,64}\z"), base).otherwise(F.concat_ws("-", readable, F.md5(base)))
-
-
-def days_of(rows: DataFrame) -> list[date]:
-    """The different values of ``day``. The calendar bounds their number, not the rows."""
-    return sorted(row.day for row in rows.select("day").distinct().collect())
-
-
-@dataclass(frozen=True)
-class DayTable:
-    """A table with a declared schema, which must hold ``day date``. It takes one writer at a time.
-
-    Each file is sorted by ``order``. With ``asset_column``, every day has a folder per asset.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-    order: Sequence[str] = ()
-    asset_column: str | None = None
-
-    @property
-    def partition_columns(self) -> list[str]:
-        """The columns that name the folders, outermost first."""
-        return ["day", ASSET_FOLDER] if self.asset_column else ["day"]
+    partition = "day"
 
     def days(self) -> list[date]:
         """The stored days, found from folder names alone."""
-        names = files.child_names(self.spark, self.path)
-        return [date.fromisoformat(name.removeprefix("day=")) for name in names if name.startswith("day=")]
-
-    def read(self, days: Collection[date] | None = None, with_files: bool = False) -> DataFrame:
-        """The whole table, or some days of it; the other days are not even listed.
-
-        ``with_files`` adds ``file_bytes``, which is a file's size in its first row and null in the others.
-        """
-        if days is None:
-            folders = [self.path] if files.exists(self.spark, self.path) else []
-        else:
-            wanted = {f"day={day}" for day in days}
-            folders = [f"{self.path}/{name}" for name in files.child_names(self.spark, self.path) if name in wanted]
-        empty = empty_rows(self.spark, f"{self.schema}, file_bytes bigint" if with_files else self.schema)
-        if not folders:
-            return empty
-        schema = f"{self.schema}, {ASSET_FOLDER} string" if self.asset_column else self.schema
-        defaults = _MOUNTED_READ_DEFAULTS if files.is_mounted(self.spark, self.path) else {}
-        with scoped_settings(self.spark, where_unset(self.spark, defaults)):
-            stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        if with_files:
-            stored = stored.withColumn("file_bytes", F.expr("if(_metadata.row_index = 0, _metadata.file_size, null)"))
-        return stored.select(*empty.columns)
+        return [date.fromisoformat(name) for name in self.partition_names()]
 
-    def overwrite(self, rows: DataFrame) -> list[date]:
-        """Make ``rows`` the whole table. Like the other writes, it returns the days written."""
-        return self._write(rows, "overwrite")
 
-    def append(self, rows: DataFrame) -> list[date]:
-        """Add ``rows``."""
-        return self._write(rows, "append")
-
-    def replace_days(self, rows: DataFrame) -> list[date]:
-        """Replace the partitions that ``rows`` fall into, and leave all other files as they are."""
-        return self._write(rows, "overwrite", scope="dynamic")
-
-    def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose key their day does not hold yet. ``rows`` are read twice."""
-        return rows.join(self.read(days_of(rows)), list(key), "left_anti")
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[date]:
-        """Insert ``rows`` or let them replace the stored rows of their key. ``rows`` are read thrice.
-
-        The days concerned are their own input. So their new contents are first written elsewhere and
-        noted in a journal, from which a replacement that stopped midway can be done again.
-        """
-        self.finish_upsert()
-        kept = self.read(days_of(rows)).join(rows, list(key), "left_anti")
-        staged, journal = new_folder(self.spark, "upsert"), f"{self.path}/{_UPSERTS}"
-        kept.unionByName(rows.select(*kept.columns)).write.parquet(staged)
-        files.write_once(self.spark, f"{journal}/{len(files.child_names(self.spark, journal)):09d}", staged)
-        return self.finish_upsert()
-
-    def finish_upsert(self) -> list[date]:
-        """Replace the days of the last upsert, unless that is done."""
-        journal = f"{self.path}/{_UPSERTS}"
-        last = max(files.child_names(self.spark, journal), default=_DONE)
-        if last.endswith(_DONE):
-            return []
-        staged = files.read_text(self.spark, f"{journal}/{last}")
-        days = self.replace_days(self.spark.read.schema(self.schema).parquet(staged))
-        files.write_once(self.spark, f"{journal}/{last}{_DONE}")
-        return days
-
-    def laid_out(self, rows: DataFrame, *extra: Column) -> DataFrame:
-        """The table's columns of ``rows``, with the asset's folder name if the table has such folders."""
-        folder = [asset_folder(F.col(self.asset_column)).alias(ASSET_FOLDER)] if self.asset_column else []
-        return rows.select(*self._empty().columns, *folder, *extra)
-
-    def write_arranged(self, rows: DataFrame, mode: str = "errorifexists", scope: str = "static") -> list[date]:
-        """Write rows that are laid out and already spread over tasks the way the files should be."""
-        session = rows.sparkSession
-        options = files.own_attempt() | (_WITHOUT_SIDE_FILES if self.asset_column else {})
-        written = Observation()
-        with scoped_settings(session, where_unset(session, _WRITE_DEFAULTS)):
-            (
-                rows.observe(written, F.collect_set("day").alias("days"))
-                .sortWithinPartitions(*self.partition_columns, *self.order)
-                .write.mode(mode)
-                .options(partitionOverwriteMode=scope, **options)
-                .partitionBy(*self.partition_columns)
-                .parquet(self.path)
-            )
-        return sorted(written.get["days"])
-
-    def _write(self, rows: DataFrame, mode: str, scope: str = "static") -> list[date]:
-        # Rebalancing gives a small partition one file, and cuts a hot day or asset into many. Spark
-        # drops the hint unless adaptive execution is on, which it is not in a stateful stream's session.
-        with scoped_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            return self.write_arranged(self.laid_out(rows).hint("rebalance", *self.partition_columns), mode, scope)
-
-    def _empty(self) -> DataFrame:
-        return empty_rows(self.spark, self.schema)
-
-
-def empty_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows of this schema, in a form that the optimizer knows to be empty."""
-    return spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+def days_of(rows: DataFrame) -> list[date]:
+    """The different values of ``day``. The calendar bounds their number, not the rows."""
+    return DayTable.partitions_of(rows)

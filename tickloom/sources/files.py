@@ -2,6 +2,7 @@
 
 import secrets
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything is at a path, which may be a pattern."""
+    system, located = locate(spark, pattern)
+    return bool(system.globStatus(located))
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder, without hidden ones; none if the folder is missing."""
     system, located = locate(spark, path)
@@ -21,10 +28,23 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def size_in_bytes(spark: SparkSession, pattern: str) -> int:
-    """The size of all files at or below a path, which may be a pattern that matches several or none."""
-    system, located = locate(spark, pattern)
-    return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(located) or ())
+def count_numbered(spark: SparkSession, folder: str) -> int:
+    """How many files a folder holds whose files are named 0, 1, 2 and so on. A few probes replace a listing."""
+    bound = 1
+    while exists(spark, f"{folder}/{bound - 1}"):
+        bound *= 2
+    return bisect_left(range(bound - 1), True, bound // 2, key=lambda number: not exists(spark, f"{folder}/{number}"))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder. If an object store had stopped halfway through that, move the files that the target lacks."""
+    (system, old), (_, new) = locate(spark, source), locate(spark, target)
+    if system.exists(old) and not system.exists(new):
+        if not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+            raise OSError(f"could not move {source} to {target}")
+    elif system.isDirectory(old):
+        for name in child_names(spark, source):
+            move(spark, f"{source}/{name}", f"{target}/{name}")
 
 
 def is_mounted(spark: SparkSession, path: str) -> bool:

@@ -4,8 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from tickloom.sources.compaction import current
 from tickloom.sources.day_table import DayTable
+from tickloom.sources.journal import Journal
 
 PAIR_SCHEMA = (
     "asset_tick_id bigint, rate_tick_id bigint, asset_base string, asset_quote string, asset_price double,"
@@ -28,8 +28,13 @@ class Lake:
 
     @property
     def converted(self) -> DayTable:
-        """Pairs of an asset tick and a rate tick, by day and asset; after a compaction, its result."""
-        return current(DayTable(self.spark, f"{self.root}/converted", PAIR_SCHEMA, ["rate_ts"], "asset_base"))
+        """Pairs of an asset tick and a rate tick, by day and asset."""
+        return DayTable(self.spark, f"{self.root}/converted", PAIR_SCHEMA, ["rate_ts"], "asset_base")
+
+    @property
+    def additions(self) -> Journal:
+        """The days of the pairs that the stream and the backfill have added to the converted table."""
+        return Journal(self.spark, f"{self.root}/converted.additions")
 
     @property
     def candles(self) -> DayTable:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import evaluated_once, finite_or_null
@@ -43,20 +43,23 @@ def decode_ticks(records: DataFrame, feed: str, field_prefix: str = "") -> DataF
     return decoded.select(F.col("record_id").alias("tick_id"), "tick.*", "received_at")
 
 
-def encode_assets(ticks: DataFrame) -> DataFrame:
+def encode_assets(ticks: DataFrame, field_prefix: str = "") -> DataFrame:
     """Add ``msg_key`` and ``msg_value`` to asset ticks that hold their time text in ``last_updated``.
 
-    Compaction compares keys as bytes, so the key has one fixed spelling: ``{"BASE_updated": "TIME"}``.
+    Compaction compares keys as bytes, so the key has one fixed spelling and no prefix: ``{"BASE_updated": "TIME"}``.
     """
     key = F.concat(F.lit('{"'), ascii_escaped("base"), F.lit('_updated": "'), TIME_FIELD, F.lit('"}'))
-    return ticks.withColumn("symbol", F.concat("base", "quote")).withColumns(
-        {"msg_key": key, "msg_value": object_text(*NAME_FIELDS, *NUMBER_FIELDS[ASSET], TIME_FIELD)}
-    )
+    value = _prefixed_object(field_prefix, *NAME_FIELDS, *NUMBER_FIELDS[ASSET], TIME_FIELD)
+    return ticks.withColumn("symbol", F.concat("base", "quote")).withColumns({"msg_key": key, "msg_value": value})
 
 
-def encode_rates(ticks: DataFrame) -> DataFrame:
+def encode_rates(ticks: DataFrame, field_prefix: str = "") -> DataFrame:
     """Add ``msg_key`` and ``msg_value`` to rate ticks."""
-    time = second_text("ts").alias(TIME_FIELD)
-    return ticks.withColumns(
-        {"msg_key": object_text("symbol", time), "msg_value": object_text(*NAME_FIELDS, *NUMBER_FIELDS[RATE], time)}
-    )
+    key = _prefixed_object(field_prefix, "symbol", TIME_FIELD)
+    value = _prefixed_object(field_prefix, *NAME_FIELDS, *NUMBER_FIELDS[RATE], TIME_FIELD)
+    timed = ticks.withColumn(TIME_FIELD, second_text("ts"))
+    return timed.withColumns({"msg_key": key, "msg_value": value}).drop(TIME_FIELD)
+
+
+def _prefixed_object(prefix: str, *names: str) -> Column:
+    return object_text(*(F.col(name).alias(prefix + name) for name in names))

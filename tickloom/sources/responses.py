@@ -102,7 +102,10 @@ def _answers(responses: DataFrame, field: str) -> DataFrame:
         F.col("fetched_at").alias("received_at"),
         F.when(F.col("http_status") == 200, F.col("body")).alias("body"),
     )
-    parsed = with_object(landed.dropDuplicates(["response_id"]), "answer", "body", f"{field} variant")
+    # One shuffle brings an answer's copies together, spreads the parsing, and puts the tasks in publishing order.
+    tasks = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = landed.repartitionByRange(tasks, "response_id").dropDuplicates(["response_id"])
+    parsed = with_object(distinct, "answer", "body", f"{field} variant")
     answer = F.col("answer")
     return parsed.select("response_id", "received_at", answer.isNull().alias("failed"), answer[field].alias("content"))
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.market import ASSET, FEEDS, RATE
-from tickloom.sources import files
 
 TICK_SCHEMAS = {
     ASSET: "tick_id bigint, base string, quote string, price double, market_cap double,"
@@ -19,14 +18,15 @@ RESPONSE_SCHEMA = "response_id bigint, poll_id bigint, attempt int, fetched_at t
 
 _RESPONSE_TABLES = {ASSET: "listing_responses", RATE: "market_responses"}
 
-# Stored bytes of JSON: the least that is worth a task, and what gives every core enough splits without a shuffle.
-_MIN_BYTES_PER_TASK = 2**19
-_AMPLE_BYTES_PER_CORE = 2**24
+
+def ticks_path(data_dir: str, feed: str) -> str:
+    """Where a feed's archive lies."""
+    return f"{data_dir}/{feed}_ticks.parquet"
 
 
 def read_ticks(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """A feed's archive: one typed but uncleaned row per delivery of a tick."""
-    return spark.read.schema(TICK_SCHEMAS[feed]).parquet(f"{data_dir}/{feed}_ticks.parquet")
+    return spark.read.schema(TICK_SCHEMAS[feed]).parquet(ticks_path(data_dir, feed))
 
 
 def records_path(data_dir: str, feed: str) -> str:
@@ -39,37 +39,20 @@ def read_records(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(records_path(data_dir, feed))
 
 
-def records_to_decode(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """A feed's stored topic, spread for parsing."""
-    return spread_for_parsing(read_records(spark, data_dir, feed), records_path(data_dir, feed), "record_id")
-
-
 def responses_path(data_dir: str, feed: str) -> str:
     """Where the HTTP answers of a feed's vendor land."""
     return f"{data_dir}/{_RESPONSE_TABLES[feed]}.parquet"
 
 
 def read_responses(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """The landed HTTP answers of a feed's vendor, spread for parsing."""
-    path = responses_path(data_dir, feed)
-    return spread_for_parsing(spark.read.schema(RESPONSE_SCHEMA).parquet(path), path, "response_id")
+    """The landed HTTP answers of a feed's vendor."""
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(responses_path(data_dir, feed))
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
-    """The Parquet files at ``path`` as a stream, spread for parsing by ``key``."""
+def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files at ``path`` as a stream."""
     # The braces make the path a pattern, which may also match a single file or nothing yet.
-    return spread_for_parsing(spark.readStream.schema(schema).parquet(path.rstrip("/") + "{}"), path, key)
-
-
-def spread_for_parsing(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Deal the rows read from ``path`` out to the cores, unless they are very few or fill them anyway.
-
-    Spark splits files by their bytes, while parsing costs by the row and JSON compresses very well.
-    A modest input would thus be parsed by a few overloaded tasks.
-    """
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, files.size_in_bytes(rows.sparkSession, path)
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks, key) if tasks > 1 and size < cores * _AMPLE_BYTES_PER_CORE else rows
+    return spark.readStream.schema(schema).parquet(path.rstrip("/") + "{}")
 
 
 def both_feeds(rows_of: Callable[[str], DataFrame]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Topics of keyed records, on Kafka or in a folder of Parquet files with the same columns."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.sources import files
 from tickloom.sources.records import decode_ticks
+from tickloom.sources.table import empty_rows
 from tickloom.sources.tables import RECORD_SCHEMA, stream_files
 
 
@@ -29,8 +30,8 @@ class Topic(ABC):
         """The records that the topic holds now."""
 
     @abstractmethod
-    def publish(self, records: DataFrame, order: Sequence[str] = ()) -> None:
-        """Append ``msg_key`` and ``msg_value``; among records of one key, offsets follow ``order``."""
+    def publish(self, records: DataFrame) -> None:
+        """Append the ``msg_key`` and ``msg_value`` of stored records that are :func:`numbered`, in that order per key."""
 
     def stream_ticks(self) -> DataFrame:
         """The stream decoded into ticks, unreadable ones included."""
@@ -48,24 +49,37 @@ class FolderTopic(Topic):
     path: str
 
     def stream(self) -> DataFrame:
-        return stream_files(self.spark, self.path, RECORD_SCHEMA, "record_id")
+        return stream_files(self.spark, self.path, RECORD_SCHEMA)
 
     def read(self) -> DataFrame:
+        if not files.matches(self.spark, self.path):
+            return empty_rows(self.spark, RECORD_SCHEMA)
         return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path)
 
-    def publish(self, records: DataFrame, order: Sequence[str] = ()) -> None:
-        ordered = records.orderBy(*order) if order else records
-        ordered.select(
-            (F.monotonically_increasing_id() + self._next_offset()).alias("record_id"),
+    def publish(self, records: DataFrame) -> None:
+        records.select(
+            (F.col("place") + self._reserve(_end_of(records, "place"))).alias("record_id"),
             F.col("msg_key").cast("binary"),
             F.col("msg_value").cast("binary"),
             "received_at",
         ).write.mode("append").options(**files.own_attempt()).parquet(self.path)
 
-    def _next_offset(self) -> int:
-        if not files.exists(self.spark, self.path):
-            return 0
-        return self.read().agg(F.max("record_id") + 1).first()[0] or 0
+    def _reserve(self, count: int) -> int:
+        """The first of so many unused offsets. Only a topic without a marker of its end has to be read for it."""
+        markers = f"{self.path}/_offsets"
+        number = files.count_numbered(self.spark, markers)
+        first = int(files.read_text(self.spark, f"{markers}/{number - 1}")) if number else _end_of(self.read(), "record_id")
+        files.write_once(self.spark, f"{markers}/{number}", str(first + count))
+        return first
+
+
+def numbered(records: DataFrame) -> DataFrame:
+    """Add ``place``, which rises with gaps along the rows' present order."""
+    return records.withColumn("place", F.monotonically_increasing_id())
+
+
+def _end_of(rows: DataFrame, number: str) -> int:
+    return rows.agg(F.max(number) + 1).first()[0] or 0
 
 
 @dataclass(frozen=True)
@@ -90,8 +104,8 @@ class KafkaTopic(Topic):
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.format("kafka").options(**self.source_options()).load())
 
-    def publish(self, records: DataFrame, order: Sequence[str] = ()) -> None:
-        to_kafka(records, order).write.format("kafka").options(topic=self.name, **self._connection()).save()
+    def publish(self, records: DataFrame) -> None:
+        to_kafka(records, "place").write.format("kafka").options(topic=self.name, **self._connection()).save()
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers, **self.options}
@@ -114,8 +128,7 @@ def from_kafka(messages: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka(records: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-    """Records as Kafka's columns. With an order, one task sends all records of a key in that order."""
-    if order:
-        records = records.repartition("msg_key").sortWithinPartitions(*order)
-    return records.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+def to_kafka(records: DataFrame, order: str) -> DataFrame:
+    """Records as Kafka's columns. One task sends all records of a key, in ``order``."""
+    ordered = records.repartition("msg_key").sortWithinPartitions(order)
+    return ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))

@@ -1,32 +1,70 @@
 """The collector: publishing the vendors' answers as they land."""
 
 from collections.abc import Callable, Collection
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.market import ASSET, RATE
 from tickloom.plans.collection.publishing import Publication, publish_listings, publish_snapshots
-from tickloom.settings import Settings
-from tickloom.sources.tables import RESPONSE_SCHEMA, responses_path, stream_files
+from tickloom.settings import CollectorSettings
+from tickloom.sources.records import NAME_FIELDS, NUMBER_FIELDS, decode
+from tickloom.sources.table import empty_rows
+from tickloom.sources.tables import RESPONSE_SCHEMA, both_feeds, responses_path, stream_files
 from tickloom.streaming.runtime import run_batches
+from tickloom.workspace import new_folder
 
 
 def publish_new_answers(
     spark: SparkSession,
-    settings: Settings,
-    data_dir: str,
+    settings: CollectorSettings,
     quotes: Collection[str] | None = None,
     pairs: Collection[tuple[str, str]] | None = None,
-) -> None:
-    """Publish the files that have landed in ``data_dir`` since the last run, for all or some quotes and pairs.
+) -> dict[str, list[Publication]]:
+    """Publish the files that have landed since the last run, for all or some quotes and pairs.
 
-    A run that stops midway publishes its answers again. That only adds repeats, which count once downstream.
+    Returns each feed's publications. A run that stops midway publishes its answers again. That only adds
+    repeats, which count once downstream.
     """
 
-    def run(feed: str, publish: Callable[..., Publication], wanted: Collection | None) -> None:
-        landed = stream_files(spark, responses_path(data_dir, feed), RESPONSE_SCHEMA, "response_id")
-        topic, folder = settings.topic(spark, feed), settings.side_folder(f"{feed}_collector")
-        run_batches(landed, folder, lambda responses, _: publish(responses, topic, wanted))
+    def run(feed: str, source: str, publish: Callable[..., Publication], wanted: Collection | None) -> list[Publication]:
+        topic, folder, published = settings.topic(spark, feed), settings.side_folder(f"{feed}_collector"), []
+        landed = stream_files(spark, source, RESPONSE_SCHEMA)
+        run_batches(landed, folder, lambda responses, _: published.append(publish(responses, topic, wanted)))
+        return published
 
-    run(ASSET, publish_listings, quotes)
-    run(RATE, publish_snapshots, pairs)
+    with settings.logging():
+        return {
+            ASSET: run(ASSET, settings.listing_source, publish_listings, quotes),
+            RATE: run(RATE, settings.market_source, publish_snapshots, pairs),
+        }
+
+
+def run_collector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both vendors' answers with each feed's name before its fields, and read the topics back.
+
+    One row per record, with the answer that it came from and the tick that a consumer decodes from it.
+    """
+    folder = new_folder(spark, "collector")
+    settings = CollectorSettings(
+        listing_source=responses_path(data_dir, ASSET),
+        market_source=responses_path(data_dir, RATE),
+        asset_topic=f"{folder}/asset-topic",
+        rate_topic=f"{folder}/rate-topic",
+        asset_field_prefix=f"{ASSET}_",
+        rate_field_prefix=f"{RATE}_",
+        destination=folder,
+    )
+    published = publish_new_answers(spark, settings)
+
+    def read_back(feed: str) -> DataFrame:
+        # On a new topic, a record's offset is its place in the publication.
+        places = (publication.records.select("place", "response_id") for publication in published[feed])
+        origins = reduce(DataFrame.union, places, empty_rows(spark, "record_id bigint, response_id bigint"))
+        topic = settings.topic(spark, feed)
+        ticks = decode(topic.read().join(origins, "record_id"), feed, topic.field_prefix)
+        messages = (F.col(name).cast("string") for name in ("msg_key", "msg_value"))
+        return ticks.select("response_id", *NAME_FIELDS, *NUMBER_FIELDS[feed], "ts", *messages)
+
+    return both_feeds(read_back)

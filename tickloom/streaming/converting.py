@@ -5,20 +5,20 @@ import logging
 from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tickloom.market import ASSET, FEEDS, HOT_QUOTE_PARTS, MAIN_STABLE_COIN, RATE
 from tickloom.operators.joins import Salting
-from tickloom.operators.pairs import PAIR_KEY, in_local_terms, pair_ticks, with_record_ids
+from tickloom.operators.pairs import PAIR_KEY, days_touched, in_local_terms, pair_ticks, with_record_ids
 from tickloom.operators.ticks import identified, priced
 from tickloom.sources import files
-from tickloom.sources.day_table import DayTable, empty_rows
 from tickloom.sources.lake import Lake
+from tickloom.sources.table import empty_rows
 from tickloom.sources.topics import Topic
 from tickloom.streaming.replay import ONE_BACKLOG, daily_run, replay
-from tickloom.streaming.runtime import Batches, keep_salting, run_batches, watermarked
+from tickloom.streaming.runtime import Batches, keep_salting, last_of_batch, run_batches, watermarked
 from tickloom.streaming.sinks import AppendOnce
 from tickloom.workspace import new_folder
 
@@ -39,31 +39,38 @@ _METRICS_SCHEMA = (
 def convert_topics(
     assets: Topic,
     rates: Topic,
-    table: DayTable,
+    lake: Lake,
     folder: str,
     usable: Callable[[DataFrame], DataFrame] = identified,
     salting: Salting = HOT_QUOTE_SALTING,
+    keep_repeats: bool = True,
 ) -> Batches:
     """Run the stream once: pair the new ``usable`` ticks with each other and with those still waiting.
 
     A run is one batch, so none of its ticks is late against another. Those at or behind the
     watermark of the earlier runs are dropped and counted. ``folder`` holds the checkpoint and the
-    log that :func:`batch_metrics` reads.
+    log that :func:`batch_metrics` reads. Without ``keep_repeats``, only a tick's last delivery of the run is paired.
     """
-    spark = table.spark
+    spark, append = lake.spark, AppendOnce(lake.converted, PAIR_KEY, folder)
     keep_salting(spark, folder, salting)
     watermark = _last_watermark(spark, folder)
 
     def ticks(topic: Topic) -> DataFrame:
         # Spark's own count of late rows is taken after rates are copied to their buckets.
         records = topic.stream_ticks().observe(f"{topic.feed}_records", F.count("*"))
-        return watermarked(usable(records).observe(f"late_{topic.feed}_ticks", F.count_if(F.col("ts") <= watermark)))
+        deliveries = usable(records).observe(f"late_{topic.feed}_ticks", F.count_if(F.col("ts") <= watermark))
+        return watermarked(deliveries if keep_repeats else last_of_batch(deliveries))
+
+    def store(pairs: DataFrame, batch_id: int) -> None:
+        touched = Observation()
+        if append(pairs.observe(touched, *days_touched()), batch_id):
+            lake.additions.note(touched.get)
 
     pairs = pair_ticks(ticks(assets), ticks(rates), salting=salting).observe("pairs_written", F.count("*"))
-    batches = run_batches(pairs, folder, AppendOnce(table, PAIR_KEY, folder))
+    batches = run_batches(pairs, folder, store)
     if batches:
         lines = "\n".join(json.dumps(_measured(batch)) for batch in batches)
-        files.write_once(spark, f"{folder}/runs/{batches[-1].batchId:012d}.json", lines)
+        files.write_once(spark, f"{folder}/runs/{files.count_numbered(spark, f'{folder}/runs')}", lines)
         log.info("batches of the converting stream:\n%s", lines)
     return batches
 
@@ -86,10 +93,10 @@ def _measured(batch: StreamingQueryProgress) -> dict:
 
 
 def _last_watermark(spark: SparkSession, folder: str) -> datetime:
-    runs = files.child_names(spark, f"{folder}/runs")
+    runs = files.count_numbered(spark, f"{folder}/runs")
     if not runs:
         return datetime.fromtimestamp(0, UTC)
-    last_batch = files.read_text(spark, f"{folder}/runs/{runs[-1]}").splitlines()[-1]
+    last_batch = files.read_text(spark, f"{folder}/runs/{runs - 1}").splitlines()[-1]
     return datetime.fromisoformat(json.loads(last_batch)["watermark"])
 
 
@@ -100,9 +107,7 @@ def _convert_stored(
     run_numbers: Mapping[str, Column] | None = None,
 ) -> Lake:
     lake = Lake(spark, new_folder(spark, "lake"))
-    replay(
-        spark, data_dir, FEEDS, lambda *topics: convert_topics(*topics, lake.converted, lake.root, usable), run_numbers
-    )
+    replay(spark, data_dir, FEEDS, lambda *topics: convert_topics(*topics, lake, lake.root, usable), run_numbers)
     return lake
 
 

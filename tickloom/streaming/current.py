@@ -1,9 +1,9 @@
 """Streams that keep a table current: distinct ticks, market cap totals and the price board."""
 
 import logging
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import utc_day
@@ -13,15 +13,18 @@ from tickloom.operators.ticks import SERIES, is_timely, last_deliveries, priced
 from tickloom.operators.totals import TOTAL_KEY, market_cap_totals
 from tickloom.sources.day_table import DayTable
 from tickloom.sources.lake import Lake
+from tickloom.sources.table import ShardTable
 from tickloom.sources.tables import both_feeds
 from tickloom.sources.topics import Topic
 from tickloom.streaming.replay import replay
 from tickloom.streaming.runtime import Batches, distinct_versions, run_batches, run_into
-from tickloom.streaming.sinks import cached, upsert_into
-from tickloom.workspace import new_folder
+from tickloom.streaming.sinks import Carried, Upsert, cached
+from tickloom.workspace import Scratch, new_folder
 
 log = logging.getLogger(__name__)
 
+BOARD_SHARDS = 32
+
 _TICK_SCHEMA = "base string, quote string, ts timestamp"
 
 
@@ -33,8 +36,8 @@ def distinct_tick_table(spark: SparkSession, folder: str) -> DayTable:
 def append_distinct_ticks(assets: Topic, folder: str) -> Batches:
     """Append the timely ticks not seen before. Each batch's ``untimely`` metric counts those left out."""
     deliveries = priced(assets.stream_ticks()).observe("untimely", F.count_if(~is_timely()))
-    distinct = distinct_versions(deliveries, "price", "market_cap")
-    batches = run_into(distinct.withColumn("day", utc_day("ts")), folder, distinct_tick_table(assets.spark, folder))
+    distinct = distinct_versions(deliveries, "price", "market_cap").withColumn("day", utc_day("ts"))
+    batches = run_into(distinct, folder, distinct_tick_table(assets.spark, folder), files_per_day=4096)
     log.info("left out %d untimely ticks", sum(batch.observedMetrics["untimely"][0] for batch in batches))
     return batches
 
@@ -47,43 +50,55 @@ def update_market_cap(assets: Topic, folder: str) -> Batches:
     """
     schema = f"{_TICK_SCHEMA}, tick_id bigint, market_cap double, day date"
     seen = DayTable(assets.spark, f"{folder}/ticks", schema, ["ts"])
-    upsert = upsert_into(Lake(assets.spark, folder).market_cap, TOTAL_KEY, folder)
+    upsert = Upsert(Lake(assets.spark, folder).market_cap, TOTAL_KEY)
 
     def handle(deliveries: DataFrame, batch_id: int) -> None:
         with cached(last_deliveries(deliveries)) as ticks:
-            days = seen.append(ticks)
-            affected = seen.read(days).join(ticks.select(*TOTAL_KEY).distinct(), list(TOTAL_KEY), "left_semi")
+            near = seen.read(seen.append(ticks)).where(_within_times_of(ticks))
+            affected = near.join(ticks.select(*TOTAL_KEY).distinct(), list(TOTAL_KEY), "left_semi")
             upsert(market_cap_totals(last_deliveries(affected)), batch_id)
 
     ticks = priced(assets.stream_ticks()).withColumn("day", utc_day("ts"))
     return run_batches(seen.laid_out(ticks), folder, handle)
 
 
-def board_table(spark: SparkSession, folder: str) -> DayTable:
-    """One row per series with its current price, filed under the day of that price."""
-    schema = f"{_TICK_SCHEMA}, price double, rate_ts timestamp, rate_price double, home_price double, day date"
-    return DayTable(spark, f"{folder}/board", schema, SERIES)
+def _within_times_of(ticks: DataFrame) -> Column:
+    """The ticks' span of time on each of their days, as a filter by which a scan skips the files of other batches."""
+    spans = ticks.groupBy("day").agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).collect()
+    ends = ((F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))) for _, first, last in spans)
+    return reduce(lambda others, span: others | F.col("ts").between(*span), ends, F.lit(False))
+
+
+def board_table(spark: SparkSession, folder: str) -> ShardTable:
+    """One row per series with its current price. A series always lies in the same shard."""
+    schema = f"{_TICK_SCHEMA}, price double, rate_ts timestamp, rate_price double, home_price double, shard int"
+    return ShardTable(spark, f"{folder}/board", schema, SERIES)
 
 
 def update_board(assets: Topic, rates: Topic, folder: str, currency: str = HOME_CURRENCY) -> Batches:
-    """Upsert each series' newest tick into the stream's state, and write the board from that.
+    """Upsert the series that have a newer tick, or whose quote has a newer rate. Other shards keep their files."""
+    board = board_table(assets.spark, folder)
+    home_rates = Carried(assets.spark, folder, "quote string, rate_ts timestamp, rate_price double")
+    derived = {"home_price": F.col("price") * F.col("rate_price"), "shard": F.pmod(F.hash(*SERIES), F.lit(BOARD_SHARDS))}
+
+    def handle(updates: DataFrame, batch_id: int) -> None:
+        board.finish_change()
+        with cached(updates), Scratch() as scratch:
+            new_rates = updates.where(F.col("feed") == RATE).select("base", "ts", "price")
+            home_rates.leave(_overridden(home_rates.into(batch_id), new_rates, ["quote"]), batch_id)
+            stored, new_prices = board.read(), updates.where(F.col("feed") == ASSET).select(*SERIES, "ts", "price")
+            prices = _overridden(stored.select(*new_prices.columns), new_prices, list(SERIES))
+            current = board.laid_out(prices.join(home_rates.into(batch_id + 1), "quote", "left").withColumns(derived))
+            board.upsert(scratch.store(current.subtract(stored), "board-changes"), SERIES)
 
-    One new rate reprices most of the board, so the whole of it is written after every batch.
-    """
     ticks = {ASSET: assets.stream_ticks(), RATE: rates.stream_ticks().where(F.col("quote") == currency)}
     arrived = both_feeds(lambda feed: priced(ticks[feed])).where(F.col("ts") <= F.col("received_at"))
+    return run_batches(latest_ticks(arrived, ["feed", *SERIES], "price"), folder, handle, mode="update")
 
-    def handle(current: DataFrame, batch_id: int) -> None:
-        with cached(current):
-            home_rates = current.where(F.col("feed") == RATE).select(
-                F.col("base").alias("quote"), F.col("ts").alias("rate_ts"), F.col("price").alias("rate_price")
-            )
-            board = current.where(F.col("feed") == ASSET).join(home_rates, "quote", "left")
-            board_table(assets.spark, folder).overwrite(
-                board.withColumns({"home_price": F.col("price") * F.col("rate_price"), "day": utc_day("ts")})
-            )
 
-    return run_batches(latest_ticks(arrived, ["feed", *SERIES], "price"), folder, handle, mode="complete")
+def _overridden(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
+    new = new.toDF(*old.columns)
+    return old.join(new, key, "left_anti").unionByName(new)
 
 
 def stream_dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,4 +128,4 @@ def stream_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_folder(spark, "price-board")
     replay(spark, data_dir, FEEDS, partial(update_board, folder=folder))
-    return board_table(spark, folder).read().drop("day")
+    return board_table(spark, folder).read().drop("shard")

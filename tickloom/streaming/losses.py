@@ -58,8 +58,8 @@ def set_aside_late(assets: Topic, rates: Topic, folder: str) -> Batches:
             append(late.withColumn("day", utc_day("run_at")), batch_id)
 
     ticks = both_feeds(lambda feed: priced(topics[feed].stream_ticks()))
-    rows = ticks.select("feed", F.col("tick_id").alias("record_id"), *TICK_KEY, daily_run_time().alias("run_at"))
-    return run_batches(rows, folder, handle)
+    run_at = daily_run_time(daily_run()).alias("run_at")
+    return run_batches(ticks.select("feed", F.col("tick_id").alias("record_id"), *TICK_KEY, run_at), folder, handle)
 
 
 def _thresholds(runs: DataFrame) -> DataFrame:

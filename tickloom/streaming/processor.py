@@ -6,24 +6,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, utc_day
+from tickloom.functions.times import DAY
 from tickloom.market import ASSET, FEEDS, HOME_CURRENCY, MAIN_STABLE_COIN, RATE
 from tickloom.operators.candles import CANDLE_PRICES, converted_candles
 from tickloom.operators.joins import Salting
 from tickloom.operators.pairs import last_delivered_pairs
-from tickloom.operators.ticks import priced
+from tickloom.operators.ticks import around_days, last_deliveries, priced
 from tickloom.operators.totals import paired_market_cap
 from tickloom.plans.collection.publishing import publish_listings, publish_snapshots
-from tickloom.plans.upkeep.converted import backfill
+from tickloom.plans.upkeep.converted import backfill, partition_contents
 from tickloom.settings import Settings
-from tickloom.sources import files
-from tickloom.sources.day_table import days_of
-from tickloom.sources.lake import Lake
+from tickloom.sources.compaction import compact
+from tickloom.sources.lake import PAIR_SCHEMA, Lake
+from tickloom.sources.table import empty_rows
 from tickloom.sources.tables import read_responses, records_path
 from tickloom.streaming.converting import convert_topics
-from tickloom.streaming.replay import count_records, state_sized_for
-from tickloom.streaming.sinks import appended_days
-from tickloom.workspace import materialize, new_folder
+from tickloom.streaming.replay import daily_run, daily_run_time, staged_runs
+from tickloom.workspace import Scratch, materialize, new_folder
 
 PREVIEW_ROWS = 5
 
@@ -31,43 +30,68 @@ PREVIEW_ROWS = 5
 def process(spark: SparkSession, settings: Settings) -> Lake:
     """Convert the topics' new records, then overwrite the days of candles and totals that they change.
 
-    The converted table keeps every delivery, so a correction that comes in a later run still wins.
-    A run that stops midway is finished by the next, because a batch counts as summarised only once
+    The converted table keeps the deliveries of every run, so a correction that comes in a later one still
+    wins. A run that stops midway is finished by the next, because pairs count as summarised only once
     both tables are written.
     """
-    lake, folder = Lake(spark, settings.destination), settings.stream_folder
-    salting = Salting(settings.hot_quotes.split(","), int(settings.hot_quote_parts), by=["asset_tick_id"])
-    convert_topics(settings.topic(spark, ASSET), settings.topic(spark, RATE), lake.converted, folder, salting=salting)
-    summarised = max(map(int, files.child_names(spark, f"{folder}/summarised")), default=-1)
-    pending = appended_days(spark, folder, after=summarised)
-    if pending:
-        summarise(lake, set().union(*pending.values()))
-        files.write_once(spark, f"{folder}/summarised/{max(pending)}")
+    lake = _convert(spark, settings)
+    summarise_additions(lake)
     return lake
 
 
 def process_with_backfill(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Run the processor, then add the pairs that it has lost to late ticks still on the topics. Returns those.
+    """Like :func:`process`, but also add the pairs of retained ticks that the stream has lost. Returns those."""
+    added = _convert_and_repair(spark, settings)
+    summarise_additions(Lake(spark, settings.destination))
+    return added
+
+
+def daily_cycle(spark: SparkSession, settings: Settings) -> Lake:
+    """Convert the new records, add what the stream has lost, and compact the days that have grown.
 
-    The topics are copied first, so that the stream has seen every tick that the backfill sees. All
-    days of the copy are summarised again, which also finishes a backfill that stopped midway.
+    This is all the upkeep that the converted table needs. The next :func:`process` summarises it.
     """
-    assets, rates = (materialize(priced(settings.topic(spark, feed).read_ticks()), "ticks") for feed in FEEDS)
-    lake = process(spark, settings)
-    added = backfill(lake.converted, assets, rates)
-    summarise(lake, days_of(rates.withColumn("day", utc_day("ts"))))
-    return added
+    lake = Lake(spark, settings.destination)
+    _convert_and_repair(spark, settings)
+    with lake.additions.unseen_by("compaction") as touched:
+        if touched:
+            compact(lake.converted, days=touched["rate_days"])
+    return lake
+
+
+def _convert(spark: SparkSession, settings: Settings) -> Lake:
+    lake, topics = Lake(spark, settings.destination), (settings.topic(spark, feed) for feed in FEEDS)
+    salting = Salting(settings.hot_quotes.split(","), settings.hot_quote_parts, by=["asset_tick_id"])
+    lake.converted.finish_change()
+    convert_topics(*topics, lake, settings.stream_folder, priced, salting, settings.keep_repeats)
+    return lake
+
+
+def _convert_and_repair(spark: SparkSession, settings: Settings) -> DataFrame:
+    """The topics are copied first, so that the stream has seen every tick that the backfill sees."""
+    with Scratch() as scratch:
+        retained = (priced(settings.topic(spark, feed).read_ticks()) for feed in FEEDS)
+        copies = [scratch.store(own if settings.keep_repeats else last_deliveries(own), "ticks") for own in retained]
+        return backfill(_convert(spark, settings), *copies)
 
 
-def summarise(lake: Lake, days: Collection[date]) -> None:
-    """Overwrite the candles and totals to which the converted table's rows of these days contribute."""
-    if not days:
-        return
-    # Pairs are filed under the rate's day and totals under the asset tick's, which differ around midnight.
-    total_days = _with_adjacent(days)
-    pairs = lake.converted.read(_with_adjacent(total_days))
-    lake.candles.replace_days(converted_candles(last_delivered_pairs(pairs.where(F.col("day").isin(*days)))))
-    lake.market_cap.replace_days(paired_market_cap(pairs.where(utc_day("asset_ts").isin(*total_days))))
+def summarise_additions(lake: Lake) -> None:
+    """Bring candles and totals up to date with all pairs added since the last time."""
+    with lake.additions.unseen_by("summaries") as touched:
+        summarise(lake, **touched)
+
+
+def summarise(lake: Lake, rate_days: Collection[date] = (), asset_days: Collection[date] = ()) -> None:
+    """Overwrite the candles of ``rate_days`` and the totals of ``asset_days`` from the converted table.
+
+    Pairs are filed under the rate's day, so those of an asset tick near midnight may lie in the next
+    folder. Of that, the scan reads only the row groups that reach into the tick's day.
+    """
+    if rate_days:
+        lake.candles.replace_partitions(converted_candles(last_delivered_pairs(lake.converted.read(rate_days))))
+    if asset_days:
+        pairs = around_days(lake.converted.read(_with_adjacent(asset_days)), asset_days, ts="asset_ts")
+        lake.market_cap.replace_partitions(paired_market_cap(pairs))
 
 
 def _with_adjacent(days: Collection[date]) -> set[date]:
@@ -86,8 +110,7 @@ def run_processor(spark: SparkSession, data_dir: str) -> DataFrame:
     ``kind`` tells the two apart. A total is over all assets, so its base is ``*``.
     """
     topics = records_path(data_dir, ASSET), records_path(data_dir, RATE)
-    with state_sized_for(spark, count_records(spark, topics)):
-        lake = process(spark, Settings(*topics, destination=new_folder(spark, "lake")))
+    lake = process(spark, Settings(*topics, destination=new_folder(spark, "lake")))
     show_previews(lake)
     candles = lake.candles.read().select(
         F.lit("candle").alias("kind"), F.col("window_start").alias("ts"), "base", "quote", *CANDLE_PRICES
@@ -109,5 +132,22 @@ def responses_to_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_snapshots(
         read_responses(spark, data_dir, RATE), settings.topic(spark, RATE), [(MAIN_STABLE_COIN, HOME_CURRENCY)]
     )
-    with state_sized_for(spark, count_records(spark, [settings.asset_topic, settings.rate_topic])):
-        return process(spark, settings).candles.read().drop("window_end", "day")
+    return process(spark, settings).candles.read().drop("window_end", "day")
+
+
+def run_daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert, repair and compact the stored topics day by day, and tell what an outside reader finds after each run.
+
+    One row per run and per day and asset then in the table, which holds every pair of records so far.
+    """
+
+    def figures(pairs: DataFrame, run: int) -> DataFrame:
+        keys = daily_run_time(F.lit(run)).alias("run_at"), "day", F.col("asset_base").alias("base")
+        return pairs.groupBy(*keys).agg(F.count("*").alias("pairs"), *partition_contents())
+
+    destination, found = new_folder(spark, "lake"), figures(empty_rows(spark, PAIR_SCHEMA), 0)
+    for run, (assets, rates) in staged_runs(spark, data_dir, dict.fromkeys(FEEDS, daily_run())).items():
+        lake = daily_cycle(spark, Settings(assets.path, rates.path, destination, keep_repeats=True))
+        plainly_read = spark.read.schema(PAIR_SCHEMA).parquet(lake.converted.path)
+        found = found.union(materialize(figures(plainly_read, run), "run-figures"))
+    return found

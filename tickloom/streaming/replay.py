@@ -1,31 +1,20 @@
 """Feeding stored topics to a stream in the order in which their records arrived."""
 
-import math
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import AbstractContextManager
 from datetime import timedelta
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, SparkSession
 
-from tickloom.functions.times import DAY, shifted, slot, slot_start
-from tickloom.session import scoped_settings, where_unset
+from tickloom.functions.times import DAY, HOUR, shifted, slot, slot_start
 from tickloom.sources import files
-from tickloom.sources.tables import RECORD_SCHEMA, read_records, records_path
+from tickloom.sources.tables import read_records, records_path
 from tickloom.sources.topics import FolderTopic
-from tickloom.streaming.runtime import STATE_ON_HEAP, STATE_STORE
 from tickloom.workspace import new_folder
 
-RECORDS_PER_RUN_SETTING = "spark.tickloom.replay.recordsPerRun"
+HOURS_PER_RUN_SETTING = "spark.tickloom.replay.hoursPerRun"
 DAILY_RUN_TIME = timedelta(minutes=15)
 ONE_BACKLOG: Mapping[str, Column] = {}
 
-# A run of this size leaves each core about a gigabyte of state on disk.
-_RUN_RECORDS_PER_CORE = 5_000_000
-# A generous estimate of the heap that one record takes in a join's state.
-_HEAP_BYTES_PER_RECORD = 2000
-
 
 def replay(
     spark: SparkSession,
@@ -36,39 +25,17 @@ def replay(
 ) -> None:
     """Call ``run`` with one topic per feed, each time after more of the stored records have appeared.
 
-    ``run_numbers`` says for each feed with which run a record appears; ``ONE_BACKLOG`` puts them all
-    in the first. By default they are cut by arrival into runs whose state the cluster can hold.
-    A single run reads the records where they lie.
-    """
-    paths = [records_path(data_dir, feed) for feed in feeds]
-    records = count_records(spark, paths)
-    if run_numbers is None:
-        per_run = spark.conf.get(RECORDS_PER_RUN_SETTING, None) or _cores(spark) * _RUN_RECORDS_PER_CORE
-        runs = math.ceil(records / int(per_run))
-        run_numbers = dict.fromkeys(feeds, _even_runs(spark, data_dir, feeds, runs)) if runs > 1 else ONE_BACKLOG
-    if run_numbers:
-        arrivals = _staged(spark, data_dir, {feed: run_numbers[feed] for feed in feeds})
-    else:
-        arrivals = [[FolderTopic(spark, feed, path) for feed, path in zip(feeds, paths, strict=True)]]
-    with state_sized_for(spark, records):
-        for topics in arrivals:
-            run(*topics)
-
-
-def count_records(spark: SparkSession, paths: Sequence[str]) -> int:
-    """The number of records in some stored topics. No column is read for it."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(*paths).count()
-
-
-def state_sized_for(spark: SparkSession, records: int) -> AbstractContextManager:
-    """Give streams started in the block light state, if all ``records`` that they will ever read fit on the heap.
-
-    Such state needs one partition per core. Unlike a batch, a stream would not merge any more than that.
+    ``run_numbers`` says for each feed with which run a record appears. ``ONE_BACKLOG`` puts them all
+    in the first, which reads them where they lie. That is also the default, unless the session's
+    ``HOURS_PER_RUN_SETTING`` asks for a run per so many hours of arrivals.
     """
-    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
-    is_small = records * _HEAP_BYTES_PER_RECORD <= sum(executor.totalOnHeapStorageMemory() for executor in executors)
-    light = where_unset(spark, {STATE_STORE: STATE_ON_HEAP}) | {"spark.sql.shuffle.partitions": str(_cores(spark))}
-    return scoped_settings(spark, light if is_small else {})
+    if run_numbers is None and (hours := spark.conf.get(HOURS_PER_RUN_SETTING, None)):
+        run_numbers = dict.fromkeys(feeds, slot("received_at", float(hours) * HOUR))
+    if not run_numbers:
+        run(*(FolderTopic(spark, feed, records_path(data_dir, feed)) for feed in feeds))
+        return
+    for topics in staged_runs(spark, data_dir, {feed: run_numbers[feed] for feed in feeds}).values():
+        run(*topics)
 
 
 def daily_run() -> Column:
@@ -76,23 +43,12 @@ def daily_run() -> Column:
     return slot(shifted("received_at", -DAILY_RUN_TIME), DAY) + 1
 
 
-def daily_run_time() -> Column:
-    """When the daily run of a record starts."""
-    return shifted(slot_start(daily_run(), DAY), DAILY_RUN_TIME)
+def daily_run_time(number: Column) -> Column:
+    """When the daily run of this number starts."""
+    return shifted(slot_start(number, DAY), DAILY_RUN_TIME)
 
 
-def _cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
-
-
-def _even_runs(spark: SparkSession, data_dir: str, feeds: Sequence[str], runs: int) -> Column:
-    arrival = F.unix_micros("received_at")
-    records = reduce(DataFrame.union, (read_records(spark, data_dir, feed) for feed in feeds))
-    cuts = records.agg(F.percentile_approx(arrival, [number / runs for number in range(1, runs)])).first()[0]
-    return F.size(F.filter(F.lit(cuts or [0]), lambda cut: cut <= arrival))
-
-
-def _staged(spark: SparkSession, data_dir: str, run_numbers: Mapping[str, Column]) -> list[list[FolderTopic]]:
+def staged_runs(spark: SparkSession, data_dir: str, run_numbers: Mapping[str, Column]) -> dict[int, list[FolderTopic]]:
     """Write the records once, in a folder per run. Each run's topics cover the folders up to its own."""
     staging = new_folder(spark, "replay")
     numbers: set[int] = set()
@@ -101,8 +57,9 @@ def _staged(spark: SparkSession, data_dir: str, run_numbers: Mapping[str, Column
         records.write.partitionBy("run").parquet(f"{staging}/{feed}")
         names = files.child_names(spark, f"{staging}/{feed}")
         numbers.update(int(name.removeprefix("run=")) for name in names if name.startswith("run="))
-    ordered = [str(number) for number in sorted(numbers)]
-    return [
-        [FolderTopic(spark, feed, f"{staging}/{feed}/run={{{','.join(ordered[:count])}}}") for feed in run_numbers]
-        for count in range(1, len(ordered) + 1)
-    ]
+
+    def topics_until(last: int) -> list[FolderTopic]:
+        runs = ",".join(str(number) for number in sorted(numbers) if number <= last)
+        return [FolderTopic(spark, feed, f"{staging}/{feed}/run={{{runs}}}") for feed in run_numbers]
+
+    return {number: topics_until(number) for number in sorted(numbers)}

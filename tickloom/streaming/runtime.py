@@ -1,9 +1,12 @@
 """Running a stream until its backlog is done, and looking at the state that it leaves."""
 
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
@@ -18,7 +21,6 @@ from tickloom.sources.topics import Topic
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_ON_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 # Results depend on these: a join waits for the slower feed, and a run ends with an empty batch
 # that applies the last watermark.
@@ -29,6 +31,7 @@ _REQUIRED = {
 _DEFAULTS = {
     STATE_STORE: STATE_ON_DISK,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 # A mounted file system renames atomically and has Hadoop's own checksum files. Spark's default way
@@ -39,6 +42,8 @@ _MOUNTED_DEFAULTS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+# Arrow batches have 10,000 rows by default, so a task compares up to two million deliveries at once.
+_BATCHES_AT_ONCE = 200
 
 Batches = list[StreamingQueryProgress]
 
@@ -68,9 +73,25 @@ def distinct_prices(topic: Topic) -> DataFrame:
     return distinct_versions(priced(topic.stream_ticks()), "price")
 
 
-def run_into(rows: DataFrame, folder: str, table: DayTable) -> Batches:
-    """Append a stream to a table that has no other writer. Spark's file log makes that exactly once."""
-    writer = table.laid_out(rows).writeStream.format("parquet").partitionBy(*table.partition_columns)
+def last_of_batch(deliveries: DataFrame) -> DataFrame:
+    """Each tick's last delivery within every batch of a stream, so that a join does not multiply its repeats.
+
+    An aggregation would hold the tick back until the watermark, and ``dropDuplicates`` would keep its first
+    price. This keeps no state: repeats collapse where they are read, and again after a shuffle by tick.
+    Any that lie millions of rows apart in one task stay, and count once downstream like those of other runs.
+    """
+    locally_last = deliveries.mapInArrow(_last_per_tick, deliveries.schema)
+    return locally_last.repartition(*TICK_KEY).mapInArrow(_last_per_tick, deliveries.schema)
+
+
+def run_into(rows: DataFrame, folder: str, table: DayTable, files_per_day: int = 16) -> Batches:
+    """Append a stream to a table that has no other writer. Spark's file log makes that exactly once.
+
+    A batch adds up to ``files_per_day`` files to a day, however many partitions the stream's state has.
+    """
+    laid_out = table.laid_out(rows)
+    spread = laid_out.repartition("day", F.pmod(F.hash(*laid_out.columns), F.lit(files_per_day)))
+    writer = spread.writeStream.format("parquet").partitionBy(*table.partition_columns)
     return _run(rows.sparkSession, writer.option("path", table.path), folder)
 
 
@@ -104,6 +125,12 @@ def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
 
+def _last_per_tick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for deliveries in map(pa.Table.from_batches, batched(batches, _BATCHES_AT_ONCE)):
+        last = deliveries.group_by(TICK_KEY, use_threads=False).aggregate([("tick_id", "max")])["tick_id_max"]
+        yield from deliveries.filter(pc.is_in(deliveries["tick_id"], last)).to_batches()
+
+
 def _run(spark: SparkSession, writer: DataStreamWriter, folder: str) -> Batches:
     defaults = _DEFAULTS | (_MOUNTED_DEFAULTS if files.is_mounted(spark, folder) else {})
     with scoped_settings(spark, where_unset(spark, defaults) | _REQUIRED):

@@ -1,17 +1,15 @@
 """Ways to write a batch so that writing it again, after a stop at any point, changes nothing."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.sources import files
-from tickloom.sources.day_table import DayTable, days_of, empty_rows
-
-_JOURNAL = "appended"
+from tickloom.sources.day_table import DayTable, days_of
+from tickloom.sources.table import empty_rows
 
 
 @contextmanager
@@ -29,66 +27,33 @@ class AppendOnce:
     """Appends batches to a plain table, which batch jobs may repair and compact between runs.
 
     A batch is marked as started before it is written, so only a second attempt has to look up which
-    of its rows got through. Once the batch is stored, a journal entry lists its days.
+    of its rows got through. A call returns the days of the whole batch.
     """
 
     table: DayTable
     key: Sequence[str]
     folder: str
 
-    def __call__(self, rows: DataFrame, batch_id: int) -> None:
+    def __call__(self, rows: DataFrame, batch_id: int) -> list[date]:
         spark, started = self.table.spark, f"{self.folder}/started/{batch_id}"
-        if files.exists(spark, started):
-            with cached(rows):
-                self.table.append(self.table.missing(rows, self.key))
-                days = days_of(rows)
-        else:
+        if not files.exists(spark, started):
             files.write_once(spark, started)
-            days = self.table.append(rows)
-        files.write_once(spark, f"{self.folder}/{_JOURNAL}/{batch_id}", " ".join(map(date.isoformat, days)))
-
-
-def appended_days(spark: SparkSession, folder: str, after: int = -1) -> dict[int, set[date]]:
-    """For each batch later than ``after``, the days to which the :class:`AppendOnce` in ``folder`` added."""
-    journal = f"{folder}/{_JOURNAL}"
-    batch_ids = (batch_id for batch_id in map(int, files.child_names(spark, journal)) if batch_id > after)
-    return {
-        batch_id: set(map(date.fromisoformat, files.read_text(spark, f"{journal}/{batch_id}").split()))
-        for batch_id in batch_ids
-    }
+            return self.table.append(rows)
+        with cached(rows):
+            self.table.append(self.table.missing(rows, self.key))
+            return days_of(rows)
 
 
 @dataclass(frozen=True)
-class ApplyChanges:
-    """Appends each batch to a log, then rebuilds the table's touched days from the log.
-
-    The table is never its own input, so a stop in the middle of replacing a day loses nothing.
-    ``fold`` turns log rows into table rows; it sees each ``key`` once per ``batch_id``.
-    """
+class Upsert:
+    """Merges each batch's rows into the stored days that they touch; a key's new row replaces its old one."""
 
     table: DayTable
     key: Sequence[str]
-    folder: str
-    fold: Callable[[DataFrame], DataFrame]
-
-    def __call__(self, changes: DataFrame, batch_id: int) -> None:
-        entries = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        schema = ", ".join(f"{name} {kind}" for name, kind in entries.dtypes)
-        change_log = DayTable(self.table.spark, f"{self.folder}/changes", schema)
-        touched = change_log.append(entries)
-        if touched:
-            self.table.replace_days(self.fold(change_log.read(touched).dropDuplicates([*self.key, "batch_id"])))
-
 
-def upsert_into(table: DayTable, key: Sequence[str], folder: str) -> ApplyChanges:
-    """A sink in which a key's row from a later batch replaces that from an earlier one."""
-
-    def latest(changes: DataFrame) -> DataFrame:
-        return changes.groupBy(*key).agg(
-            *(F.max_by(name, "batch_id").alias(name) for name in changes.columns if name not in key)
-        )
-
-    return ApplyChanges(table, key, folder, latest)
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        with cached(rows):
+            self.table.upsert(rows, self.key)
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from tickloom.operators.candles import (
 from tickloom.operators.joins import Salting
 from tickloom.operators.pairs import pair_ticks
 from tickloom.operators.ticks import SERIES
-from tickloom.sources.day_table import DayTable
+from tickloom.sources.day_table import DayTable, days_of
 from tickloom.sources.lake import CANDLE_PRICE_SCHEMA, Lake
 from tickloom.sources.topics import Topic
 from tickloom.streaming.replay import replay
@@ -32,8 +32,8 @@ from tickloom.streaming.runtime import (
     run_into,
     timely_ticks,
 )
-from tickloom.streaming.sinks import ApplyChanges, upsert_into
-from tickloom.workspace import new_folder
+from tickloom.streaming.sinks import Upsert, cached
+from tickloom.workspace import Scratch, new_folder
 
 _WINDOW_SCHEMA = "base string, quote string, window_start timestamp, window_end timestamp"
 _DISTINCT_TICK_SALTING = Salting(hot_keys=[MAIN_STABLE_COIN], ways=HOT_QUOTE_PARTS, by=["asset_base", "asset_ts"])
@@ -57,18 +57,25 @@ def update_converted_candles(
     """Bring the local-currency candles in ``folder`` up to date, the open ones included.
 
     Spark emits a join only in append mode, where an aggregate would wait for its window to close.
-    So each batch's new pairs become partial candles, and the sink merges those.
+    So each batch's new pairs become partial candles, which are merged into the stored partial candles
+    of their keys. Those remember their last batch, so one that is replayed counts once.
     """
-    keep_salting(assets.spark, folder, salting)
-
-    def merged(partials: DataFrame) -> DataFrame:
-        candles = finish_candles(merge_candles(partials, [*CANDLE_KEY, "day"]))
-        return candles.withColumn("window_end", shifted("window_start", CANDLE_WIDTH))
-
-    apply = ApplyChanges(Lake(assets.spark, folder).candles, CANDLE_KEY, folder, merged)
+    spark, key = assets.spark, list(CANDLE_KEY)
+    keep_salting(spark, folder, salting)
 
     def handle(pairs: DataFrame, batch_id: int) -> None:
-        apply(partial_converted_candles(pairs, order=["rate_ts", "asset_ts"]), batch_id)
+        batch = F.lit(batch_id).cast("bigint")
+        new = partial_converted_candles(pairs, order=["rate_ts", "asset_ts"]).withColumn("batch_id", batch)
+        partials = DayTable(spark, f"{folder}/partial_candles", ", ".join(map(" ".join, new.dtypes)), key)
+        with cached(new), Scratch() as scratch:
+            if not (days := days_of(new)):
+                return
+            old = partials.read(days).join(new, key, "left_semi")
+            uncounted = new.join(old.where(F.col("batch_id") == batch), key, "left_anti")
+            merged = merge_candles(old.unionByName(uncounted), [*key, "day"]).withColumn("batch_id", batch)
+            partials.upsert(scratch.store(merged, "merged-candles"), key)
+        candles = finish_candles(partials.read(days)).withColumn("window_end", shifted("window_start", CANDLE_WIDTH))
+        Lake(spark, folder).candles.replace_partitions(candles)
 
     return run_batches(pair_ticks(distinct_prices(assets), distinct_prices(rates), salting=salting), folder, handle)
 
@@ -93,7 +100,7 @@ def update_sliding_windows(
             F.count("*").alias("ticks"),
         )
     )
-    sink = upsert_into(sliding_table(topic.spark, folder), CANDLE_KEY, folder)
+    sink = Upsert(sliding_table(topic.spark, folder), CANDLE_KEY)
     return run_batches(_with_bounds(windows), folder, sink, mode="update")
 
 

@@ -3,7 +3,8 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -34,6 +35,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tickloom/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """A new folder below ``parent``. It is removed if the block succeeds, and else stays for a recovery."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    yield path
+    _remove_own(spark, path)
+
+
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read from there.
 
@@ -87,8 +96,13 @@ class Scratch:
             if any(table is other for other in needed):
                 self._made.append((table, path))
             else:
-                system, located = files.locate(table.sparkSession, path)
-                system.delete(located, True)
+                _remove_own(table.sparkSession, path)
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this module has named, with a random id, earlier in the same run."""
+    system, located = files.locate(spark, path)
+    system.delete(located, True)
 
 
 def _stored(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
