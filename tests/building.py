@@ -8,6 +8,7 @@ from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -98,6 +99,14 @@ def ticks(spark: SparkSession, deliveries: Iterable[Tick]) -> DataFrame:
     return spark.createDataFrame(tick_table(deliveries))
 
 
+def archive_folder(folder: Path, assets: Iterable[Tick], rates: Iterable[Tick]) -> str:
+    """A data folder with just the two archives."""
+    for feed, rows in (("asset", tick_table(assets)), ("rate", tick_table(rates))):
+        symbols = pc.binary_join_element_wise(rows["base"], rows["quote"], "")
+        pq.write_table(rows.append_column("symbol", symbols), folder / f"{feed}_ticks.parquet")
+    return str(folder)
+
+
 def frame(spark: SparkSession, **columns: Sequence) -> DataFrame:
     return spark.createDataFrame(pa.table(columns))
 

@@ -5,17 +5,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.market import ASSET, FEEDS, RATE
-from tickloom.plans.candles import charts, indicators, provenance
+from tickloom.plans.candles import backtest, charts, indicators, provenance
 from tickloom.plans.collection import polls, publishing, quotes
 from tickloom.plans.conversion import coverage, prices, reports
 from tickloom.plans.currencies import arbitrage, pegs, values
 from tickloom.plans.market_cap import structure, totals
 from tickloom.plans.models import anomalies, forecasts, garch, neighbours, regimes, sectors
-from tickloom.plans.quality import continuity, deliveries, volumes
+from tickloom.plans.quality import continuity, deliveries, names, volumes
 from tickloom.plans.series import bars, comovement, risk, ticker
 from tickloom.plans.topics import cleanup, decoding, reconciliation
 from tickloom.plans.upkeep import archive, converted, summaries
-from tickloom.streaming import alerts, converting, current, losses, processor, windows
+from tickloom.streaming import alerts, collecting, converting, current, losses, processor, windows
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -51,6 +51,7 @@ _ALL: tuple[Job, ...] = (
     provenance.candle_provenance,
     indicators.moving_bands,
     indicators.exponential_averages,
+    backtest.backtest_breakouts,
     structure.market_dominance,
     structure.cap_weighted_index,
     structure.supply_changes,
@@ -73,6 +74,7 @@ _ALL: tuple[Job, ...] = (
     deliveries.dedup_asset_ticks,
     deliveries.feed_quality_report,
     deliveries.lateness_audit,
+    names.repair_symbol_names,
     volumes.approx_distinct_ticks,
     volumes.approx_heavy_keys,
     arbitrage.triangular_gaps,
@@ -106,6 +108,8 @@ _ALL: tuple[Job, ...] = (
     losses.stream_unconverted_ticks,
     processor.run_processor,
     processor.responses_to_candles,
+    processor.run_daily_cycle,
+    collecting.run_collector,
     windows.stream_closed_candles,
     windows.stream_converted_candles,
     windows.stream_sliding_rates,
