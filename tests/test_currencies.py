@@ -74,8 +74,12 @@ def test_the_best_trip_is_found_though_no_single_link_closes_it(spark):
 def test_policy_iteration_finds_the_best_mean_of_all_cycles(links):
     edges = dict(sorted(({(node, node ^ 1): -5 for node in range(6)} | links).items()))
     rings = (ring for size in range(1, 7) for ring in itertools.permutations(range(6), size))
-    means = (sum(edges.get(step, -math.inf) for step in itertools.pairwise(ring + ring[:1])) / len(ring) for ring in rings)
-    assert best_policy(*np.array(list(edges)).T, np.array(list(edges.values()), float))[2].max() == pytest.approx(max(means))
+    means = (
+        sum(edges.get(step, -math.inf) for step in itertools.pairwise(ring + ring[:1])) / len(ring) for ring in rings
+    )
+    assert best_policy(
+        *np.array(list(edges)).T, np.array(list(edges.values()), float)
+    )[2].max() == pytest.approx(max(means))
 
 
 def test_cycles_gain_what_they_claim_and_no_gainful_minute_is_missed(spark, data_dir):

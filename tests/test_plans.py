@@ -75,7 +75,9 @@ def test_records_are_parsed_where_they_are_read(spark, odd_dir, plan):
 
 def test_publishing_shuffles_once(spark, odd_dir, plan, tmp_path, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: (plans.append(plan(writer._df)), write(writer, path)))
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda writer, path: (plans.append(plan(writer._df)), write(writer, path))
+    )
     publish_listings(read_responses(spark, odd_dir, ASSET), FolderTopic(spark, ASSET, str(tmp_path / "topic")))
     assert list(map(shuffles, plans)) == [1, 0]
 

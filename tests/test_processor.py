@@ -210,7 +210,9 @@ def test_kafka_options_timeouts_and_the_log_level_come_from_the_environment(spar
     }
     settings = Settings.from_environment({f"TICKLOOM_{name.upper()}": value for name, value in given.items()})
     store = {name.removeprefix("spark.hadoop.fs.s3a."): value for name, value in settings.spark_settings().items()}
-    assert store.items() >= {"attempts.maximum": "1", "connection.establish.timeout": "5000", "connection.timeout": "10000"}.items()
+    assert store.items() >= {
+        "attempts.maximum": "1", "connection.establish.timeout": "5000", "connection.timeout": "10000"
+    }.items()
     assert settings.topic(spark, RATE).source_options()["failOnDataLoss"] == "false"
     assert "made-up" not in repr(settings) and settings.keep_repeats is False
     with settings.logging():

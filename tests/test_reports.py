@@ -56,7 +56,9 @@ def test_a_price_is_weighed_in_both_its_hours_and_for_ten_minutes_at_most(report
 def test_a_stale_run_needs_three_ticks_and_ten_minutes(report):
     assets = series({"10:55": 1.0, "11:00": 1.0, "11:05": 1.0, "11:06": 2.0, "11:07": 2.0, "11:15:59": 2.0})
     assets += series({"12:00": 1.0, "15:00": 1.0}) * 2
-    assert report("stale_price_runs", assets, columns="run_start run_end price ticks") == [(at("10:55"), at("11:05"), 1, 3)]
+    assert report(
+        "stale_price_runs", assets, columns="run_start run_end price ticks"
+    ) == [(at("10:55"), at("11:05"), 1, 3)]
 
 
 def test_a_gap_is_over_ten_minutes_and_counts_the_minutes_strictly_inside(report):
@@ -99,7 +101,9 @@ def test_a_cap_is_stale_from_ten_minutes_and_gone_at_sixty(report):
 
 
 def test_a_route_takes_the_first_neighbour_and_the_rate_listed_in_its_direction(report):
-    links = [("A", "LCU", 2.0), ("LCU", "A", 9.0), ("LCU", "B", 0.25), ("C", "B", 7.0), ("C", "A", 3.0), ("X", "Y", 1.0)]
+    links = [
+        ("A", "LCU", 2.0), ("LCU", "A", 9.0), ("LCU", "B", 0.25), ("C", "B", 7.0), ("C", "A", 3.0), ("X", "Y", 1.0)
+    ]
     rates = [Tick(base, quote, at("10:00"), price) for base, quote, price in links]
     assert report("conversion_routes", rates=rates, columns="currency hops next_currency home_value") == [
         ("A", 1, "LCU", 2),
@@ -164,7 +168,9 @@ def test_a_breakout_is_traded_at_the_next_close(report):
 def test_names_get_their_most_mentioned_spelling(report):
     names = [("orbx", "PEGX"), ("orbx", "PEGX"), ("ORBX ", " pegx"), ("ab", None), ("Ab", " "), ("é", ""), ("É", "  ")]
     assets = [Tick(base, quote, at("10:00"), None) for base, quote in names]
-    assert report("repair_symbol_names", assets, [Tick("Orbx", "LCU", at("10:00"), 1.0)], "feed tick_id base quote symbol") == [
+    assert report(
+        "repair_symbol_names", assets, [Tick("Orbx", "LCU", at("10:00"), 1.0)], "feed tick_id base quote symbol"
+    ) == [
         ("asset", 3, "orbx", "PEGX", "orbxPEGX"),
         ("asset", 4, "Ab", None, None),
         ("rate", 1, "orbx", "LCU", "orbxLCU"),

@@ -26,7 +26,9 @@ def comparisons(request, spark):
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {case["name"]: pool.submit(compare, case["name"]) for case in selected if case["comparisons"] == request.param}
+    yield {
+        case["name"]: pool.submit(compare, case["name"]) for case in selected if case["comparisons"] == request.param
+    }
     pool.shutdown(cancel_futures=True)
 
 

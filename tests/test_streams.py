@@ -203,7 +203,9 @@ def test_a_new_rate_reprices_the_board(spark, assets, rates, folder):
     assert fetch(current.board_table(spark, folder).read(), "base", "home_price") == [("A", 30.0), ("B", 50.0)]
 
 
-def test_the_board_keeps_untouched_files_and_stays_readable_through_a_failed_write(spark, assets, rates, folder, monkeypatch):
+def test_the_board_keeps_untouched_files_and_stays_readable_through_a_failed_write(
+    spark, assets, rates, folder, monkeypatch
+):
     board, write = current.board_table(spark, folder), ShardTable.write_arranged
     deliver(assets, [asset("10:00", base=base) for base in "ABC"])
     deliver(rates, [rate("10:00")])
@@ -219,7 +221,9 @@ def test_the_board_keeps_untouched_files_and_stays_readable_through_a_failed_wri
     assert (len(before), len(before & data_files(board.path))) == (3, 2)
 
 
-def test_a_replayed_batch_counts_once_in_a_converted_candle_and_its_state_goes(spark, assets, rates, folder, monkeypatch):
+def test_a_replayed_batch_counts_once_in_a_converted_candle_and_its_state_goes(
+    spark, assets, rates, folder, monkeypatch
+):
     deliver(assets, [asset("10:00", 1.0)])
     deliver(rates, [rate("10:00")])
     windows.update_converted_candles(assets, rates, folder)
@@ -252,7 +256,9 @@ def test_a_range_break_is_strict_and_raised_once(spark, assets, folder):
     deliver(assets, [asset("10:00", price) for price in (1.0, 2.0, 4.0, 5.0)] + [asset("10:00", 9.0, base="NEW")])
     for _ in range(2):
         assert len(alerts.alert_on_range_breaks(assets, ranges, folder)) == 1
-        assert fetch(alerts.break_table(spark, folder).read(), "price", "side", "bound") == [(1, "low", 2), (5, "high", 4)]
+        assert fetch(
+            alerts.break_table(spark, folder).read(), "price", "side", "bound"
+        ) == [(1, "low", 2), (5, "high", 4)]
         forget_last_commit(folder)
 
 
@@ -264,4 +270,6 @@ def test_a_replay_keeps_the_partitions_of_the_session_and_cuts_only_when_told(sp
     assert state.numShufflePartitions == 3 and any(name.startswith("rocksdb") for name in state.customMetrics)
     session.conf.set(HOURS_PER_RUN_SETTING, 24)
     replay(session, odd_dir, [ASSET], runs.append)
-    assert len(runs) == len(select(odd_dir, "SELECT DISTINCT received_at::DATE FROM decoded_records WHERE feed = 'asset'"))
+    assert len(runs) == len(
+        select(odd_dir, "SELECT DISTINCT received_at::DATE FROM decoded_records WHERE feed = 'asset'")
+    )

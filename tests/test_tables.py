@@ -184,7 +184,9 @@ def test_a_burst_of_ticks_is_cut_into_files_of_the_target_size(spark, store):
 
 
 @pytest.mark.parametrize(("step", "calls"), [("write_once", 0), ("move", 0), ("move", 1), ("write_once", 2)])
-def test_a_compaction_that_stops_leaves_every_row_and_is_finished_by_the_next_write(spark, fragmented, monkeypatch, step, calls):
+def test_a_compaction_that_stops_leaves_every_row_and_is_finished_by_the_next_write(
+    spark, fragmented, monkeypatch, step, calls
+):
     rows, steps = fetch(fragmented.read()), [getattr(files, step)] * calls
     with monkeypatch.context() as patch, pytest.raises(IndexError):
         patch.setattr(files, step, lambda *arguments: steps.pop()(*arguments))

@@ -69,7 +69,9 @@ def last_deliveries(ticks: DataFrame) -> DataFrame:
     )
 
 
-def around_days(ticks: DataFrame, days: Collection[date], margin: timedelta = timedelta(0), ts: str = "ts") -> DataFrame:
+def around_days(
+    ticks: DataFrame, days: Collection[date], margin: timedelta = timedelta(0), ts: str = "ts"
+) -> DataFrame:
     """Rows whose ``ts`` is on the given UTC days or within ``margin`` of one. The outer bounds reach the scan."""
     if not days:
         return ticks.limit(0)

@@ -119,7 +119,7 @@ def return_vectors(ticks: DataFrame, cap: float = 0.05, min_returns: int = 10) -
 
 
 def dense(vectors: pa.Table, axes: np.ndarray, width: int) -> np.ndarray:
-    """Sparse vectors as the rows of a matrix. Axes beyond ``width`` wrap around with random signs, as in a count sketch."""
+    """Sparse vectors as the rows of a matrix. Axes beyond ``width`` wrap around with random signs: a sketch."""
     windows, weights = (vectors[name].combine_chunks() for name in ("windows", "weights"))
     rows = np.repeat(np.arange(len(vectors)), windows.value_lengths().to_numpy())
     places = np.searchsorted(axes, windows.flatten().to_numpy())

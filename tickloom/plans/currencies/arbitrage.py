@@ -70,7 +70,8 @@ def gainful_cycles(links: DataFrame, min_gain: float = 1e-9, home: str = HOME_CU
     """
     cycles = _closing_cycles(links, home).withColumn("is_best", F.lit(False)).unionByName(_best_cycles(links))
     route, legs = F.col("route"), F.size("route") - 1
-    start = F.array_position(route, F.when(F.array_contains(route, home), home).otherwise(F.array_min(route))).cast("int")
+    first = F.when(F.array_contains(route, home), home).otherwise(F.array_min(route))
+    start = F.array_position(route, first).cast("int")
     return (
         cycles.where(F.col("gain_ratio") > 1 + min_gain)
         .withColumn("route", F.concat(F.slice(route, start, legs - start + 1), F.slice(route, 1, start)))

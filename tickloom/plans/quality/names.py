@@ -19,7 +19,7 @@ def spellings(ticks: DataFrame) -> DataFrame:
     """
     name = F.translate(F.trim("spelling"), string.ascii_lowercase, string.ascii_uppercase)
     mentioned = ticks.select(F.explode(F.array(*SERIES)).alias("spelling"))
-    counted = mentioned.groupBy("spelling").agg(F.count("*").alias("mentions")).withColumn("name", name).where("name != ''")
+    counted = mentioned.groupBy("spelling").agg(F.count("*").alias("mentions"), name.alias("name")).where("name != ''")
     usual = counted.groupBy("name").agg(F.min_by("spelling", F.struct(-F.col("mentions"), "spelling")).alias("usual"))
     return counted.join(usual, "name").drop("name")
 

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, slot
 from tickloom.market import ASSET, FEEDS, RATE
-from tickloom.operators.pairs import PAIR_KEY, days_touched, in_local_terms, pair_ticks, with_conversion, with_record_ids
+from tickloom.operators.pairs import (
+    PAIR_KEY,
+    days_touched,
+    in_local_terms,
+    pair_ticks,
+    with_conversion,
+    with_record_ids,
+)
 from tickloom.operators.ticks import SERIES, is_timely
 from tickloom.plans.inputs import archive_pairs, topic_ticks
 from tickloom.session import scoped_settings

@@ -31,7 +31,7 @@ class Topic(ABC):
 
     @abstractmethod
     def publish(self, records: DataFrame) -> None:
-        """Append the ``msg_key`` and ``msg_value`` of stored records that are :func:`numbered`, in that order per key."""
+        """Append ``msg_key`` and ``msg_value`` of stored and :func:`numbered` records, in that order per key."""
 
     def stream_ticks(self) -> DataFrame:
         """The stream decoded into ticks, unreadable ones included."""
@@ -68,7 +68,10 @@ class FolderTopic(Topic):
         """The first of so many unused offsets. Only a topic without a marker of its end has to be read for it."""
         markers = f"{self.path}/_offsets"
         number = files.count_numbered(self.spark, markers)
-        first = int(files.read_text(self.spark, f"{markers}/{number - 1}")) if number else _end_of(self.read(), "record_id")
+        if number:
+            first = int(files.read_text(self.spark, f"{markers}/{number - 1}"))
+        else:
+            first = _end_of(self.read(), "record_id")
         files.write_once(self.spark, f"{markers}/{number}", str(first + count))
         return first
 

@@ -28,7 +28,9 @@ def publish_new_answers(
     repeats, which count once downstream.
     """
 
-    def run(feed: str, source: str, publish: Callable[..., Publication], wanted: Collection | None) -> list[Publication]:
+    def run(
+        feed: str, source: str, publish: Callable[..., Publication], wanted: Collection | None
+    ) -> list[Publication]:
         topic, folder, published = settings.topic(spark, feed), settings.side_folder(f"{feed}_collector"), []
         landed = stream_files(spark, source, RESPONSE_SCHEMA)
         run_batches(landed, folder, lambda responses, _: published.append(publish(responses, topic, wanted)))

@@ -79,7 +79,8 @@ def update_board(assets: Topic, rates: Topic, folder: str, currency: str = HOME_
     """Upsert the series that have a newer tick, or whose quote has a newer rate. Other shards keep their files."""
     board = board_table(assets.spark, folder)
     home_rates = Carried(assets.spark, folder, "quote string, rate_ts timestamp, rate_price double")
-    derived = {"home_price": F.col("price") * F.col("rate_price"), "shard": F.pmod(F.hash(*SERIES), F.lit(BOARD_SHARDS))}
+    shard = F.pmod(F.hash(*SERIES), F.lit(BOARD_SHARDS))
+    derived = {"home_price": F.col("price") * F.col("rate_price"), "shard": shard}
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         board.finish_change()
