@@ -41,7 +41,9 @@ def records(rows: DataFrame, order: str | None = None) -> list[dict]:
 
 def gibberish(random: Random, count: int) -> str:
     """Words that share next to nothing with any others."""
-    return " ".join("".join(random.choices("bcdfghjklmnpqrstvwxzaeiouéñ", k=random.randint(3, 8))) for _ in range(count))
+    return " ".join(
+        "".join(random.choices("bcdfghjklmnpqrstvwxzaeiouéñ", k=random.randint(3, 8))) for _ in range(count)
+    )
 
 
 def components(count: int, linked: Callable[[int, int], bool]) -> list[int]:

@@ -21,7 +21,9 @@ def corpus(tmp_path):
     random = Random(10)
     texts = [f"{gibberish(random, 400)}\n{FOOTER}" for _ in range(40)]
     texts += ["you stupid worthless idiot", texts[1].split("\n")[0].replace(" ", "\t"), texts[2], "", None]
-    rows = [(doc_id, text, "en", f"source {doc_id % 3}", text and len(text) or None) for doc_id, text in enumerate(texts)]
+    rows = [
+        (doc_id, text, "en", f"source {doc_id % 3}", text and len(text) or None) for doc_id, text in enumerate(texts)
+    ]
     rows += [rows[3], (None, gibberish(random, 400), None, None, None)]
     names = "doc_id", "text", "lang", "source", "n_chars"
     pq.write_table(pa.table(list(zip(*rows, strict=True)), names=names), tmp_path / "documents.parquet")

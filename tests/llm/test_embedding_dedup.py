@@ -16,7 +16,9 @@ def unit(vectors):
 
 
 def shard_of(directions, search):
-    return Shard(directions, Graph.build(directions.astype(np.float32), search.degree, search.build_beam).layers, search)
+    return Shard(
+        directions, Graph.build(directions.astype(np.float32), search.degree, search.build_beam).layers, search
+    )
 
 
 def recall(shard, directions, queries, beam):
@@ -71,6 +73,8 @@ def test_odd_vectors_link_with_nothing(spark):
 
 
 def test_the_job_gives_every_vector_its_true_links(spark, sample_dir):
-    ids, vectors = zip(*fetch(spark.read.parquet(f"{sample_dir}/embeddings.parquet"), "vec_id", "embedding"), strict=True)
+    ids, vectors = zip(
+        *fetch(spark.read.parquet(f"{sample_dir}/embeddings.parquet"), "vec_id", "embedding"), strict=True
+    )
     links = (unit(np.array(vectors)) @ unit(np.array(vectors)).T >= 0.95).sum(axis=1) - 1
     assert fetch(jobs.embedding_groups(spark, sample_dir), "vec_id", "n_links") == list(zip(ids, links, strict=True))

@@ -17,7 +17,9 @@ def shingles(line, length=Likeness.shingle_chars):
 def plainly_deduplicated(texts):
     places = [(doc, line) for doc, text in enumerate(texts) for line in text.split("\n")]
     sets = [shingles(line) for _, line in places]
-    firsts = components(len(places), lambda one, other: 5 * len(sets[one] & sets[other]) >= 4 * len(sets[one] | sets[other]))
+    firsts = components(
+        len(places), lambda one, other: 5 * len(sets[one] & sets[other]) >= 4 * len(sets[one] | sets[other])
+    )
     kept = [place for at, place in enumerate(places) if firsts[at] == at or not place[1].strip()]
     return ["\n".join(line for own, line in kept if own == doc) for doc in range(len(texts))]
 
@@ -66,11 +68,15 @@ def test_odd_tables_keep_all_rows_and_columns(spark):
 
 def test_the_job_leaves_no_line_twice_and_runs_no_python(spark, sample_dir, monkeypatch, capsys):
     plans, store = [], Scratch.store
-    monkeypatch.setattr(Scratch, "store", lambda own, rows, label: plans.append(plan_of(rows, capsys)) or store(own, rows, label))
+    monkeypatch.setattr(
+        Scratch, "store", lambda own, rows, label: plans.append(plan_of(rows, capsys)) or store(own, rows, label)
+    )
     result = jobs.unrepeated_lines(spark, sample_dir)
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join([*plans, plan_of(result, capsys)]))
     before, after = records(spark.read.parquet(f"{sample_dir}/documents.parquet")), records(result)
     lines = [line for row in after for line in row["text"].split("\n") if line]
     assert len(lines) == len(set(lines))
     for old, new in zip(before, after, strict=True):
-        assert new["text"] == "\n".join(line for at, line in enumerate(old["text"].split("\n")) if at not in new["dropped_lines"])
+        assert new["text"] == "\n".join(
+            line for at, line in enumerate(old["text"].split("\n")) if at not in new["dropped_lines"]
+        )

@@ -42,7 +42,9 @@ def scanned(spark, model, texts):
 
 def test_base_spans_equal_the_plain_patterns(spark, model):
     random = Random(1)
-    parts = ["token", "Api_Key", "ſecret", "secret=", " = ", ":", '"', "AKIA", "ABCD1234", "0123456789ab", "😀", "\n", "x"]
+    parts = [
+        "token", "Api_Key", "ſecret", "secret=", " = ", ":", '"', "AKIA", "ABCD1234", "0123456789ab", "😀", "\n", "x"
+    ]
     texts = ["".join(random.choices(parts, k=60)) for _ in range(300)] + ["secret=token = abcdefg"]
     expected = list(map(base_spans, texts))
     assert {span[0] for spans in expected for span in spans} == set(PATTERNS)

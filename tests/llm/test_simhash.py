@@ -30,7 +30,9 @@ def test_sliced_counters_give_the_plain_distances(radius):
     random = np.random.default_rng(radius)
     flips = np.packbits(random.random((192, 64)) < random.random((192, 1)) / 8, axis=1).view(np.int64).ravel()
     prints = flips ^ -0x1234_5678_9ABC_DEF1
-    probe, row = simhash.close_pairs(simhash.bit_planes(prints), np.repeat(prints, 3), np.tile(np.arange(3), 192), radius)
+    probe, row = simhash.close_pairs(
+        simhash.bit_planes(prints), np.repeat(prints, 3), np.tile(np.arange(3), 192), radius
+    )
     expected = np.argwhere(np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= radius)
     assert np.column_stack([probe // 3, row]).tolist() == expected.tolist()
 

@@ -42,13 +42,17 @@ def test_the_automaton_finds_what_edit_distances_do(terms, words):
 
 
 def test_disguised_insults_are_caught_and_their_neighbours_are_not(spark):
-    abusive = ["You IDIOT!!!", "what a st00pid, id1ot move", "you are so stupd", "stuuuuupid fool", "shut up,wortless man"]
+    abusive = [
+        "You IDIOT!!!", "what a st00pid, id1ot move", "you are so stupd", "stuuuuupid fool", "shut up,wortless man"
+    ]
     harmless = ["The lower price suits a lover of idioms.", "Scunthorpe has a scuba club.", "It costs 1057."]
     assert min(scores(spark, abusive)) > 0.5 > max(scores(spark, harmless))
 
 
 def test_quoting_reporting_and_denying_are_no_abuse(spark):
-    quoted = ['The witness said he shouted "you idiot" and left.', "The word “moron” has a history.", "You are not stupid."]
+    quoted = [
+        'The witness said he shouted "you idiot" and left.', "The word “moron” has a history.", "You are not stupid."
+    ]
     meant = ['I read "the book" and you idiot never opened "the sequel" at all', "Only a moron would do that."]
     assert max(scores(spark, quoted)) < 0.5 < min(scores(spark, meant))
 

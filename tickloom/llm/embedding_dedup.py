@@ -62,7 +62,9 @@ def near_copy_groups(
     is_usable = is_complete("vector") & F.exists("vector", lambda x: x != 0)
     with Scratch() as scratch:
         vectors = scratch.store(one_per_id(rows, vec_id, vector), "vectors")
-        distinct = vectors.where(is_usable).groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+        distinct = vectors.where(is_usable).groupBy("vector").agg(
+            F.min("vec_id").alias("node"), F.count("*").alias("copies")
+        )
         distinct, count = scratch.store_measuring(distinct, "distinct-vectors", F.count("*"))
         shards = shard_count(distinct, count, search.shard_rows)
         graphs = scratch.store(_build_graphs(distinct, shards, search), "graphs")
@@ -113,7 +115,9 @@ def _query_graphs(graphs: DataFrame, shards: int, search: Search) -> DataFrame:
     def query(tile: pa.Table) -> pa.Table:
         return _link_tile(tile.sort_by([("shard", "descending"), ("place", "ascending")]), search)
 
-    return by_tile(tiled, "tile", shards * (shards + 1) // 2).applyInArrow(query, "node bigint, links bigint, parent bigint")
+    return by_tile(tiled, "tile", shards * (shards + 1) // 2).applyInArrow(
+        query, "node bigint, links bigint, parent bigint"
+    )
 
 
 def _link_tile(tile: pa.Table, search: Search) -> pa.Table:

@@ -83,7 +83,7 @@ class Graph:
 
     @cached_property
     def _undirected(self) -> tuple[np.ndarray, np.ndarray]:
-        """The bottom layer's links both ways, and where each node's start. In a crowd, some nodes are nobody's choice."""
+        """Offsets and targets of the bottom layer's links both ways. In a crowd, some nodes are nobody's choice."""
         size, degree = self.layers[0].shape
         nodes, chosen = np.repeat(np.arange(size), degree), self.layers[0].ravel().astype(np.int64)
         starts, ends = np.divmod(np.sort(np.concatenate([nodes * size + chosen, chosen * size + nodes])), size)
@@ -122,7 +122,8 @@ class Graph:
                 entries = self._search(level, self.vectors[new], entries, 1)[0][:, 0]
             if len(members):
                 mates = members[np.argsort(-self.vectors[members] @ self.vectors[members].T, axis=1)[:, : degree // 2]]
-                chosen = self._select(members, np.hstack([np.where(nearness > -np.inf, nodes, members[:, None]), mates]), degree)
+                found = np.where(nearness > -np.inf, nodes, members[:, None])
+                chosen = self._select(members, np.hstack([found, mates]), degree)
                 self.layers[level][members, :degree] = chosen
                 self._link_back(self.layers[level], np.repeat(members, degree), chosen.ravel())
 

@@ -107,7 +107,7 @@ class _BlockParser(HTMLParser):
             self._after_break &= data.isspace()
 
     def end_block(self) -> None:
-        """Make a block of the text since the last border. It belongs to an inline element only if that holds all of it."""
+        """Make a block of the text since the last border. An inline element owns it only if it holds it all."""
         parts, self._parts = self._parts, []
         if parts and (text := " ".join("".join(data for data, _ in parts).split())):
             holders = {element for data, element in parts if data.strip()}
@@ -129,7 +129,9 @@ class _BlockParser(HTMLParser):
         element = Element(tag, parent, "", parent.depth + 1, parent.hidden or tag in _NEVER_TEXT, parent.linked)
         element.box = element if tag in _BLOCKS else parent.box
         if attributes:
-            element.names = " ".join(attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes)
+            element.names = " ".join(
+                attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes
+            )
             element.linked |= tag == "a" and "href" in attributes
             element.hidden |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         self.elements.append(element)

@@ -15,7 +15,9 @@ def sigmoid(logits: np.ndarray | float) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float, prior: np.ndarray | None = None) -> np.ndarray:
+def fit_logistic(
+    features: np.ndarray, labels: np.ndarray, penalty: float, prior: np.ndarray | None = None
+) -> np.ndarray:
     """Weights of a logistic regression on a few dense features, by Newton's method with step halving.
 
     The squared ``penalty`` pulls toward ``prior``, or zero, so a feature that the rows never show keeps

@@ -101,8 +101,12 @@ class LexiconAutomaton:
                 for inserted_or_replaced in (node, *node.children.values()):
                     reach(inserted_or_replaced, edits + 1)
 
-        matches = (Match(node.term, edits) for node, edits in reached.items() if node.term and edits <= node.term.max_edits)
-        state.successors[letter] = self._states.setdefault(frozenset(reached.items()), _State(reached, best_of(matches)))
+        matches = (
+            Match(node.term, edits) for node, edits in reached.items() if node.term and edits <= node.term.max_edits
+        )
+        state.successors[letter] = self._states.setdefault(
+            frozenset(reached.items()), _State(reached, best_of(matches))
+        )
         return state.successors[letter]
 
 

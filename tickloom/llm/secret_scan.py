@@ -1,4 +1,4 @@
-"""Finding credentials in texts: fixed patterns for the plain cases, and a character network for all other candidates."""
+"""Finding credentials in texts: fixed patterns for the plain cases, and a character network for the rest."""
 
 import math
 import re
@@ -17,7 +17,9 @@ from tickloom.llm.columns import or_empty, sliced_udf
 from tickloom.llm.learning import bounded_sample, fit_logistic, sigmoid
 
 FINDINGS = "array<struct<kind: string, start: bigint, end: bigint, probability: double>>"
-_FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()}))
+_FINDINGS = pa.list_(
+    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()})
+)
 _CANDIDATES_AT_ONCE = 4096
 
 
@@ -90,8 +92,8 @@ def train(findings: DataFrame, recall: float = 0.98, max_examples: int = 50_000,
     secrets = [excerpt for excerpt, label in zip(excerpts[calibrated:], labels[calibrated:], strict=True) if label]
     chances = SecretModel(network, calibration, {}).probabilities(secrets)
     assigned = np.array([bool(_ASSIGNED.search(excerpt.before)) for excerpt in secrets], dtype=bool)
-    thresholds = {"value": recall_threshold(chances[assigned], recall), "token": recall_threshold(chances[~assigned], recall)}
-    return SecretModel(network, calibration, thresholds)
+    kinds = {"value": chances[assigned], "token": chances[~assigned]}
+    return SecretModel(network, calibration, {kind: recall_threshold(own, recall) for kind, own in kinds.items()})
 
 
 def recall_threshold(chances_of_secrets: np.ndarray, recall: float) -> float:
@@ -131,8 +133,8 @@ def _candidates(texts: pa.Array) -> Iterator[tuple[int, _Span, Excerpt]]:
             for match in re.finditer(pattern.expression, text, re.ASCII):
                 if len(match[pattern.group]) >= pattern.min_chars:
                     start, end = match.span(0 if pattern in _BASE else pattern.group)
-                    excerpt = Excerpt(text[max(0, start - BEFORE_CHARS) : start], text[start:end], text[end : end + AFTER_CHARS])
-                    yield row, _Span(pattern.kind, start, end), excerpt
+                    before, after = text[max(0, start - BEFORE_CHARS) : start], text[end : end + AFTER_CHARS]
+                    yield row, _Span(pattern.kind, start, end), Excerpt(before, text[start:end], after)
 
 
 def _uncovered(spans: list[_Span]) -> list[_Span]:

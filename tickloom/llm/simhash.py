@@ -122,7 +122,8 @@ def _links(distinct: DataFrame, count: int, radius: int, part_rows: int, scratch
         .withColumn("own", F.pmod(F.xxhash64("fingerprint"), parts))
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
         .where((parts == 1) | (F.col("own") != F.col("other")))
-        .select("fingerprint", "bucket", "cell", (F.least("own", "other") * parts + F.greatest("own", "other")).alias("tile"))
+        .withColumn("tile", F.least("own", "other") * parts + F.greatest("own", "other"))
+        .select("fingerprint", "bucket", "cell", "tile")
     )
 
     def link_tile(tile: pa.Table) -> pa.Table:
@@ -164,7 +165,9 @@ def bit_planes(prints: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1, bitorder="little").view("<u8")
 
 
-def close_pairs(planes: np.ndarray, probes: np.ndarray, blocks: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+def close_pairs(
+    planes: np.ndarray, probes: np.ndarray, blocks: np.ndarray, radius: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The probes' positions, and the rows of each one's block that are within ``radius`` bits of it.
 
     Each lane has a binary counter, spread over one word per digit and preset so that it overflows

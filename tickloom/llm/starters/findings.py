@@ -14,8 +14,10 @@ _HEX = string.digits + "abcdef"
 # How common API keys start.
 _KEY_PREFIXES = "", "", "AIza", "ghp_", "glpat-", "hf_", "npm_", "sk-", "sk_live_", "xoxb-"
 # Names under which settings hold secrets, and names under which they hold anything else.
-_SECRET_NAMES = "access_key api-key auth client_secret credential db_pass passphrase password private_key pwd token".split()
-_HARMLESS_NAMES = "author color date email file host id label language name note path status title url user version".split()
+_SECRET_NAMES = """access_key api-key auth client_secret credential db_pass passphrase password private_key pwd
+    token""".split()
+_HARMLESS_NAMES = """author color date email file host id label language name note path status title url user
+    version""".split()
 _ASSIGNMENTS = ("{}=", ""), ("{}: ", ""), ('{} = "', '"'), ("{}='", "'"), ('"{}": "', '",')
 
 
@@ -37,8 +39,11 @@ def _finding(random: Random, secret: bool) -> tuple[str, str, str, bool]:
     elif setting == "password":
         name, value = random.choice(_SECRET_NAMES), _password(random) if secret else _placeholder(random)
     elif setting == "header":
-        opening, scheme = random.choice(["Authorization: ", f"{name}: "]), random.choice(["Bearer", "Digest", "Negotiate"])
-        opening, value, closing = (f"{opening}{scheme} ", value, "") if secret else (opening, scheme, f" {_key(random)}")
+        opening = random.choice(["Authorization: ", f"{name}: "])
+        scheme = random.choice(["Bearer", "Digest", "Negotiate"])
+        opening, value, closing = (f"{opening}{scheme} ", value, "") if secret else (
+            opening, scheme, f" {_key(random)}"
+        )
     elif secret:
         opening, value, closing = f"postgres://{word(random)}:", _password(random), "@db.example.com"
     else:
@@ -72,7 +77,9 @@ def _password(random: Random) -> str:
 def _placeholder(random: Random) -> str:
     name = random.choice(_SECRET_NAMES)
     masks = (mask * random.randint(6, 24) for mask in "x*")
-    return random.choice([*masks, f"${{{name.upper()}}}", f"your_{name}_here", f"config.{name}", "REDACTED", words(random, 1, 1)])
+    return random.choice(
+        [*masks, f"${{{name.upper()}}}", f"your_{name}_here", f"config.{name}", "REDACTED", words(random, 1, 1)]
+    )
 
 
 def _look_alike(random: Random) -> str:

@@ -47,9 +47,11 @@ def search(
 
     def stored(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
         usable = one_per_id(rows.where(is_complete(vector)), vec_id, vector)
-        return materialize_measuring(usable.withColumn("vector", F.col("vector").cast("array<bigint>")), label, F.count("*"))
+        integers = usable.withColumn("vector", F.col("vector").cast("array<bigint>"))
+        return materialize_measuring(integers, label, F.count("*"))
 
-    (queries, query_count), (candidates, count) = stored(queries, "query-vectors"), stored(candidates, "candidate-vectors")
+    queries, query_count = stored(queries, "query-vectors")
+    candidates, count = stored(candidates, "candidate-vectors")
     groups, shards = max(1, math.ceil(query_count / group_rows)), shard_count(candidates, count, shard_rows)
     group = F.pmod(F.xxhash64("vec_id"), F.lit(groups))
     shard = F.pmod(F.xxhash64(F.floor(F.col("vec_id") / block_rows)), F.lit(shards))
@@ -66,7 +68,9 @@ def search(
         found = BlockIndex(ids[~asks], vectors[~asks], block_rows).top(ids[asks], vectors[asks], k)
         return pa.table(list(found), names=["query_id", "vec_id", "score"])
 
-    found = by_tile(tiled, "tile", groups * shards).applyInArrow(search_tile, "query_id bigint, vec_id bigint, score bigint")
+    found = by_tile(tiled, "tile", groups * shards).applyInArrow(
+        search_tile, "query_id bigint, vec_id bigint, score bigint"
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -93,7 +97,9 @@ class BlockIndex:
     def top(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
         """The queries' best ``k``, as three rows: query id, candidate id and score."""
         step = max(1, self._BOUNDS_AT_ONCE // max(1, len(self._term_maxima)))
-        parts = (self._top(query_ids[at : at + step], queries[at : at + step], k) for at in range(0, len(queries), step))
+        parts = (
+            self._top(query_ids[at : at + step], queries[at : at + step], k) for at in range(0, len(queries), step)
+        )
         return np.hstack([np.empty((3, 0), np.int64), *parts])
 
     def _top(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:

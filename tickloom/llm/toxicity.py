@@ -126,7 +126,9 @@ def _learn_terms(examples: DataFrame, toxic_share: float, max_terms: int, scratc
         return rows.select("id", "toxic", terms_of(F.col("text")).alias("term")).withColumn("term", F.explode("term"))
 
     bad, good = F.col("bad"), F.col("good")
-    counts = mentions(examples).groupBy("term").agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good"))
+    counts = mentions(examples).groupBy("term").agg(
+        F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good")
+    )
     is_seed, is_telling = F.col("term").isin(*SEED_INSULTS), (bad >= 3) & (bad >= (bad + good) * (1 + toxic_share) / 2)
     counts = scratch.store(counts.where(is_seed | is_telling), "term-counts")
 

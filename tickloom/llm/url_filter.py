@@ -132,4 +132,6 @@ def _grams(addresses: list[str]) -> _Grams:
             owners.append(part_of[: len(hashes)][inside])
             features.append(hashes[inside] >> np.uint64(64 - _FEATURE_BITS))
     owner = np.concatenate(owners)
-    return _Grams(owner // 2, np.concatenate(features).astype(np.intp), np.bincount(owner)[owner] ** -0.5, len(addresses))
+    return _Grams(
+        owner // 2, np.concatenate(features).astype(np.intp), np.bincount(owner)[owner] ** -0.5, len(addresses)
+    )
