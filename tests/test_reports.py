@@ -86,7 +86,8 @@ def test_each_fault_is_counted_on_its_own(report):
         tick._replace(ts=None, price=1.0),
         tick._replace(price=1.0, received_at=at("00:00", 2)),
     ]
-    found = report("feed_quality_report", assets, columns="day deliveries bad_name no_time bad_price late early repeats corrections")
+    counts = "deliveries bad_name no_time bad_price late early repeats corrections"
+    found = report("feed_quality_report", assets, columns=f"day {counts}")
     assert found == [(date(2024, 3, 1), 5, 1, 1, 3, 1, 1, 2, 1), (date(2024, 3, 2), 1, 0, 0, 0, 1, 0, 1, 0)]
 
 
@@ -125,7 +126,8 @@ def test_a_lost_peg_shows_but_a_bad_print_another_level_and_a_misspelt_name_do_n
     }
     rates = [tick for coin, own in prices.items() for tick in every(MINUTE, own, coin, "LCU")]
     assets = [Tick("A", coin, at("00:00"), 1.0) for coin in prices]
-    assert report("stable_coin_pegs", assets, rates, "coin usual_ratio too_few_minutes minutes minutes_off_peg min_ratio max_ratio") == [
+    columns = "coin usual_ratio too_few_minutes minutes minutes_off_peg min_ratio max_ratio"
+    assert report("stable_coin_pegs", assets, rates, columns) == [
         ("LOST", 1, False, 39, 8, 0.9, 1),
         ("SPIKED", 1, False, 38, 0, 1, 1),
         ("STEADY", 1.27, False, 39, 0, 1.27, 1.27),
