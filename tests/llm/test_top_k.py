@@ -16,11 +16,11 @@ from tickloom.llm import jobs, top_k
 
 
 def brute_force(vectors, queries, k):
-    scores = vectors @ vectors.T
-    ranked = {query: sorted(set(range(len(vectors))) - {query}, key=lambda row: (-scores[query, row], row)) for query in queries}
-    return [
-        (query, rank, row, scores[query, row]) for query in queries for rank, row in enumerate(ranked[query][:k], 1)
-    ]
+    found = []
+    for query in queries:
+        others = sorted((-score, row) for row, score in enumerate(vectors @ vectors[query]) if row != query)
+        found += [(query, rank, row, -score) for rank, (score, row) in enumerate(others[:k], 1)]
+    return found
 
 
 def test_ties_go_to_the_smaller_id_across_blocks_shards_and_groups(spark):

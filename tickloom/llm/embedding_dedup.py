@@ -97,8 +97,8 @@ def _build_graphs(distinct: DataFrame, shards: int, search: Search) -> DataFrame
 
     drawn = distinct.withColumns({"draw": F.xxhash64("node"), "shard": F.pmod(F.xxhash64("node"), F.lit(shards))})
     vector_type = distinct.schema["vector"].dataType.simpleString()
-    schema = f"shard bigint, node bigint, copies bigint, vector {vector_type}, place bigint, neighbours array<array<int>>"
-    return by_tile(drawn, "shard", shards).applyInArrow(build, schema)
+    given = f"shard bigint, node bigint, copies bigint, vector {vector_type}"
+    return by_tile(drawn, "shard", shards).applyInArrow(build, f"{given}, place bigint, neighbours array<array<int>>")
 
 
 def _query_graphs(graphs: DataFrame, shards: int, search: Search) -> DataFrame:
@@ -124,7 +124,7 @@ def _link_tile(tile: pa.Table, search: Search) -> pa.Table:
     """The tile holds the indexed shard first, and then the asking one unless the shard asks itself."""
     nodes, copies, directions = tile["node"].to_numpy(), tile["copies"].to_numpy(), _directions(tile)
     size = len(tile) - tile["neighbours"].null_count
-    first_query = 0 if tile["shard"][0] == tile["other"][0] else size
+    first_query = 0 if tile["shard"][0].as_py() == tile["other"][0].as_py() else size
     links, forest = np.zeros(len(tile), np.int64), Forest(len(tile))
     if size and first_query < len(tile):
         shard = Shard(directions[:size], _layers(tile["neighbours"][:size]), search)
