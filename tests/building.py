@@ -99,11 +99,16 @@ def ticks(spark: SparkSession, deliveries: Iterable[Tick]) -> DataFrame:
     return spark.createDataFrame(tick_table(deliveries))
 
 
+def archive_table(deliveries: Iterable[Tick], first_id: int = 1, id_step: int = 1) -> pa.Table:
+    """A :func:`tick_table` with the ``symbol`` that stored archives have."""
+    rows = tick_table(deliveries, first_id, id_step)
+    return rows.append_column("symbol", pc.binary_join_element_wise(rows["base"], rows["quote"], ""))
+
+
 def archive_folder(folder: Path, assets: Iterable[Tick], rates: Iterable[Tick]) -> str:
     """A data folder with just the two archives."""
-    for feed, rows in (("asset", tick_table(assets)), ("rate", tick_table(rates))):
-        symbols = pc.binary_join_element_wise(rows["base"], rows["quote"], "")
-        pq.write_table(rows.append_column("symbol", symbols), folder / f"{feed}_ticks.parquet")
+    pq.write_table(archive_table(assets), folder / "asset_ticks.parquet")
+    pq.write_table(archive_table(rates), folder / "rate_ticks.parquet")
     return str(folder)
 
 

@@ -15,7 +15,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.building import RECORDS, RESPONSES, Tick, at, table, tick_table
+from tests.building import RECORDS, RESPONSES, Tick, archive_table, at, table
 
 LEAD = ("ORBX", "PEGX")
 ASSETS = [
@@ -77,8 +77,8 @@ def write(folder: Path, seed: int = 11) -> None:
     chance = random.Random(seed)
     archived, on_topics = (-1, 0, 1, 2), (2, 3, 4)
     tables = {
-        "asset_ticks": tick_table(_asset_feed(chance, archived), id_step=997),
-        "rate_ticks": tick_table(_rate_feed(chance, archived), id_step=997).drop_columns("market_cap"),
+        "asset_ticks": archive_table(_asset_feed(chance, archived), id_step=997),
+        "rate_ticks": archive_table(_rate_feed(chance, archived), id_step=997).drop_columns("market_cap"),
         "asset_records": _records(chance, _asset_feed(chance, on_topics)),
         "rate_records": _records(chance, _rate_feed(chance, on_topics)),
         "listing_responses": _responses(chance, _listing),
