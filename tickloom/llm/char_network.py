@@ -3,6 +3,7 @@
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,8 @@ from tickloom.llm.learning import Adam, sigmoid
 BEFORE_CHARS, VALUE_CHARS, AFTER_CHARS = 24, 48, 8
 
 _KERNEL, _EMBEDDING, _FILTERS = 5, 12, 24
-_ZONES = slice(0, BEFORE_CHARS - _KERNEL + 1), slice(BEFORE_CHARS - _KERNEL + 1, None)
+# The kernel's positions that see only what comes before the value, some of the value, and only what comes after.
+_ZONES = [slice(*ends) for ends in pairwise((0, BEFORE_CHARS - _KERNEL + 1, BEFORE_CHARS + VALUE_CHARS, None))]
 _BATCH = 64
 
 # Symbol 0 is padding and 127 stands for all beyond ASCII. Each is described by itself and by its classes.
@@ -31,7 +33,7 @@ class Excerpt(NamedTuple):
 
 @dataclass(frozen=True)
 class CharNetwork:
-    """Embedding, one convolution with ReLU, maximum and mean over the lead-in and over the rest, a linear output."""
+    """Embedding, one convolution with ReLU, the maximum and mean of each zone, and a linear output."""
 
     embedding: np.ndarray
     filters: np.ndarray
@@ -43,7 +45,9 @@ class CharNetwork:
     def fit(cls, excerpts: Sequence[Excerpt], labels: np.ndarray, steps: int = 400, seed: int = 0) -> "CharNetwork":
         """Minimise the cross entropy on random batches."""
         random = np.random.default_rng(seed)
-        shapes = (_TRAITS.shape[1], _EMBEDDING), (_EMBEDDING * _KERNEL, _FILTERS), _FILTERS, (2, 2, _FILTERS), 1
+        shapes = (_TRAITS.shape[1], _EMBEDDING), (
+            _EMBEDDING * _KERNEL, _FILTERS
+        ), _FILTERS, (len(_ZONES), 2, _FILTERS), 1
         weights = [random.normal(0, 0.15, shape).astype("f4") for shape in shapes]
         network, descent = cls(*weights), Adam(weights, rate=0.01)
         windows, owners = _windows(excerpts)
@@ -90,8 +94,8 @@ def _windows(excerpts: Sequence[Excerpt]) -> tuple[np.ndarray, np.ndarray]:
     for owner, (before, value, after) in enumerate(excerpts):
         last = max(0, len(value) - VALUE_CHARS)
         for start in (*range(0, last, VALUE_CHARS), last):
-            rest = value[start : start + VALUE_CHARS] + after[:AFTER_CHARS]
-            rows.append(before[-BEFORE_CHARS:].rjust(BEFORE_CHARS, "\0") + rest.ljust(VALUE_CHARS + AFTER_CHARS, "\0"))
+            part = value[start : start + VALUE_CHARS].ljust(VALUE_CHARS, "\0")
+            rows.append(f"{before[-BEFORE_CHARS:]:\0>{BEFORE_CHARS}}{part}{after[:AFTER_CHARS]:\0<{AFTER_CHARS}}")
             owners.append(owner)
     symbols = np.minimum(np.frombuffer("".join(rows).encode("utf-32-le"), "<u4"), 127).astype(np.uint8)
     return symbols.reshape(-1, BEFORE_CHARS + VALUE_CHARS + AFTER_CHARS), np.array(owners, dtype=np.intp)
