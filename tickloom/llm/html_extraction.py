@@ -30,7 +30,7 @@ _BOILERPLATE_WORDS = frozenset(
     complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer gdpr
     legal login menu modal nav navbar navigation newsletter notice pager pagination popup promo rail recommended
     related replies reply respond responses share sharing side sidebar signup social sponsor sponsored subscribe
-    toolbar topbar trending widget""".split()
+    teaser toolbar topbar trending widget""".split()
 )
 _HEADER_WORDS = frozenset({"banner", "header", "masthead"})
 _ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
@@ -43,6 +43,11 @@ _STOCK_PHRASE = re.compile(
     "©|all rights reserved|advertisement|cookies|leave a (?:comment|reply)|newsletter|privacy policy|sign up|sponsored"
     "|subscribe"
 )
+# Headings of sections that accompany an article.
+_SIDE_HEADING = re.compile(
+    r"(?:\d+ |reader )?(?:comments?|responses)(?: \(\d+\))?|leave a (?:comment|reply)|most (?:popular|read)"
+    r"|related(?: articles| posts| stories)?|you (?:may|might) also like"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes such as "has-sidebar" and "tag-social" say what an element has or is about, not what it is.
 _DESCRIBING_NAME = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
@@ -67,7 +72,7 @@ class BlockModel:
     kinship: float = 0.6
 
 
-def train(labelled: DataFrame, max_blocks: int = 200_000, penalty: float = 0.1) -> BlockModel:
+def train(labelled: DataFrame, max_blocks: int = 200_000, penalty: float = 0.5) -> BlockModel:
     """Fit the classifier on up to ``max_blocks`` blocks of pages, given as ``html`` with their main ``text``.
 
     A block is content if it is a line of that text. Rows with nulls are ignored.
@@ -131,9 +136,10 @@ def _features(blocks: list[Block], elements: list[Element]) -> list[list[float]]
     """Per block: how its text reads, how its ancestors are marked, and whether it lies where most prose does."""
     regions = _regions(blocks, elements)
     unmarked = [block for block in blocks if _Region.BOILERPLATE not in regions[block.element]]
-    seen = {regions[block.element] for block in unmarked}
-    has_article, has_main = (any(region in own for own in seen) for region in (_Region.ARTICLE, _Region.MAIN))
-    densest = _densest_subtree(unmarked, elements)
+    articles, mains = (
+        [block for block in unmarked if region in regions[block.element]] for region in (_Region.ARTICLE, _Region.MAIN)
+    )
+    story = _subtree(_story_around(_densest(articles or mains or unmarked, elements), unmarked, regions), elements)
     rows = []
     for text, element, link_share, _ in blocks:
         region, tag = regions[element], element.box.tag
@@ -149,9 +155,9 @@ def _features(blocks: list[Block], elements: list[Element]) -> list[list[float]]
             _Region.BOILERPLATE in region,
             _Region.ARTICLE in region,
             _Region.MAIN in region,
-            has_article and _Region.ARTICLE not in region,
-            has_main and not region & (_Region.MAIN | _Region.ARTICLE),
-            element in densest,
+            bool(articles) and _Region.ARTICLE not in region,
+            bool(mains) and not region & (_Region.MAIN | _Region.ARTICLE),
+            element in story,
         )
         rows.append(list(map(float, traits)))
     return rows
@@ -164,21 +170,28 @@ def _regions(blocks: list[Block], elements: list[Element]) -> dict[Element, _Reg
     title and most of its text, is none whatever it is called.
     """
     chars: Counter[Element | None] = Counter()
+    sidelined = set()
     for block in blocks:
         chars[block.element] += len(block.text)
-    titled = {element for element in elements if element.tag in ("h1", "main")}
+        if block.element.box.tag in HEADINGS and block.steps > 2 and _SIDE_HEADING.fullmatch(block.text.lower()):
+            sidelined.add(block.element.box.parent)
+    titled, headed = ({element for element in elements if element.tag in tags} for tags in (("h1", "main"), HEADINGS))
     for element in reversed(elements):
         chars[element.parent] += chars[element]
-        if element in titled:
-            titled.add(element.parent)
+        for holders in (titled, headed):
+            if element in holders:
+                holders.add(element.parent)
+    sidelined -= titled | {elements[0]}
     regions = {None: _Region.NONE}
     for element in elements:
         inherited, own = regions[element.parent], _marks(element)
-        if not own or _Region.BOILERPLATE in inherited:
+        if element in sidelined and not own:
+            regions[element] = _Region.BOILERPLATE
+        elif not own or _Region.BOILERPLATE in inherited:
             regions[element] = inherited
         elif element in titled and 2 * chars[element] > chars[None]:
             regions[element] = inherited | own & (_Region.ARTICLE | _Region.MAIN)
-        elif _Region.BOILERPLATE in own or _Region.HEADER in own and not (inherited and element in titled):
+        elif _Region.BOILERPLATE in own or _Region.HEADER in own and not (inherited and element in headed):
             regions[element] = _Region.BOILERPLATE
         else:
             regions[element] = inherited | own
@@ -196,16 +209,39 @@ def _marks(element: Element) -> _Region:
     return _Region.ARTICLE if words & _ARTICLE_WORDS else _Region.MAIN if words & _MAIN_WORDS else _Region.NONE
 
 
-def _densest_subtree(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """The element whose own paragraphs, lists and headings hold the most unlinked text, with all below it."""
+def _densest(blocks: list[Block], elements: list[Element]) -> Element | None:
+    """The element whose own paragraphs, lists and headings hold the most unlinked text.
+
+    The text of its direct sections counts half, so an article in several of them outweighs each.
+    """
     holders: dict[Element, Element] = {}
     for element in elements:
         arranges = element.tag in _ARRANGING_TAGS or element.box is not element
         holders[element] = holders[element.parent] if arranges else element
     prose: Counter[Element] = Counter()
     for block in blocks:
-        prose[holders[block.element]] += len(block.text) * (1 - block.link_share)
-    subtree = {holder for holder, _ in prose.most_common(1)}
+        holder, unlinked = holders[block.element], len(block.text) * (1 - block.link_share)
+        prose[holder] += unlinked
+        if holder.depth > 1:
+            prose[holders[holder.parent]] += unlinked / 2
+    return max(prose, key=prose.get, default=None)
+
+
+def _story_around(core: Element | None, blocks: list[Block], regions: dict[Element, _Region]) -> Element | None:
+    """Widen ``core`` to its whole article, and on to a top heading, but not beyond what is marked as content."""
+    if core is None:
+        return None
+    while _Region.ARTICLE in regions[core.parent]:
+        core = core.parent
+    parents = {block.element.box.parent for block in blocks if block.element.box.tag == "h1"}
+    titled, around = parents | {parent.parent for parent in parents}, core
+    while around.depth and around not in titled and (regions[around.parent] or not regions[core]):
+        around = around.parent
+    return around if around.depth else core
+
+
+def _subtree(top: Element | None, elements: list[Element]) -> set[Element]:
+    subtree = {top} if top else set()
     for element in elements:
         if element.parent in subtree:
             subtree.add(element)

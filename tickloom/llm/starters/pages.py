@@ -22,7 +22,7 @@ _PARTS = {
 }
 
 
-def labelled_pages(spark: SparkSession, count: int = 200, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, count: int = 300, seed: int = 0) -> DataFrame:
     """``html`` and its main ``text``."""
     random = Random(seed)
     pages = [_Page(random) for _ in range(count)]
@@ -40,8 +40,9 @@ class _Page:
         self.content: list[str] = []
 
     def html(self) -> str:
+        logo = self._random.choice(["h1", "h2", "div"])
         before = self._some(
-            header=f"<h2>{self._words(1, 3)}</h2><div>{self._words(3, 7)}</div>",
+            header=f"<{logo}>{self._words(1, 3)}</{logo}><div>{self._words(3, 7)}</div>",
             menu=self._links(1, 2),
             notice=f"<p>We use cookies. {self._prose(5, 25)}</p>",
             advert=self._prose(3, 25),
@@ -52,22 +53,27 @@ class _Page:
             footer=f"© {self._prose(2, 15)}",
         )
         article = self._part("article", self._article()) if self._random.random() < 0.95 else ""
-        return f"<html><body>{before}{self._some(main=article) or article}{after}</body></html>"
+        frame = self._random.choice(["<html><body>{}</body></html>", "<html><body><div>{}</div></body></html>"])
+        return frame.format(before + (self._some(main=article) or article) + after)
 
     def _article(self) -> str:
         pieces = (
-            lambda: self._kept("p", self._prose(15, 70)),
+            lambda: self._kept(self._random.choice(["p", "p", "p", "div"]), self._prose(15, 70)),
             lambda: self._kept(self._random.choice(["p", "p", "div", "blockquote", "pre"]), self._prose(1, 12)),
             lambda: self._kept("h2", self._words(1, 6)),
             lambda: f"<ul>{''.join(self._kept('li', self._words(1, 9)) for _ in range(3))}</ul>",
             lambda: f"<table><tr>{''.join(self._kept('td', self._words(1, 2)) for _ in range(3))}</tr></table>",
             self._linking_paragraph,
-            lambda: self._part(self._random.choice(["advert", "form", "sidebar"]), f"<p>{self._prose(3, 50)}</p>", 1.0),
+            lambda: self._part(self._random.choice(["advert", "form", "sidebar"]), f"<p>{self._prose(1, 30)}</p>", 1.0),
             lambda: self._links(2, 7),
         )
-        title = self._kept("h1", self._words(2, 10))
-        chosen = self._random.choices(pieces, [10, 4, 2, 1, 0.5, 2, 1.5, 0.3], k=self._random.randint(2, 12))
-        return title + "".join(piece() for piece in chosen)
+        title = self._random.choice(["{}", "<div>{}</div>"]).format(self._kept("h1", self._words(2, 10)))
+        section = self._random.choice(["{}", "<div>{}</div>", "<section>{}</section>", "<div><div>{}</div></div>"])
+        sections = (
+            self._random.choices(pieces, [10, 4, 2, 1, 0.5, 2, 1.5, 0.3], k=self._random.randint(1, 6))
+            for _ in range(self._random.randint(1, 4))
+        )
+        return title + "".join(section.format("".join(piece() for piece in chosen)) for chosen in sections)
 
     def _linking_paragraph(self) -> str:
         lead, link, rest = self._words(2, 20), self._words(1, 6), self._prose(1, 20)
