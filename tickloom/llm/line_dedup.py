@@ -7,7 +7,9 @@
 4. Union-find joins the links into components, and each component keeps its first line in the corpus.
 """
 
+import string
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +20,24 @@ from tickloom.llm.components import union_find, with_root
 from tickloom.session import scoped_settings
 from tickloom.workspace import Scratch
 
-_HASHES_PER_BIN = 4
+_HASHES_PER_BIN = 3
 _PARITY_WORDS = 32
-
-# Each step ends in a stored table, so its shuffle files can go at once and need not wait for a garbage collection.
-_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SIEVE_BITS = 22
+# Keeps a similarity exactly at the threshold from falling below it in floating point.
+_ROUNDING = 1e-14
+# Encodings of fixed width, in which cutting out a shingle takes the same time anywhere in a long line.
+_CHAR_BYTES = {"UTF-16BE": 2, "UTF-32": 4}
+
+_SETTINGS = {
+    # Each step ends in a stored table, so its shuffle files need not wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A task has many small groups, and they should all fit into the aggregation's fast table.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+    # The JVM never compiles a longer method, such as a whole join with its comparison of sketches.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The stored columns are hashes and distinct lines, which no dictionary shortens.
+    "parquet.enable.dictionary": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -31,7 +46,7 @@ class Likeness:
 
     Lines are alike if the Jaccard similarity of their sets of ``shingle_chars`` consecutive code points
     reaches ``threshold``; a shorter line is its own only shingle. Two lines of similarity s share a bucket
-    with probability 1 - (1 - s ** band_rows) ** bands: by default 99.5% at 0.8 and 99.998% at 0.9.
+    with a probability of about 1 - (1 - s ** band_rows) ** bands: by default over 99% at 0.8.
     A large bucket is compared in tiles of about ``part_rows`` lines a side.
     """
 
@@ -63,11 +78,13 @@ def drop_repeated_lines(
     Lines and shingles are known by 64-bit hashes, which confuse about one pair in 2 ** 64.
     """
     key, dropped = unused_name(docs, "key"), unused_name(docs, "dropped")
-    lines = docs.select(document_key(doc_id, text).alias("key"), F.posexplode(F.split(text, "\n")).alias("number", "line"))
-    lines = lines.where(F.col("line").rlike(r"\S")).withColumn("line_id", F.xxhash64("line"))
-    with scoped_settings(docs.sparkSession, _DROP_FINISHED_SHUFFLES), Scratch() as scratch:
+    numbered = F.posexplode(F.split(text, "\n")).alias("number", "line")
+    lines = docs.select(document_key(doc_id, text).alias("key"), numbered)
+    lines = lines.where(F.ltrim("line", F.lit(string.whitespace)) != "").withColumn("line_id", F.xxhash64("line"))
+    with scoped_settings(docs.sparkSession, _SETTINGS), Scratch() as scratch:
         repeats = scratch.keep(scratch.store(_repeats(lines, likeness or Likeness(), scratch), "repeated-lines"))
-    marked = docs.withColumn(key, document_key(doc_id, text)).join(repeats.toDF(key, dropped), key, "left")
+    keyed = docs.withColumn(key, document_key(doc_id, text))
+    marked = keyed.join(repeats.toDF(key, dropped).hint("shuffle_hash"), key, "left")
     results = {text: F.when(F.col(dropped).isNull(), F.col(text)).otherwise(_without(F.col(text), F.col(dropped)))}
     if report:
         results[report] = F.coalesce(dropped, F.array())
@@ -88,11 +105,13 @@ def _repeats(lines: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFram
     """The ``key`` of each document that loses lines, and their ``numbers``."""
     distinct = lines.groupBy("line_id").agg(F.first("line").alias("line"), F.count("*").alias("copies"))
     entries = scratch.store(band_buckets(distinct, likeness), "line-buckets")
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = scratch.store(entries.join(scratch.store(shared, "shared-buckets"), "bucket"), "bucket-members")
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    shared = scratch.store(sizes.where("size > 1"), "shared-buckets")
+    members = scratch.store(_sieved(entries, shared, "bucket").join(shared, "bucket"), "bucket-members")
 
     suspects = members.select("line_id").union(entries.where("copies > 1").select("line_id")).distinct()
-    found = scratch.store(lines.join(scratch.store(suspects, "suspect-ids"), "line_id", "left_semi"), "suspect-lines")
+    suspects = scratch.store(suspects, "suspect-ids")
+    found = scratch.store(_sieved(lines, suspects, "line_id").join(suspects, "line_id"), "suspect-lines")
     scratch.release_all_but(members, found)
     texts = found.groupBy("line_id").agg(F.first("line").alias("line"))
     texts = scratch.store(texts.join(members, "line_id", "left_semi"), "candidate-lines")
@@ -104,46 +123,63 @@ def _repeats(lines: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFram
     return later.groupBy("place.key").agg(F.sort_array(F.collect_set("place.number")).alias("numbers"))
 
 
+def _sieved(rows: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
+    """Spare a join the shuffle of most rows that cannot match. The sieve has 2 ** 22 hash prefixes at most."""
+    prefix = F.shiftrightunsigned(hashed, 64 - _SIEVE_BITS)
+    sieve = wanted.select(prefix.alias("prefix")).distinct()
+    return rows.join(F.broadcast(sieve), prefix == F.col("prefix"), "left_semi")
+
+
 def band_buckets(lines: DataFrame, likeness: Likeness) -> DataFrame:
     """For distinct lines (``line_id, line, copies``), a row per band with its ``bucket``.
 
     The signature is a fast similarity sketch (Dahlgaard, Knudsen and Thorup, 2017): one hash per shingle
     picks a bin and a value, and each bin keeps its least value. Short lines are hashed again, at higher
-    values, to fill their bins. Values so high that a bin has four lower ones on average are passed over;
-    the 2% of bins that this leaves empty agree between alike lines as the others do.
+    values, to fill their bins. Values so high that a bin has three lower ones on average are passed over.
+    The 5% of bins that this leaves empty agree between alike lines as the others do; the rare band with
+    two of them would gather unlike lines, and is left out. Here a character beyond 16 bits counts as two.
     """
-    bins = likeness.bands * likeness.band_rows
-    turn, hashed = F.col("turn"), F.col("hashed")
+    bins, span = likeness.bands * likeness.band_rows, 2**32
+    shingles = _Shingles(F.col("chars"), _CHAR_BYTES["UTF-16BE"], likeness.shingle_chars)
+    turn, hashed, value = F.col("turn"), F.col("hashed"), F.col("value")
+    # Spark does not copy what depends on the partition into the filter below, so each shingle is hashed once.
+    seed = turn + 0 * F.spark_partition_id()
+
+    def one_of(count: int, shift: int) -> Column:
+        return F.shiftright(F.shiftright(hashed, shift).bitwiseAND(2**16 - 1) * count, 16)
+
     hashes = (
-        lines.select("line_id", "copies", _code_points(F.col("line")).alias("points"))
-        .withColumn("ceiling", _HASHES_PER_BIN * bins / _shingle_count(F.col("points"), likeness))
-        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.floor("ceiling").cast("int"))))
-        .withColumn("start", F.explode(_shingle_starts(F.col("points"), likeness)))
-        .withColumn("hashed", F.xxhash64(_shingle(F.col("points"), F.col("start"), likeness), turn))
-        .withColumn("value", turn + F.shiftrightunsigned(hashed, 20) * 2.0**-44)
-        .where(F.col("value") < F.col("ceiling"))
-        .withColumn("bin", hashed.bitwiseAND(2**20 - 1).cast("int") % bins)
+        lines.select("line_id", "copies", F.encode("line", "UTF-16BE").alias("chars"))
+        .withColumn("ceiling", F.ceil(_HASHES_PER_BIN * bins * span / shingles.count()))
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), "ceiling", F.lit(span))))
+        .withColumn("start", F.explode(shingles.starts()))
+        .withColumn("hashed", F.xxhash64(shingles.at(F.col("start")), seed))
+        .withColumn("value", turn.bitwiseOR(F.shiftrightunsigned(hashed, 32)))
+        .where(value < F.col("ceiling"))
+        .withColumns({"band": one_of(likeness.bands, 16), "row": one_of(likeness.band_rows, 0)})
     )
-    row = F.col("bin") % likeness.band_rows
-    least = [F.min(F.when(row == at, F.col("value"))) for at in range(likeness.band_rows)]
-    bands = hashes.groupBy("line_id", "copies", (F.col("bin") - row).alias("band")).agg(F.xxhash64(*least).alias("rows"))
-    return bands.select("line_id", "copies", F.xxhash64("band", "rows").alias("bucket"))
+    least = (F.min(F.when(F.col("row") == row, value)) for row in range(likeness.band_rows))
+    empty_bins = sum(F.col("least")[row].isNull().cast("int") for row in range(likeness.band_rows))
+    bands = hashes.groupBy("line_id", "copies", "band").agg(F.array(*least).alias("least")).where(empty_bins < 2)
+    return bands.select("line_id", "copies", F.xxhash64("band", "least").alias("bucket"))
 
 
 def _components(members: DataFrame, texts: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
     """The components that verifying every two lines of each bucket would give, with far fewer comparisons.
 
-    Each line is first compared with its most frequent bucket mate, which is usually the original and
-    joins most of a bucket. Lines that this leaves outside their bucket's leading component are then
-    compared with all its lines in other components.
+    The first pass settles the buckets of two. A line in larger ones is compared with its most frequent
+    bucket mate, which is usually the original and joins most of a bucket. In the second pass, lines that
+    are still outside their bucket's leading component are compared with its lines of other components.
     """
     leaders = members.groupBy("bucket").agg(F.max(F.struct("copies", "line_id")).alias("leader"))
     led = scratch.store(members.join(scratch.store(leaders, "bucket-leaders"), "bucket"), "led-members")
-    stars = led.groupBy("line_id").agg(F.max("leader")["line_id"].alias("other_id")).where("line_id != other_id")
-    roots = union_find(_verified(stars, texts, likeness))
+    followers = led.where("line_id != leader.line_id")
+    only_mate = F.when(F.col("size") == 2, F.col("leader.line_id"))
+    stars = followers.groupBy("line_id", only_mate).agg(F.max("leader")["line_id"].alias("other_id"))
+    roots = union_find(_verified(stars.select("line_id", "other_id").distinct(), texts, likeness))
 
-    placed = with_root(led.withColumn("leader", F.col("leader.line_id")), "line_id", roots, "component")
-    placed = with_root(placed, "leader", roots, "leading")
+    placed = with_root(led.where("size > 2"), "line_id", roots, "component")
+    placed = with_root(placed.withColumn("leader", F.col("leader.line_id")), "leader", roots, "leading")
     placed = placed.select("bucket", "size", "line_id", "component", F.expr("component != leading").alias("outside"))
     placed = scratch.store(placed, "placed-members")
     unsettled = placed.where("outside").groupBy("bucket").agg(F.count("*").alias("outsiders"))
@@ -158,12 +194,15 @@ def _parity_sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
     Shared shingles cancel, so two lines differ in at least as many shingles as in bits.
     """
-    hashed = F.col("hashed")
-    shingles = texts.select("line_id", F.explode(_shingle_set(F.col("line"), likeness)).alias("hashed"))
-    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_PARITY_WORDS)), F.expr("shiftleft(1L, int(hashed & 63))")
-    flips = shingles.select("line_id", word.alias("word"), bit.alias("bit"))
-    words = (F.bit_xor(F.when(F.col("word") == at, F.col("bit")).otherwise(0)) for at in range(_PARITY_WORDS))
-    return flips.groupBy("line_id").agg(F.count("*").alias("shingles"), F.array(*words).alias("parity"))
+    words = (F.bit_xor(F.when(F.col("word") == at, F.col("bits")).otherwise(0)) for at in range(_PARITY_WORDS))
+    return (
+        texts.select("line_id", F.array_distinct(_shingle_hashes("line", likeness)).alias("hashes"))
+        .select("line_id", F.explode("hashes").alias("hashed"))
+        .groupBy("line_id", F.shiftright("hashed", 6).bitwiseAND(_PARITY_WORDS - 1).alias("word"))
+        .agg(F.count("*").alias("shingles"), F.bit_xor(F.expr("shiftleft(1L, int(hashed & 63))")).alias("bits"))
+        .groupBy("line_id")
+        .agg(F.sum("shingles").alias("shingles"), F.array(*words).alias("parity"))
+    )
 
 
 def _plausible_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
@@ -181,51 +220,59 @@ def _plausible_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
     outsiders, mates = side(members.where("outside"), "outsiders", "size", "a"), side(members, "size", "outsiders", "b")
     a, b = F.col("a.shingles"), F.col("b.shingles")
     flipped = sum(F.bit_count(F.col("a.parity")[at].bitwiseXOR(F.col("b.parity")[at])) for at in range(_PARITY_WORDS))
+    allowed = (a + b) * ((1 - likeness.threshold) / (1 + likeness.threshold) + _ROUNDING)
     return (
         outsiders.join(mates, ["bucket", "outsiders_part", "size_part"])
         .where("a.component != b.component AND (NOT b.outside OR a.line_id < b.line_id)")
-        .where(_reaches(F.least(a, b), a + b, likeness) & _reaches((a + b - flipped) / 2, a + b, likeness))
-        .select(F.least("a.line_id", "b.line_id").alias("line_id"), F.greatest("a.line_id", "b.line_id").alias("other_id"))
+        .where((F.abs(a - b) <= allowed) & (flipped <= allowed))
+        .select(F.least("a.line_id", "b.line_id"), F.greatest("a.line_id", "b.line_id"))
+        .toDF("line_id", "other_id")
         .distinct()
     )
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Those pairs ``line_id, other_id`` whose exact Jaccard similarity reaches the threshold."""
+    either = F.size(F.array_union("line", "other"))
+
+    def reaches_with(both_sizes: Column) -> Column:
+        return both_sizes >= either * (1 + likeness.threshold - _ROUNDING)
+
+    # The arrays' lengths bound the sets' sizes, which rules most unlike pairs out before those are counted.
+    alike = reaches_with(F.size("line") + F.size("other")) & reaches_with(
+        F.size(F.array_distinct("line")) + F.size(F.array_distinct("other"))
+    )
     return (
         pairs.join(texts, "line_id")
         .join(texts.toDF("other_id", "other"), "other_id")
-        .withColumn("line", evaluated_once(_shingle_set(F.col("line"), likeness)))
-        .withColumn("other", evaluated_once(_shingle_set(F.col("other"), likeness)))
-        .where(_reaches(F.size(F.array_intersect("line", "other")), F.size("line") + F.size("other"), likeness))
-        .select("line_id", "other_id")
+        .withColumns({name: _shingle_hashes(name, likeness) for name in ("line", "other")})
+        .select("line_id", "other_id", alike.alias("alike"))
+        .withColumn("alike", evaluated_once(F.col("alike")))
+        .where("alike")
+        .drop("alike")
     )
 
 
-def _reaches(common: Column, both_sizes: Column, likeness: Likeness) -> Column:
-    """Whether common / (both_sizes - common) reaches the threshold; rounding cannot spoil an exact tie."""
-    return common * (1 + likeness.threshold) >= both_sizes * (likeness.threshold * (1 - 1e-14))
-
-
-def _code_points(line: Column) -> Column:
-    """Four bytes per character, so that cutting out a shingle takes the same time anywhere in a long line."""
-    return F.encode(line, "UTF-32")
-
-
-def _shingle_count(points: Column, likeness: Likeness) -> Column:
-    return F.greatest(F.lit(1), F.shiftright(F.length(points), 2) - (likeness.shingle_chars - 1))
+class _Shingles(NamedTuple):
+    """Expressions for the shingles of an encoded line, of which there is one at least."""
 
+    chars: Column
+    char_bytes: int
+    length: int
 
-def _shingle_starts(points: Column, likeness: Likeness) -> Column:
-    return F.sequence(F.lit(1), 4 * _shingle_count(points, likeness), F.lit(4))
+    def count(self) -> Column:
+        return F.greatest(F.lit(1), (F.length(self.chars) / self.char_bytes).cast("int") - (self.length - 1))
 
+    def starts(self) -> Column:
+        return F.sequence(F.lit(1), self.char_bytes * self.count(), F.lit(self.char_bytes))
 
-def _shingle(points: Column, start: Column, likeness: Likeness) -> Column:
-    return F.substring(points, start, 4 * likeness.shingle_chars)
+    def at(self, start: Column) -> Column:
+        return F.substring(self.chars, start, self.char_bytes * self.length)
 
 
-def _shingle_set(line: Column, likeness: Likeness) -> Column:
-    def hashes(points: Column) -> Column:
-        return F.transform(_shingle_starts(points, likeness), lambda start: F.xxhash64(_shingle(points, start, likeness)))
+def _shingle_hashes(line: str, likeness: Likeness) -> Column:
+    def hashes(code_points: Column) -> Column:
+        shingles = _Shingles(code_points, _CHAR_BYTES["UTF-32"], likeness.shingle_chars)
+        return F.transform(shingles.starts(), lambda start: F.xxhash64(shingles.at(start)))
 
-    return F.array_distinct(F.transform(F.array(_code_points(line)), hashes)[0])
+    return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
