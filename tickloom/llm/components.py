@@ -16,27 +16,28 @@ def union_find(links: DataFrame) -> DataFrame:
     partition of a root that a large share of all nodes points to.
     """
     node, parent, least = F.col("node"), F.col("parent"), F.col("least")
+    both_ends = F.array(F.struct(node, parent), F.struct(parent.alias("node"), F.lit(None).alias("parent")))
     with Scratch() as scratch:
-        pointers, count = scratch.store_measuring(_pointers(links), "pointers", F.count("*"))
-        while count:
-            leasts = scratch.store(pointers.groupBy("node").agg(F.min(parent).alias("least")), "least-parents")
-            around = pointers.join(leasts, "node").join(leasts.toDF("parent", "grandparent"), "parent", "left")
-            moves = around.select(
-                F.when(parent == least, node).otherwise(least).alias("one"),
-                F.coalesce("grandparent", parent).alias("other"),
-                ((parent != least) | F.col("grandparent").isNotNull()).alias("moved"),
-            )
-            pointers, count = scratch.store_measuring(_pointers(moves), "pointers", F.count_if("moved"))
+        while True:
+            pointers = scratch.store(_pointers(links), "pointers")
             scratch.release_all_but(pointers)
-        return scratch.keep(pointers).select("node", parent.alias("root"))
+            # The forest is flat once each node with a parent has only that one, and is nobody's parent.
+            ends = pointers.select(F.inline(both_ends)).groupBy("node")
+            leasts, unsettled = scratch.store_measuring(
+                ends.agg(F.min(parent).alias("least"), F.count("*").alias("pointers")).where(least.isNotNull()),
+                "least-parents",
+                F.count_if(F.col("pointers") > 1),
+            )
+            if not unsettled:
+                return scratch.keep(leasts).select("node", least.alias("root"))
+            grandparents = leasts.select(node.alias("parent"), least.alias("grandparent"))
+            around = pointers.join(leasts, "node").join(grandparents, "parent", "left")
+            links = around.select(F.when(parent == least, node).otherwise(least), F.coalesce("grandparent", parent))
 
 
 def _pointers(links: DataFrame) -> DataFrame:
-    one, other, *flags = links.columns
-    directed = links.where(F.col(one) != F.col(other)).groupBy(
-        F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
-    )
-    return directed.agg(F.max(flags[0] if flags else F.lit(True)).alias("moved"))
+    apart = links.toDF("one", "other").where("one != other")
+    return apart.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("parent")).distinct()
 
 
 def with_root(rows: DataFrame, node: str, roots: DataFrame, name: str) -> DataFrame:
