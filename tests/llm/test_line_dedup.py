@@ -37,6 +37,7 @@ def test_variants_chains_and_ties_equal_brute_force(spark):
         lines.append(" ".join(word.upper() if at in changed else word for at, word in enumerate(original)))
     for length in (48, 47):
         lines += [tie := ideographs(random, 58), tie[:length]]
+    lines += ["=" * 80, "=" * 80, "=" * 5000, "ha " * 40, "ha " * 900]
     lines += [gibberish(random, 12) for _ in range(40)]
     random.shuffle(lines)
     texts = ["\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4)]
@@ -44,12 +45,17 @@ def test_variants_chains_and_ties_equal_brute_force(spark):
     assert [row["text"] for row in rows] == plainly_deduplicated(texts)
 
 
-def test_lines_at_the_threshold_share_a_bucket_whatever_their_length(spark):
+def test_lines_at_the_threshold_share_a_bucket_however_long_or_repetitive(spark):
     random, lines = Random(8), []
     for count in [5, 20, 100, 1000] * 150:
         lines += [line := ideographs(random, count + 8), line[: count * 4 // 5 + 8]]
+    for repeats in [2, 3, 10, 100] * 25:
+        lines += [(line := ideographs(random, 30)) * repeats, line * (repeats + 5)]
     distinct = frame(spark, line_id=range(len(lines)), line=lines, copies=[1] * len(lines))
-    buckets = line_dedup.band_buckets(distinct, Likeness()).toPandas().groupby("bucket")["line_id"].agg(["min", "max"])
+    entries = line_dedup.with_buckets(distinct, Likeness(), Scratch()).selectExpr(
+        "line_id", "explode(buckets) AS bucket"
+    )
+    buckets = entries.dropna().toPandas().groupby("bucket")["line_id"].agg(["min", "max"])
     assert (buckets["min"] // 2 == buckets["max"] // 2).all()
     assert buckets.query("min != max")["min"].nunique() >= 0.985 * len(lines) / 2
 

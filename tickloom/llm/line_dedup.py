@@ -21,7 +21,8 @@ from tickloom.session import scoped_settings
 from tickloom.workspace import Scratch
 
 _HASHES_PER_BIN = 3
-_PARITY_WORDS = 32
+_VALUES_PER_TURN = 2**32
+_PARITY = [f"parity_{word}" for word in range(32)]
 _SIEVE_BITS = 22
 # Keeps a similarity exactly at the threshold from falling below it in floating point.
 _ROUNDING = 1e-14
@@ -33,6 +34,7 @@ _SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A task has many small groups, and they should all fit into the aggregation's fast table.
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000",
     # The JVM never compiles a longer method, such as a whole join with its comparison of sketches.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The stored columns are hashes and distinct lines, which no dictionary shortens.
@@ -104,12 +106,13 @@ def _without(text: Column, numbers: Column) -> Column:
 def _repeats(lines: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
     """The ``key`` of each document that loses lines, and their ``numbers``."""
     distinct = lines.groupBy("line_id").agg(F.first("line").alias("line"), F.count("*").alias("copies"))
-    entries = scratch.store(band_buckets(distinct, likeness), "line-buckets")
+    signed = with_buckets(distinct, likeness, scratch)
+    entries = signed.select("line_id", "copies", F.explode("buckets").alias("bucket")).dropna()
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
     shared = scratch.store(sizes.where("size > 1"), "shared-buckets")
     members = scratch.store(_sieved(entries, shared, "bucket").join(shared, "bucket"), "bucket-members")
 
-    suspects = members.select("line_id").union(entries.where("copies > 1").select("line_id")).distinct()
+    suspects = members.select("line_id").union(signed.where("copies > 1").select("line_id")).distinct()
     suspects = scratch.store(suspects, "suspect-ids")
     found = scratch.store(_sieved(lines, suspects, "line_id").join(suspects, "line_id"), "suspect-lines")
     scratch.release_all_but(members, found)
@@ -130,38 +133,74 @@ def _sieved(rows: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
     return rows.join(F.broadcast(sieve), prefix == F.col("prefix"), "left_semi")
 
 
-def band_buckets(lines: DataFrame, likeness: Likeness) -> DataFrame:
-    """For distinct lines (``line_id, line, copies``), a row per band with its ``bucket``.
+def with_buckets(lines: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
+    """Distinct lines (``line_id, line, copies``) as ``line_id, copies, buckets``, with a bucket or null per band.
 
-    The signature is a fast similarity sketch (Dahlgaard, Knudsen and Thorup, 2017): one hash per shingle
-    picks a bin and a value, and each bin keeps its least value. Short lines are hashed again, at higher
-    values, to fill their bins. Values so high that a bin has three lower ones on average are passed over.
-    The 5% of bins that this leaves empty agree between alike lines as the others do; the rare band with
-    two of them would gather unlike lines, and is left out. Here a character beyond 16 bits counts as two.
+    A line's length stands in for its number of shingles at first. One that repeats itself has fewer, and
+    shows it by unfilled bands. Only such lines are signed again, from their exact sets. In signatures a
+    character beyond 16 bits counts as two, which makes shingles no less alike.
     """
-    bins, span = likeness.bands * likeness.band_rows, 2**32
     shingles = _Shingles(F.col("chars"), _CHAR_BYTES["UTF-16BE"], likeness.shingle_chars)
+    by_length = (
+        _in_turns(lines.withColumn("chars", F.encode("line", "UTF-16BE")), shingles.count(), likeness)
+        .withColumn("start", F.explode(shingles.starts()))
+        .withColumn("shingle", F.xxhash64(shingles.at(F.col("start"))))
+    )
+    is_unfilled = _nulls_in("buckets", likeness.bands) > likeness.bands // 5
+    # With the same columns in use on both sides, the two read one shuffle of the lines.
+    first_try = lines.join(_signatures(by_length, likeness).toDF("line_id", "signed", "buckets"), "line_id", "left")
+    first_try = first_try.withColumns(
+        {"copies": F.greatest("copies", "signed"), "line": F.when(is_unfilled, F.col("line"))}
+    )
+    first_try = scratch.store(first_try.drop("signed"), "line-signatures")
+
+    sets = first_try.dropna(subset="line").withColumn(
+        "set", F.array_distinct(_shingle_hashes("line", likeness, "UTF-16BE"))
+    )
+    by_set = _in_turns(sets, F.size("set"), likeness).withColumn("shingle", F.explode_outer("set"))
+    second_try = scratch.store(_signatures(by_set, likeness), "repetitive-lines")
+    return first_try.where("line IS NULL").drop("line").unionByName(second_try)
+
+
+def _in_turns(lines: DataFrame, shingles: Column, likeness: Likeness) -> DataFrame:
+    """The ``ceiling`` below which each bin expects three values, and a row for each ``turn`` of hashing up to it."""
+    ceiling = F.ceil(_HASHES_PER_BIN * likeness.bands * likeness.band_rows * _VALUES_PER_TURN / shingles)
+    turns = F.sequence(F.lit(0), "ceiling", F.lit(_VALUES_PER_TURN))
+    return lines.withColumn("ceiling", ceiling).withColumn("turn", F.explode(turns))
+
+
+def _signatures(shingles: DataFrame, likeness: Likeness) -> DataFrame:
+    """The lines' ``buckets``, from a fast similarity sketch (Dahlgaard, Knudsen and Thorup, 2017).
+
+    One hash per shingle and turn picks a bin and a value, and each bin keeps its least value. Later turns
+    have higher values, and fill the bins of short lines. The 5% of bins that stay empty below the ceiling
+    agree between alike lines as the others do. A band with two of them would gather unlike lines, and is null.
+    """
     turn, hashed, value = F.col("turn"), F.col("hashed"), F.col("value")
-    # Spark does not copy what depends on the partition into the filter below, so each shingle is hashed once.
+    # Spark does not copy what depends on the partition into the filter below, so each shingle is cut out once.
     seed = turn + 0 * F.spark_partition_id()
 
     def one_of(count: int, shift: int) -> Column:
         return F.shiftright(F.shiftright(hashed, shift).bitwiseAND(2**16 - 1) * count, 16)
 
-    hashes = (
-        lines.select("line_id", "copies", F.encode("line", "UTF-16BE").alias("chars"))
-        .withColumn("ceiling", F.ceil(_HASHES_PER_BIN * bins * span / shingles.count()))
-        .withColumn("turn", F.explode(F.sequence(F.lit(0), "ceiling", F.lit(span))))
-        .withColumn("start", F.explode(shingles.starts()))
-        .withColumn("hashed", F.xxhash64(shingles.at(F.col("start")), seed))
+    def least_per(position: str, count: int) -> Column:
+        return F.array(*(F.min(F.when(F.col(position) == at, value)) for at in range(count)))
+
+    return (
+        shingles.select("line_id", "copies", "ceiling", "turn", F.xxhash64("shingle", seed).alias("hashed"))
         .withColumn("value", turn.bitwiseOR(F.shiftrightunsigned(hashed, 32)))
         .where(value < F.col("ceiling"))
         .withColumns({"band": one_of(likeness.bands, 16), "row": one_of(likeness.band_rows, 0)})
+        .groupBy("line_id", "copies", "band")
+        .agg(least_per("row", likeness.band_rows).alias("rows"))
+        .withColumn("value", F.when(_nulls_in("rows", likeness.band_rows) < 2, F.xxhash64("band", "rows")))
+        .groupBy("line_id", "copies")
+        .agg(least_per("band", likeness.bands).alias("buckets"))
     )
-    least = (F.min(F.when(F.col("row") == row, value)) for row in range(likeness.band_rows))
-    empty_bins = sum(F.col("least")[row].isNull().cast("int") for row in range(likeness.band_rows))
-    bands = hashes.groupBy("line_id", "copies", "band").agg(F.array(*least).alias("least")).where(empty_bins < 2)
-    return bands.select("line_id", "copies", F.xxhash64("band", "least").alias("bucket"))
+
+
+def _nulls_in(array: str, length: int) -> Column:
+    return sum(F.col(array)[at].isNull().cast("int") for at in range(length))
 
 
 def _components(members: DataFrame, texts: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
@@ -190,18 +229,19 @@ def _components(members: DataFrame, texts: DataFrame, likeness: Likeness, scratc
 
 
 def _parity_sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each line's number of ``shingles``, and ``parity`` words in which each of them flips one bit.
+    """Each line's number of ``shingles``, and parity words in which each of them flips one bit.
 
     Shared shingles cancel, so two lines differ in at least as many shingles as in bits.
     """
-    words = (F.bit_xor(F.when(F.col("word") == at, F.col("bits")).otherwise(0)) for at in range(_PARITY_WORDS))
+    words = (F.expr(f"bit_xor(if(word = {word}, bits, 0))").alias(name) for word, name in enumerate(_PARITY))
+    # No set is empty. The outer form only keeps Spark from building each set again to check that.
     return (
         texts.select("line_id", F.array_distinct(_shingle_hashes("line", likeness)).alias("hashes"))
-        .select("line_id", F.explode("hashes").alias("hashed"))
-        .groupBy("line_id", F.shiftright("hashed", 6).bitwiseAND(_PARITY_WORDS - 1).alias("word"))
+        .select("line_id", F.explode_outer("hashes").alias("hashed"))
+        .groupBy("line_id", F.shiftright("hashed", 6).bitwiseAND(len(_PARITY) - 1).alias("word"))
         .agg(F.count("*").alias("shingles"), F.bit_xor(F.expr("shiftleft(1L, int(hashed & 63))")).alias("bits"))
         .groupBy("line_id")
-        .agg(F.sum("shingles").alias("shingles"), F.array(*words).alias("parity"))
+        .agg(F.sum("shingles").alias("shingles"), *words)
     )
 
 
@@ -214,12 +254,12 @@ def _plausible_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
             "bucket",
             F.pmod("line_id", own_parts).alias(f"{own}_part"),
             F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(f"{other}_part"),
-            *("line_id", "component", "outside", "shingles", "parity"),
+            *("line_id", "component", "outside", "shingles", *_PARITY),
         ).alias(name)
 
     outsiders, mates = side(members.where("outside"), "outsiders", "size", "a"), side(members, "size", "outsiders", "b")
     a, b = F.col("a.shingles"), F.col("b.shingles")
-    flipped = sum(F.bit_count(F.col("a.parity")[at].bitwiseXOR(F.col("b.parity")[at])) for at in range(_PARITY_WORDS))
+    flipped = sum(F.bit_count(F.expr(f"a.{word} ^ b.{word}")) for word in _PARITY)
     allowed = (a + b) * ((1 - likeness.threshold) / (1 + likeness.threshold) + _ROUNDING)
     return (
         outsiders.join(mates, ["bucket", "outsiders_part", "size_part"])
@@ -270,9 +310,9 @@ class _Shingles(NamedTuple):
         return F.substring(self.chars, start, self.char_bytes * self.length)
 
 
-def _shingle_hashes(line: str, likeness: Likeness) -> Column:
-    def hashes(code_points: Column) -> Column:
-        shingles = _Shingles(code_points, _CHAR_BYTES["UTF-32"], likeness.shingle_chars)
+def _shingle_hashes(line: str, likeness: Likeness, encoding: str = "UTF-32") -> Column:
+    def hashes(chars: Column) -> Column:
+        shingles = _Shingles(chars, _CHAR_BYTES[encoding], likeness.shingle_chars)
         return F.transform(shingles.starts(), lambda start: F.xxhash64(shingles.at(start)))
 
-    return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
+    return F.transform(F.array(F.encode(line, encoding)), hashes)[0]
