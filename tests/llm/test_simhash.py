@@ -39,8 +39,8 @@ def test_sliced_counters_give_the_plain_distances(radius):
 
 def test_a_crowd_of_near_copies_is_cut_into_tiles_and_loses_no_link(spark):
     random = Random(5)
-    words, texts = gibberish(random, 50).split(), [None, "", " \x0b", "One", "one  TWO", "É\xa0x", "a b c a b c d"]
-    for at in random.choices(range(50), k=250):
+    words, texts = gibberish(random, 100).split(), [None, "", " \x0b", "One", "one  TWO", "É\xa0x", "a b c a b c d"]
+    for at in random.choices(range(100), k=250):
         texts.append(" ".join([*words[:at], gibberish(random, 2), *words[at + 1 :]]))
     prints, groups = plain_groups(texts)
     found = fetch(simhash.near_copy_groups(documents(spark, texts), part_rows=16))
