@@ -36,7 +36,7 @@ def test_weights_repeat_over_the_sources_in_code_point_order_with_null_last(spar
 
 
 def test_the_sample_is_the_head_of_the_pareto_order_that_comes_closest(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "_RANK_BINS", 4)
+    monkeypatch.setattr(mixing, "_RANK_BINS", 2)
     random = Random(3)
     docs = corpus(spark, {"only": [random.randint(1, 60) for _ in range(400)]})
     docs = docs.withColumn("quality", F.pow(4, F.col("doc_id") % 3))
@@ -55,7 +55,9 @@ def test_the_sample_is_the_head_of_the_pareto_order_that_comes_closest(spark, mo
 
 def test_odd_rows_are_mixed_and_no_text_is_shuffled(spark, capsys):
     texts = ["w\x0bw\xa0w", "w " * 300_000, "w " * 300_000, None, "", " \t\r\n", "w"]
-    docs = cluttered(frame(spark, doc_id=[0, 1, 1, 2, 3, 4, None], text=texts, source=["a", "b", "b", "b", "c", "c", None]), "size")
+    docs = cluttered(
+        frame(spark, doc_id=[0, 1, 1, 2, 3, 4, None], text=texts, source=["a", "b", "b", "b", "c", "c", None]), "size"
+    )
     rows = records(mixing.allocate(docs, jobs.MIX))
     assert [(row["size"], row["copies"]) for row in rows] == [(2, 3), *[(300_000, 1)] * 2, *[(0, 0)] * 3, (1, 3)]
     assert_clutter_kept(rows)

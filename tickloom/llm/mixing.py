@@ -28,7 +28,8 @@ MAX_STRATA = 1_000_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _PRIORITY_STEPS_PER_DOUBLING = 4
-_RANK_BINS = 2**16
+_RANK_BINS = 128
+_ZOOMS = 3
 _QUOTA = pa.schema(
     {
         "source": pa.string(),
@@ -66,7 +67,9 @@ def repeating(*pattern: float) -> Callable[[Sequence[Source]], Weights]:
     return lambda sources: dict(zip(sources, cycle(pattern), strict=False))
 
 
-def mix(docs: DataFrame, recipe: Recipe, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+def mix(
+    docs: DataFrame, recipe: Recipe, doc_id: str = "doc_id", text: str = "text", source: str = "source"
+) -> DataFrame:
     """The rows of ``docs``, unchanged, each as often as :func:`allocate` says."""
     share = unused_name(docs, "share")
     shared = _with_share(docs, share, recipe, doc_id, text, source)
@@ -86,7 +89,9 @@ def allocate(
     return with_fields(_with_share(docs, share, recipe, doc_id, text, source), F.col(share)).drop(share)
 
 
-def share_out(sizes: Mapping[Source, int], weights: Weights, total: Fraction, max_copies: int) -> dict[Source, Fraction]:
+def share_out(
+    sizes: Mapping[Source, int], weights: Weights, total: Fraction, max_copies: int
+) -> dict[Source, Fraction]:
     """Split ``total`` by weight, with no source above ``max_copies`` times its size."""
     targets = dict.fromkeys(sizes, Fraction(0))
     weighed = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
@@ -168,35 +173,26 @@ def _scale(words: Mapping[float, int], remainder: float) -> float:
 def _with_cutoff(units: DataFrame, quotas: DataFrame) -> DataFrame:
     """The plans with ``cutoff``, the first rank that the sample leaves out.
 
-    No source is sorted. Words are summed per bin of ranks, and only the bin in which the running sum
-    passes the remainder is put in order: some 65,000th of the source.
+    No source is sorted. Words are summed per bin of ranks, and the search zooms into the bin in which the
+    running sum passes the remainder. Only the last such bin, a two-millionth of the ranks, is put in order.
     """
-    unit, plan, before, words = F.col("unit"), F.col("plan"), F.col("before"), F.col("words")
-    ranked = (
-        units.join(F.broadcast(quotas), unit["source"].eqNullSafe(plan["source"]))
-        .select("plan.source", "plan.remainder", "unit.size", _rank(unit, plan).alias("rank"))
-        .withColumn("bin", F.floor(F.col("rank") * _RANK_BINS))
-    )
+    unit, plan, words, remainder = F.col("unit"), F.col("plan"), F.col("words"), F.col("remainder")
 
-    def words_before(order: str) -> Column:
-        return F.sum(words).over(Window.partitionBy("source").orderBy(order)) - words
+    def with_remainder_at(rows: DataFrame, position: str, *more: str) -> DataFrame:
+        """The words at each position, and the remainder that the positions before it leave."""
+        summed = rows.groupBy("source", "remainder", position, *more).agg(F.sum("size").alias("words"))
+        before = F.sum(words).over(Window.partitionBy("source").orderBy(position)) - words
+        return summed.withColumn("remainder", remainder - before)
 
-    last_bins = (
-        ranked.groupBy("source", "remainder", "bin")
-        .agg(F.sum("size").alias("words"))
-        .withColumn("before", words_before("bin"))
-        .where((before <= F.col("remainder")) & (F.col("remainder") < before + words))
-        .select(F.col("source").alias("last_source"), F.col("bin").alias("last_bin"), "before")
-    )
-    in_last_bin = F.col("source").eqNullSafe(F.col("last_source")) & (F.col("bin") == F.col("last_bin"))
-    too_many = before + words_before("rank") + words / 2 > F.col("remainder")
-    cutoffs = (
-        ranked.join(F.broadcast(last_bins), in_last_bin)
-        .groupBy("source", "remainder", "bin", "before", "rank")
-        .agg(F.sum("size").alias("words"))
-        .withColumn("cutoff", F.when(too_many, F.col("rank")).otherwise((F.col("bin") + 1) / _RANK_BINS))
-        .groupBy("source")
-        .agg(F.min("cutoff").alias("cutoff"))
+    ranked = units.join(F.broadcast(quotas), unit["source"].eqNullSafe(plan["source"]))
+    ranked = ranked.select(
+        F.struct("plan.source").alias("source"), "plan.remainder", "unit.size", _rank(unit, plan).alias("rank")
     )
+    for zoom in range(1, _ZOOMS + 1):
+        ranked = ranked.withColumn("bin", F.floor(F.col("rank") * _RANK_BINS**zoom))
+        last_bins = with_remainder_at(ranked, "bin").where((remainder >= 0) & (remainder < words)).drop("words")
+        ranked = ranked.drop("remainder").join(F.broadcast(last_bins), ["source", "bin"])
+    cutoff = F.when(words / 2 > remainder, F.col("rank")).otherwise((F.col("bin") + 1) / _RANK_BINS**_ZOOMS)
+    cutoffs = with_remainder_at(ranked, "rank", "bin").groupBy("source.source").agg(F.min(cutoff).alias("cutoff"))
     planned = quotas.join(cutoffs, plan["source"].eqNullSafe(F.col("source")), "left")
     return planned.select(plan.withField("cutoff", F.col("cutoff")).alias("plan"))
