@@ -7,10 +7,12 @@ down to single bytes, and the halves' encodings are joined on the way up.
 """
 
 import base64
+import hashlib
 import heapq
+from array import array
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from itertools import chain
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -41,8 +43,8 @@ class Vocabulary:
     pattern: str = SPLIT_PATTERN
 
     def __post_init__(self) -> None:
-        if len(self.ranks) > MAX_TOKENS:
-            raise ValueError(f"a vocabulary may have {MAX_TOKENS} tokens at most")
+        if not all(0 <= rank < MAX_TOKENS for rank in (len(self.ranks), *self.ranks.values())):
+            raise ValueError(f"a vocabulary's size and ranks must lie between 0 and {MAX_TOKENS}")
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
 
@@ -59,13 +61,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     A null or empty text has no tokens. Rows are encoded one by one, repeated ones too, and nothing is
     shuffled. Other columns stay; one named ``token_ids`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((dict(vocabulary.ranks), vocabulary.pattern))
 
-    def prepare() -> Callable[[pa.Array], pa.Array]:
-        codec = TreeCodec(Vocabulary(*shared.value))
-        return lambda texts: pa.array(map(codec.encode, texts.to_pylist()), pa.list_(pa.int32()))
+    def encode_all(codec: TreeCodec, texts: pa.Array) -> pa.Array:
+        return pa.array(map(codec.encode, texts.to_pylist()), pa.list_(pa.int32()))
 
-    return docs.withColumn("token_ids", sliced_udf(prepare, "array<int>")(or_empty(text)))
+    return docs.withColumn("token_ids", _with_codec(vocabulary, encode_all, "array<int>")(or_empty(text)))
 
 
 def decoded(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -73,15 +73,35 @@ def decoded(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
     A null or empty list gives no bytes, and a list with a null or unknown id gives null.
     """
-    shared = SparkSession.active().sparkContext.broadcast(dict(vocabulary.ranks))
 
-    def prepare() -> Callable[[pa.Array], pa.Array]:
-        codec = TreeCodec(Vocabulary(shared.value))
-        return lambda lists: pa.array(
-            (codec.decode(ids.values.to_numpy(zero_copy_only=False).tolist()) for ids in lists), pa.binary()
-        )
+    def decode_all(codec: TreeCodec, lists: pa.Array) -> pa.Array:
+        return pa.array(map(codec.decode, _id_arrays(lists)), pa.binary())
 
-    return sliced_udf(prepare, "binary")(F.coalesce(token_ids, F.array()))
+    return _with_codec(vocabulary, decode_all, "binary")(F.coalesce(token_ids, F.array()))
+
+
+def checksums(token_ids: Column, vocabulary: Vocabulary) -> Column:
+    """The struct ``ids_sha256, decoded_sha256``: of the ids as 32-bit little-endian, and of :func:`decoded`."""
+
+    def digests(codec: TreeCodec, lists: pa.Array) -> pa.Array:
+        both = ((ids.astype("<u4"), codec.decode(ids)) for ids in _id_arrays(lists))
+        rows = [tuple(None if data is None else hashlib.sha256(data).hexdigest() for data in own) for own in both]
+        return pa.array(rows, pa.struct({"ids_sha256": pa.string(), "decoded_sha256": pa.string()}))
+
+    return _with_codec(
+        vocabulary, digests, "ids_sha256 string, decoded_sha256 string"
+    )(F.coalesce(token_ids, F.array()))
+
+
+def _with_codec(
+    vocabulary: Vocabulary, work: Callable[["TreeCodec", pa.Array], pa.Array], result_type: str
+) -> Callable[[Column], Column]:
+    shared = SparkSession.active().sparkContext.broadcast((dict(vocabulary.ranks), vocabulary.pattern))
+    return sliced_udf(lambda: partial(work, TreeCodec(Vocabulary(*shared.value))), result_type)
+
+
+def _id_arrays(lists: pa.Array) -> list[np.ndarray]:
+    return np.split(lists.flatten().fill_null(-1).to_numpy(), np.cumsum(lists.value_lengths())[:-1])
 
 
 class TreeCodec:
@@ -89,21 +109,22 @@ class TreeCodec:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._ranks = vocabulary.ranks
-        self._spellings = {rank: token for token, rank in vocabulary.ranks.items()}
+        self._spellings = np.full(max(self._ranks.values()) + 1, None)
+        self._spellings[list(self._ranks.values())] = np.array(list(self._ranks), object)
         self._split = regex.compile(vocabulary.pattern).findall
         self._pieces = _ShortKeyCache(self._encode_piece)
         self._halves = _ShortKeyCache(self.reduce)
         self._windows = _ShortKeyCache(self._encode_anew)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
-        return list(chain.from_iterable(map(self._pieces.__getitem__, self._split(text))))
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._split(text))), np.intc)
 
-    def decode(self, ids: list[int]) -> bytes | None:
+    def decode(self, ids: np.ndarray) -> bytes | None:
         """The bytes of the ids, or none if one is unknown."""
         try:
-            return self._concatenate(ids)
-        except KeyError:
+            return self._concatenate(ids) if ids.min(initial=0) >= 0 else None
+        except (IndexError, TypeError):
             return None
 
     def reduce(self, data: bytes) -> Tokens:
@@ -128,16 +149,17 @@ class TreeCodec:
                 return head + window + tail
             before, after = before if head_holds else 2 * before, after if tail_holds else 2 * after
 
-    def _encode_piece(self, piece: str) -> Tokens:
+    def _encode_piece(self, piece: str) -> bytes:
+        """The ids, packed so that a text's pieces join in one call."""
         data = piece.encode()
-        return (self._ranks[data],) if data in self._ranks else self.reduce(data)
+        return array("i", (self._ranks[data],) if data in self._ranks else self.reduce(data)).tobytes()
 
     def _encode_anew(self, window: Tokens) -> Tokens:
         return merge_by_rank(b"".join(map(self._spellings.__getitem__, window)), self._ranks)
 
-    def _concatenate(self, ids: list[int]) -> bytes:
+    def _concatenate(self, ids: np.ndarray) -> bytes:
         if len(ids) <= _TOKENS_PER_LEAF:
-            return b"".join(map(self._spellings.__getitem__, ids))
+            return b"".join(self._spellings[ids].tolist())
         middle = len(ids) // 2
         return self._concatenate(ids[:middle]) + self._concatenate(ids[middle:])
 
@@ -166,7 +188,7 @@ class _ShortKeyCache(dict):
     def __init__(self, compute: Callable) -> None:
         self._compute = compute
 
-    def __missing__(self, key: str | bytes | Tokens) -> Tokens:
+    def __missing__(self, key: str | bytes | Tokens) -> bytes | Tokens:
         value = self._compute(key)
         if len(key) <= _LONGEST_CACHED:
             if len(self) >= _CACHED_RESULTS:

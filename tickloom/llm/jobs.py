@@ -1,9 +1,7 @@
 """Each operator applied to its whole table with production settings. A job takes a session and a data folder."""
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,6 @@ from tickloom.llm import (
     toxicity,
     url_filter,
 )
-from tickloom.llm.columns import sliced_udf
 from tickloom.llm.starters.findings import labelled_findings
 from tickloom.llm.starters.pages import labelled_pages
 from tickloom.llm.starters.urls import labelled_urls
@@ -59,7 +56,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return secret_scan.scan(docs, secret_scan.train(labelled_findings(spark))).select(
@@ -96,18 +95,9 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, tokens: byte_bpe.Vocabulary) -> DataFrame:
-    """``doc_id``, ``n_tokens``, SHA-256 of the ids as 32-bit little-endian and of their decoding, and ``token_ids``."""
-
-    def digests(lists: pa.Array) -> pa.Array:
-        return pa.array((hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists), pa.string())
-
-    return byte_bpe.encode(docs, tokens).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        sliced_udf(lambda: digests, "string")(F.col("token_ids")).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded(F.col("token_ids"), tokens), 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+    """Each row's ``doc_id``, ``n_tokens``, the checksums of its ids and of their decoding, and its ``token_ids``."""
+    encoded = byte_bpe.encode(docs, tokens).withColumn("checksums", byte_bpe.checksums(F.col("token_ids"), tokens))
+    return encoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "checksums.*", "token_ids")
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
