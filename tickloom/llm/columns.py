@@ -1,5 +1,6 @@
 """Adding columns to tables whose other columns may have any name, and computing them on Arrow batches."""
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -48,6 +49,9 @@ def sliced_udf(prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_typ
         work = prepare()
         for batch in batches:
             yield from map(work, _slices(batch))
+        # Workers outlive their tasks, and a task's caches refer to their owner, so they would pile up.
+        del work
+        gc.collect()
 
     # The results do repeat. The mark only keeps Spark from computing them anew for each use.
     return F.arrow_udf(over_partition, result_type).asNondeterministic()
