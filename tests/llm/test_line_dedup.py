@@ -51,7 +51,7 @@ def test_lines_at_the_threshold_share_a_bucket_however_long_or_repetitive(spark)
         lines += [line := ideographs(random, count + 8), line[: count * 4 // 5 + 8]]
     for repeats in [2, 3, 10, 100] * 25:
         lines += [(line := ideographs(random, 30)) * repeats, line * (repeats + 5)]
-    distinct = frame(spark, line_id=range(len(lines)), line=lines, copies=[1] * len(lines))
+    distinct = frame(spark, line_id=range(len(lines)), line=lines)
     entries = line_dedup.with_buckets(distinct, Likeness(), Scratch()).selectExpr(
         "line_id", "explode(buckets) AS bucket"
     )

@@ -105,19 +105,17 @@ def _without(text: Column, numbers: Column) -> Column:
 
 def _repeats(lines: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
     """The ``key`` of each document that loses lines, and their ``numbers``."""
-    distinct = lines.groupBy("line_id").agg(F.first("line").alias("line"), F.count("*").alias("copies"))
-    signed = with_buckets(distinct, likeness, scratch)
+    signed = with_buckets(lines, likeness, scratch)
     entries = signed.select("line_id", "copies", F.explode("buckets").alias("bucket")).dropna()
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
     shared = scratch.store(sizes.where("size > 1"), "shared-buckets")
     members = scratch.store(_sieved(entries, shared, "bucket").join(shared, "bucket"), "bucket-members")
 
-    suspects = members.select("line_id").union(signed.where("copies > 1").select("line_id")).distinct()
-    suspects = scratch.store(suspects, "suspect-ids")
-    found = scratch.store(_sieved(lines, suspects, "line_id").join(suspects, "line_id"), "suspect-lines")
+    suspects = members.select("line_id").union(signed.where("copies > 1").select("line_id"))
+    # A line that passes the sieve by chance is alone in its component, and so stays.
+    found = scratch.store(_sieved(lines, suspects, "line_id"), "suspect-lines")
     scratch.release_all_but(members, found)
-    texts = found.groupBy("line_id").agg(F.first("line").alias("line"))
-    texts = scratch.store(texts.join(members, "line_id", "left_semi"), "candidate-lines")
+    texts = scratch.store(_distinct_among(found, members).drop("copies"), "candidate-lines")
 
     places = with_root(found.drop("line"), "line_id", _components(members, texts, likeness, scratch), "component")
     places = places.select("component", F.struct("key", "number").alias("place"))
@@ -126,6 +124,15 @@ def _repeats(lines: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFram
     return later.groupBy("place.key").agg(F.sort_array(F.collect_set("place.number")).alias("numbers"))
 
 
+def _distinct(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("line_id").agg(F.first("line").alias("line"), F.count("*").alias("copies"))
+
+
+def _distinct_among(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The distinct lines whose ``line_id`` is in ``wanted``. Copies collapse before the join, so none is hot there."""
+    return _distinct(_sieved(lines, wanted, "line_id")).join(wanted, "line_id", "left_semi")
+
+
 def _sieved(rows: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
     """Spare a join the shuffle of most rows that cannot match. The sieve has 2 ** 22 hash prefixes at most."""
     prefix = F.shiftrightunsigned(hashed, 64 - _SIEVE_BITS)
@@ -134,7 +141,7 @@ def _sieved(rows: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
 
 
 def with_buckets(lines: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
-    """Distinct lines (``line_id, line, copies``) as ``line_id, copies, buckets``, with a bucket or null per band.
+    """Each distinct line of ``line_id, line`` as ``line_id, copies, buckets``, with a bucket or null per band.
 
     A line's length stands in for its number of shingles at first. One that repeats itself has fewer, and
     shows it by unfilled bands. Only such lines are signed again, from their exact sets. In signatures a
@@ -142,24 +149,20 @@ def with_buckets(lines: DataFrame, likeness: Likeness, scratch: Scratch) -> Data
     """
     shingles = _Shingles(F.col("chars"), _CHAR_BYTES["UTF-16BE"], likeness.shingle_chars)
     by_length = (
-        _in_turns(lines.withColumn("chars", F.encode("line", "UTF-16BE")), shingles.count(), likeness)
-        .withColumn("start", F.explode(shingles.starts()))
+        _in_turns(_distinct(lines).withColumn("chars", F.encode("line", "UTF-16BE")), shingles.count(), likeness)
+        .select("*", F.posexplode(shingles.starts()).alias("position", "start"))
         .withColumn("shingle", F.xxhash64(shingles.at(F.col("start"))))
     )
-    is_unfilled = _nulls_in("buckets", likeness.bands) > likeness.bands // 5
-    # With the same columns in use on both sides, the two read one shuffle of the lines.
-    first_try = lines.join(_signatures(by_length, likeness).toDF("line_id", "signed", "buckets"), "line_id", "left")
-    first_try = first_try.withColumns(
-        {"copies": F.greatest("copies", "signed"), "line": F.when(is_unfilled, F.col("line"))}
-    )
-    first_try = scratch.store(first_try.drop("signed"), "line-signatures")
+    first_try = scratch.store(_signatures(by_length, likeness), "line-signatures")
 
-    sets = first_try.dropna(subset="line").withColumn(
+    is_unfilled = F.col("filled") < likeness.bands - likeness.bands // 5
+    sets = _distinct_among(lines, first_try.where(is_unfilled)).withColumn(
         "set", F.array_distinct(_shingle_hashes("line", likeness, "UTF-16BE"))
     )
-    by_set = _in_turns(sets, F.size("set"), likeness).withColumn("shingle", F.explode_outer("set"))
+    numbered = F.posexplode_outer("set").alias("position", "shingle")
+    by_set = _in_turns(sets, F.size("set"), likeness).select("*", numbered)
     second_try = scratch.store(_signatures(by_set, likeness), "repetitive-lines")
-    return first_try.where("line IS NULL").drop("line").unionByName(second_try)
+    return first_try.where(~is_unfilled).union(second_try).drop("filled")
 
 
 def _in_turns(lines: DataFrame, shingles: Column, likeness: Likeness) -> DataFrame:
@@ -175,10 +178,12 @@ def _signatures(shingles: DataFrame, likeness: Likeness) -> DataFrame:
     One hash per shingle and turn picks a bin and a value, and each bin keeps its least value. Later turns
     have higher values, and fill the bins of short lines. The 5% of bins that stay empty below the ceiling
     agree between alike lines as the others do. A band with two of them would gather unlike lines, and is null.
+    A first shingle above the ceiling passes too, into no bin, so that a line without a low value keeps its row.
     """
     turn, hashed, value = F.col("turn"), F.col("hashed"), F.col("value")
     # Spark does not copy what depends on the partition into the filter below, so each shingle is cut out once.
-    seed = turn + 0 * F.spark_partition_id()
+    seeded = F.col("shingle").bitwiseXOR(turn + 0 * F.spark_partition_id())
+    is_low = value < F.col("ceiling")
 
     def one_of(count: int, shift: int) -> Column:
         return F.shiftright(F.shiftright(hashed, shift).bitwiseAND(2**16 - 1) * count, 16)
@@ -187,15 +192,15 @@ def _signatures(shingles: DataFrame, likeness: Likeness) -> DataFrame:
         return F.array(*(F.min(F.when(F.col(position) == at, value)) for at in range(count)))
 
     return (
-        shingles.select("line_id", "copies", "ceiling", "turn", F.xxhash64("shingle", seed).alias("hashed"))
+        shingles.select("line_id", "copies", "ceiling", "turn", "position", F.xxhash64(seeded).alias("hashed"))
         .withColumn("value", turn.bitwiseOR(F.shiftrightunsigned(hashed, 32)))
-        .where(value < F.col("ceiling"))
-        .withColumns({"band": one_of(likeness.bands, 16), "row": one_of(likeness.band_rows, 0)})
+        .where(is_low | (F.col("position") == 0))
+        .withColumns({"band": one_of(likeness.bands, 16), "row": F.when(is_low, one_of(likeness.band_rows, 0))})
         .groupBy("line_id", "copies", "band")
         .agg(least_per("row", likeness.band_rows).alias("rows"))
         .withColumn("value", F.when(_nulls_in("rows", likeness.band_rows) < 2, F.xxhash64("band", "rows")))
         .groupBy("line_id", "copies")
-        .agg(least_per("band", likeness.bands).alias("buckets"))
+        .agg(least_per("band", likeness.bands).alias("buckets"), F.count(value).alias("filled"))
     )
 
 
