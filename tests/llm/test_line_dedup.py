@@ -79,6 +79,7 @@ def test_the_job_leaves_no_line_twice_and_runs_no_python(spark, sample_dir, monk
     )
     result = jobs.unrepeated_lines(spark, sample_dir)
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join([*plans, plan_of(result, capsys)]))
+    assert not re.search(r"posexplode\(split\(text[^)]*\)\), \[[^\]]*text#", "".join(plans)), "lines carry their text"
     before, after = records(spark.read.parquet(f"{sample_dir}/documents.parquet")), records(result)
     lines = [line for row in after for line in row["text"].split("\n") if line]
     assert len(lines) == len(set(lines))

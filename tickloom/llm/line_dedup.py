@@ -80,12 +80,12 @@ def drop_repeated_lines(
     Lines and shingles are known by 64-bit hashes, which confuse about one pair in 2 ** 64.
     """
     key, dropped = unused_name(docs, "key"), unused_name(docs, "dropped")
-    numbered = F.posexplode(F.split(text, "\n")).alias("number", "line")
-    lines = docs.select(document_key(doc_id, text).alias("key"), numbered)
+    # The key hashes the whole text. Beside the split into lines, Spark would compute it again for each of them.
+    keyed = docs.withColumn(key, document_key(doc_id, text))
+    lines = keyed.select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("number", "line"))
     lines = lines.where(F.ltrim("line", F.lit(string.whitespace)) != "").withColumn("line_id", F.xxhash64("line"))
     with scoped_settings(docs.sparkSession, _SETTINGS), Scratch() as scratch:
         repeats = scratch.keep(scratch.store(_repeats(lines, likeness or Likeness(), scratch), "repeated-lines"))
-    keyed = docs.withColumn(key, document_key(doc_id, text))
     marked = keyed.join(repeats.toDF(key, dropped).hint("shuffle_hash"), key, "left")
     results = {text: F.when(F.col(dropped).isNull(), F.col(text)).otherwise(_without(F.col(text), F.col(dropped)))}
     if report:
