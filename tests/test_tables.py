@@ -22,6 +22,7 @@ from tickloom.plans.market_cap.totals import convertible_totals
 from tickloom.plans.topics.cleanup import last_record_per_key, retain_recent
 from tickloom.plans.topics.decoding import screen
 from tickloom.plans.upkeep import archive, converted, summaries
+from tickloom.session import scoped_settings
 from tickloom.sources import compaction, files
 from tickloom.sources.day_table import DayTable
 from tickloom.sources.lake import Lake
@@ -220,6 +221,39 @@ def test_compacting_some_days_leaves_the_others_alone_and_every_row_at_the_path(
     assert pq.read_table(store.path).to_pandas()["day"].value_counts(sort=False).tolist() == [2, 3, 3, 1]
 
 
+def test_a_compaction_opens_the_small_files_only_to_copy_them(fragmented, monkeypatch):
+    write = DayTable.write_arranged
+    contents = {(path := Path(fragmented.path, name)): path.read_bytes() for name in data_files(fragmented.path)}
+
+    # Damaged on purpose, except during the copy: any other read would fail.
+    def damage():
+        for path, content in contents.items():
+            path.write_bytes(bytes(len(content)))
+
+    def copy(table, rows):
+        for path, content in contents.items():
+            path.write_bytes(content)
+        written = write(table, rows)
+        damage()
+        return written
+
+    damage()
+    monkeypatch.setattr(DayTable, "write_arranged", copy)
+    assert fetch(compaction.compact(fragmented), "rows", "files_before", "files_after") == [(72, 3, 1)]
+
+
+def test_a_large_append_gives_each_small_asset_one_file(spark, store):
+    tick = deliveries(spark, Tick("A", "PEGX", at("12:00"), 1.0)).drop("base", "price")
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("string(id % 40) AS base", "rand(1) AS price")
+    with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        store.append(rows.crossJoin(F.broadcast(tick)))
+    assert len(data_files(store.path)) == 40
+
+
+def test_compacting_an_empty_table_reports_nothing(store):
+    assert compaction.compact(store).isEmpty()
+
+
 def test_a_copy_that_lost_rows_never_takes_over(fragmented, monkeypatch):
     write, before = DayTable.write_arranged, data_files(fragmented.path)
     monkeypatch.setattr(DayTable, "write_arranged", lambda table, rows, *_: write(table, rows.where("tick_id > 1")))

@@ -2,19 +2,26 @@
 
 The chosen days are written to a stage beside the table and checked. Only then are they swapped in, by
 two renames a day, and the superseded files kept aside. A stop at any point loses nothing.
+
+Opening a small file costs more than reading it, so sizes come from the listing, and the old rows are
+counted and hashed by the very scan that copies them.
 """
 
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tickloom.sources.day_table import DayTable
+from tickloom.sources.table import ASSET_FOLDER, asset_folder, reading_small_files
 from tickloom.workspace import Scratch
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# Partitions go to tasks by hash, which fills the cores evenly only if each gets several tasks.
+_TASKS_PER_CORE = 2
+
 
 class CompactionError(RuntimeError):
     """The compacted copy differs from the table, which therefore stays as it was."""
@@ -31,56 +38,62 @@ def compact(
     No other day is read. The table's first ordering column must be its time. Returns one row per rewritten
     partition, with its ``rows``, any other ``measures`` of the new files, ``files_before`` and ``files_after``.
     """
-    keys = _partition_keys(table)
-    with Scratch() as scratch, table.staging(keep_files=True) as copy:
-        stored = table.read(days, with_files=True)
-        before, size = scratch.store_measuring(_inventory(table, stored), "inventory", F.zeroifnull(F.sum("bytes")))
-        pieces = before.select(*keys, "rows", F.ceil(F.col("bytes") / target_bytes).alias("pieces"))
+    folders = table.partition_columns
+    with reading_small_files(table.spark), Scratch() as scratch, table.staging(keep_files=True) as copy:
+        sizes = table.file_sizes(days).groupBy(*folders)
+        sizes = sizes.agg(F.count("*").alias("files_before"), F.sum("length").alias("bytes"))
+        before, (size, large) = scratch.store_measuring(
+            sizes.withColumn("pieces", F.ceil(F.col("bytes") / target_bytes)),
+            "inventory",
+            F.struct(F.zeroifnull(F.sum("bytes")), F.collect_set(F.when(F.col("pieces") > 1, F.col(folders[-1])))),
+        )
+        rows, scanned = table.read(days), Observation()
+        placed = table.laid_out(rows.observe(scanned, *_tally(rows)), F.lit(0).alias("piece"))
+        if large:
+            large_rows = table.laid_out(table.read(days, only=F.col(folders[-1]).isin(large)))
+            placed = _with_piece(table, placed, large_rows.join(before.where("pieces > 1"), folders), scratch)
 
         # The pieces of a partition go to consecutive tasks, and so into separate files.
-        tasks = max(size // target_bytes + 1, table.spark.sparkContext.defaultParallelism)
-        task = F.pmod(F.hash(*keys) + F.col("piece"), tasks).cast("int").alias("task")
-        arranged = copy.laid_out(_with_piece(table, stored, pieces, scratch), task).repartitionById(tasks, "task")
-        copy.write_arranged(arranged.drop("task"))
-
-        after = _file_count(_inventory(copy, copy.read(with_files=True), *measures), "files_after")
-        report, differs = scratch.store_measuring(
-            after.join(_file_count(before, "files_before"), [*keys, "rows", "checksum"], "full"),
-            "compaction",
-            F.bool_or(F.col("files_before").isNull() | F.col("files_after").isNull()),
-        )
-        if differs:
+        tasks = max(size // target_bytes + 1, _TASKS_PER_CORE * table.spark.sparkContext.defaultParallelism)
+        task = F.pmod(F.pmod(F.hash(*folders), tasks) + F.col("piece"), tasks).cast("int")
+        written = copy.write_arranged(placed.repartitionById(tasks, task).drop("piece"))
+
+        totals = F.struct(F.zeroifnull(F.sum("rows")), F.bit_xor("checksum"))
+        report, found = scratch.store_measuring(_inventory(copy, before, measures), "compaction", totals)
+        # A scan that Spark had to repeat counts twice, so only a read of its own can prove a difference.
+        if not (written and found == tuple(scanned.get.values())) and found != rows.agg(*_tally(rows)).first():
             raise CompactionError(f"{copy.path} does not hold the rows of {table.path}")
-        return scratch.keep(report).select(*report.drop("checksum", "files_after").columns, "files_after")
+        return scratch.keep(report).drop("checksum")
 
 
-def _with_piece(table: DayTable, stored: DataFrame, pieces: DataFrame, scratch: Scratch) -> DataFrame:
+def _with_piece(table: DayTable, rows: DataFrame, large_rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Number the rows' files from 0, so that those of a partition hold equally many rows however the ticks burst.
 
     A row's place is the count of rows in the seconds before its own, plus a hashed place within that
     second. So no partition is sorted as a whole, and even one second can be shared between files.
+    ``large_rows`` are those of the partitions that need several ``pieces``.
     """
-    keys, count = _partition_keys(table), F.col("count")
-    timed = stored.drop("file_bytes").withColumn("second", F.unix_seconds(table.order[0]))
-    seconds = timed.join(pieces.where("pieces > 1"), keys).groupBy(*pieces.columns, "second").count()
-    seconds = seconds.withColumn("earlier", F.sum(count).over(Window.partitionBy(*keys).orderBy("second")) - count)
-    place = F.col("earlier") + F.pmod(F.xxhash64(*timed.columns), count)
-    placed = timed.join(scratch.store(seconds, "rows-per-second"), [*keys, "second"], "left")
-    return placed.withColumn("piece", F.zeroifnull(F.floor(place * F.col("pieces") / F.col("rows"))))
-
-
-def _inventory(table: DayTable, stored: DataFrame, *measures: Column) -> DataFrame:
-    return stored.groupBy(*_partition_keys(table)).agg(
-        F.count("*").alias("rows"),
-        F.bit_xor(F.xxhash64(*stored.drop("file_bytes").columns)).alias("checksum"),
-        *measures,
-        F.count("file_bytes").alias("files"),
-        F.sum("file_bytes").alias("bytes"),
-    )
-
-
-def _file_count(inventory: DataFrame, name: str) -> DataFrame:
-    return inventory.drop("bytes").withColumnRenamed("files", name)
+    folders, count, second = table.partition_columns, F.col("count"), F.unix_seconds(table.order[0]).alias("second")
+    partition = Window.partitionBy(*folders)
+    counts = {"earlier": F.sum(count).over(partition.orderBy("second")) - count, "rows": F.sum(count).over(partition)}
+    seconds = large_rows.groupBy(*folders, "pieces", second).count().withColumns(counts)
+    place = F.col("earlier") + F.pmod(F.xxhash64(*rows.columns), count)
+    placed = rows.select("*", second).join(scratch.store(seconds, "rows-per-second"), [*folders, "second"], "left")
+    piece = F.zeroifnull(F.floor(place * F.col("pieces") / F.col("rows")))
+    return placed.withColumn("piece", piece).select(*rows.columns)
+
+
+def _tally(rows: DataFrame) -> list[Column]:
+    """The hash covers the day and the asset too, so a row in another partition is another row."""
+    return [F.count("*").alias("rows"), F.bit_xor(F.xxhash64(*rows.columns)).alias("checksum")]
+
+
+def _inventory(table: DayTable, before: DataFrame, measures: Collection[Column]) -> DataFrame:
+    stored, files = table.read(with_files=True), F.count("file_bytes").alias("files_after")
+    after = stored.groupBy(*_partition_keys(table)).agg(*_tally(stored.drop("file_bytes")), *measures, files)
+    filed = after.withColumn(ASSET_FOLDER, asset_folder(F.col(table.asset_column))) if table.asset_column else after
+    compared = filed.join(before, table.partition_columns, "left").fillna(0, "files_before")
+    return compared.select(*after.columns[:-1], "files_before", "files_after")
 
 
 def _partition_keys(table: DayTable) -> list[str]:
