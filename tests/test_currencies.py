@@ -9,11 +9,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.building import Tick, at, fetch, ticks
+from tests.building import Tick, at, fetch, frame, ticks
 from tests.comparing import select, to_pandas
 from tickloom.operators.cycles import best_policy
+from tickloom.operators.routes import shortest_routes
 from tickloom.plans.currencies.arbitrage import arbitrage_cycles, gainful_cycles, minute_links
 from tickloom.plans.currencies.values import consistent_currency_values, fitted_values
+from tickloom.workspace import Scratch, materialize
 
 LINKS = """SELECT base, quote, {} arg_max(price, ts) AS price
            FROM positive_ticks WHERE feed = 'rate' AND base <> quote GROUP BY ALL"""
@@ -52,6 +54,24 @@ def test_there_are_no_values_without_a_link_home(spark):
     assert fitted_values(rates(spark, [("A", "B", 2.0), ("LCU", "LCU", 1.0)])).isEmpty()
 
 
+def test_a_long_chain_does_not_make_every_pass_read_all_links(spark, monkeypatch):
+    star = [(f"COIN{number}", "LCU", 1.0) for number in range(50)]
+    chain = [(base, quote, 2.0) for quote, base in itertools.pairwise(["LCU", *"ABCDE"])]
+    links = materialize(rates(spark, [*star, *chain, ("X", "Y", 3.0), ("Y", "Z", 2.0)]), "links")
+    inputs, store = [], Scratch.store
+    monkeypatch.setattr(
+        Scratch, "store", lambda own, rows, label: inputs.append(rows.inputFiles()) or store(own, rows, label)
+    )
+    routes = shortest_routes(links, frame(spark, currency=["LCU", "B", "Y", "Z"]), "LCU")
+    assert fetch(routes.where("currency IN ('E', 'X', 'Z')")) == [
+        ("E", 5, [*"DCBA", "LCU"], 32.0),
+        ("X", 1, ["Y"], 3.0),
+        ("Z", 1, ["Y"], 0.5),
+    ]
+    assert routes.count() == 59
+    assert sum(not set(read).isdisjoint(links.inputFiles()) for read in inputs) == 2
+
+
 def test_a_long_cycle_is_found_in_its_gainful_direction_and_a_fair_one_is_not(spark):
     ring = [("A", "B", 2.0), ("B", "C", 2.0), ("D", "C", 4.0), ("D", "E", 0.5), ("E", "A", 2.2)]
     fair = [("X", "LCU", 6.0), ("X", "Y", 2.0), ("Y", "LCU", 3.0)]

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tickloom.workspace import Scratch
 
+# Setting routes aside costs a shuffle of the steps, so it waits until they are this share of all open routes.
+_SHARE_TO_SET_ASIDE = 0.2
+
 
 def both_directions(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each link as two steps from ``currency`` to ``next_currency``, which multiply an amount by ``rate``."""
@@ -34,7 +37,8 @@ def shortest_routes(links: DataFrame, roots: DataFrame, home: str, scope: Sequen
 
     Each pass offers the routes found in the last to their neighbours, and keeps the best per currency
     by aggregation, so a hub's many offers are reduced before they are shuffled. There are as many
-    passes as the longest route has links, plus one.
+    passes as the longest route has links, plus one. A route home is final, so such routes are set aside
+    with the steps that start at their currencies, and the later passes see only the rest of the graph.
     """
     steps, currency, age = both_directions(links, scope), F.col("currency"), F.col("age")
     start = {
@@ -50,12 +54,16 @@ def shortest_routes(links: DataFrame, roots: DataFrame, home: str, scope: Sequen
         "path": F.concat(F.array("next_currency"), "path"),
         "value": F.col("rate") * F.col("value"),
     }
-    # Two passes after a route home is found, all neighbours have made their last offer, and it can be set aside.
-    is_settled = (F.col("root") == "") & (age == 2)
-    routes, settled, extended = roots.withColumns(start), [], True
+    leads_home = F.col("root") == ""
+    progress = F.struct(F.bool_or(age == 0), F.count_if(leads_home) >= _SHARE_TO_SET_ASIDE * F.count("*"))
+    routes, settled, extended, many_lead_home = roots.withColumns(start), [], True, False
     with Scratch() as scratch:
         while extended:
             newest = routes.where(age == 0).drop("inverted").withColumnRenamed("currency", "next_currency")
+            if many_lead_home:
+                settled.append(routes.where(leads_home))
+                routes = routes.where(~leads_home)
+                steps = scratch.store(steps.join(settled[-1], [*scope, "currency"], "left_anti"), "open-steps")
             offers = steps.join(newest, [*scope, "next_currency"]).withColumns(one_further)
             best = (
                 routes.withColumn("age", age + 1)
@@ -64,8 +72,6 @@ def shortest_routes(links: DataFrame, roots: DataFrame, home: str, scope: Sequen
                 .agg(F.min(F.struct(*start)).alias("route"))
                 .select(*scope, "currency", "route.*")
             )
-            best, extended = scratch.store_measuring(best, "routes", F.bool_or(age == 0))
-            routes = best.where(~is_settled)
-            settled.append(best.where(is_settled))
+            routes, (extended, many_lead_home) = scratch.store_measuring(best, "routes", progress)
         found = reduce(DataFrame.union, settled, routes).select(*scope, "currency", "hops", "path", "value")
         return scratch.keep(scratch.store(found, "routes"))
