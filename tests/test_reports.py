@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from tests.building import Tick, archive_folder, at, fetch
+from tickloom import session
 from tickloom.catalog import JOBS
 from tickloom.functions.times import MINUTE, SECOND
 
@@ -76,6 +77,21 @@ def test_a_lag_is_lost_only_beyond_the_allowance_and_a_repeat_is_no_real_loss(re
     assert found == [(1, 5, 3, 2), (5, 5, 1, 1), (10, 5, 1, 1), (30, 5, 1, 1), (60, 5, 0, 0)]
 
 
+def test_more_deliveries_are_audited_by_more_tasks(spark, report, monkeypatch):
+    monkeypatch.setattr(session, "_ROWS_PER_TASK", 10, raising=False)
+    assets = [Tick("A", "PEGX", at("11:00") - number * MINUTE, 1.0, received_at=at("12:00")) for number in range(120)]
+    context, group = spark.sparkContext, "audit-of-many-deliveries"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    with session.scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = report("lateness_audit", assets, columns="allowed_minutes dropped dropped_firsts")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert found == [(minutes, 119 - minutes, 119 - minutes) for minutes in (1, 5, 10, 30, 60)]
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) >= 12
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
 def test_each_fault_is_counted_on_its_own(report):
     tick = Tick("A", "PEGX", at("10:00"), math.nan, received_at=at("10:00"))
     assets = [

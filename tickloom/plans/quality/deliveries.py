@@ -11,6 +11,7 @@ from tickloom.functions.times import MINUTE, shifted, utc_day
 from tickloom.market import ALLOWED_LATENESS, ASSET
 from tickloom.operators.ordered import running, with_neighbours, with_quantile_blocks
 from tickloom.operators.ticks import TICK_KEY, identified, is_identified, is_named, priced
+from tickloom.session import scoped_settings, shuffles_for
 from tickloom.sources.tables import both_feeds, read_ticks
 from tickloom.workspace import materialize
 
@@ -87,7 +88,14 @@ def daily_losses(deliveries: DataFrame, choices: Sequence[int] = LATENESS_CHOICE
     """Per feed, day and allowed minutes, the deliveries further than that behind the newest before them.
 
     This is the worst case of a watermark, which moves after every batch rather than every row.
+    Every delivery is sorted and grouped by its tick, so the number of tasks follows that of the deliveries.
     """
+    spark = deliveries.sparkSession
+    with scoped_settings(spark, shuffles_for(spark, deliveries.count())):
+        return materialize(_losses(deliveries, choices), "losses")
+
+
+def _losses(deliveries: DataFrame, choices: Sequence[int]) -> DataFrame:
     used = identified(with_quantile_blocks(deliveries, "tick_id")).where(F.col("ts") <= F.col("received_at"))
     scanned = running(used, ["feed"], ["tick_id"], F.col("block"), {"newest": (F.max, F.col("ts"))})
     exceeded = (F.when(F.col("newest") > shifted("ts", minutes * MINUTE), minutes) for minutes in choices)

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_ROWS_PER_TASK = 400_000
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. Master, sizes and the shared folder come from spark-submit."""
@@ -31,3 +33,13 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 def where_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of ``settings`` for which the session's owner has not made a choice."""
     return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
+def shuffles_for(spark: SparkSession, rows: int) -> dict[str, str]:
+    """Settings under which a shuffle of so many short ``rows`` gets more tasks as they grow, not larger ones.
+
+    Adaptive execution merges the partitions of a window or an aggregation, but never splits them.
+    """
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // _ROWS_PER_TASK + 1)
+    merged_size = where_unset(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"})
+    return {"spark.sql.shuffle.partitions": str(partitions), **merged_size}
