@@ -78,6 +78,13 @@ def test_odd_tables_make_the_round_trip(spark, vocabulary):
     assert [row["text"] for row in records(lists.withColumn("text", back))] == ["", None, None, "a"]
 
 
+def test_a_round_trip_takes_one_python_worker_per_task(spark, vocabulary, capsys):
+    checked = jobs.round_trip(documents(spark, ["Grüße 😀", "", None]), vocabulary)
+    assert plan_of(checked, capsys).count("ArrowEvalPython") == 1
+    for row in records(checked.withColumn("apart", byte_bpe.checksums(F.col("token_ids"), vocabulary))):
+        assert row["apart"] == {name: row[name] for name in ("ids_sha256", "decoded_sha256")}
+
+
 def test_the_job_encodes_once_and_digests_what_the_library_gives(spark, sample_dir, library, capsys):
     texts = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     digests = jobs.token_digests(spark, sample_dir)

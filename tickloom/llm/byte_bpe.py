@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.columns import or_empty, sliced_udf
+from tickloom.llm.columns import or_empty, sliced_udf, with_fields
 
 # Cuts a text into the pieces that are encoded separately: contractions, words, numbers, signs and space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,6 +31,7 @@ MAX_TOKENS = 2**20
 _CACHED_RESULTS = 340_000
 _LONGEST_CACHED = 32
 _TOKENS_PER_LEAF = 512
+_CHECKSUMS = "ids_sha256 string, decoded_sha256 string"
 
 Tokens = tuple[int, ...]
 
@@ -55,16 +56,26 @@ def read_vocabulary(path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
     return Vocabulary({base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}, pattern)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", with_checksums: bool = False) -> DataFrame:
     """Add ``token_ids``, the encoding of each whole text without special tokens.
 
     A null or empty text has no tokens. Rows are encoded one by one, repeated ones too, and nothing is
-    shuffled. Other columns stay; one named ``token_ids`` is replaced.
+    shuffled. Other columns stay, unless they have the name of a new one.
+
+    ``with_checksums`` also decodes the ids and adds the two fields of :func:`checksums`. As a step of its
+    own, that would hold a second Python worker and a second batch of ids in memory for every task.
     """
 
     def encode_all(codec: TreeCodec, texts: pa.Array) -> pa.Array:
         return pa.array(map(codec.encode, texts.to_pylist()), pa.list_(pa.int32()))
 
+    def encode_and_check(codec: TreeCodec, texts: pa.Array) -> pa.Array:
+        digests = _digests(codec, lists := encode_all(codec, texts))
+        return pa.StructArray.from_arrays([lists, *digests.flatten()], ["token_ids", "ids_sha256", "decoded_sha256"])
+
+    if with_checksums:
+        checked = _with_codec(vocabulary, encode_and_check, f"token_ids array<int>, {_CHECKSUMS}")
+        return with_fields(docs, checked(or_empty(text)))
     return docs.withColumn("token_ids", _with_codec(vocabulary, encode_all, "array<int>")(or_empty(text)))
 
 
@@ -82,15 +93,13 @@ def decoded(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 def checksums(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The struct ``ids_sha256, decoded_sha256``: of the ids as 32-bit little-endian, and of :func:`decoded`."""
+    return _with_codec(vocabulary, _digests, _CHECKSUMS)(F.coalesce(token_ids, F.array()))
 
-    def digests(codec: TreeCodec, lists: pa.Array) -> pa.Array:
-        both = ((ids.astype("<u4"), codec.decode(ids)) for ids in _id_arrays(lists))
-        rows = [tuple(None if data is None else hashlib.sha256(data).hexdigest() for data in own) for own in both]
-        return pa.array(rows, pa.struct({"ids_sha256": pa.string(), "decoded_sha256": pa.string()}))
 
-    return _with_codec(
-        vocabulary, digests, "ids_sha256 string, decoded_sha256 string"
-    )(F.coalesce(token_ids, F.array()))
+def _digests(codec: "TreeCodec", lists: pa.Array) -> pa.Array:
+    both = ((ids.astype("<u4"), codec.decode(ids)) for ids in _id_arrays(lists))
+    rows = [tuple(None if data is None else hashlib.sha256(data).hexdigest() for data in own) for own in both]
+    return pa.array(rows, pa.struct({"ids_sha256": pa.string(), "decoded_sha256": pa.string()}))
 
 
 def _with_codec(

@@ -96,8 +96,8 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip(docs: DataFrame, tokens: byte_bpe.Vocabulary) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, the checksums of its ids and of their decoding, and its ``token_ids``."""
-    encoded = byte_bpe.encode(docs, tokens).withColumn("checksums", byte_bpe.checksums(F.col("token_ids"), tokens))
-    return encoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "checksums.*", "token_ids")
+    encoded, n_tokens = byte_bpe.encode(docs, tokens, with_checksums=True), F.size("token_ids").cast("bigint")
+    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "ids_sha256", "decoded_sha256", "token_ids")
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
