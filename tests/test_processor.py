@@ -125,6 +125,27 @@ def test_a_daily_cycle_that_stopped_in_its_compaction_loses_and_doubles_nothing(
     assert len(data_files(path)) == 2
 
 
+def test_a_daily_cycle_writes_lost_pairs_only_into_the_compacted_files(spark, settings, run, monkeypatch):
+    lake = run([ASSETS[0], ASSETS[0]._replace(ts=at("12:00"))], [RATES[0], RATES[0]._replace(ts=at("12:05"))])
+    late = [ASSETS[2], ASSETS[2]._replace(ts=at("10:00", 0))]
+    deliver(settings.topic(spark, ASSET), [tick._replace(received_at=at("13:00")) for tick in late])
+    deliver(settings.topic(spark, RATE), [RATES[0]._replace(ts=at("10:00", 0), received_at=at("13:00"))])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(processor, "compact", lambda *_, **__: 1 / 0)
+        processor.daily_cycle(spark, settings)
+    for _ in range(2):
+        processor.daily_cycle(spark, settings)
+        assert sorted(pq.read_table(lake.converted.path)["asset_tick_id"].to_pylist()) == [1, 3, 4]
+    assert len(data_files(f"{lake.converted.path}.changes")) == 1
+
+
+def test_a_daily_cycle_leaves_its_waiting_ticks_but_no_log_to_replay(spark, settings, run, tmp_path):
+    deliver(settings.topic(spark, ASSET), ASSETS[:1])
+    processor.daily_cycle(spark, settings)
+    assert not list(tmp_path.rglob("*.changelog"))
+    assert fetch(run([], RATES[:1]).converted.read(), "converted_price") == [(100,)]
+
+
 def test_prefixed_records_give_the_same_pairs_as_plain_ones(spark, command, odd_dir, tmp_path, monkeypatch):
     def pairs(prefix):
         for name in ("asset_topic", "rate_topic", "destination"):

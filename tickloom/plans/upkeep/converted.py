@@ -1,11 +1,11 @@
 """Upkeep of the converted table: adding what the stream missed or never saw, and merging its small files."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, slot
+from tickloom.functions.times import DAY, slot, utc_day
 from tickloom.market import ASSET, FEEDS, RATE
 from tickloom.operators.pairs import (
     PAIR_KEY,
@@ -19,23 +19,35 @@ from tickloom.operators.ticks import SERIES, is_timely
 from tickloom.plans.inputs import archive_pairs, topic_ticks
 from tickloom.session import scoped_settings
 from tickloom.sources.compaction import compact
+from tickloom.sources.day_table import days_of
 from tickloom.sources.lake import Lake
 from tickloom.sources.records import NUMBER_FIELDS, TIME_FIELD
+from tickloom.sources.table import reading_small_files
 from tickloom.workspace import Scratch, materialize, new_folder
 
 RUNS_PER_DAY = 3
 
 
-def backfill(lake: Lake, assets: DataFrame, rates: DataFrame) -> DataFrame:
+def backfill(
+    lake: Lake, assets: DataFrame, rates: DataFrame, write: Callable[[DataFrame], object] | None = None
+) -> DataFrame:
     """Append all pairs of these ticks that the converted table lacks, and return them with their ``cause``.
 
     The cause is the untimely side. A pair of timely ticks can be lost too, behind a ``watermark`` that
-    future-dated ticks have pushed ahead.
+    future-dated ticks have pushed ahead. ``write`` may add the pairs in another way than by appending.
+
+    Nearly all pairs are there already, so only their keys are compared, and only the lacking ones are built whole.
     """
     assets, rates = (ticks.withColumn("untimely", ~is_timely()) for ticks in (assets, rates))
     asset, rate = F.col("asset_untimely"), F.col("rate_untimely")
     cause = F.when(asset & rate, "both").when(asset, ASSET).when(rate, RATE).otherwise("watermark")
-    return _append_missing(lake, pair_ticks(assets, rates).withColumn("cause", cause))
+    keys, days = pair_ticks(assets, rates).select(*PAIR_KEY), days_of(rates.select(utc_day("ts").alias("day")))
+    with reading_small_files(lake.spark), Scratch() as scratch:
+        lacking = scratch.store(lake.converted.missing(keys, PAIR_KEY, days), "lacking-keys")
+        concerned = assets.join(lacking.select(F.col("asset_tick_id").alias("tick_id")), "tick_id", "left_semi")
+        pairs = pair_ticks(concerned, rates).withColumn("cause", cause)
+        added = materialize(pairs.join(lacking, list(PAIR_KEY), "left_semi"), "added-pairs")
+    return _add(lake, added, write or lake.converted.append)
 
 
 def adopt(lake: Lake, path: str, field_prefixes: Mapping[str, str]) -> DataFrame:
@@ -61,11 +73,15 @@ def adopt(lake: Lake, path: str, field_prefixes: Mapping[str, str]) -> DataFrame
 
 
 def _append_missing(lake: Lake, pairs: DataFrame) -> DataFrame:
-    """The days are noted first, because after a stop the pairs would no longer be missing."""
     with Scratch() as scratch:
         added = materialize(lake.converted.missing(scratch.store(pairs, "candidates"), PAIR_KEY), "added-pairs")
+    return _add(lake, added, lake.converted.append)
+
+
+def _add(lake: Lake, added: DataFrame, write: Callable[[DataFrame], object]) -> DataFrame:
+    """The days are noted first, because after a stop the pairs would no longer be missing."""
     lake.additions.note(added.agg(*days_touched()).first().asDict())
-    lake.converted.append(added)
+    write(added)
     return added
 
 

@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tickloom.sources.day_table import DayTable
-from tickloom.sources.table import ASSET_FOLDER, asset_folder, reading_small_files
+from tickloom.sources.table import ASSET_FOLDER, asset_folder, empty_rows, reading_small_files
 from tickloom.workspace import Scratch
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 # Partitions go to tasks by hash, which fills the cores evenly only if each gets several tasks.
 _TASKS_PER_CORE = 2
+# About what a value of a tick takes in a file, for sizing rows that are in none yet.
+_BYTES_PER_VALUE = 5
 
 
 class CompactionError(RuntimeError):
@@ -32,25 +34,33 @@ def compact(
     target_bytes: int = TARGET_FILE_BYTES,
     days: Collection[date] | None = None,
     measures: Collection[Column] = (),
+    adding: DataFrame | None = None,
 ) -> DataFrame:
     """Rewrite the partitions of some ``days``, by default all, as time-ordered files of about ``target_bytes``.
 
     No other day is read. The table's first ordering column must be its time. Returns one row per rewritten
     partition, with its ``rows``, any other ``measures`` of the new files, ``files_before`` and ``files_after``.
+
+    The rows of ``adding`` go straight into the new files, which spares them small files of their own.
+    Their days are rewritten too. They are read several times.
     """
-    folders = table.partition_columns
+    folders, added = table.partition_columns, empty_rows(table.spark, table.schema)
+    if adding is not None:
+        added = adding.select(*added.columns)
+        days = None if days is None else {*days, *table.partitions_of(added)}
+    guessed = table.laid_out(added).select(*folders, F.lit(_BYTES_PER_VALUE * len(added.columns)).alias("guess"))
     with reading_small_files(table.spark), Scratch() as scratch, table.staging(keep_files=True) as copy:
-        sizes = table.file_sizes(days).groupBy(*folders)
-        sizes = sizes.agg(F.count("*").alias("files_before"), F.sum("length").alias("bytes"))
+        sizes = table.file_sizes(days).unionByName(guessed, allowMissingColumns=True).groupBy(*folders)
+        sizes = sizes.agg(F.count("length").alias("files_before"), F.sum(F.coalesce("length", "guess")).alias("bytes"))
         before, (size, large) = scratch.store_measuring(
             sizes.withColumn("pieces", F.ceil(F.col("bytes") / target_bytes)),
             "inventory",
             F.struct(F.zeroifnull(F.sum("bytes")), F.collect_set(F.when(F.col("pieces") > 1, F.col(folders[-1])))),
         )
-        rows, scanned = table.read(days), Observation()
+        rows, scanned = table.read(days).union(added), Observation()
         placed = table.laid_out(rows.observe(scanned, *_tally(rows)), F.lit(0).alias("piece"))
         if large:
-            large_rows = table.laid_out(table.read(days, only=F.col(folders[-1]).isin(large)))
+            large_rows = table.laid_out(table.read(days, only=F.col(folders[-1]).isin(large)).union(added))
             placed = _with_piece(table, placed, large_rows.join(before.where("pieces > 1"), folders), scratch)
 
         # The pieces of a partition go to consecutive tasks, and so into separate files.

@@ -1,6 +1,6 @@
 """The processor: from the two topics to the converted, candle and market cap tables."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +15,15 @@ from tickloom.operators.ticks import around_days, last_deliveries, priced
 from tickloom.operators.totals import paired_market_cap
 from tickloom.plans.collection.publishing import publish_listings, publish_snapshots
 from tickloom.plans.upkeep.converted import backfill, partition_contents
+from tickloom.session import scoped_settings, where_unset
 from tickloom.settings import Settings
 from tickloom.sources.compaction import compact
 from tickloom.sources.lake import PAIR_SCHEMA, Lake
-from tickloom.sources.table import empty_rows
+from tickloom.sources.table import empty_rows, reading_small_files
 from tickloom.sources.tables import read_responses, records_path
 from tickloom.streaming.converting import convert_topics
 from tickloom.streaming.replay import daily_run, daily_run_time, staged_runs
+from tickloom.streaming.runtime import STATE_CHANGELOG
 from tickloom.workspace import Scratch, materialize, new_folder
 
 PREVIEW_ROWS = 5
@@ -50,12 +52,18 @@ def daily_cycle(spark: SparkSession, settings: Settings) -> Lake:
     """Convert the new records, add what the stream has lost, and compact the days that have grown.
 
     This is all the upkeep that the converted table needs. The next :func:`process` summarises it.
+    The lost pairs are a few in nearly every partition, so the compaction takes them into its own files.
     """
     lake = Lake(spark, settings.destination)
-    _convert_and_repair(spark, settings)
-    with lake.additions.unseen_by("compaction") as touched:
-        if touched:
-            compact(lake.converted, days=touched["rate_days"])
+
+    def compact_with(lost: DataFrame) -> None:
+        with lake.additions.unseen_by("compaction") as touched:
+            if touched:
+                compact(lake.converted, days=touched["rate_days"], adding=lost)
+
+    # A whole day passes through the state and only minutes stay. From a change log, each start would replay it all.
+    with scoped_settings(spark, where_unset(spark, {STATE_CHANGELOG: "false"})):
+        _convert_and_repair(spark, settings, compact_with)
     return lake
 
 
@@ -67,12 +75,14 @@ def _convert(spark: SparkSession, settings: Settings) -> Lake:
     return lake
 
 
-def _convert_and_repair(spark: SparkSession, settings: Settings) -> DataFrame:
+def _convert_and_repair(
+    spark: SparkSession, settings: Settings, write: Callable[[DataFrame], object] | None = None
+) -> DataFrame:
     """The topics are copied first, so that the stream has seen every tick that the backfill sees."""
     with Scratch() as scratch:
         retained = (priced(settings.topic(spark, feed).read_ticks()) for feed in FEEDS)
         copies = [scratch.store(own if settings.keep_repeats else last_deliveries(own), "ticks") for own in retained]
-        return backfill(_convert(spark, settings), *copies)
+        return backfill(_convert(spark, settings), *copies, write)
 
 
 def summarise_additions(lake: Lake) -> None:
@@ -148,6 +158,7 @@ def run_daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     destination, found = new_folder(spark, "lake"), figures(empty_rows(spark, PAIR_SCHEMA), 0)
     for run, (assets, rates) in staged_runs(spark, data_dir, dict.fromkeys(FEEDS, daily_run())).items():
         lake = daily_cycle(spark, Settings(assets.path, rates.path, destination, keep_repeats=True))
-        plainly_read = spark.read.schema(PAIR_SCHEMA).parquet(lake.converted.path)
-        found = found.union(materialize(figures(plainly_read, run), "run-figures"))
+        with reading_small_files(spark):
+            plainly_read = spark.read.schema(PAIR_SCHEMA).parquet(lake.converted.path)
+            found = found.union(materialize(figures(plainly_read, run), "run-figures"))
     return found
