@@ -3,6 +3,9 @@
 import re
 from random import Random
 
+import pytest
+from xxhash import xxh64_intdigest
+
 from tests.building import frame
 from tests.llm.building import assert_clutter_kept, cluttered, components, documents, gibberish, plan_of, records
 from tickloom.llm import jobs, line_dedup
@@ -60,6 +63,43 @@ def test_lines_at_the_threshold_share_a_bucket_however_long_or_repetitive(spark)
     assert buckets.query("min != max")["min"].nunique() >= 0.985 * len(lines) / 2
 
 
+def plain_buckets(line, bands, band_rows):
+    def hashed(*numbers):
+        seed = 42
+        for number in numbers:
+            seed = xxh64_intdigest(number.to_bytes(8, "little"), seed)
+        return seed
+
+    hashes = [xxh64_intdigest(shingle.encode("utf-16-be"), 42) for shingle in shingles(line)]
+    ceiling, leasts = -(-3 * bands * band_rows * 2**32 // len(hashes)), [{} for _ in range(bands)]
+    for turn in range(0, ceiling, 2**32):
+        for drawn in (hashed(shingle ^ turn) for shingle in hashes):
+            band, row = (drawn >> 16) % 2**16 * bands >> 16, drawn % 2**16 * band_rows >> 16
+            if (value := turn + (drawn >> 32)) < leasts[band].get(row, ceiling):
+                leasts[band][row] = value
+    return [
+        hashed(band, *(rows[row] for row in sorted(rows))) if len(rows) >= band_rows - 1 else None
+        for band, rows in enumerate(leasts)
+    ]
+
+
+@pytest.mark.parametrize(("bands", "band_rows"), [(10, 4), (5, 3)])
+def test_bands_that_share_a_group_keep_their_own_minima(spark, bands, band_rows):
+    random = Random(10)
+    lines = [gibberish(random, count) for count in [1, 3, 20, 200] * 20]
+    distinct = frame(spark, line_id=range(len(lines)), line=lines)
+    rows = records(line_dedup.with_buckets(distinct, Likeness(bands=bands, band_rows=band_rows), Scratch()))
+    unsigned = [[bucket and bucket % 2**64 for bucket in row["buckets"]] for row in rows]
+    assert unsigned == [plain_buckets(line, bands, band_rows) for line in lines]
+
+
+def test_the_sieve_passes_every_wanted_row_and_few_others(spark):
+    rows = spark.range(400_000).selectExpr("id < 200000 AS wanted", "xxhash64(id) AS line_id")
+    passed = dict(line_dedup._sieved(rows, rows.where("wanted"), "line_id").groupBy("wanted").count().collect())
+    assert passed[True] == 200_000
+    assert passed[False] < 400
+
+
 def test_odd_tables_keep_all_rows_and_columns(spark):
     long, many = gibberish(Random(9), 60_000), "\n".join(["again"] * 50_000)
     texts = [f"{long}\n{many}", f"{long}\n{many}", f"{long}!", None, "", "again\n\nnew"]
